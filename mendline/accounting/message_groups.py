@@ -30,10 +30,10 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     whole = F.aggregate(hashes, F.size("words").cast("long"), lambda total, part: total.bitwiseXOR(part))
     lines = lines.withColumn("line_id", F.md5(F.array_join("words", " ")))
     places = (
-        lines.select("line_id", "words", whole.alias("whole"))
+        lines.where(F.size("words") > 1)
+        .select("line_id", "words", whole.alias("whole"))
         .select("line_id", "whole", F.posexplode("words").alias("place", "word"))
         .select("line_id", "place", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")).alias("rest"))
-        .where(F.col("rest") != 1)
     )
     varied = places.groupBy("place", "rest").count().where(F.col("count") >= min_variants)
     variables = (
@@ -50,8 +50,8 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
 def group_messages(entries: DataFrame, min_variants: int = 4) -> DataFrame:
     """One row per cause: a message ``template`` with its error codes, counts and an example.
 
-    Every line of a message is reduced to its template. Repeated line templates count once, so that stack
-    traces of any depth fall together. Entries without a message have the empty template.
+    Every line of a message is reduced to its template. Later lines whose template repeats are stack frames,
+    which tell where and not why, so they don't split a cause. Entries without a message have the empty template.
     """
     fields = F.col("fields")
     occurrences = materialize(
@@ -67,8 +67,11 @@ def group_messages(entries: DataFrame, min_variants: int = 4) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     templates = (
         skew_join(lines, _line_templates(lines.select("words").distinct(), min_variants), "words")
+        .groupBy("shape", "line")
+        .agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("times"))
+        .where((F.col("line_no") == 0) | (F.col("times") == 1))
         .groupBy("shape")
-        .agg(F.array_join(F.array_remove(F.array_distinct(in_order), ""), "\n").alias("template"))
+        .agg(F.array_join(F.array_remove(in_order, ""), "\n").alias("template"))
     )
     return (
         skew_join(occurrences, templates, "shape")

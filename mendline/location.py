@@ -7,7 +7,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any
 
@@ -115,21 +115,25 @@ def locate(spark: SparkSession, path: PathLike) -> Location:
     """Resolve ``path`` as Spark would: one without a scheme lies on the cluster's default file system."""
     if isinstance(path, Location):
         return path
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
     file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return Location(file_system.makeQualified(hadoop_path).toString().removeprefix("file:"))
 
 
 @contextmanager
-def drafts_beside(target: Location) -> Iterator[Location]:
-    """A new hidden folder for unfinished files, removed afterwards.
-
-    It lies next to ``target``: near enough to rename from, yet a lost task leaves nothing inside the target.
-    """
-    drafts = target.parent / f".drafts-{uuid.uuid4().hex}"
-    drafts.make_folder()
+def temporary_folder(parent: Location, label: str) -> Iterator[Location]:
+    """Make a folder with an unused name and remove it afterwards. The library removes nothing else."""
+    folder = parent / f"{label}-{uuid.uuid4().hex}"
+    folder.make_folder()
     try:
-        yield drafts
+        yield folder
     finally:
-        client, path = drafts._resolve()
-        client.delete_dir(path)
+        client, path = folder._resolve()
+        # A cancelled task may still be writing here, which must not hide how the block itself ended.
+        with suppress(OSError):
+            client.delete_dir(path)
+
+
+def drafts_beside(target: Location) -> AbstractContextManager[Location]:
+    """A hidden folder for unfinished files: near enough to rename from, yet outside ``target``."""
+    return temporary_folder(target.parent, ".drafts")

@@ -65,7 +65,8 @@ def score(examples: DataFrame, medians: DataFrame) -> DataFrame:
         found.append(f"median_{depth}")
         level = medians.select("group", F.col("median").alias(found[-1]))
         examples = skew_join(examples.withColumn("group", group), level, "group", "left").drop("group")
-    return examples.withColumns({"predicted_lag": F.coalesce(*reversed(found)), "baseline": F.col(found[0])}).drop(*found)
+    answers = {"predicted_lag": F.coalesce(*reversed(found)), "baseline": F.col(found[0])}
+    return examples.withColumns(answers).drop(*found)
 
 
 def predict_lags(tables: Tables, folder: PathLike, codes: Codes = Codes()) -> Predictions:

@@ -4,16 +4,16 @@ How long a contract ran, how much notice was given and whether penalties were ch
 from a move or an unpaid bill. These are thresholds and their combinations, which suits a random forest.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.functions.times import crm_time
 from mendline.location import PathLike, locate
-from mendline.models.common import SCORE, TEST, TRAIN, Predictions, fit_and_reload, in_subset, labelled_subset, report
+from mendline.models.common import SCORE, TRAIN, Predictions, fit_and_reload, in_subset, labelled_subset, report
 from mendline.reconciliation.settings import Codes
 from mendline.scratch import materialize_measured
 from mendline.sources.tables import Tables
@@ -40,7 +40,11 @@ def reason_examples(tables: Tables, codes: Codes) -> DataFrame:
     started, requested, ended = (
         crm_time(F.col(name)) for name in ("startdate", "data_richiesta_cessazione_dt__c", "data_cessazione_dt__c")
     )
-    spans = {"days_held": (started, ended), "days_of_notice": (requested, ended), "days_to_request": (started, requested)}
+    spans = {
+        "days_held": F.datediff(ended, started),
+        "days_of_notice": F.datediff(ended, requested),
+        "days_to_request": F.datediff(requested, started),
+    }
     reason = F.col("causale_cessazione__c")
     subset = F.when(reason.isNull(), SCORE).when(~reason.isin("", codes.default_reason), labelled_subset(F.col("id")))
     contracts = (
@@ -50,38 +54,55 @@ def reason_examples(tables: Tables, codes: Codes) -> DataFrame:
             F.col("id").alias("contract_id"),
             subset.alias("subset"),
             reason.alias("reason"),
-            *(F.coalesce(F.datediff(to, since), F.lit(_UNKNOWN_DAYS)).alias(name) for name, (since, to) in spans.items()),
+            *(F.coalesce(days, F.lit(_UNKNOWN_DAYS)).alias(name) for name, days in spans.items()),
             *(F.col("recordtypename__c").eqNullSafe(name).alias(f"is_{name}") for name in codes.service_types),
         )
     )
     return contracts.join(assets, "contract_id", "left").fillna(0)
 
 
+def _pipeline(features: list[str], seed: int) -> Pipeline:
+    forest = RandomForestClassifier(
+        numTrees=20, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed
+    )
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="reason", outputCol="label"),
+            VectorAssembler(inputCols=features, outputCol="features"),
+            forest,
+        ]
+    )
+
+
+def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted_reason``, its ``confidence``, and the commonest training reason as ``baseline``."""
+    indexer, assembler, forest = model.stages
+    return forest.transform(assembler.transform(examples)).withColumns(
+        {
+            "predicted_reason": F.lit(indexer.labels)[F.col("prediction").cast("int")],
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+            "baseline": F.lit(indexer.labels[0]),
+        }
+    )
+
+
 def suggest_reasons(tables: Tables, folder: PathLike, codes: Codes = Codes(), seed: int = 0) -> Predictions:
     """A ``predicted_reason`` and its ``confidence`` for held-out contracts and those without a reason."""
     root = locate(tables.spark, folder)
     examples, counts = materialize_measured(reason_examples(tables, codes), training=F.count_if(in_subset(TRAIN)))
     wanted = examples.where(~in_subset(TRAIN))
     if counts["training"]:
-        stages = [
-            StringIndexer(inputCol="reason", outputCol="label"),
-            VectorAssembler(inputCols=examples.drop("contract_id", "subset", "reason").columns, outputCol="features"),
-            RandomForestClassifier(numTrees=20, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=seed),
-        ]
-        model = fit_and_reload(Pipeline(stages=stages), examples, root)
-        labels = model.stages[0].labels
-        scored = wanted
-        for stage in [*model.stages[1:], IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels)]:
-            scored = stage.transform(scored)
-        scored, commonest = scored.withColumn("confidence", F.array_max(vector_to_array("probability"))), labels[0]
+        features = examples.drop("contract_id", "subset", "reason").columns
+        scored = score(wanted, fit_and_reload(_pipeline(features, seed), examples, root))
     else:
-        unknown = {"predicted_reason": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        scored, commonest = wanted.withColumns(unknown), None
+        types = {"predicted_reason": "string", "confidence": "double", "baseline": "string"}
+        scored = wanted.withColumns({name: F.lit(None).cast(data_type) for name, data_type in types.items()})
 
-    answers = {"accuracy": F.col("predicted_reason"), "baseline_accuracy": F.lit(commonest)}
+    # Only held-out rows have a reason to compare with, and an average passes over the others.
     rows, quality = materialize_measured(
-        scored.select("contract_id", "subset", "predicted_reason", "confidence", "reason"),
-        test_rows=F.count_if(in_subset(TEST)),
-        **{name: F.avg(F.when(in_subset(TEST), F.col("reason") == answer).cast("int")) for name, answer in answers.items()},
+        scored.select("contract_id", "subset", "predicted_reason", "confidence", "reason", "baseline"),
+        test_rows=F.count("reason"),
+        accuracy=F.avg((F.col("reason") == F.col("predicted_reason")).cast("int")),
+        baseline_accuracy=F.avg((F.col("reason") == F.col("baseline")).cast("int")),
     )
-    return report(rows.drop("reason"), quality, root)
+    return report(rows.drop("reason", "baseline"), quality, root)

@@ -34,14 +34,14 @@ def running_total(
         .select(
             "_slice",
             F.coalesce(F.sum("_subtotal").over(earlier), F.lit(0)).alias("_offset"),
-            *([F.sum("_subtotal").over(group).alias(total_name)] if total_name else []),
+            F.sum("_subtotal").over(group).alias("_total"),
         )
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(offsets, "_slice")
-        .withColumn(name, F.col("_offset") + F.sum("_weight").over(so_far))
-        .drop("_slice", "_weight", "_offset")
+    return sliced.join(offsets, "_slice").select(
+        *frame.columns,
+        (F.col("_offset") + F.sum("_weight").over(so_far)).alias(name),
+        *([F.col("_total").alias(total_name)] if total_name else []),
     )
 
 

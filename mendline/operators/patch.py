@@ -75,4 +75,6 @@ def apply_assessment(target: DataFrame, assessment: DataFrame) -> DataFrame:
 def refused_rows(patch: DataFrame, key: str, assessment: DataFrame) -> DataFrame:
     """The patch rows that were not applied, each with its ``reason``."""
     refusals = assessment.where(F.col("outcome").isin(*REFUSALS))
-    return skew_join(patch, refusals.select(F.col("id").alias(key), F.col("outcome").alias("reason")), key)
+    # Inside an array, a null id matches too.
+    reasons = refusals.select(F.array("id").alias("_id"), F.col("outcome").alias("reason"))
+    return skew_join(patch.withColumn("_id", F.array(key)), reasons, "_id").drop("_id")

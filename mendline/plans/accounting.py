@@ -1,5 +1,7 @@
 """Plans on the run ledger and the loader's executions and logs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mendline.accounting import health, refusals
@@ -95,9 +97,9 @@ def load_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.fit_load_durations(_ledger(spark, data_dir))
 
 
-def overdue_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_open_runs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Open runs whose load should long have finished."""
-    return health.overdue_runs(_ledger(spark, data_dir), RUN_TIME)
+    return health.overdue_runs(_ledger(spark, data_dir), run_time)
 
 
 def repeat_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,6 @@ from mendline.scratch import new_folder
 from mendline.sinks.csv_folder import read_csv, read_csv_records, write_csv
 from mendline.sources.tables import Tables
 
-_TAG = SETTINGS.run_time.isoformat()
-
 
 def _workspace(spark: SparkSession, data_dir: str) -> tuple[Tables, OutputFolder]:
     return Tables.in_folder(spark, data_dir), OutputFolder(spark, new_folder(spark, "reconciliation"))
@@ -46,12 +44,12 @@ def _published(rule: Rule, tables: Tables, output: OutputFolder) -> DataFrame:
 
 
 def _applied(assessment: Assessment, tables: Tables, output: OutputFolder) -> DataFrame:
-    corrected = write_patched_tables([assessment], tables, output, _TAG)[assessment.rule.target.table]
+    corrected = write_patched_tables([assessment], tables, output, SETTINGS.tag)[assessment.rule.target.table]
     return assessment.annotate(corrected).withColumn("patched", F.col("outcome") != UNTOUCHED)
 
 
 def _corrected(rule: Rule, tables: Tables, output: OutputFolder) -> DataFrame:
-    return _applied(find_and_assess(rule, tables, output, SETTINGS, _TAG), tables, output)
+    return _applied(find_and_assess(rule, tables, output, SETTINGS, SETTINGS.tag), tables, output)
 
 
 def asset_activation_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,8 @@ def plugin_rule_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the example plug-in rules the way built-in ones run, and tell how each ended."""
     tables, output = _workspace(spark, data_dir)
     opened = dispatch(example_rules.RULES, tables, output, RunLedger(spark, output / "ledger"), SETTINGS)
-    published = F.col("automation_name").isin([rule.name for rule in example_rules.RULES if output.patch(rule).exists()])
+    with_files = [rule.name for rule in example_rules.RULES if output.patch(rule).exists()]
+    published = F.col("automation_name").isin(with_files)
     return opened.select("automation_name", "status", "total_records", "stack_trace", published.alias("published"))
 
 
@@ -130,7 +129,8 @@ def apply_reason_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the contract table with the default reasons, taken from the published patch file."""
     rule, (tables, output) = TERMINATION_REASON, _workspace(spark, data_dir)
     schema = _published(rule, tables, output).schema.toDDL()
-    assessment = assess(rule, read_csv(spark, output.patch(rule), schema).fillna({"id": ""}), tables, output, _TAG)
+    patch = read_csv(spark, output.patch(rule), schema).fillna({"id": ""})
+    assessment = assess(rule, patch, tables, output, SETTINGS.tag)
     return _applied(assessment, tables, output).select("id", "status", "causale_cessazione__c", "patched")
 
 

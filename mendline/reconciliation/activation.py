@@ -32,11 +32,13 @@ def propose_dates(undated: DataFrame, tables: Tables, settings: RunSettings) ->
     )
     created = crm_time(F.col("createddate"), settings.strict)
     started = crm_time(F.col("startdate"), settings.strict)
+    fallback = [F.col("created")] if settings.fallback_to_created else []
+    proposed = F.coalesce(later_of(F.col("created"), F.col("started")), *fallback)
     return (
         skew_join(undated, contracts, "contract_id")
         .withColumns({"created": created, "started": started})
         .where(F.col("created").isNotNull() | F.col("started").isNull())
-        .withColumn("date_to_update", later_of(F.col("created"), F.col("started")).cast("date").cast("string"))
+        .withColumn("date_to_update", proposed.cast("date").cast("string"))
     )
 
 

@@ -33,7 +33,7 @@ def reconcile(
     the same run time picks up at the first stage that left none.
     """
     require_targets(rules)
-    spark, tag = tables.spark, settings.run_time.isoformat()
+    spark, tag = tables.spark, settings.tag
     dispatch(rules, tables, output, ledger, settings)
     statuses = ledger.statuses([rule.name for rule in rules], settings.run_time)
 
@@ -45,13 +45,12 @@ def reconcile(
     assessments = concurrently(spark, [partial(assess_published, rule) for rule in loaded])
     loads = small_frame(spark, [_load_record(each, settings) for each in assessments], _LOAD_SCHEMA)
 
-    if unfinished := [each for each in assessments if statuses[each.rule.name] == STARTED]:
-        step = f"{tag} {run_id(' '.join(sorted(each.rule.name for each in unfinished)), settings.run_time)}"
+    if STARTED in statuses.values():
         concurrently(
             spark,
             [
-                partial(write_patched_tables, unfinished, tables, output, step),
-                partial(_report_refusals, unfinished, output, settings),
+                partial(write_patched_tables, assessments, tables, output, tag),
+                partial(_report_refusals, assessments, output, settings),
             ],
         )
         ledger.close(loads)

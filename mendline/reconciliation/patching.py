@@ -68,9 +68,9 @@ def write_patched_tables(
     def write(name: str) -> DataFrame:
         stored = tables.as_stored(name)
         records = stored.dropDuplicates(["id"]) if name in TABLES_WITH_COPIES else stored
-        changes = [each.records for each in assessments if each.rule.target.table == name]
-        store = output.table(name)
-        return store.read(store.write_once(tag, lambda: reduce(apply_assessment, changes, records)))
+        patches = {each.rule.name: each.records for each in assessments if each.rule.target.table == name}
+        store, step = output.table(name), " ".join([tag, *sorted(patches)])
+        return store.read(store.write_once(step, lambda: reduce(apply_assessment, patches.values(), records)))
 
     names = sorted({each.rule.target.table for each in assessments})
     versions = concurrently(tables.spark, [partial(write, name) for name in names])
@@ -97,7 +97,7 @@ def correct_until_stable(
     require_targets(rules)
     history = []
     for number in range(1, max_passes + 1):
-        tag = f"{settings.run_time.isoformat()} pass {number}"
+        tag = f"{settings.tag} pass {number}"
         steps = [partial(find_and_assess, rule, tables, output, settings, tag) for rule in rules]
         assessments = concurrently(tables.spark, steps)
         history += [

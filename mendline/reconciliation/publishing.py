@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -20,15 +19,15 @@ from mendline.sources.tables import Tables
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class OutputFolder:
     """Where reconciliation keeps each of its results."""
 
-    spark: SparkSession
-    path: PathLike
+    def __init__(self, spark: SparkSession, path: PathLike):
+        self.spark = spark
+        self.root = locate(spark, path)
 
     def __truediv__(self, relative: str) -> Location:
-        return locate(self.spark, self.path) / relative
+        return self.root / relative
 
     def audit(self, rule: Rule, day: date) -> Location:
         return self / f"audit/{rule.name}/{day:%Y-%m-%d}"
@@ -59,7 +58,7 @@ def run_rule(
     A rule that fails is reported, not raised, and leaves its earlier files as they were. With ``resume``, the
     findings already stored for this run time are published without evaluating the rule again.
     """
-    store, tag = output.findings(rule), settings.run_time.isoformat()
+    store, tag = output.findings(rule), settings.tag
     audit = output.audit(rule, settings.run_time)
     try:
         version = (resume and store.newest(tag)) or store.write(rule.find(tables, settings), tag)

@@ -38,11 +38,21 @@ class Codes:
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Rules never read the clock. A malformed time counts as unknown, or fails the run if ``strict``."""
+    """Rules never read the clock; they are given the ``run_time``.
+
+    A malformed time counts as unknown, or fails the run if ``strict``. With ``fallback_to_created``, an asset
+    whose contract has no known start is proposed its own creation day, and not null.
+    """
 
     run_time: datetime
     strict: bool = False
+    fallback_to_created: bool = False
     codes: Codes = Codes()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_time", as_utc(self.run_time))
+
+    @property
+    def tag(self) -> str:
+        """Marks what this run stores, so that a restart finds it."""
+        return self.run_time.isoformat()

@@ -3,25 +3,30 @@
 A written table outlives any executor, cuts the lineage, and gives the optimizer its true size.
 """
 
-import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mendline.location import Location, locate
+from mendline.location import Location, locate, temporary_folder
+from mendline.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The checkpoint folder. Only a local session without one falls back to a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="mendline-"))
         folder = context.getCheckpointDir()
@@ -29,8 +34,27 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
-    """An unused folder name of this application in the shared folder."""
-    return shared_folder(spark) / f"mendline-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """An unused folder name in the shared folder."""
+    return shared_folder(spark) / f"mendline/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the block's intermediate tables when it ends. Frames that read them can't be used afterwards.
+
+    Outside such a block they stay, because a returned frame may still need them.
+    """
+    with temporary_folder(shared_folder(spark) / "mendline", "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def _stage_folder(spark: SparkSession) -> Location:
+    scope = _scope.get()
+    return scope / uuid4().hex if scope else new_folder(spark, "stage")
 
 
 def write_measured(frame: DataFrame, folder: Location, **measures: Column) -> dict[str, Any]:
@@ -43,13 +67,13 @@ def write_measured(frame: DataFrame, folder: Location, **measures: Column) -> di
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Evaluate ``frame`` once and go on from the stored result, in its own session or in ``reader``."""
-    folder = new_folder(frame.sparkSession, "stage")
+    folder = _stage_folder(frame.sparkSession)
     frame.write.parquet(folder.uri)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(folder.uri)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning what :func:`write_measured` measures."""
-    folder = new_folder(frame.sparkSession, "stage")
+    folder = _stage_folder(frame.sparkSession)
     measured = write_measured(frame, folder, **measures)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri), measured

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mendline.functions.csv_text import RECORD_END, records, render_record
 from mendline.location import Location, PathLike, drafts_beside, locate
+from mendline.operators.frames import compute_once
 
 RECORDS_PER_FILE = 500_000
 STATE_FILE = "_state.json"
@@ -33,7 +34,9 @@ def write_csv(frame: DataFrame, folder: PathLike, records_per_file: int = RECORD
     by_position = frame.toDF(*(f"_{position}" for position in range(len(frame.columns))))
     record = render_record([F.col(name).cast("string") for name in by_position.columns])
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) % records_per_file == 0
-    lines = by_position.select(F.concat(F.when(opens_file, header.getvalue()).otherwise(""), record))
+    # Without the barrier, the optimizer would number a local frame's rows before they are split into tasks.
+    rendered = compute_once(by_position, record=record)
+    lines = rendered.select(F.concat(F.when(opens_file, header.getvalue()).otherwise(""), "record"))
 
     with drafts_beside(target) as drafts:
         written = drafts / "parts"

@@ -6,8 +6,8 @@ in force, so a stop leaves the old or the new version whole. A table has one wri
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from hashlib import sha256
 from typing import Any
-from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +28,17 @@ class Version:
     """``measured`` holds the number of ``rows`` written for this version, and any aggregates asked for."""
 
     number: int
+    tag: str
     folders: list[str]
     schema: dict[str, Any]
     measured: dict[str, Any]
 
 
+def _file_ending(tag: str) -> str:
+    """A version's record has its tag's digest in its name, so that one listing finds it."""
+    return f"-{sha256(tag.encode()).hexdigest()[:24]}.json"
+
+
 class VersionedTable:
     """A table at ``path`` that reads as ``initial`` until its first version is written.
 
@@ -46,7 +52,7 @@ class VersionedTable:
 
     def newest(self, tag: str | None = None) -> Version | None:
         """The newest version, or the newest with ``tag``."""
-        ending = ".json" if tag is None else f"={quote(tag, safe='')}.json"
+        ending = ".json" if tag is None else _file_ending(tag)
         names = [entry.base_name for entry in (self.root / "versions").entries()]
         names = [name for name in names if name.endswith(ending)]
         return Version(**(self.root / "versions" / names[-1]).read_json()) if names else None
@@ -61,25 +67,25 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written to {self.root}")
         return self.initial
 
-    def prepare(self, rows: DataFrame, beside: Sequence[str] = (), **measures: Column) -> Version:
+    def prepare(self, rows: DataFrame, tag: str = "", beside: Sequence[str] = (), **measures: Column) -> Version:
         """Write the next version, made of ``rows`` and the folders ``beside``, without putting it in force."""
         previous = self.newest()
         number = previous.number + 1 if previous else 1
         folder = f"data/{number:08d}-{uuid4().hex}"
         measured = write_measured(rows, self.root / folder, **measures)
-        return Version(number, [*beside, folder], rows.schema.jsonValue(), measured)
+        return Version(number, tag, [*beside, folder], rows.schema.jsonValue(), measured)
 
-    def commit(self, version: Version, tag: str = "") -> Version:
+    def commit(self, version: Version) -> Version:
         """Put a prepared version in force, unless another writer got there first."""
         previous = self.newest()
         if previous and previous.number >= version.number:
             raise RuntimeError(f"Another job has written version {previous.number} of {self.root} meanwhile")
-        (self.root / f"versions/{version.number:08d}={quote(tag, safe='')}.json").write_json(asdict(version))
+        (self.root / f"versions/{version.number:08d}{_file_ending(version.tag)}").write_json(asdict(version))
         return version
 
     def write(self, rows: DataFrame, tag: str = "", **measures: Column) -> Version:
         """Make ``rows`` the whole next version."""
-        return self.commit(self.prepare(rows, **measures), tag)
+        return self.commit(self.prepare(rows, tag, **measures))
 
     def write_once(self, tag: str, build: Callable[[], DataFrame], **measures: Column) -> Version:
         """The version with ``tag``, built and written only if there is none yet."""

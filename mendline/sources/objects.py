@@ -19,6 +19,7 @@ from mendline.scratch import materialize_measured
 
 _LISTING = pa.schema({"object_key": pa.string(), "put_id": pa.int64(), "size_bytes": pa.int64()})
 _READ_BATCH_BYTES = 32 << 20
+_PUT_TIME = "TIMESTAMP_NTZ '1970-01-01' + put_id * INTERVAL '0.001' SECOND AS put_time"
 
 
 def current_objects(uploads: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ class Bucket:
 
 
 class Folder:
-    """A folder of files. Keys are paths below it, and ``put_id`` is the modification time in nanoseconds.
+    """A folder of files. Keys are paths below it, and ``put_id`` is the modification time in milliseconds.
 
     Spark's file sources pass over empty files and names that start with ``_`` or ``.``, which matter here, so
     tasks list and read the files themselves.
@@ -81,13 +82,24 @@ class Folder:
             if not counts["folders"]:
                 break
             folders = level.where(is_folder).select("object_key")
-        put_time = F.expr("TIMESTAMP_NTZ '1970-01-01' + (put_id div 1000) * INTERVAL '0.000001' SECOND")
-        return union_all(levels).select("put_id", "object_key", put_time.alias("put_time"), "size_bytes")
+        return union_all(levels).selectExpr("put_id", "object_key", _PUT_TIME, "size_bytes")
 
     def uploads(self) -> DataFrame:
         files = self._spread(self.listing().drop("size_bytes"), "object_key")
         return files.mapInArrow(partial(_read_files, self.root), f"{files.schema.toDDL()}, content binary")
 
+    def arrivals(self) -> DataFrame:
+        """New files as a stream of uploads. Run a batch over :meth:`uploads` now and then for those it misses."""
+        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        path = F.regexp_replace("path", "^file:", "")
+        return (
+            files.load(self.root.uri)
+            .withColumn("put_id", F.unix_millis("modificationTime"))
+            .withColumn("object_key", F.substr(path, F.lit(len(self.root.uri) + 2)))
+            .selectExpr("put_id", "object_key", _PUT_TIME, "content")
+        )
+
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the ``source_folder`` from which a copying task streams each ``source_key``."""
         return self._spread(requests, "source_key").withColumn("source_folder", F.lit(self.root.uri))
@@ -105,9 +117,8 @@ def _list_folders(root: Location, batches: Iterable[pa.RecordBatch]) -> Iterator
         for prefix in batch["object_key"].to_pylist():
             entries = (root / prefix[:-1] if prefix else root).entries()
             keys = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in entries]
-            yield pa.record_batch(
-                [keys, [entry.mtime_ns for entry in entries], [entry.size for entry in entries]], _LISTING
-            )
+            put_ids = [(entry.mtime_ns or 0) // 1_000_000 for entry in entries]
+            yield pa.record_batch([keys, put_ids, [entry.size for entry in entries]], schema=_LISTING)
 
 
 def _read_files(root: Location, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

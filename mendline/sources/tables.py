@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendline.location import PathLike, locate
+from mendline.sinks.versions import VersionedTable
 from mendline.sources.schemas import SCHEMAS
 
 
@@ -65,6 +66,11 @@ class Tables:
             lambda name: given.has(name) or self.has(name),
         )
 
+    def continued_from(self, folder: PathLike) -> Tables:
+        """The same tables, but each one's newest version under ``folder`` where a job has written one."""
+        stores = {name: VersionedTable(self.spark, locate(self.spark, folder) / name) for name in SCHEMAS}
+        return self.replacing(**{name: store.read() for name, store in stores.items() if store.newest()})
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name, SCHEMAS.get(name))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mendline.location import Location
-from mendline.scratch import materialize
+from mendline.scratch import materialize, scratch_scope
 from mendline.sinks.versions import KeyedTable
 
 
@@ -39,7 +39,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
-        handle(materialize(batch, spark), number)
+        with scratch_scope(spark):
+            handle(materialize(batch, spark), number)
 
     return stream.writeStream.outputMode("update").foreachBatch(run)
 

@@ -44,4 +44,6 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(frame: DataFrame, sql: str, folder: Path | str) -> None:
     expected = connect(folder).sql(sql)
     assert frame.columns == expected.columns
-    assert_same_rows(frame, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "the tables give this comparison nothing to check"
+    assert_same_rows(frame, rows)
