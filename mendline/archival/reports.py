@@ -6,8 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.archival.selection import DOCUMENT_KEY, JOB_ORDER, has_output, is_recent, minute_folder, ready_jobs
-from mendline.archival.templates import ARCHIVED, JOB_TEMPLATES, MANIFEST_NAME, READY, template_of
+from mendline.archival.selection import (
+    DOCUMENT_KEY,
+    FILE_KEY,
+    JOB_ORDER,
+    has_output,
+    is_recent,
+    minute_folder,
+    ready_jobs,
+    with_details_check,
+)
+from mendline.archival.templates import ARCHIVED, MANIFEST_NAME, READY, template_of
 from mendline.functions.paths import key_under
 from mendline.functions.text import first_unmet
 from mendline.functions.times import seconds_between, time_literal
@@ -18,13 +27,11 @@ from mendline.session import concurrently
 
 
 def summarize_transfers(documents: DataFrame, run_time: datetime, folder: PathLike) -> DataFrame:
-    """Summarise each template's ``documents``, and write the JSON files to the new ``folder``.
+    """Summarise each template's ``documents``, and write that as JSON to the new ``folder``.
 
-    ``summaries`` lists the failed keys within one row per template; the transferred names, which are far more,
-    are lines of their own in ``transferred``.
+    A summary lists its failed keys, so one template's failures must fit in a row; a delivery's own ``copies``
+    table has no such limit. The transferred names, which are far more, are lines of their own in ``transferred``.
     """
-    spark = documents.sparkSession
-    documents = documents.select("template", "source_key", "target_path", "copied")
     summaries = documents.groupBy("template").agg(
         F.lit(minute_folder(run_time)).alias("folder"),
         F.lit(MANIFEST_NAME).alias("metadata_file"),
@@ -32,7 +39,8 @@ def summarize_transfers(documents: DataFrame, run_time: datetime, folder: PathLi
         F.count_if("copied").alias("files_transferred"),
         F.sort_array(F.collect_list(F.when(~F.col("copied"), F.col("source_key")))).alias("failed_files"),
     )
-    outputs = {"summaries": summaries, "transferred": documents.where("copied").drop("copied")}
+    outputs = {"summaries": summaries, "transferred": documents.where("copied").select("template", *FILE_KEY)}
+    spark = documents.sparkSession
     root = locate(spark, folder)
     concurrently(spark, [partial(rows.write.json, (root / name).uri) for name, rows in outputs.items()])
     return summaries
@@ -42,21 +50,16 @@ def explain_backlog(
     jobs: DataFrame, details: DataFrame, listing: DataFrame, run_time: datetime, source_prefix: str = "jobs/"
 ) -> DataFrame:
     """Every ready job's ``state``: ``DUE`` if the next delivery will archive it, or else the first obstacle."""
-    needs_details = F.col("template").isin(*(each.name for each in JOB_TEMPLATES if each.needs_details))
     obstacle = first_unmet(
         [
             (F.isnotnull("template"), "NO_TEMPLATE"),
             (has_output(), "NO_OUTPUT"),
             (is_recent(run_time), "OUT_OF_WINDOW"),
-            (~needs_details | F.col("has_details"), "NO_DETAILS"),
+            (F.col("details_ok"), "NO_DETAILS"),
         ]
     )
-    ready = (
-        ready_jobs(jobs)
-        .join(details.select("job_id", F.lit(True).alias("has_details")).distinct(), "job_id", "left")
-        .withColumn("template", template_of(F.col("description")))
-        .withColumn("obstacle", obstacle)
-    )
+    ready = ready_jobs(jobs).withColumn("template", template_of(F.col("description")))
+    ready = with_details_check(ready, details).withColumn("obstacle", obstacle)
     source = key_under(source_prefix, F.col("output_file_name")).alias("object_key")
     eligible = ready.where(F.isnull("obstacle")).select(*DOCUMENT_KEY, *JOB_ORDER, source)
     stored = listing.select("object_key", F.lit("DUE").alias("found"))

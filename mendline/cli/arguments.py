@@ -40,12 +40,15 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     job.add_argument("--target", required=True, help="the archive's folder; several templates get one each in it")
     job.add_argument("--source-prefix", help="key prefix of the documents (default: the template's)")
     job.add_argument("--transfer-limit", type=int, help="the most jobs in one delivery (default: all)")
+    job.add_argument("--connections", type=int, help="the most tasks that copy at a time (default: no limit)")
 
     job = add_job(commands.copy_documents, _tables, _files("documents"), _output)
     job.add_argument("--target", required=True, help="folder that gets the documents under their keys")
 
     job = add_job(commands.intake, _tables, _files("uploads"), _intake)
     job.add_argument("--requests", help="also load the accepted files' records into this table")
+    job.add_argument("--url", help="JDBC address of a database that gets a copy of the ledger")
+    job.add_argument("--table", default="intake_ledger", help="table in that database (default: %(default)s)")
     add_job(commands.intake_stream, _stream, _files("uploads"), _output, _intake)
 
     job = add_job(commands.stream, _stream, _output, _run_time)
@@ -77,6 +80,9 @@ def _tables(job: ArgumentParser) -> None:
     source.add_argument("--tables", help="folder with a <name>.parquet for each table")
     source.add_argument("--catalog", help="catalog database that holds the tables")
     source.add_argument("--database", help="JDBC address of a database that holds the tables")
+    job.add_argument(
+        "--table-name", nargs=2, action="append", default=[], metavar=("NAME", "ACTUAL"), help="a table's name there"
+    )
     job.add_argument("--jdbc-properties", help="JSON file of connection properties, such as user and password")
 
 

@@ -19,6 +19,7 @@ from mendline.intake.job import take_in
 from mendline.intake.ledger import IntakeLedger
 from mendline.intake.requests import read_requests, store_requests
 from mendline.location import locate
+from mendline.operators.frames import union_all
 from mendline.plans.registry import all_plans
 from mendline.reconciliation import full_run, patching, publishing
 from mendline.reconciliation.publishing import OutputFolder
@@ -97,7 +98,8 @@ def sync_ledger(spark: SparkSession, args: Namespace) -> Outcome:
 
 def archive(spark: SparkSession, args: Namespace) -> Outcome:
     """Deliver documents to the archive with their manifest, update the jobs, and set the marker."""
-    archiver = Archiver(_tables(spark, args), _store(spark, args, "documents"), args.output, args.run_time)
+    source = _store(spark, args, "documents")
+    archiver = Archiver(_tables(spark, args), source, args.output, args.run_time, args.connections)
     templates = [template_named(name) for name in args.templates]
     if args.source_prefix is not None:
         templates = [replace(template, source_prefix=args.source_prefix) for template in templates]
@@ -105,6 +107,9 @@ def archive(spark: SparkSession, args: Namespace) -> Outcome:
         deliveries = [archiver.deliver(templates[0], args.target, args.transfer_limit)]
     else:
         deliveries = archiver.deliver_all(args.target, templates, args.transfer_limit)
+    if args.database:
+        changes = union_all(delivery.changes for delivery in deliveries)
+        _database(spark, args, args.database).upsert(changes, dict(args.table_name).get("doc_job", "doc_job"), "id")
     return Outcome([delivery.summary() for delivery in deliveries], any(delivery.failed for delivery in deliveries))
 
 
@@ -119,7 +124,10 @@ def copy_documents(spark: SparkSession, args: Namespace) -> Outcome:
 def intake(spark: SparkSession, args: Namespace) -> Outcome:
     """Register good uploads in the intake ledger and quarantine the others."""
     uploads, policy = _store(spark, args, "intake").uploads(), IntakePolicy(args.row_limit)
-    result = take_in(uploads, IntakeLedger(spark, args.ledger), args.error_folder, policy)
+    ledger = IntakeLedger(spark, args.ledger)
+    result = take_in(uploads, ledger, args.error_folder, policy)
+    if args.url:
+        ledger.sync_to(_database(spark, args, args.url), args.table)
     if args.requests:
         store_requests(read_requests(uploads, policy), VersionedTable(spark, args.requests))
     report = {"accepted": result.accepted, "rejected": result.rejected, "failed_copies": result.failed_copies}
@@ -182,9 +190,9 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     if args.tables:
         tables = Tables.in_folder(spark, args.tables)
     elif args.database:
-        tables = _database(spark, args, args.database).tables()
+        tables = _database(spark, args, args.database).tables(dict(args.table_name))
     else:
-        tables = Tables.in_catalog(spark, args.catalog)
+        tables = Tables.in_catalog(spark, args.catalog, dict(args.table_name))
     return tables.continued_from(locate(spark, args.output) / "tables") if vars(args).get("continued") else tables
 
 

@@ -15,8 +15,8 @@ def skew_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str
     shuffles of its own, so it can always be split. A side that Spark finds small enough is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    differing = [key for key in keys if many.schema[key].dataType != one.schema[key].dataType]
-    if differing:
+    left_types, right_types = dict(many.dtypes), dict(one.dtypes)
+    if differing := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"Join keys must have the same type on both sides: {', '.join(differing)}")
     route = F.xxhash64(*keys).alias("_route")
     return many.select("*", route).join(one.select("*", route), [*keys, "_route"], how).drop("_route")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.archival.selection import DOCUMENT_KEY, JOB_ORDER, candidate_jobs
+from mendline.archival.selection import DOCUMENT_KEY, JOB_ORDER, candidate_jobs, with_details_check
 from mendline.archival.templates import JOB_TEMPLATES
 from mendline.location import PathLike, locate
 from mendline.operators.latest import latest_per_key
@@ -14,15 +14,8 @@ from mendline.streaming.runner import StreamJob, into_table
 
 def archival_queue(jobs: DataFrame, details: DataFrame, folder: PathLike, run_time: datetime) -> StreamJob:
     """Keep each template and input's newest eligible job, and how many others it has ``superseded``."""
-    needs_details = F.col("template").isin(*(each.name for each in JOB_TEMPLATES if each.needs_details))
-    eligible = (
-        candidate_jobs(jobs, JOB_TEMPLATES, run_time)
-        .select(*DOCUMENT_KEY, *JOB_ORDER, "output_file_name")
-        .dropDuplicates(["job_id"])
-        .join(details.select("job_id", F.lit(True).alias("has_details")).distinct(), "job_id", "left")
-        .where(~needs_details | F.col("has_details"))
-        .drop("has_details")
-    )
+    candidates = candidate_jobs(jobs, JOB_TEMPLATES, run_time).select(*DOCUMENT_KEY, *JOB_ORDER, "output_file_name")
+    eligible = with_details_check(candidates.dropDuplicates(["job_id"]), details).where("details_ok").drop("details_ok")
     queue = latest_per_key(eligible, DOCUMENT_KEY, JOB_ORDER, superseded=F.count(F.lit(1)) - 1)
     queue = queue.select(*DOCUMENT_KEY, "job_id", "output_file_name", "superseded")
     return into_table(queue, DOCUMENT_KEY, locate(jobs.sparkSession, folder))

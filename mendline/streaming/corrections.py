@@ -26,6 +26,7 @@ def activation_patches(assets: DataFrame, tables: Tables, folder: PathLike, sett
         write_csv(patch, patches / f"batch-{number:08d}")
 
     return StreamJob(
+        tables.spark,
         for_each_batch(unseen.dropDuplicates(["asset_id"]), publish),
         root,
         lambda: read_csv(tables.spark, patches, "assetid string, date_to_update string").fillna({"assetid": ""}),
@@ -53,4 +54,4 @@ def termination_reasons(orders: DataFrame, tables: Tables, folder: PathLike, set
             )
         )
 
-    return StreamJob(for_each_batch(newest_orders(orders, settings), update), root, patch.read)
+    return StreamJob(tables.spark, for_each_batch(newest_orders(orders, settings), update), root, patch.read)

@@ -23,7 +23,7 @@ def continuous_intake(
 ) -> StreamJob:
     """Run the intake job on each batch of uploads. The ledger is the only state, and makes a replay harmless."""
     writer = for_each_batch(uploads, lambda batch, _: take_in(batch, ledger, error_folder, policy))
-    return StreamJob(writer, locate(uploads.sparkSession, folder), ledger.read)
+    return StreamJob(uploads.sparkSession, writer, locate(uploads.sparkSession, folder), ledger.read)
 
 
 def hourly_intake(uploads: DataFrame, folder: PathLike, policy: IntakePolicy = IntakePolicy()) -> StreamJob:
@@ -71,7 +71,7 @@ def upload_bursts(
         senders = changed_slots.select("sender")
         bursts.replace(senders, _join_slots(slots.read(senders), gap_minutes))
 
-    return StreamJob(for_each_batch(totals, update), root, bursts.read)
+    return StreamJob(spark, for_each_batch(totals, update), root, bursts.read)
 
 
 def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:

@@ -51,7 +51,8 @@ def error_counts(uploads: DataFrame, folder: PathLike) -> StreamJob:
         # Last, so that a batch that stopped halfway still counts as new when it is replayed.
         seen.upsert(newer.select("object_key", F.col("put_id").alias("seen_put_id")))
 
-    return StreamJob(for_each_batch(uploads.select("put_id", "object_key", "content"), update), root, counts.read)
+    writer = for_each_batch(uploads.select("put_id", "object_key", "content"), update)
+    return StreamJob(spark, writer, root, counts.read)
 
 
 def run_completions(runs: DataFrame, executions: DataFrame, folder: PathLike, spread: int = 8) -> StreamJob:
@@ -78,4 +79,4 @@ def run_completions(runs: DataFrame, executions: DataFrame, folder: PathLike, sp
     )
     path = (root / "pairs").uri
     writer = pairs.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, root, lambda: spark.read.schema(pairs.schema).parquet(path))
+    return StreamJob(spark, writer, root, lambda: spark.read.schema(pairs.schema).parquet(path))

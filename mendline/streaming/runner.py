@@ -3,24 +3,35 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mendline.location import Location
 from mendline.scratch import materialize, scratch_scope
 from mendline.sinks.versions import KeyedTable
 
+# State never expires here, so unless the session says otherwise it is kept on disk and not on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream ready to start, and ``read`` for its stored result. Progress is kept in ``folder/checkpoint``."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: Location
     read: Callable[[], DataFrame]
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for arrivals every ``interval``, such as ``"1 minute"``, or else stop once caught up."""
+        for name, value in STATE_DEFAULTS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / "checkpoint").uri).start()
 
@@ -49,4 +60,4 @@ def into_table(aggregate: DataFrame, keys: Sequence[str], folder: Location) -> S
     """Keep ``folder/table`` equal to a streaming aggregate, writing only the groups that each batch changes."""
     table = KeyedTable(aggregate.sparkSession, folder / "table", aggregate.schema.toDDL(), keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return StreamJob(writer, folder, table.read)
+    return StreamJob(aggregate.sparkSession, writer, folder, table.read)

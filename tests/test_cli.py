@@ -8,7 +8,8 @@ from mendline.accounting.database_sync import read_ledger
 from mendline.cli import main
 from mendline.intake.ledger import IntakeLedger
 from mendline.sources.database import embedded_database
-from tests.builders import NOW, files_in, log_line
+from tests.builders import NOW, files_in, frame, job, log_line
+from tests.comparison import assert_same_rows
 
 AT_NOW = ("--run-time", "2024-10-31T00:30+01:00")
 
@@ -77,6 +78,21 @@ def test_archive_reports_each_template_and_fails_if_a_document_is_missing(run, s
     assert sorted(files_in(sent["folder"])) == ["STARTDMS", "index.csv"]
 
 
+def test_jobs_read_from_a_database_get_their_new_status_there(spark, run, tmp_path):
+    database = embedded_database(spark)
+    database.upsert(frame(spark, "doc_job", [job(1, "in", "old.pdf"), job(2, "in", "new.pdf")]), "renderings", "id")
+    (tmp_path / "store/jobs").mkdir(parents=True)
+    (tmp_path / "store/jobs/new.pdf").write_bytes(b"%PDF")
+    sources = "--database", database.url, "--table-name", "doc_job", "renderings", "--files", tmp_path / "store"
+    places = "--output", tmp_path / "state", "--target", tmp_path / "archive", "--connections", 1
+
+    assert run("archive", "--templates", "CONTRATTO", *sources, *places, *AT_NOW)[0] == 0
+    assert_same_rows(
+        database.read("renderings").select("output_file_name", "archival_status", "archival_time"),
+        [("old.pdf", "ARCHIVAL SKIPPED", NOW), ("new.pdf", "ARCHIVED", NOW)],
+    )
+
+
 def test_a_sweep_adds_only_the_files_that_the_stream_cannot_see(spark, run, tmp_path):
     contents = {"sub/a b%_2024_10_30_09_15.csv": "contractid\n1", "bad è.csv": "x", "_hidden": "x", "empty.csv": ""}
     (tmp_path / "inbox/sub").mkdir(parents=True)
@@ -86,8 +102,9 @@ def test_a_sweep_adds_only_the_files_that_the_stream_cannot_see(spark, run, tmp_
     places = "--files", tmp_path / "inbox", "--ledger", tmp_path / "ledger", "--error-folder", tmp_path / "errors"
 
     assert run("intake-stream", *places, "--output", tmp_path / "stream") == (0, {"rows": 2})
-    assert run("intake", *places) == (0, {"accepted": 1, "rejected": 3, "failed_copies": 0})
-    assert IntakeLedger(spark, tmp_path / "ledger").read().count() == 4
+    database = embedded_database(spark)
+    assert run("intake", *places, "--url", database.url) == (0, {"accepted": 1, "rejected": 3, "failed_copies": 0})
+    assert IntakeLedger(spark, tmp_path / "ledger").read().count() == database.read("intake_ledger").count() == 4
     quarantined = ["_hidden_error10000", "bad è_error10000.csv", "empty_error10000.csv"]
     assert sorted(files_in(tmp_path / "errors")) == quarantined
     assert files_in(tmp_path / "inbox").keys() == contents.keys()
