@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.accounting.error_logs import ErrorLogs, with_execution
 from mendline.accounting.error_reports import report_load_errors
 from mendline.accounting.ledger import RunLedger, match_executions
 from mendline.location import PathLike
 from mendline.operators.joins import skew_join
 from mendline.scratch import materialize_measured
+from mendline.sources.objects import ObjectStore
 
 
-def close_finished_runs(ledger: RunLedger, executions: DataFrame, log_uploads: DataFrame, folder: PathLike) -> int:
+def close_finished_runs(ledger: RunLedger, executions: DataFrame, log_store: ObjectStore, folder: PathLike) -> int:
     """Write the error reports of the runs that can be closed, close them, and return their number.
 
     Only those runs' logs are parsed. The ledger changes last, so after a stop the runs are still open and the
@@ -20,9 +20,6 @@ def close_finished_runs(ledger: RunLedger, executions: DataFrame, log_uploads: D
     matches = match_executions(ledger.read(), executions)
     finished, counts = materialize_measured(matches.where(F.col("state") == "FINISHED"))
     if counts["rows"]:
-        wanted = finished.select("execution_id").distinct()
-        uploads = skew_join(with_execution(log_uploads), wanted, "execution_id", "left_semi")
-        logs = ErrorLogs.from_uploads(uploads).stored()
-        report_load_errors(uploads, folder, logs)
+        logs = report_load_errors(log_store, folder, only=finished.select("execution_id")).logs
         ledger.close(skew_join(finished, logs.failure_counts(), "execution_id", "left"))
     return counts["rows"]

@@ -23,16 +23,16 @@ from mendline.functions.text import has_content
 from mendline.operators.frames import compute_once
 from mendline.operators.joins import skew_join
 from mendline.scratch import materialize
-from mendline.sources.objects import current_objects
+from mendline.sources.objects import ObjectStore
 
 BAD_LINE = "BAD_LINE"
 BAD_RECORD = "BAD_RECORD"
 BAD_ERROR = "BAD_ERROR"
 
 
-def with_execution(uploads: DataFrame) -> DataFrame:
+def with_execution(logs: DataFrame) -> DataFrame:
     """Add the ``execution_id`` that a log's key begins with."""
-    return uploads.withColumn("execution_id", first_segment(F.col("object_key")))
+    return logs.withColumn("execution_id", first_segment(F.col("object_key")))
 
 
 @dataclass(frozen=True)
@@ -42,42 +42,9 @@ class ErrorLogs:
     elements: DataFrame
 
     @classmethod
-    def from_uploads(cls, uploads: DataFrame) -> ErrorLogs:
-        """Parse the current object of each key."""
-        return cls.from_objects(current_objects(uploads.select("put_id", "object_key", "content")))
-
-    @classmethod
-    def from_objects(cls, objects: DataFrame) -> ErrorLogs:
-        lines = F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n")
-        return cls.from_lines(objects.withColumn("line", F.explode(lines)).drop("content"))
-
-    @classmethod
-    def from_lines(cls, lines: DataFrame) -> ErrorLogs:
-        """Parse ``object_key, line``; other columns are kept. A bad element doesn't affect its neighbours."""
-        kept = [name for name in lines.columns if name != "line"]
-        line = F.col("line")
-        details = parse_strictly(line, "struct<errorDetails:array<struct<record:variant,error:variant>>>")
-        parsed = compute_once(lines.where(has_content(line)), details=details.errorDetails)
-
-        good = holds_only_objects(F.col("details"))
-        says_nothing = F.to_json(parse_strictly(line, "struct<errorDetails:string>")).eqNullSafe("{}")
-        elements = parsed.select(
-            *kept, F.when(~good & ~says_nothing, line).alias("bad_line"), F.when(good, F.col("details")).alias("good")
-        ).select(*kept, "bad_line", F.inline_outer("good"))
-
-        decoded = compute_once(
-            elements,
-            members=parse_strictly(string_value(F.col("record")), MEMBERS),
-            errors=parse_strictly(string_value(F.col("error")), f"array<{MEMBERS}>"),
-        ).withColumns({name: F.col(name).cast("string") for name in ("record", "error")})
-        fault = (
-            F.when(F.isnotnull("bad_line"), _fault(BAD_LINE, "bad_line"))
-            .when(F.isnull("members"), _fault(BAD_RECORD, "record"))
-            .when(~holds_only_objects(F.col("errors")), _fault(BAD_ERROR, "error"))
-        )
-        meaningful = decoded.where(F.isnotnull("bad_line") | ~F.col("record").isin("", "null"))
-        judged = meaningful.withColumn("fault", fault).select(*kept, "record", "members", "errors", "fault.*")
-        return cls(with_execution(judged))
+    def parse(cls, lines: DataFrame) -> ErrorLogs:
+        """Parse ``object_key, line``. A bad element doesn't affect its neighbours."""
+        return cls(with_execution(_decode_elements(_split_elements(lines))))
 
     def stored(self) -> ErrorLogs:
         """The same logs, parsed once for a job that looks at them several times."""
@@ -114,16 +81,48 @@ class ErrorLogs:
         return skew_join(identified.entries(), known, "execution_id")
 
 
+def _split_elements(lines: DataFrame) -> DataFrame:
+    """A row with ``record`` and ``error`` per element of a good line, and one with ``bad_line`` per bad line."""
+    line = F.col("line")
+    details = parse_strictly(line, "struct<errorDetails:array<struct<record:variant,error:variant>>>").errorDetails
+    good = holds_only_objects(F.col("details"))
+    says_nothing = F.to_json(parse_strictly(line, "struct<errorDetails:string>")).eqNullSafe("{}")
+    return (
+        compute_once(lines.where(has_content(line)), details=details)
+        .withColumn("bad_line", F.when(~good & ~says_nothing, F.make_valid_utf8(line)))
+        .select("object_key", "bad_line", F.inline_outer(F.when(good, F.col("details"))))
+    )
+
+
+def _decode_elements(elements: DataFrame) -> DataFrame:
+    """Parse the encoded strings into ``members`` and ``errors``. An element without a record is passed over."""
+    decoded = compute_once(
+        elements,
+        members=parse_strictly(string_value(F.col("record")), MEMBERS),
+        errors=parse_strictly(string_value(F.col("error")), f"array<{MEMBERS}>"),
+    ).withColumns({name: F.col(name).cast("string") for name in ("record", "error")})
+    fault = (
+        F.when(F.isnotnull("bad_line"), _fault(BAD_LINE, "bad_line"))
+        .when(F.isnull("members"), _fault(BAD_RECORD, "record"))
+        .when(~holds_only_objects(F.col("errors")), _fault(BAD_ERROR, "error"))
+    )
+    return (
+        decoded.where(F.isnotnull("bad_line") | ~F.col("record").isin("", "null"))
+        .withColumn("fault", fault)
+        .select("object_key", "record", "members", "errors", "fault.*")
+    )
+
+
 def _fault(reason: str, text_column: str) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.col(text_column).alias("raw_text"))
 
 
-def failures_by_execution(executions: DataFrame, uploads: DataFrame) -> DataFrame:
+def failures_by_execution(executions: DataFrame, logs: ObjectStore) -> DataFrame:
     """Every execution's number of log objects, error entries and refused records; 0 without a log."""
-    objects = with_execution(uploads).groupBy("execution_id").agg(F.count_distinct("object_key").alias("log_objects"))
+    objects = with_execution(logs.listing()).groupBy("execution_id").agg(F.count(F.lit(1)).alias("log_objects"))
     return (
         executions.select("execution_id", "automation_name")
         .join(objects, "execution_id", "left")
-        .join(ErrorLogs.from_uploads(uploads).failure_counts(), "execution_id", "left")
+        .join(ErrorLogs.parse(logs.lines()).failure_counts(), "execution_id", "left")
         .fillna(0)
     )

@@ -1,6 +1,7 @@
 """One CSV of refused records per execution, for the people who mend them by hand."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from mendline.scratch import materialize
 from mendline.session import concurrently
 from mendline.sinks.named_files import write_named_files
 from mendline.sinks.versions import VersionedTable
+from mendline.sources.objects import ObjectStore
 
 
 def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFrame | None = None) -> DataFrame:
@@ -55,19 +57,31 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
     return reports
 
 
-def report_load_errors(uploads: DataFrame, folder: PathLike, logs: ErrorLogs | None = None) -> DataFrame:
+class ReportedErrors(NamedTuple):
+    """The description of each written report, and the parsed logs behind them."""
+
+    reports: DataFrame
+    logs: ErrorLogs
+
+
+def report_load_errors(store: ObjectStore, folder: PathLike, only: DataFrame | None = None) -> ReportedErrors:
     """Write a report under ``folder/reports`` for each execution with a log, replacing an earlier one.
 
-    What can't be read goes to the table ``folder/rejects``. Pass ``logs`` if the uploads are parsed already.
+    What can't be read goes to the table ``folder/rejects``. ``only`` narrows the job to some ``execution_id``s.
     """
-    spark = uploads.sparkSession
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        rows = with_execution(rows)
+        return rows if only is None else skew_join(rows, only.distinct(), "execution_id", "left_semi")
+
+    logs = ErrorLogs.parse(wanted(store.lines())).stored()
+    spark = logs.elements.sparkSession
     root = locate(spark, folder)
-    logs = logs or ErrorLogs.from_uploads(uploads).stored()
     reports, _ = concurrently(
         spark,
         [
-            partial(write_error_reports, logs.entries(), root / "reports", with_execution(uploads)),
+            partial(write_error_reports, logs.entries(), root / "reports", wanted(store.listing())),
             partial(VersionedTable(spark, root / "rejects").write, logs.rejects()),
         ],
     )
-    return reports
+    return ReportedErrors(reports, logs)

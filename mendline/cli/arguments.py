@@ -3,7 +3,7 @@
 import importlib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from mendline.archival.templates import TEMPLATES, TERMS
 from mendline.cli import commands
@@ -13,6 +13,21 @@ from mendline.reconciliation.rules import BUILT_IN_RULES, rules_named
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
+    parser = _build_parser()
+    arguments = parser.parse_args(argv)
+    sources = [getattr(arguments, name) for name in ("tables", "catalog", "database", "files") if name in arguments]
+    if sources and not any(sources):
+        parser.error(f"{arguments.job} needs its input, for instance --tables")
+    if "rules" in arguments:
+        plugged_in = [rule for module in arguments.plugin for rule in importlib.import_module(module).RULES]
+        try:
+            arguments.rules = rules_named(arguments.rules, [*BUILT_IN_RULES, *plugged_in])
+        except ValueError as error:
+            parser.error(str(error))
+    return arguments
+
+
+def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="mendline", description="CRM reconciliation and back-office data jobs on Spark.")
     jobs = parser.add_subparsers(title="jobs", dest="job", required=True, metavar="JOB")
 
@@ -23,13 +38,18 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             add_arguments(job)
         return job
 
-    add_job(commands.publish, _rules, _tables, _output, _run_time)
+    add_job(commands.publish, _rules, _tables, _output, _run_time, _continuation)
     add_job(commands.dispatch, _rules, _tables, _output, _run_time, _run_ledger)
     add_job(commands.reconcile, _rules, _tables, _output, _run_time, _run_ledger, _continuation)
+    add_job(commands.apply, _rules, _tables, _output, _run_time, _continuation)
     add_job(commands.stabilize, _rules, _tables, _output, _run_time, _continuation)
     add_job(commands.close_runs, _tables, _files("error logs"), _output, _run_ledger)
     add_job(commands.error_reports, _tables, _files("error logs"), _output)
 
+    job = add_job(commands.audit_diff, _output)
+    job.add_argument("earlier", type=date.fromisoformat, help="day of the earlier audit")
+    job.add_argument("later", type=date.fromisoformat, help="day of the later audit")
+
     job = add_job(commands.sync_ledger, _tables, _run_ledger)
     job.add_argument("--url", required=True, help="JDBC address of the database that gets the copy")
     job.add_argument("--table", default="run_ledger", help="table in that database (default: %(default)s)")
@@ -62,17 +82,7 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     job = add_job(commands.plan, _output, _run_time)
     job.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--tables", required=True, help="folder with a <name>.parquet for each table")
-
-    arguments = parser.parse_args(argv)
-    if not any(getattr(arguments, source, None) for source in ("tables", "catalog", "database", "files")):
-        parser.error(f"{arguments.job} needs its input, for instance --tables")
-    if "rules" in arguments:
-        plugged_in = [rule for module in arguments.plugin for rule in importlib.import_module(module).RULES]
-        try:
-            arguments.rules = rules_named(arguments.rules, [*BUILT_IN_RULES, *plugged_in])
-        except ValueError as error:
-            parser.error(str(error))
-    return arguments
+    return parser
 
 
 def _tables(job: ArgumentParser) -> None:

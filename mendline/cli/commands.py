@@ -21,7 +21,7 @@ from mendline.intake.requests import read_requests, store_requests
 from mendline.location import locate
 from mendline.operators.frames import union_all
 from mendline.plans.registry import all_plans
-from mendline.reconciliation import full_run, patching, publishing
+from mendline.reconciliation import follow_up, full_run, patching, publishing
 from mendline.reconciliation.publishing import OutputFolder
 from mendline.reconciliation.settings import RunSettings
 from mendline.session import concurrently
@@ -73,6 +73,24 @@ def reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     return _runs_outcome(full_run.reconcile(args.rules, _tables(spark, args), output, ledger, _settings(args)))
 
 
+def apply(spark: SparkSession, args: Namespace) -> Outcome:
+    """Apply the rules' published patch files, for instance after they were checked by hand."""
+    tables, output, tag = _tables(spark, args), OutputFolder(spark, args.output), f"{_settings(args).tag} from files"
+    steps = [partial(patching.assess_patch_file, rule, tables, output, tag) for rule in args.rules]
+    assessments = concurrently(spark, steps)
+    patching.write_patched_tables(assessments, tables, output, tag)
+    report = {each.rule.name: {"changed": each.records_changed, "refused": each.refused_rows} for each in assessments}
+    return Outcome(report, any(each.refused_rows for each in assessments))
+
+
+def audit_diff(spark: SparkSession, args: Namespace) -> Outcome:
+    """Store which activation findings are new, fixed or still open between two days' audits."""
+    output = OutputFolder(spark, args.output)
+    table = VersionedTable(spark, output / f"audit-changes/{args.earlier}_{args.later}")
+    changes = table.read(table.write(follow_up.activation_changes(output, args.earlier, args.later)))
+    return Outcome(dict(changes.groupBy("change").count().collect()))
+
+
 def stabilize(spark: SparkSession, args: Namespace) -> Outcome:
     """Find and apply corrections again and again until nothing changes."""
     output = OutputFolder(spark, args.output)
@@ -81,13 +99,13 @@ def stabilize(spark: SparkSession, args: Namespace) -> Outcome:
 
 def close_runs(spark: SparkSession, args: Namespace) -> Outcome:
     """Close the open runs whose load has finished, and write their error reports."""
-    executions, logs = _tables(spark, args)["load_execution"], _store(spark, args, "errors").uploads()
+    executions, logs = _tables(spark, args)["load_execution"], _store(spark, args, "errors")
     return Outcome({"closed": close_finished_runs(_run_ledger(spark, args), executions, logs, args.output)})
 
 
 def error_reports(spark: SparkSession, args: Namespace) -> Outcome:
     """Write a CSV of refused records for every execution that has an error log."""
-    return Outcome({"reports": report_load_errors(_store(spark, args, "errors").uploads(), args.output).count()})
+    return Outcome({"reports": report_load_errors(_store(spark, args, "errors"), args.output).reports.count()})
 
 
 def sync_ledger(spark: SparkSession, args: Namespace) -> Outcome:

@@ -26,7 +26,7 @@ def holds_only_objects(array: Column) -> Column:
 
 def string_value(variant: Column) -> Column:
     """The text of a JSON string; null for any other kind of value."""
-    return F.when(F.to_json(variant).startswith('"'), variant.cast("string"))
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
 def merge_members(*objects: Column) -> Column:
@@ -36,7 +36,8 @@ def merge_members(*objects: Column) -> Column:
     standing = F.filter(
         members, lambda member, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), member.key)
     )
-    return F.sort_array(standing).cast("array<struct<name:string,value:string>>")
+    clash = F.size(F.array_distinct(names)) < F.size(names)
+    return F.sort_array(F.when(clash, standing).otherwise(members)).cast("array<struct<name:string,value:string>>")
 
 
 def member(members: Column, name: Column | str) -> Column:

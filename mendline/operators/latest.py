@@ -1,4 +1,4 @@
-"""The newest row of each key."""
+"""Keeping one row of each key."""
 
 from collections.abc import Sequence
 
@@ -17,5 +17,14 @@ def latest_per_key(
     others = [name for name in frame.columns if name not in keys]
     extras = [column.alias(name) for name, column in aggregates.items()]
     grouped = frame.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"), *extras)
-    columns = [F.col(name) if name in keys else F.col("_row")[name].alias(name) for name in frame.columns]
-    return grouped.select(*columns, *aggregates)
+    return grouped.select(*_unpacked(frame, keys), *aggregates)
+
+
+def drop_copies(frame: DataFrame, key: str) -> DataFrame:
+    """Keep one of each key's equal rows. On wide rows this is faster than ``dropDuplicates``."""
+    others = [name for name in frame.columns if name != key]
+    return frame.groupBy(key).agg(F.first(F.struct(*others)).alias("_row")).select(*_unpacked(frame, [key]))
+
+
+def _unpacked(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [F.col(name) if name in keys else F.col("_row")[name].alias(name) for name in frame.columns]

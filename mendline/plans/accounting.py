@@ -12,6 +12,7 @@ from mendline.accounting.ledger import RunLedger, match_executions, status_messa
 from mendline.accounting.message_groups import group_messages
 from mendline.plans.defaults import RUN_TIME, bucket, stored_as
 from mendline.scratch import new_folder
+from mendline.sources.objects import Bucket
 from mendline.sources.tables import Tables
 
 
@@ -23,25 +24,25 @@ def _executions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.in_folder(spark, data_dir)["load_execution"]
 
 
-def _log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket(spark, data_dir, "errors").uploads()
+def _log_store(spark: SparkSession, data_dir: str) -> Bucket:
+    return bucket(spark, data_dir, "errors")
 
 
 def _logs(spark: SparkSession, data_dir: str) -> ErrorLogs:
-    return ErrorLogs.from_uploads(_log_uploads(spark, data_dir))
+    return ErrorLogs.parse(_log_store(spark, data_dir).lines())
 
 
 def close_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the open runs whose load has finished, and return the whole ledger."""
     folder = new_folder(spark, "closing")
     ledger = RunLedger(spark, folder / "ledger", _ledger(spark, data_dir))
-    close_finished_runs(ledger, _executions(spark, data_dir), _log_uploads(spark, data_dir), folder)
+    close_finished_runs(ledger, _executions(spark, data_dir), _log_store(spark, data_dir), folder)
     return ledger.read()
 
 
 def load_error_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV of refused records for each execution with a log, and describe the files."""
-    return report_load_errors(_log_uploads(spark, data_dir), new_folder(spark, "load-errors"))
+    return report_load_errors(_log_store(spark, data_dir), new_folder(spark, "load-errors")).reports
 
 
 def flatten_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def load_error_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log objects, errors and refused records of every execution."""
-    return failures_by_execution(_executions(spark, data_dir), _log_uploads(spark, data_dir))
+    return failures_by_execution(_executions(spark, data_dir), _log_store(spark, data_dir))
 
 
 def match_run_executions(spark: SparkSession, data_dir: str) -> DataFrame:

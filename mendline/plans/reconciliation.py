@@ -13,7 +13,7 @@ from mendline.reconciliation.contracts import newest_orders
 from mendline.reconciliation.full_run import reconcile
 from mendline.reconciliation.patching import (
     Assessment,
-    assess,
+    assess_patch_file,
     correct_until_stable,
     find_and_assess,
     write_patched_tables,
@@ -28,7 +28,7 @@ from mendline.reconciliation.rules import (
     Rule,
 )
 from mendline.scratch import new_folder
-from mendline.sinks.csv_folder import read_csv, read_csv_records, write_csv
+from mendline.sinks.csv_folder import read_csv_records, write_csv
 from mendline.sources.tables import Tables
 
 
@@ -127,11 +127,10 @@ def apply_email_patch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_reason_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the contract table with the default reasons, taken from the published patch file."""
-    rule, (tables, output) = TERMINATION_REASON, _workspace(spark, data_dir)
-    schema = _published(rule, tables, output).schema.toDDL()
-    patch = read_csv(spark, output.patch(rule), schema).fillna({"id": ""})
-    assessment = assess(rule, patch, tables, output, SETTINGS.tag)
-    return _applied(assessment, tables, output).select("id", "status", "causale_cessazione__c", "patched")
+    tables, output = _workspace(spark, data_dir)
+    _published(TERMINATION_REASON, tables, output)
+    contracts = _applied(assess_patch_file(TERMINATION_REASON, tables, output, SETTINGS.tag), tables, output)
+    return contracts.select("id", "status", "causale_cessazione__c", "patched")
 
 
 def patch_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,5 +190,5 @@ def audit_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 def retry_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish patches for records that were refused before and still need their correction."""
     tables, output = _workspace(spark, data_dir)
-    refusals = ErrorLogs.from_uploads(bucket(spark, data_dir, "errors").uploads()).refusals(tables["load_execution"])
+    refusals = ErrorLogs.parse(bucket(spark, data_dir, "errors").lines()).refusals(tables["load_execution"])
     return follow_up.publish_retries(BUILT_IN_RULES, refusals, tables, output, SETTINGS)

@@ -1,23 +1,24 @@
-"""Views across the findings of several rules: by customer, as a sample, and against earlier refusals."""
+"""Following up on findings: by customer, as a sample, from day to day, and against earlier refusals."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import union_all
 from mendline.operators.joins import skew_join
-from mendline.reconciliation.activation import propose_dates, undated_assets
+from mendline.reconciliation.activation import AUDIT_SCHEMA, compare_audits, propose_dates, undated_assets
 from mendline.reconciliation.contact_email import email_proposals
 from mendline.reconciliation.publishing import OutputFolder
-from mendline.reconciliation.rules import Rule
+from mendline.reconciliation.rules import ACTIVATION_DATE, Rule
 from mendline.reconciliation.settings import RunSettings
 from mendline.reconciliation.termination import assets_to_disconnect
 from mendline.reconciliation.termination_reason import reason_patch
-from mendline.scratch import materialize
+from mendline.scratch import materialize, materialize_measured
 from mendline.session import concurrently
-from mendline.sinks.csv_folder import write_csv
+from mendline.sinks.csv_folder import read_csv, write_csv
 from mendline.sources.tables import Tables
 
 
@@ -57,17 +58,24 @@ def sample_findings(
     The ids with the smallest seeded hashes are a uniform sample that no order or split of the input affects.
     Each task passes on only its own ``size`` smallest.
     """
-    records = union_all(
-        rule.find(tables, settings).select(
-            F.lit(rule.name).alias("automation_name"), F.col(rule.key).alias("record_id")
+
+    def draw(rule: Rule) -> DataFrame:
+        ids = rule.find(tables, settings).select(F.col(rule.key).alias("record_id"))
+        population, counts = materialize_measured(ids.distinct())
+        drawn = population.orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id").limit(size)
+        return drawn.select(
+            F.lit(rule.name).alias("automation_name"),
+            "record_id",
+            F.lit(counts["rows"]).cast("long").alias("population"),
         )
-        for rule in rules
-    )
-    records = materialize(records.distinct())
-    lottery = Window.partitionBy("automation_name").orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id")
-    drawn = records.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
-    populations = records.groupBy("automation_name").agg(F.count(F.lit(1)).alias("population"))
-    return drawn.drop("draw").join(populations, "automation_name")
+
+    return union_all(concurrently(tables.spark, [partial(draw, rule) for rule in rules]))
+
+
+def activation_changes(output: OutputFolder, earlier: date, later: date) -> DataFrame:
+    """Compare the activation rule's published audits of two days; see :func:`compare_audits`."""
+    audits = (read_csv(output.spark, output.audit(ACTIVATION_DATE, day), AUDIT_SCHEMA) for day in (earlier, later))
+    return compare_audits(*(audit.fillna({"assetid": ""}) for audit in audits))
 
 
 def publish_retries(

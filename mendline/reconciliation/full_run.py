@@ -39,7 +39,9 @@ def reconcile(
 
     def assess_published(rule: Rule) -> Assessment:
         store = output.findings(rule)
-        return assess(rule, rule.patch(store.read(store.newest(tag))), tables, output, tag)
+        if (findings := store.newest(tag)) is None:
+            raise FileNotFoundError(f"The ledger has this run of {rule.name}, but {output.root} lacks its findings")
+        return assess(rule, rule.patch(store.read(findings)), tables, output, tag)
 
     loaded = [rule for rule in rules if statuses[rule.name] == STARTED or output.assessment(rule).newest(tag)]
     assessments = concurrently(spark, [partial(assess_published, rule) for rule in loaded])

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import small_frame
+from mendline.operators.latest import drop_copies
 from mendline.operators.patch import REFUSALS, UNTOUCHED, apply_assessment, assess_patch, refused_rows
 from mendline.reconciliation.publishing import OutputFolder
 from mendline.reconciliation.rules import Rule
 from mendline.reconciliation.settings import RunSettings
 from mendline.session import concurrently
+from mendline.sinks.csv_folder import read_csv
 from mendline.sources.schemas import TABLES_WITH_COPIES
 from mendline.sources.tables import Tables
 
@@ -67,7 +69,7 @@ def write_patched_tables(
 
     def write(name: str) -> DataFrame:
         stored = tables.as_stored(name)
-        records = stored.dropDuplicates(["id"]) if name in TABLES_WITH_COPIES else stored
+        records = drop_copies(stored, "id") if name in TABLES_WITH_COPIES else stored
         patches = {each.rule.name: each.records for each in assessments if each.rule.target.table == name}
         store, step = output.table(name), " ".join([tag, *sorted(patches)])
         return store.read(store.write_once(step, lambda: reduce(apply_assessment, patches.values(), records)))
@@ -86,6 +88,13 @@ def find_and_assess(
     return assess(rule, rule.patch(findings), tables, output, tag)
 
 
+def assess_patch_file(rule: Rule, tables: Tables, output: OutputFolder, tag: str) -> Assessment:
+    """Assess a rule's published CSV patch as it stands now. An empty cell there is no value."""
+    schema = rule.patch(output.findings(rule).read()).schema.toDDL()
+    patch = read_csv(tables.spark, output.patch(rule), schema).fillna({rule.key: ""})
+    return assess(rule, patch, tables, output, tag)
+
+
 def correct_until_stable(
     rules: Sequence[Rule], tables: Tables, output: OutputFolder, settings: RunSettings, max_passes: int = 20
 ) -> DataFrame:

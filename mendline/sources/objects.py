@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendline.location import Location, PathLike, locate
@@ -33,6 +33,11 @@ def with_sizes(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("size_bytes", F.octet_length("content").cast("long")).drop("content")
 
 
+def split_lines(objects: DataFrame) -> DataFrame:
+    """``object_key, line`` for each LF-separated line of the objects."""
+    return objects.select("object_key", F.explode(F.split(F.col("content").cast("string"), "\n")).alias("line"))
+
+
 @dataclass(frozen=True)
 class Bucket:
     """One bucket of the ``stored_object`` table, which may be a stream."""
@@ -47,6 +52,10 @@ class Bucket:
         """The current objects as ``put_id, object_key, put_time, size_bytes``."""
         return current_objects(with_sizes(self.uploads()))
 
+    def lines(self) -> DataFrame:
+        """The current objects as ``object_key, line``."""
+        return split_lines(current_objects(self.uploads().drop("put_time")))
+
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the current ``content`` of each ``source_key``, null if there is no such object."""
         objects = self.uploads().select("put_id", F.col("object_key").alias("source_key"), "content")
@@ -58,8 +67,8 @@ class Bucket:
 class Folder:
     """A folder of files. Keys are paths below it, and ``put_id`` is the modification time in milliseconds.
 
-    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, which matter here, so
-    tasks list and read the files themselves.
+    Spark's file sources don't see empty files and names that start with ``_`` or ``.``. Those can be uploads too,
+    so for :meth:`listing` and :meth:`uploads` tasks list and read the files themselves.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
@@ -85,18 +94,24 @@ class Folder:
         return union_all(levels).selectExpr("put_id", "object_key", _PUT_TIME, "size_bytes")
 
     def uploads(self) -> DataFrame:
+        """The files with their content. One that was taken away after the listing is no upload any more."""
         files = self._spread(self.listing().drop("size_bytes"), "object_key")
-        return files.mapInArrow(partial(_read_files, self.root), f"{files.schema.toDDL()}, content binary")
+        read = files.mapInArrow(partial(_read_files, self.root), f"{files.schema.toDDL()}, content binary")
+        return read.where(F.isnotnull("content"))
+
+    def lines(self) -> DataFrame:
+        """The visible files as ``object_key, line``. Spark splits a large file among several tasks."""
+        lines = self.spark.read.text(self.root.uri, lineSep="\n", recursiveFileLookup=True)
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return lines.select(self._key_of(path), F.col("value").alias("line"))
 
     def arrivals(self) -> DataFrame:
-        """New files as a stream of uploads. Run a batch over :meth:`uploads` now and then for those it misses."""
+        """New visible files as a stream of uploads. A batch over :meth:`uploads` finds the others."""
         reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
         files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        path = F.regexp_replace("path", "^file:", "")
         return (
             files.load(self.root.uri)
-            .withColumn("put_id", F.unix_millis("modificationTime"))
-            .withColumn("object_key", F.substr(path, F.lit(len(self.root.uri) + 2)))
+            .select(F.unix_millis("modificationTime").alias("put_id"), self._key_of(F.col("path")), "content")
             .selectExpr("put_id", "object_key", _PUT_TIME, "content")
         )
 
@@ -104,6 +119,9 @@ class Folder:
         """Add the ``source_folder`` from which a copying task streams each ``source_key``."""
         return self._spread(requests, "source_key").withColumn("source_folder", F.lit(self.root.uri))
 
+    def _key_of(self, path: Column) -> Column:
+        return F.substr(F.regexp_replace(path, "^file:/+", "/"), F.lit(len(self.root.uri) + 2)).alias("object_key")
+
     def _spread(self, names: DataFrame, key: str) -> DataFrame:
         """Names are tiny beside the work they stand for, so their tasks must not be merged by size."""
         return names.repartition(self.spark.sparkContext.defaultParallelism, key)
@@ -125,9 +143,12 @@ def _read_files(root: Location, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         contents, held = [], 0
         for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
-            with (root / key).open_input() as source:
-                contents.append(source.read())
-            held += len(contents[-1])
+            try:
+                with (root / key).open_input() as source:
+                    contents.append(source.read())
+                held += len(contents[-1])
+            except FileNotFoundError:
+                contents.append(None)
             if held >= _READ_BATCH_BYTES or done == batch.num_rows:
                 rows = batch.slice(done - len(contents), len(contents))
                 yield rows.append_column("content", pa.array(contents, pa.binary()))

@@ -8,6 +8,7 @@ from mendline.intake.checks import UPLOADED, IntakePolicy, judge_uploads
 from mendline.intake.job import take_in
 from mendline.intake.ledger import IntakeLedger
 from mendline.location import PathLike, locate
+from mendline.scratch import scratch_scope
 from mendline.sinks.versions import KeyedTable
 from mendline.streaming.runner import StreamJob, for_each_batch, into_table
 
@@ -22,8 +23,13 @@ def continuous_intake(
     policy: IntakePolicy = IntakePolicy(),
 ) -> StreamJob:
     """Run the intake job on each batch of uploads. The ledger is the only state, and makes a replay harmless."""
-    writer = for_each_batch(uploads, lambda batch, _: take_in(batch, ledger, error_folder, policy))
-    return StreamJob(uploads.sparkSession, writer, locate(uploads.sparkSession, folder), ledger.read)
+    spark = uploads.sparkSession
+
+    def take_in_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope(spark):
+            take_in(batch, ledger, error_folder, policy)
+
+    return StreamJob(spark, uploads.writeStream.foreachBatch(take_in_batch), locate(spark, folder), ledger.read)
 
 
 def hourly_intake(uploads: DataFrame, folder: PathLike, policy: IntakePolicy = IntakePolicy()) -> StreamJob:

@@ -10,7 +10,7 @@ from mendline.functions.times import seconds_between
 from mendline.location import PathLike, locate
 from mendline.scratch import materialize
 from mendline.sinks.versions import KeyedTable
-from mendline.sources.objects import current_objects
+from mendline.sources.objects import current_objects, split_lines
 from mendline.streaming.runner import StreamJob, for_each_batch
 
 
@@ -40,7 +40,7 @@ def error_counts(uploads: DataFrame, folder: PathLike) -> StreamJob:
     def update(batch: DataFrame, _: int) -> None:
         objects = current_objects(batch).join(seen.read(batch.select("object_key")), "object_key", "left")
         newer = materialize(objects.where(F.isnull("seen_put_id") | (F.col("put_id") > F.col("seen_put_id"))))
-        entries = ErrorLogs.from_objects(newer).entries().withColumn("code", member(F.col("fields"), "code"))
+        entries = ErrorLogs.parse(split_lines(newer)).entries().withColumn("code", member(F.col("fields"), "code"))
         shares.replace(newer.select("object_key"), entries.groupBy(share_key).agg(F.count(F.lit(1)).alias("entries")))
 
         touched = with_execution(newer).select("execution_id")

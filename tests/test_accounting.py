@@ -15,9 +15,13 @@ from tests.builders import csv_file, execution, files_in, frame, log_line, run,
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 
-def log_uploads(spark, *logs):
+def log_store(spark, *logs):
     rows = [upload(put_id, key, content, "errors") for put_id, (key, content) in enumerate(logs)]
-    return Bucket(frame(spark, "stored_object", rows), "errors").uploads()
+    return Bucket(frame(spark, "stored_object", rows), "errors")
+
+
+def parsed(spark, content):
+    return ErrorLogs.parse(log_store(spark, ("e1/a.jsonl", content)).lines())
 
 
 def refusing(*ids):
@@ -27,7 +31,7 @@ def refusing(*ids):
 def test_the_error_wins_a_clash_and_other_values_stay_compact_json(spark):
     record = {"Id": "a", "message": "old", "n": 7, "gone": "x"}
     line = log_line((record, [{"message": "busy", "gone": None, "id": {"z": [1, "è"], "a": True}}, {}]))
-    entries = ErrorLogs.from_uploads(log_uploads(spark, ("e1/a.jsonl", line))).entries()
+    entries = parsed(spark, line).entries()
     assert_same_rows(
         entries.select("fields"),
         [
@@ -38,15 +42,15 @@ def test_the_error_wins_a_clash_and_other_values_stay_compact_json(spark):
 
 
 def test_bytes_that_are_no_text_spoil_their_own_line_only(spark):
-    logs = ErrorLogs.from_uploads(log_uploads(spark, ("e1/a.jsonl", b"\xff\xfe\n" + refusing("a").encode() + b"\r\n")))
+    logs = parsed(spark, b"\xff\xfe\n" + refusing("a").encode() + b"\r\n")
     assert_same_rows(logs.failure_counts(), [("e1", 2, 1)])
     assert_same_rows(logs.rejects().select("reason"), [("BAD_LINE",)])
 
 
 def test_each_report_file_holds_its_executions_entries_under_its_own_header(spark, awkward, tmp_path, many_tasks):
-    uploads = Bucket(Tables.in_folder(spark, awkward)["stored_object"], "errors").uploads()
+    store = Bucket(Tables.in_folder(spark, awkward)["stored_object"], "errors")
     entries = connect(awkward).sql(statement("flatten_load_errors")).fetchall()
-    reports = report_load_errors(uploads, tmp_path).collect()
+    reports = report_load_errors(store, tmp_path).reports.collect()
 
     assert sorted(files_in(tmp_path / "reports")) == sorted(report.file_name for report in reports)
     for report in reports:
@@ -59,7 +63,7 @@ def test_each_report_file_holds_its_executions_entries_under_its_own_header(spar
 
 def test_a_rerun_replaces_a_report(spark, tmp_path):
     for id in ("first", "second"):
-        report_load_errors(log_uploads(spark, ("e1/a.jsonl", refusing(id))), tmp_path)
+        report_load_errors(log_store(spark, ("e1/a.jsonl", refusing(id))), tmp_path)
     assert files_in(tmp_path / "reports") == {"failed_records_e1.csv": b"Id,code\r\nsecond,BUSY\r\nsecond,GONE\r\n"}
 
 
@@ -68,7 +72,7 @@ def test_closing_counts_distinct_records_of_all_logs_and_survives_a_stop(spark,
     runs.append(run(7, "SKIPPED", execution_id="e7"))
     loads = [execution("e1"), execution("e2"), execution("e3", 1), execution("e4", status="Error")]
     executions = frame(spark, "load_execution", [*loads, execution("e5", status="InProgress"), execution("e7")])
-    logs = log_uploads(
+    logs = log_store(
         spark,
         ("e2/a.jsonl", refusing("replaced")),
         ("e2/a.jsonl", refusing("a", "b")),
@@ -111,6 +115,6 @@ def test_messages_fall_together_by_cause_however_often_they_repeat(spark, copies
         "": [None, ""],
     }
     errors = [{"message": message} for messages in causes.values() for message in messages] * copies
-    entries = ErrorLogs.from_uploads(log_uploads(spark, ("e1/a.jsonl", log_line(({"Id": "a"}, errors))))).entries()
+    entries = parsed(spark, log_line(({"Id": "a"}, errors))).entries()
     groups = group_messages(entries).select("template", "error_entries")
     assert_same_rows(groups, [(template, len(messages) * copies) for template, messages in causes.items()])

@@ -124,6 +124,14 @@ def test_a_stopped_delivery_has_no_marker_and_a_restart_finishes_that_delivery(s
     assert not files_in(tmp_path / "archive")
 
 
+def test_a_second_delivery_in_the_same_minute_does_not_overwrite_the_first(spark, tmp_path):
+    inputs = with_documents(spark, doc_job=JOBS)
+    Archiver(*inputs, tmp_path / "state", NOW).deliver(CONTRACTS, tmp_path / "archive")
+    with pytest.raises(FileExistsError):
+        Archiver(*inputs, tmp_path / "state", NOW + timedelta(seconds=1)).deliver(CONTRACTS, tmp_path / "archive", 1)
+    assert files_in(tmp_path / "archive") == DELIVERED
+
+
 def test_an_empty_selection_writes_nothing_to_the_archive(spark, tmp_path):
     sent = Archiver(*with_documents(spark), tmp_path / "state", NOW).deliver(CONTRACTS, tmp_path / "archive")
     assert sent.requested == 0 and not (tmp_path / "archive").exists()

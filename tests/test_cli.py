@@ -8,7 +8,7 @@ from mendline.accounting.database_sync import read_ledger
 from mendline.cli import main
 from mendline.intake.ledger import IntakeLedger
 from mendline.sources.database import embedded_database
-from tests.builders import NOW, files_in, frame, job, log_line
+from tests.builders import NOW, RECORD_TYPES, asset, contract, files_in, frame, job, log_line, write_tables
 from tests.comparison import assert_same_rows
 
 AT_NOW = ("--run-time", "2024-10-31T00:30+01:00")
@@ -53,6 +53,18 @@ def test_a_continued_run_finds_its_earlier_corrections_in_place(run, sample, tmp
     ]
 
 
+def test_a_patch_edited_by_hand_is_applied_and_the_next_audit_shows_it(run, tmp_path):
+    rows = {"crm_asset": [asset("a"), asset("b")], "crm_contract": [contract()], "crm_record_type": RECORD_TYPES}
+    rule = "asset_activation_date_updater"
+    places = "--tables", write_tables(tmp_path / "extracts", **rows), "--output", tmp_path
+    run("publish", rule, *places, *AT_NOW)
+    (tmp_path / f"patch/{rule}/part-00000.csv").write_bytes(b"assetid,date_to_update\r\na,2024-01-01\r\ntypo,\r\n")
+
+    assert run("apply", rule, *places) == (1, {rule: {"changed": 1, "refused": 1}})
+    run("publish", rule, *places, "--continue", "--run-time", "2024-11-01")
+    assert run("audit-diff", "2024-10-30", "2024-11-01", "--output", tmp_path) == (0, {"FIXED": 1, "STILL_OPEN": 1})
+
+
 def test_one_ledger_is_opened_closed_and_synced(spark, run, sample, tmp_path):
     ledger, database = ("--tables", sample, "--ledger", tmp_path / "ledger"), embedded_database(spark)
     _, [opened] = run("dispatch", "contact_email_updater", *ledger, "--output", tmp_path, *AT_NOW)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mendline.operators.joins import skew_join
-from mendline.plans import accounting, archival, intake, reconciliation
+from mendline.plans import accounting, archival, intake, reconciliation, streams
 from mendline.reconciliation.rules import BUILT_IN_RULES
 from mendline.reconciliation.settings import RunSettings
 from mendline.reconciliation.termination import termination_patch
@@ -65,6 +65,19 @@ def test_orders_are_scanned_once_for_both_link_columns_and_reduced_before_the_sh
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1) and "partial_max_by" in plan
 
 
+def test_streamed_batches_are_joined_with_adaptive_execution(spark, sample, monkeypatch):
+    enabled = []
+
+    def note_setting(batch, *_):
+        enabled.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    monkeypatch.setattr("mendline.streaming.intake.take_in", note_setting)
+    monkeypatch.setattr("mendline.streaming.corrections.write_csv", note_setting)
+    streams.file_intake_stream_job(spark, sample)
+    streams.stream_activation_patch(spark, sample)
+    assert enabled == ["true", "true"]
+
+
 def test_the_archival_window_reaches_the_scan(spark, sample):
     assert "GreaterThanOrEqual(start_date,2024-09-30T00:00)" in physical_plan(archival.manifest_check(spark, sample))
 

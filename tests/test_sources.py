@@ -33,6 +33,23 @@ def test_a_folder_gives_empty_hidden_and_nested_files_with_their_times(spark, tm
     assert_same_rows(Folder(spark, tmp_path).uploads(), expected)
 
 
+def test_a_large_file_is_split_into_lines_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "a+b 100% è").mkdir()
+    (tmp_path / "a+b 100% è/log").write_text("\n".join(map(str, range(2000))))
+    lines = Folder(spark, tmp_path).lines()
+    assert_same_rows(lines, [("a+b 100% è/log", str(number)) for number in range(2000)])
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_file_taken_away_after_the_listing_stops_no_other(spark, tmp_path):
+    for name in ("stays", "goes"):
+        (tmp_path / name).write_text(name)
+    uploads = Folder(spark, tmp_path).uploads()
+    (tmp_path / "goes").unlink()
+    assert_same_rows(uploads.select("content"), [(b"stays",)])
+
+
 def test_a_missing_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Folder(spark, tmp_path / "typo")
