@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from mendline.accounting.error_logs import ErrorLogs, with_execution
 from mendline.functions.csv_text import RECORD_END, render_record
 from mendline.location import PathLike, locate
-from mendline.operators.joins import skew_join
+from mendline.operators.frames import compute_once
+from mendline.operators.joins import salted_join, skew_join
 from mendline.scratch import materialize
 from mendline.session import concurrently
 from mendline.sinks.named_files import write_named_files
@@ -48,7 +49,8 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
 
     files = reports.select("execution_id", F.col("file_name").alias("path"), "header")
     cells = F.transform("header", lambda name: F.try_element_at("values", name))
-    rows = skew_join(entries.withColumn("values", F.map_from_entries("fields")), files, "execution_id")
+    rows = salted_join(entries, files, "execution_id", by="row_id")
+    rows = compute_once(rows, values=F.map_from_entries("fields"))
     records = files.select("path", F.lit(-1).alias("row_id"), F.col("header").alias("cells")).unionByName(
         rows.select("path", "row_id", cells.alias("cells"))
     )
@@ -74,7 +76,7 @@ def report_load_errors(store: ObjectStore, folder: PathLike, only: DataFrame | N
         rows = with_execution(rows)
         return rows if only is None else skew_join(rows, only.distinct(), "execution_id", "left_semi")
 
-    logs = ErrorLogs.parse(wanted(store.lines())).stored()
+    logs = ErrorLogs.parse(store.lines(wanted)).stored()
     spark = logs.elements.sparkSession
     root = locate(spark, folder)
     reports, _ = concurrently(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mendline.accounting.ledger import CLOSED, COMPLETED, SKIPPED, STARTED, TROUBLED, execution_facts
 from mendline.functions.times import seconds_between, time_literal
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.operators.latest import latest_per_key
 from mendline.operators.ordering import running_total
 
@@ -102,7 +102,7 @@ def audit_counts(ledger: DataFrame, executions: DataFrame, failure_counts: DataF
         .when(stored == F.array("true_failed", "true_passed"), "SWAPPED")
         .otherwise("DIFFERS")
     )
-    return skew_join(runs, truth, keys, "left").drop(*keys).withColumn("verdict", verdict)
+    return salted_join(runs, truth, keys, "left", by="run_id").drop(*keys).withColumn("verdict", verdict)
 
 
 def fit_load_durations(ledger: DataFrame) -> DataFrame:

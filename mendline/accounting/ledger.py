@@ -12,7 +12,7 @@ from mendline.functions.text import or_empty
 from mendline.functions.times import as_utc, iso_text, time_literal
 from mendline.location import PathLike
 from mendline.operators.frames import small_frame
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.operators.latest import latest_per_key
 from mendline.sinks.versions import VersionedTable
 from mendline.sources.schemas import SCHEMAS
@@ -91,7 +91,7 @@ def match_executions(ledger: DataFrame, executions: DataFrame) -> DataFrame:
     offered = by_id.unionByName(newest.withColumn("wanted", F.lit("")))
     status = F.col("execution_status")
     state = F.when(status.isNull(), "NOT_FOUND").when(status == IN_PROGRESS, "WAITING").otherwise("FINISHED")
-    return skew_join(runs, offered, ["automation_name", "wanted"], "left").select(
+    return salted_join(runs, offered, ["automation_name", "wanted"], "left", by="run_id").select(
         "run_id",
         "automation_name",
         F.when(F.col("wanted") == "", "NEWEST").otherwise("ID").alias("matched_by"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mendline.functions.json_text import member
 from mendline.functions.text import or_empty
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.scratch import materialize
 
 WILDCARD = "<*>"
@@ -74,7 +74,7 @@ def group_messages(entries: DataFrame, min_variants: int = 4) -> DataFrame:
         .agg(F.array_join(F.array_remove(in_order, ""), "\n").alias("template"))
     )
     return (
-        skew_join(occurrences, templates, "shape")
+        salted_join(occurrences, templates, "shape", by="execution_id")
         .groupBy("template")
         .agg(
             F.sort_array(F.collect_set("code")).alias("codes"),

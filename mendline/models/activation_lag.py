@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mendline.functions.times import crm_day, crm_time, later_of
 from mendline.location import PathLike, locate
 from mendline.models.common import SCORE, TEST, TRAIN, Predictions, in_subset, labelled_subset, report
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.reconciliation.settings import Codes
 from mendline.scratch import materialize, materialize_measured
 from mendline.sinks.versions import VersionedTable
@@ -26,12 +26,13 @@ def lag_examples(tables: Tables, codes: Codes) -> DataFrame:
     contracts = tables["crm_contract"].select(
         F.col("id").alias("childcontract__c"), crm_time(F.col("startdate")).alias("started"), "recordtypename__c"
     )
+    contracts = contracts.dropna(subset="started")
     stored = F.col("vlocity_cmt__activationdate__c")
     base_day = later_of(F.col("created"), F.col("started")).cast("date")
     subset = F.when(stored.isNull(), SCORE).when(F.isnotnull("activated"), labelled_subset(F.col("asset_id")))
     dated = assets.withColumns({"created": crm_time(F.col("createddate")), "activated": crm_day(stored)})
     return (
-        skew_join(dated.dropna(subset="created"), contracts.dropna(subset="started"), "childcontract__c")
+        salted_join(dated.dropna(subset="created"), contracts, "childcontract__c", by="asset_id")
         .where(stored.isNull() | F.isnotnull("activated"))
         .select(
             "asset_id",

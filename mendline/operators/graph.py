@@ -1,11 +1,13 @@
 """Roots of a hierarchy and connected components, in a logarithmic number of passes."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import union_all
-from mendline.operators.joins import skew_join
-from mendline.scratch import materialize_measured
+from mendline.operators.joins import salted_join
+from mendline.scratch import materialize, materialize_measured
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -17,7 +19,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("has_parent"))
     is_root = F.col("has_parent").isNull()
-    step = skew_join(nodes, known, "parent", "left").select(
+    step = salted_join(nodes, known, "parent", "left", by="id").select(
         "id",
         F.when(is_root, F.col("id")).otherwise(F.col("parent")).alias("target"),
         F.when(is_root, 0).otherwise(1).cast("long").alias("steps"),
@@ -34,7 +36,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         onward = everything.select(
             F.col("id").alias("target"), F.struct("target", "steps", "settled").alias("onward")
         )
-        step = skew_join(still_open, onward, "target").select(
+        step = salted_join(still_open, onward, "target", by="id").select(
             "id", "onward.target", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.settled"
         )
     return everything.select(
@@ -48,36 +50,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map nodes of the undirected ``(a, b)`` edges to the smallest node of their ``component``.
 
     The smallest nodes themselves are left out. Large-star and small-star steps alternate (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014) until every component is a star around its smallest
-    node. A neighbourhood is only ever reduced to its minimum, and the number of edges never grows.
+    "Connected Components in MapReduce and Beyond", 2014) until neither moves an edge, which leaves a star around
+    each smallest node. A neighbourhood is only ever reduced to its minimum, and the number of edges never grows.
     """
     links = edges.where(F.col("a") != F.col("b"))
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower"))
-    links, _ = materialize_measured(links.distinct())
-    while not _are_stars(links):
-        links, _ = materialize_measured(_small_star(_large_star(links)))
+    links, steps, idle_steps = materialize(links.distinct()), cycle([_large_star, _small_star]), 0
+    while idle_steps < 2:
+        stepped = next(steps)(links).groupBy("node", "lower").agg(F.bool_or("moved").alias("moved"))
+        links, counts = materialize_measured(stepped, moved=F.count_if("moved"))
+        idle_steps = 0 if counts["moved"] else idle_steps + 1
     return links.select("node", F.col("lower").alias("component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the smallest node of its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("lowest"))
-    moved = skew_join(links, lowest, "lower", "left")
-    return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
+    return salted_join(links, lowest, "lower", "left", by="node").select(
+        "node", F.coalesce("lowest", "lower").alias("lower"), F.isnotnull("lowest").alias("moved")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("lower").alias("lowest"))
-    attached = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    moved = skew_join(links, lowest, "node")
-    return moved.select(attached.alias("node"), F.col("lowest").alias("lower")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = links.unpivot([], ["node", "lower"], "side", "end")
-    degrees = ends.groupBy("end").agg(
-        F.count(F.lit(1)).alias("degree"), F.bool_or(F.col("side") == "node").alias("has_lower")
+    moved = F.col("lower") != F.col("lowest")
+    attached = F.when(moved, F.col("lower")).otherwise(F.col("node"))
+    return salted_join(links, lowest, "node", by="lower").select(
+        attached.alias("node"), F.col("lowest").alias("lower"), moved.alias("moved")
     )
-    return degrees.where(F.col("has_lower") & (F.col("degree") > 1)).isEmpty()

@@ -1,22 +1,70 @@
-"""Joins on keys that may be hot."""
+"""Equi-joins in which a single key, or null, may hold a large share of the left side's rows.
 
+Both are for inner, left, semi and anti joins, and give the rows of a plain join. A side that Spark finds small
+enough is still broadcast.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLE_BYTES = 256 << 20
+_MOST_SALTED_KEYS = 100
+_TRACKED_KEYS = 3_000
+
 
 def skew_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which a single key, or null, may hold a large share of the rows of ``many``.
+    """Join so that adaptive execution can spread an oversized partition over several tasks.
 
-    Adaptive execution spreads an oversized partition over several tasks, but only if both sides come straight
-    from the join's own shuffles and nothing above relies on its partitioning. A neighbouring aggregate or join
-    on the same key silently switches that off. Joining on a private hash of the key as well gives the join
-    shuffles of its own, so it can always be split. A side that Spark finds small enough is still broadcast.
+    It does that only if both sides come straight from the join's own shuffles and nothing above relies on its
+    partitioning; a neighbouring aggregate or join on the same key silently prevents it. Joining on a private hash
+    of the key as well gives the join shuffles of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _key_list(on)
     left_types, right_types = dict(many.dtypes), dict(one.dtypes)
     if differing := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"Join keys must have the same type on both sides: {', '.join(differing)}")
     route = F.xxhash64(*keys).alias("_route")
     return many.select("*", route).join(one.select("*", route), [*keys, "_route"], how).drop("_route")
+
+
+def salted_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner", *, by: str) -> DataFrame:
+    """A :func:`skew_join` that first samples ``many`` and salts its hot keys, using its column ``by``.
+
+    Adaptive execution goes by compressed bytes, and so underrates a key whose rows are much alike. The sample
+    counts rows, at the cost of one more read of the key, so this is for a ``many`` that is a filtered table. No
+    later filter is pushed into it. If either side is small enough to broadcast, nothing is sampled.
+    """
+    keys = _key_list(on)
+    key_hash = F.xxhash64(*keys)
+    small = many.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = _estimated_bytes(many)
+    hot = {} if size <= small or _estimated_bytes(one) <= small else _parts_of_hot_keys(many, key_hash, size)
+    if not hot:
+        return skew_join(many, one, keys, how)
+
+    parts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    parts = F.coalesce(F.try_element_at(parts_by_hash, key_hash), F.lit(1))
+    # The task's number tells exact copies apart and, unlike a random salt, is the same when a task runs again.
+    salted = many.withColumn("_salt", (F.pmod(F.hash(by), parts) + F.spark_partition_id()) % parts)
+    offered = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return skew_join(salted, offered, [*keys, "_salt"], how).drop("_salt")
+
+
+def _parts_of_hot_keys(frame: DataFrame, key_hash: Column, size: int) -> dict[int, int]:
+    """Into how many parts to cut each frequent key, so that a part is a quarter of a shuffle partition at most."""
+    sample = frame.select(key_hash.alias("key")).sample(min(1.0, _SAMPLE_BYTES / max(size, 1)), seed=0)
+    rows, frequent = sample.selectExpr("count(*)", f"approx_top_k(key, {_MOST_SALTED_KEYS}, {_TRACKED_KEYS})").first()
+    parts_in_all = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = {key: math.ceil(count / rows * parts_in_all) for key, count in frequent}
+    return {key: count for key, count in parts.items() if count > 1}
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _key_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -20,10 +20,17 @@ def latest_per_key(
     return grouped.select(*_unpacked(frame, keys), *aggregates)
 
 
-def drop_copies(frame: DataFrame, key: str) -> DataFrame:
-    """Keep one of each key's equal rows. On wide rows this is faster than ``dropDuplicates``."""
-    others = [name for name in frame.columns if name != key]
-    return frame.groupBy(key).agg(F.first(F.struct(*others)).alias("_row")).select(*_unpacked(frame, [key]))
+def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of each key's equal rows; on a stream, the one that arrives first.
+
+    A stream can't drop copies before its shuffle, so it first drops those that one task read, under a key of
+    their own. Only one row per task then meets in the key's partition.
+    """
+    if frame.isStreaming:
+        per_task = frame.withColumn("_task", F.spark_partition_id()).dropDuplicates([*keys, "_task"])
+        return per_task.drop("_task").dropDuplicates(list(keys))
+    others = [name for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(F.first(F.struct(*others)).alias("_row")).select(*_unpacked(frame, keys))
 
 
 def _unpacked(frame: DataFrame, keys: Sequence[str]) -> list[Column]:

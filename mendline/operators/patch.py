@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 
 UPDATED = "UPDATED"
 NO_VALUE = "NO_VALUE"
@@ -77,4 +77,4 @@ def refused_rows(patch: DataFrame, key: str, assessment: DataFrame) -> DataFrame
     refusals = assessment.where(F.col("outcome").isin(*REFUSALS))
     # Inside an array, a null id matches too.
     reasons = refusals.select(F.array("id").alias("_id"), F.col("outcome").alias("reason"))
-    return skew_join(patch.withColumn("_id", F.array(key)), reasons, "_id").drop("_id")
+    return salted_join(patch.withColumn("_id", F.array(key)), reasons, "_id", by=key).drop("_id")

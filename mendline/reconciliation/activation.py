@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.functions.times import crm_time, later_of
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.reconciliation.contracts import active_assets, typed_contracts
 from mendline.reconciliation.settings import RunSettings
 from mendline.sources.tables import Tables
@@ -27,15 +27,13 @@ def propose_dates(undated: DataFrame, tables: Tables, settings: RunSettings) ->
     either time is unknown. An asset of unknown age on a contract with a known start is left alone.
     """
     codes = settings.codes
-    contracts = typed_contracts(tables).where(
-        (F.col("contract_status") == codes.active) & F.col("record_type_name").isin(*codes.service_types)
-    )
+    contracts = typed_contracts(tables, codes.active).where(F.col("record_type_name").isin(*codes.service_types))
     created = crm_time(F.col("createddate"), settings.strict)
     started = crm_time(F.col("startdate"), settings.strict)
     fallback = [F.col("created")] if settings.fallback_to_created else []
     proposed = F.coalesce(later_of(F.col("created"), F.col("started")), *fallback)
     return (
-        skew_join(undated, contracts, "contract_id")
+        salted_join(undated, contracts, "contract_id", by="asset_id")
         .withColumns({"created": created, "started": started})
         .where(F.col("created").isNotNull() | F.col("started").isNull())
         .withColumn("date_to_update", proposed.cast("date").cast("string"))

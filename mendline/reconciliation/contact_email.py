@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.reconciliation.settings import RunSettings
 from mendline.sources.tables import Tables
 
@@ -28,13 +28,12 @@ def email_proposals(tables: Tables, settings: RunSettings) -> DataFrame:
         "parentid",
         F.col("vlocity_cmt__billingemailaddress__c").alias("billing_email"),
     )
-    offers = skew_join(
-        billing.where(F.isnotnull("billing_email")), skew_join(customers, contacts, "contact_id"), "parentid"
-    )
+    without_email = salted_join(customers.dropna(), contacts, "contact_id", by="parentid")
+    offers = salted_join(billing.dropna(), without_email, "parentid", by="billing_id__c")
     contracts = tables["crm_contract"].where(
         (F.col("status") == codes.active) & F.col("recordtypename__c").isin(*codes.service_types)
     )
-    return skew_join(contracts.withColumnRenamed("id", "contract_id"), offers, "billing_id__c")
+    return salted_join(contracts.withColumnRenamed("id", "contract_id"), offers, "billing_id__c", by="contract_id")
 
 
 def email_patch(tables: Tables, settings: RunSettings) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.functions.times import crm_time, loader_text
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.operators.latest import latest_per_key
 from mendline.reconciliation.settings import RunSettings
 from mendline.sources.tables import Tables
@@ -13,18 +13,21 @@ TV_LINK = "childcontracttv__c"
 BROADBAND_LINK = "childcontractbb__c"
 
 
-def typed_contracts(tables: Tables) -> DataFrame:
-    """Contracts as ``contract_id, contract_status, …`` with ``has_record_type`` and ``record_type_name``.
+def typed_contracts(tables: Tables, status: str | None = None) -> DataFrame:
+    """Contracts (of one ``status``) as ``contract_id, contract_status, …`` with their record type.
 
-    The name can differ from the contract's own copy in ``recordtypename__c``, and rules use both.
+    ``has_record_type`` is null without one. ``record_type_name`` can differ from the contract's own copy in
+    ``recordtypename__c``, and rules use both.
     """
     contracts = tables["crm_contract"].withColumnsRenamed({"id": "contract_id", "status": "contract_status"})
+    if status is not None:
+        contracts = contracts.where(F.col("contract_status") == status)
     record_types = tables["crm_record_type"].select(
         F.col("id").alias("recordtypeid"),
         F.col("name").alias("record_type_name"),
         F.lit(True).alias("has_record_type"),
     )
-    return skew_join(contracts, record_types, "recordtypeid", "left")
+    return salted_join(contracts, record_types, "recordtypeid", "left", by="contract_id")
 
 
 def active_assets(assets: DataFrame, settings: RunSettings) -> DataFrame:

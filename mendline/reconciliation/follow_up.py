@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import union_all
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.reconciliation.activation import AUDIT_SCHEMA, compare_audits, propose_dates, undated_assets
 from mendline.reconciliation.contact_email import email_proposals
 from mendline.reconciliation.publishing import OutputFolder
@@ -42,7 +42,8 @@ def findings_by_customer(tables: Tables, settings: RunSettings) -> DataFrame:
     )
     accounts = tables["crm_account"]
     billing = accounts.select(F.col("id").alias("billing_id__c"), F.col("parentid").alias("customer_id"))
-    customers = skew_join(billing, accounts.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    parents = accounts.select(F.col("id").alias("customer_id"))
+    customers = salted_join(billing.dropna(), parents, "customer_id", "left_semi", by="billing_id__c")
     return (
         skew_join(per_contract, customers, "billing_id__c", "left")
         .groupBy("customer_id")
@@ -95,9 +96,9 @@ def publish_retries(
 
     def publish(rule: Rule) -> DataFrame:
         refused = history.where(F.col("automation_name") == rule.name)
-        patch = rule.patch(rule.find(tables, settings))
+        patch = rule.patch(rule.find(tables, settings)).distinct()
         retry = materialize(skew_join(patch, refused.withColumn(rule.key, F.col("record_id")), rule.key))
-        write_csv(retry.select(*patch.columns).distinct(), output / f"retry/{rule.name}")
+        write_csv(retry.select(*patch.columns), output / f"retry/{rule.name}")
         return retry.select(*history.columns)
 
     return union_all(concurrently(tables.spark, [partial(publish, rule) for rule in rules])).distinct()

@@ -69,7 +69,7 @@ def write_patched_tables(
 
     def write(name: str) -> DataFrame:
         stored = tables.as_stored(name)
-        records = drop_copies(stored, "id") if name in TABLES_WITH_COPIES else stored
+        records = drop_copies(stored, ["id"]) if name in TABLES_WITH_COPIES else stored
         patches = {each.rule.name: each.records for each in assessments if each.rule.target.table == name}
         store, step = output.table(name), " ".join([tag, *sorted(patches)])
         return store.read(store.write_once(step, lambda: reduce(apply_assessment, patches.values(), records)))

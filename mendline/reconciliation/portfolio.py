@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.graph import connected_components, find_roots
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.reconciliation.contracts import BROADBAND_LINK, TV_LINK, active_assets
 from mendline.reconciliation.settings import RunSettings
+from mendline.scratch import materialize
 from mendline.sources.tables import Tables
 
 
@@ -21,11 +22,18 @@ def top_accounts(accounts: DataFrame) -> DataFrame:
 def bundles(tables: Tables, settings: RunSettings) -> DataFrame:
     """Group contracts that orders tie together, and flag bundles with both active and ceased contracts."""
     contracts = tables["crm_contract"].select(F.col("id").alias("node"), "status")
-    edges = tables["crm_order"].select(F.col(TV_LINK).alias("a"), F.col(BROADBAND_LINK).alias("b"))
-    for end in edges.columns:
-        edges = skew_join(edges, contracts.select(F.col("node").alias(end)), end, "left_semi")
-    members = contracts.join(connected_components(edges), "node", "left").select(
-        F.col("node").alias("contract_id"), F.coalesce("component", "node").alias("bundle_id"), "status"
+    linked = tables["crm_order"].select(F.col(TV_LINK).alias("a"), F.col(BROADBAND_LINK).alias("b")).dropna()
+    ends = linked.withColumn("node", F.explode(F.array("a", "b"))).withColumn("edge", F.xxhash64("a", "b"))
+    edges = (
+        salted_join(ends, contracts, "node", "left_semi", by="edge")
+        .groupBy("a", "b")
+        .agg(*(F.bool_or(F.col("node") == F.col(end)).alias(f"{end}_exists") for end in "ab"))
+        .where("a_exists and b_exists")
+    )
+    members = materialize(
+        contracts.join(connected_components(edges), "node", "left").select(
+            F.col("node").alias("contract_id"), F.coalesce("component", "node").alias("bundle_id"), "status"
+        )
     )
 
     def holds(status: str) -> Column:
@@ -35,7 +43,7 @@ def bundles(tables: Tables, settings: RunSettings) -> DataFrame:
         F.count(F.lit(1)).alias("bundle_size"),
         (holds(settings.codes.active) & holds(settings.codes.ceased)).alias("partly_ceased"),
     )
-    described = skew_join(members, totals, "bundle_id")
+    described = salted_join(members, totals, "bundle_id", by="contract_id")
     return described.select("contract_id", "bundle_id", "bundle_size", "partly_ceased")
 
 
@@ -51,7 +59,7 @@ def estimate_product_reach(tables: Tables, settings: RunSettings, precision: int
     contract = F.xxhash64("contract_id")
     counted = {"contracts": contract, "ceased_contracts": F.when(F.col("ceased"), contract)}
     return (
-        skew_join(assets, contracts, "contract_id")
+        salted_join(assets, contracts, "contract_id", by="productcode")
         .groupBy("productcode")
         .agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(ids, precision)).alias(name) for name, ids in counted.items()))
     )

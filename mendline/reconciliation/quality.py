@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mendline.functions.times import crm_time, has_crm_form
 from mendline.operators.frames import small_frame, union_all
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.reconciliation.contracts import active_assets, typed_contracts
 from mendline.reconciliation.settings import RunSettings
 from mendline.sources.schemas import TABLES_WITH_COPIES
@@ -77,7 +77,7 @@ def broken_links(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
     def broken(link: Link) -> DataFrame:
         values = tables[link.table].select(F.lit(link.name).alias("link"), "id", F.col(link.column).alias("value"))
         targets = tables[link.target].select(F.col("id").alias("value"))
-        return skew_join(values.where(F.isnotnull("value")), targets, "value", "left_anti")
+        return salted_join(values.where(F.isnotnull("value")), targets, "value", "left_anti", by="id")
 
     return union_all(map(broken, links)).select("link", "id", "value").distinct()
 
@@ -100,7 +100,7 @@ def type_mismatches(tables: Tables, settings: RunSettings) -> DataFrame:
     """Contracts whose own type name differs from their record type's, with their number of active assets."""
     contracts = typed_contracts(tables).where(~F.col("recordtypename__c").eqNullSafe(F.col("record_type_name")))
     assets = (
-        skew_join(active_assets(tables["crm_asset"], settings), contracts, "contract_id", "left_semi")
+        salted_join(active_assets(tables["crm_asset"], settings), contracts, "contract_id", "left_semi", by="asset_id")
         .groupBy("contract_id")
         .agg(F.count_distinct("asset_id").alias("active_assets"))
     )

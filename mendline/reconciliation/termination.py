@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.functions.text import first_unmet
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.reconciliation.contracts import (
     BROADBAND_LINK,
     TV_LINK,
@@ -16,15 +16,15 @@ from mendline.reconciliation.settings import Codes, RunSettings
 from mendline.sources.tables import Tables
 
 
-def _ceased_contracts(tables: Tables, codes: Codes) -> DataFrame:
-    return typed_contracts(tables).where(F.col("contract_status") == codes.ceased)
-
-
 def _is_exit_charge(codes: Codes) -> Column:
     """Penalties and exit fees are billed after a contract ends, so they rightly stay active."""
     return F.col("productcode").contains(codes.penalty_marker) | F.col("productcode").isin(*codes.exit_fees)
 
 
+def _is_service(codes: Codes) -> Column:
+    return ~_is_exit_charge(codes) & ~F.col("productcode").isin(*codes.switching_fees)
+
+
 def _requirements(codes: Codes) -> list[tuple[Column, str]]:
     """What an active asset of a ceased contract must meet to be disconnected, and the reason if it doesn't."""
     line = F.col("rootproductspec__c")
@@ -35,15 +35,11 @@ def _requirements(codes: Codes) -> list[tuple[Column, str]]:
         (F.col("has_record_type"), "NO_RECORD_TYPE"),
         (F.col("recordtypename__c").isin(*codes.service_types), "CONTRACT_TYPE"),
         (F.col("productcode").isNotNull(), "NO_PRODUCT"),
-        (~_is_exit_charge(codes) & ~F.col("productcode").isin(*codes.switching_fees), "FEE"),
+        (_is_service(codes), "FEE"),
         (on_own_line, "OTHER_LINE"),
     ]
 
 
-def _lingering_assets(tables: Tables, contracts: DataFrame, settings: RunSettings) -> DataFrame:
-    return skew_join(active_assets(tables["crm_asset"], settings), contracts, "contract_id")
-
-
 def assets_to_disconnect(tables: Tables, settings: RunSettings) -> DataFrame:
     """The asset rows to disconnect, with their contract and ``disconnected_at``.
 
@@ -55,12 +51,13 @@ def assets_to_disconnect(tables: Tables, settings: RunSettings) -> DataFrame:
     own_link = F.when(F.col("recordtypename__c") == codes.broadband, BROADBAND_LINK).otherwise(TV_LINK)
     same_offer = F.col("offertype__c") == F.col("record_type_name")
     contracts = (
-        _ceased_contracts(tables, codes)
+        typed_contracts(tables, codes.ceased)
         .withColumn("link", own_link)
         .join(newest_orders(tables["crm_order"], settings, per_link=True), ["contract_id", "link"], "left")
         .withColumn("disconnected_at", F.when(same_offer, F.col("created_at")))
     )
-    assets = _lingering_assets(tables, contracts, settings)
+    services = active_assets(tables["crm_asset"], settings).where(_is_service(codes))
+    assets = salted_join(services, contracts, "contract_id", by="asset_id")
     for requirement, _ in _requirements(codes):
         assets = assets.where(requirement)
     return assets
@@ -80,7 +77,8 @@ def termination_patch(tables: Tables, settings: RunSettings) -> DataFrame:
 
 def assets_left_active(tables: Tables, settings: RunSettings) -> DataFrame:
     """The active assets of ceased contracts that are not disconnected, each with the first reason why."""
-    assets = _lingering_assets(tables, _ceased_contracts(tables, settings.codes), settings)
+    contracts = typed_contracts(tables, settings.codes.ceased)
+    assets = salted_join(active_assets(tables["crm_asset"], settings), contracts, "contract_id", by="asset_id")
     reason = first_unmet(_requirements(settings.codes))
     left = assets.select("asset_id", "contract_id", "productcode", reason.alias("reason"))
     return left.where(F.col("reason").isNotNull()).distinct()
@@ -117,7 +115,7 @@ def summarize_ceased_contracts(tables: Tables, settings: RunSettings, true_count
         for link in (TV_LINK, BROADBAND_LINK)
     )
     return (
-        _ceased_contracts(tables, codes)
+        typed_contracts(tables, codes.ceased)
         .where(F.col("has_record_type") & (F.col("recordtypename__c") != codes.hardware))
         .join(live, "contract_id")
         .join(orders, "contract_id", "left")

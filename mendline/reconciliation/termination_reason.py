@@ -11,10 +11,8 @@ from mendline.sources.tables import Tables
 
 def unexplained_contracts(tables: Tables, codes: Codes) -> DataFrame:
     """Ceased service contracts whose reason is null; an empty reason is a reason."""
-    return typed_contracts(tables).where(
-        (F.col("contract_status") == codes.ceased)
-        & F.col("recordtypename__c").isin(*codes.service_types)
-        & F.col("causale_cessazione__c").isNull()
+    return typed_contracts(tables, codes.ceased).where(
+        F.col("recordtypename__c").isin(*codes.service_types) & F.col("causale_cessazione__c").isNull()
     )
 
 

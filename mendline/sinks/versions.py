@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from mendline.location import PathLike, locate
 from mendline.operators.frames import small_frame
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.operators.latest import latest_per_key
 from mendline.scratch import write_measured
 
@@ -113,7 +113,9 @@ class KeyedTable:
             return small_frame(self.versions.spark, [], self.schema)
         rows = self.versions.read(version)
         if matching is not None:
-            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+            keyed = rows.withColumn("_key", F.struct(*self.keys))
+            matched = salted_join(keyed, matching.distinct(), matching.columns, "left_semi", by="_key")
+            rows = matched.select(*rows.columns)
         if len(version.folders) > 1:
             rows = latest_per_key(rows, self.keys, ["_version"])
         return rows.where(~F.col(REMOVED)).drop(REMOVED, "_version")

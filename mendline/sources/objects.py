@@ -4,7 +4,7 @@ An upload is ``put_id, object_key, put_time, content``; later uploads of a key h
 the greatest id is the key's current object.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,13 @@ _LISTING = pa.schema({"object_key": pa.string(), "put_id": pa.int64(), "size_byt
 _READ_BATCH_BYTES = 32 << 20
 _PUT_TIME = "TIMESTAMP_NTZ '1970-01-01' + put_id * INTERVAL '0.001' SECOND AS put_time"
 
+# Keeps some rows of a frame, going by their object_key.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def current_objects(uploads: DataFrame) -> DataFrame:
     """Each key's newest upload. Reduce ``content`` to what is needed first, as the columns are shuffled."""
@@ -52,9 +59,9 @@ class Bucket:
         """The current objects as ``put_id, object_key, put_time, size_bytes``."""
         return current_objects(with_sizes(self.uploads()))
 
-    def lines(self) -> DataFrame:
-        """The current objects as ``object_key, line``."""
-        return split_lines(current_objects(self.uploads().drop("put_time")))
+    def lines(self, keep: KeyFilter = _keep_all) -> DataFrame:
+        """The current objects as ``object_key, line``. ``keep`` applies before any content is moved."""
+        return split_lines(current_objects(keep(self.uploads()).select("put_id", "object_key", "content")))
 
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the current ``content`` of each ``source_key``, null if there is no such object."""
@@ -99,11 +106,11 @@ class Folder:
         read = files.mapInArrow(partial(_read_files, self.root), f"{files.schema.toDDL()}, content binary")
         return read.where(F.isnotnull("content"))
 
-    def lines(self) -> DataFrame:
+    def lines(self, keep: KeyFilter = _keep_all) -> DataFrame:
         """The visible files as ``object_key, line``. Spark splits a large file among several tasks."""
         lines = self.spark.read.text(self.root.uri, lineSep="\n", recursiveFileLookup=True)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return lines.select(self._key_of(path), F.col("value").alias("line"))
+        return keep(lines.select(self._key_of(path), F.col("value").alias("line")))
 
     def arrivals(self) -> DataFrame:
         """New visible files as a stream of uploads. A batch over :meth:`uploads` finds the others."""

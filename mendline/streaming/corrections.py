@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.location import PathLike, locate
+from mendline.operators.latest import drop_copies
 from mendline.reconciliation.activation import propose_dates, undated_assets
 from mendline.reconciliation.contracts import newest_orders
 from mendline.reconciliation.settings import RunSettings
@@ -19,7 +20,7 @@ def activation_patches(assets: DataFrame, tables: Tables, folder: PathLike, sett
     root = locate(tables.spark, folder)
     patches = root / "patch"
     patches.make_folder()
-    unseen = undated_assets(assets, settings).select("asset_id", "contract_id", "createddate")
+    undated = undated_assets(assets, settings).select("asset_id", "contract_id", "createddate")
 
     def publish(batch: DataFrame, number: int) -> None:
         patch = propose_dates(batch, tables, settings).select(F.col("asset_id").alias("assetid"), "date_to_update")
@@ -27,7 +28,7 @@ def activation_patches(assets: DataFrame, tables: Tables, folder: PathLike, sett
 
     return StreamJob(
         tables.spark,
-        for_each_batch(unseen.dropDuplicates(["asset_id"]), publish),
+        for_each_batch(drop_copies(undated, ["asset_id"]), publish),
         root,
         lambda: read_csv(tables.spark, patches, "assetid string, date_to_update string").fillna({"assetid": ""}),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mendline.operators.frames import small_frame
 from mendline.operators.graph import connected_components, find_roots
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.operators.latest import latest_per_key
 from mendline.operators.ordering import even_batch, running_total
 from mendline.operators.patch import apply_assessment, assess_patch, refused_rows
@@ -33,6 +33,16 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     assert_same_rows(skew_join(many, one, "k", how), many.join(one, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("rows", [0, 600])
+def test_salted_join_gives_the_rows_of_a_plain_join(spark, configure, how, rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = ["hot", "hot", None, "unmatched"]
+    many = table(spark, [([*keys, f"k{n}"][n % 5], n % 3) for n in range(rows)], "k string, v int")
+    one = table(spark, [("hot", 1), ("hot", 2), (None, 3), ("k4", 4), ("unused", 5)], "k string, w int")
+    assert_same_rows(salted_join(many, one, "k", how, by="v"), many.join(one, "k", how))
+
+
 def test_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         skew_join(table(spark, [], "k int"), table(spark, [], "k bigint"), "k")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,12 +45,16 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
     assert "skew=true" in final_plan(skew_join(rows, totals, "key").groupBy("key").sum("id", "count"))
 
 
-def test_a_contract_with_a_third_of_the_assets_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("asset_id", ["id", "if(id % 3 = 0, 0, id)"], ids=["different assets", "copies of one"])
+def test_a_contract_with_a_third_of_the_asset_rows_is_spread_over_tasks(spark, many_tasks, asset_id):
     tables = make_tables(spark, crm_contract=[contract(f"c{n}", "CESSATO") for n in range(999)], crm_order=[order("o")])
     constants = {name: F.lit(asset("").get(name)) for name in tables["crm_asset"].columns}
-    varying = {"id": F.col("id"), "childcontract__c": F.expr("concat('c', if(id % 3 = 0, 0, id % 999))")}
-    assets = spark.range(60_000, numPartitions=8).withColumns(constants | varying)
-    assert "skew=true" in final_plan(termination_patch(tables.replacing(crm_asset=assets), RunSettings(NOW)))
+    varying = {"id": F.expr(asset_id), "childcontract__c": F.expr("concat('c', if(id % 3 = 0, 0, id % 999))")}
+    assets = spark.range(60_000, numPartitions=32).withColumns(constants | varying)
+    patch = termination_patch(tables.replacing(crm_asset=assets), RunSettings(NOW))
+
+    rows_by_task = Counter(row.task for row in patch.withColumn("task", F.spark_partition_id()).collect())
+    assert rows_by_task.total() == 60_000 and max(rows_by_task.values()) < 6_000
 
 
 @pytest.mark.parametrize("rule", BUILT_IN_RULES, ids=lambda rule: rule.name)
