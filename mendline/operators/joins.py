@@ -39,9 +39,7 @@ def salted_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: s
     """
     keys = _key_list(on)
     key_hash = F.xxhash64(*keys)
-    small = many.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = _estimated_bytes(many)
-    hot = {} if size <= small or _estimated_bytes(one) <= small else _parts_of_hot_keys(many, key_hash, size)
+    hot = _parts_of_hot_keys(many, key_hash) if _is_large_table(many) and _is_large_table(one) else {}
     if not hot:
         return skew_join(many, one, keys, how)
 
@@ -53,15 +51,21 @@ def salted_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: s
     return skew_join(salted, offered, [*keys, "_salt"], how).drop("_salt")
 
 
-def _parts_of_hot_keys(frame: DataFrame, key_hash: Column, size: int) -> dict[int, int]:
+def _parts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to cut each frequent key, so that a part is a quarter of a shuffle partition at most."""
-    sample = frame.select(key_hash.alias("key")).sample(min(1.0, _SAMPLE_BYTES / max(size, 1)), seed=0)
+    fraction = _SAMPLE_BYTES / max(_estimated_bytes(frame), _SAMPLE_BYTES)
+    sample = frame.select(key_hash.alias("key")).sample(fraction, seed=0)
     rows, frequent = sample.selectExpr("count(*)", f"approx_top_k(key, {_MOST_SALTED_KEYS}, {_TRACKED_KEYS})").first()
     parts_in_all = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = {key: math.ceil(count / rows * parts_in_all) for key, count in frequent}
     return {key: count for key, count in parts.items() if count > 1}
 
 
+def _is_large_table(frame: DataFrame) -> bool:
+    broadcast_limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return not frame.isStreaming and _estimated_bytes(frame) > broadcast_limit
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

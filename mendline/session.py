@@ -1,9 +1,11 @@
 """Session set-up, and running independent Spark actions side by side."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,8 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_ACTIONS = 16
 
+_settings_lock = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -30,6 +34,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the settings that the session leaves unset these values."""
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

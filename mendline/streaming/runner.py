@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mendline.location import Location
 from mendline.scratch import materialize, scratch_scope
+from mendline.session import default_settings
 from mendline.sinks.versions import KeyedTable
 
 # State never expires here, so unless the session says otherwise it is kept on disk and not on the heap.
@@ -30,10 +31,9 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for arrivals every ``interval``, such as ``"1 minute"``, or else stop once caught up."""
-        for name, value in STATE_DEFAULTS.items():
-            self.spark.conf.set(name, self.spark.conf.get(name, value))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / "checkpoint").uri).start()
+        with default_settings(self.spark, STATE_DEFAULTS):
+            return self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / "checkpoint").uri).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, and return the stored result."""

@@ -48,8 +48,9 @@ class Arrivals:
     def deliver(self, *portions):
         for table, rows in self.rows.items():
             for portion in portions:
-                path = self.folder / f"{table}.parquet/{portion}.parquet"
-                pq.write_table(arrow_table(table, rows[portion :: self.PORTIONS]), path)
+                draft = self.folder / "draft"
+                pq.write_table(arrow_table(table, rows[portion :: self.PORTIONS]), draft)
+                draft.rename(self.folder / f"{table}.parquet/{portion}.parquet")
 
 
 JOBS = {
@@ -122,6 +123,19 @@ def test_a_stop_between_two_tables_of_one_batch_loses_nothing(arrivals, awkward,
     assert_matches_sql(job.catch_up(), statement(result), awkward)
 
 
+def test_a_running_stream_follows_arrivals_with_its_state_on_disk(spark, arrivals, awkward, tmp_path):
+    settings = spark.conf.getAll
+    job = intake.hourly_intake(arrivals.in_bucket("intake"), tmp_path / "out")
+    query = job.start("100 milliseconds")
+    try:
+        arrivals.deliver(0, 1, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.read(), statement("intake_by_hour"), awkward)
+    assert "rocksdb" in query.lastProgress.json and spark.conf.getAll == settings
+
+
 def test_streamed_intake_over_the_sample_gives_the_batch_ledger(spark, sample):
     ledger = plans.file_intake_stream_job(spark, sample)
     assert_matches_sql(ledger.drop("input_file_name", "transaction_id"), INTAKE_LEDGER, sample)
