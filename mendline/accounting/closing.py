@@ -1,25 +1,44 @@
 """Closing all open runs whose load has finished, in one pass in place of polling each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mendline.accounting.error_logs import ErrorLogs, with_execution
 from mendline.accounting.error_reports import report_load_errors
-from mendline.accounting.ledger import RunLedger, match_executions
-from mendline.location import PathLike
-from mendline.operators.joins import skew_join
-from mendline.scratch import materialize_measured
+from mendline.accounting.ledger import STARTED, RunLedger, close_runs, match_executions
+from mendline.accounting.notices import write_failure_notices
+from mendline.location import PathLike, locate
+from mendline.operators.joins import salted_join, skew_join
+from mendline.scratch import materialize, materialize_measured
+from mendline.session import concurrently
 from mendline.sources.objects import ObjectStore
 
 
 def close_finished_runs(ledger: RunLedger, executions: DataFrame, log_store: ObjectStore, folder: PathLike) -> int:
-    """Write the error reports of the runs that can be closed, close them, and return their number.
+    """Write the error reports and failure notices of the runs that can be closed, close them, and count them.
 
     Only those runs' logs are parsed. The ledger changes last, so after a stop the runs are still open and the
-    next call writes their reports again.
+    next call writes their files again.
     """
+    spark = executions.sparkSession
     matches = match_executions(ledger.read(), executions)
     finished, counts = materialize_measured(matches.where(F.col("state") == "FINISHED"))
-    if counts["rows"]:
-        logs = report_load_errors(log_store, folder, only=finished.select("execution_id")).logs
-        ledger.close(skew_join(finished, logs.failure_counts(), "execution_id", "left"))
+    if not counts["rows"]:
+        return 0
+
+    def of_finished(logs: DataFrame) -> DataFrame:
+        return skew_join(with_execution(logs), finished.select("execution_id").distinct(), "execution_id", "left_semi")
+
+    def count_and_notify(logs: ErrorLogs) -> DataFrame:
+        loads = materialize(salted_join(finished, logs.failure_counts(), "execution_id", "left", by="run_id"))
+        still_open = ledger.read().where(F.col("status") == STARTED)
+        write_failure_notices(close_runs(still_open, loads), locate(spark, folder) / "notices")
+        return loads
+
+    parsed = ErrorLogs.parse(log_store.lines(of_finished)).stored()
+    report = partial(report_load_errors, parsed, of_finished(log_store.listing()), folder)
+    counted, _ = concurrently(spark, [partial(count_and_notify, parsed), report])
+    ledger.close(counted)
     return counts["rows"]

@@ -1,7 +1,6 @@
 """One CSV of refused records per execution, for the people who mend them by hand."""
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from mendline.accounting.error_logs import ErrorLogs, with_execution
 from mendline.functions.csv_text import RECORD_END, render_record
 from mendline.location import PathLike, locate
 from mendline.operators.frames import compute_once
-from mendline.operators.joins import salted_join, skew_join
+from mendline.operators.joins import salted_join
 from mendline.scratch import materialize
 from mendline.session import concurrently
 from mendline.sinks.named_files import write_named_files
@@ -59,31 +58,24 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
     return reports
 
 
-class ReportedErrors(NamedTuple):
-    """The description of each written report, and the parsed logs behind them."""
+def report_load_errors(logs: ErrorLogs, listing: DataFrame, folder: PathLike) -> DataFrame:
+    """Write a report under ``folder/reports`` for each execution in the ``listing`` of logs, and describe them.
 
-    reports: DataFrame
-    logs: ErrorLogs
-
-
-def report_load_errors(store: ObjectStore, folder: PathLike, only: DataFrame | None = None) -> ReportedErrors:
-    """Write a report under ``folder/reports`` for each execution with a log, replacing an earlier one.
-
-    What can't be read goes to the table ``folder/rejects``. ``only`` narrows the job to some ``execution_id``s.
+    An earlier report is replaced, and what can't be read goes to the table ``folder/rejects``. Pass ``logs``
+    that are stored, as they are read twice.
     """
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        rows = with_execution(rows)
-        return rows if only is None else skew_join(rows, only.distinct(), "execution_id", "left_semi")
-
-    logs = ErrorLogs.parse(store.lines(wanted)).stored()
-    spark = logs.elements.sparkSession
+    spark = listing.sparkSession
     root = locate(spark, folder)
     reports, _ = concurrently(
         spark,
         [
-            partial(write_error_reports, logs.entries(), root / "reports", wanted(store.listing())),
+            partial(write_error_reports, logs.entries(), root / "reports", with_execution(listing)),
             partial(VersionedTable(spark, root / "rejects").write, logs.rejects()),
         ],
     )
-    return ReportedErrors(reports, logs)
+    return reports
+
+
+def report_all_load_errors(store: ObjectStore, folder: PathLike) -> DataFrame:
+    """Run :func:`report_load_errors` on every log in the store."""
+    return report_load_errors(ErrorLogs.parse(store.lines()).stored(), store.listing(), folder)

@@ -33,7 +33,8 @@ CLOSED = (COMPLETED, PARTIAL_FAILURE, FAILURE)
 TROUBLED = (RULE_FAILED, PARTIAL_FAILURE, FAILURE)
 
 _RESULT_SCHEMA = "automation_name string, total_records bigint, audit_path string, error string"
-_IDS_PER_SECOND = 10**9
+# Keeps ids below 2 ** 53, which any reader of JSON can hold exactly.
+_IDS_PER_SECOND = 10**6
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class RuleResult:
 def run_id(rule_name: str, run_time: datetime) -> int:
     """The ledger id of a run. It follows from the rule and the time, so a restart arrives at the same row."""
     moment = as_utc(run_time).replace(tzinfo=UTC)
-    suffix = zlib.crc32(f"{rule_name} {moment.microsecond}".encode()) % _IDS_PER_SECOND
+    suffix = zlib.crc32(f"{rule_name} {moment.isoformat()}".encode()) % _IDS_PER_SECOND
     return int(moment.timestamp()) * _IDS_PER_SECOND + suffix
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mendline.accounting import database_sync
 from mendline.accounting.closing import close_finished_runs
-from mendline.accounting.error_reports import report_load_errors
+from mendline.accounting.error_reports import report_all_load_errors
 from mendline.accounting.ledger import TROUBLED, RunLedger
+from mendline.accounting.notices import write_failure_notices
 from mendline.archival.delivery import Archiver, copy_ready_documents
 from mendline.archival.templates import template_named
 from mendline.intake.checks import IntakePolicy
@@ -64,7 +65,9 @@ def publish(spark: SparkSession, args: Namespace) -> Outcome:
 def dispatch(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish rules and open their ledger rows, for an outside loader to take over."""
     output, ledger = OutputFolder(spark, args.output), _run_ledger(spark, args)
-    return _runs_outcome(publishing.dispatch(args.rules, _tables(spark, args), output, ledger, _settings(args)))
+    runs = publishing.dispatch(args.rules, _tables(spark, args), output, ledger, _settings(args))
+    write_failure_notices(runs, output / "notices")
+    return _runs_outcome(runs)
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> Outcome:
@@ -105,7 +108,7 @@ def close_runs(spark: SparkSession, args: Namespace) -> Outcome:
 
 def error_reports(spark: SparkSession, args: Namespace) -> Outcome:
     """Write a CSV of refused records for every execution that has an error log."""
-    return Outcome({"reports": report_load_errors(_store(spark, args, "errors"), args.output).reports.count()})
+    return Outcome({"reports": report_all_load_errors(_store(spark, args, "errors"), args.output).count()})
 
 
 def sync_ledger(spark: SparkSession, args: Namespace) -> Outcome:

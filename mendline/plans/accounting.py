@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mendline.accounting import health, refusals
 from mendline.accounting.closing import close_finished_runs
 from mendline.accounting.error_logs import ErrorLogs, failures_by_execution
-from mendline.accounting.error_reports import report_load_errors
+from mendline.accounting.error_reports import report_all_load_errors
 from mendline.accounting.ledger import RunLedger, match_executions, status_messages
 from mendline.accounting.message_groups import group_messages
+from mendline.accounting.notices import failure_notices
 from mendline.plans.defaults import RUN_TIME, bucket, stored_as
 from mendline.scratch import new_folder
 from mendline.sources.objects import Bucket
@@ -42,7 +43,7 @@ def close_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_error_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a CSV of refused records for each execution with a log, and describe the files."""
-    return report_load_errors(_log_store(spark, data_dir), new_folder(spark, "load-errors")).reports
+    return report_all_load_errors(_log_store(spark, data_dir), new_folder(spark, "load-errors"))
 
 
 def flatten_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,11 @@ def execution_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages
 
 
+def run_failure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice for each run that failed wholly or partly, with the stage that went wrong."""
+    return failure_notices(_ledger(spark, data_dir))
+
+
 def latest_run_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's last run of each day."""
     return health.newest_daily_runs(_ledger(spark, data_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.accounting.error_reports import write_error_reports
-from mendline.accounting.ledger import STARTED, SUCCESSFUL, TROUBLED, RunLedger, run_id
+from mendline.accounting.ledger import STARTED, SUCCESSFUL, RunLedger, run_id
+from mendline.accounting.notices import write_failure_notices
 from mendline.functions.json_text import merge_members
 from mendline.functions.times import run_stamp
 from mendline.operators.frames import small_frame, union_all
@@ -58,7 +59,7 @@ def reconcile(
         ledger.close(loads)
 
     runs = ledger.runs([run_id(rule.name, settings.run_time) for rule in rules])
-    _leave_failure_notices(runs, output)
+    write_failure_notices(runs, output / "notices")
     changes = loads.select(F.col("run_id").alias("id"), "changed_records")
     return runs.join(changes, "id", "left").fillna({"changed_records": 0})
 
@@ -93,10 +94,3 @@ def _report_refusals(assessments: Sequence[Assessment], output: OutputFolder, se
 
     if refusing := [each for each in assessments if each.refused_rows]:
         write_error_reports(union_all(map(as_entries, refusing)), output / "error-reports")
-
-
-def _leave_failure_notices(runs: DataFrame, output: OutputFolder) -> None:
-    """One JSON file per run that failed wholly or partly, for alerting to pick up. There is a run per rule."""
-    notices = runs.where(F.col("status").isin(*TROUBLED)).select("automation_name", "id", F.to_json(F.struct("*")))
-    for rule_name, identifier, notice in notices.collect():
-        (output / f"notices/{rule_name}-{identifier}.json").write_bytes(notice.encode())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mendline.location import Location
 from mendline.scratch import materialize, scratch_scope
-from mendline.session import default_settings
+from mendline.session import default_settings, is_local
 from mendline.sinks.versions import KeyedTable
 
 # State never expires here, so unless the session says otherwise it is kept on disk and not on the heap.
@@ -32,7 +32,9 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for arrivals every ``interval``, such as ``"1 minute"``, or else stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, STATE_DEFAULTS):
+        # Every shuffle partition gets its own state stores, and Spark's 200 are far too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, STATE_DEFAULTS | (one_per_core if is_local(self.spark) else {})):
             return self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / "checkpoint").uri).start()
 
     def catch_up(self) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from mendline.accounting.closing import close_finished_runs
 from mendline.accounting.error_logs import ErrorLogs
-from mendline.accounting.error_reports import report_load_errors
+from mendline.accounting.error_reports import report_all_load_errors
 from mendline.accounting.ledger import RunLedger
 from mendline.accounting.message_groups import group_messages
 from mendline.plans.statements import statement
@@ -50,7 +50,7 @@ def test_bytes_that_are_no_text_spoil_their_own_line_only(spark):
 def test_each_report_file_holds_its_executions_entries_under_its_own_header(spark, awkward, tmp_path, many_tasks):
     store = Bucket(Tables.in_folder(spark, awkward)["stored_object"], "errors")
     entries = connect(awkward).sql(statement("flatten_load_errors")).fetchall()
-    reports = report_load_errors(store, tmp_path).reports.collect()
+    reports = report_all_load_errors(store, tmp_path).collect()
 
     assert sorted(files_in(tmp_path / "reports")) == sorted(report.file_name for report in reports)
     for report in reports:
@@ -63,7 +63,7 @@ def test_each_report_file_holds_its_executions_entries_under_its_own_header(spar
 
 def test_a_rerun_replaces_a_report(spark, tmp_path):
     for id in ("first", "second"):
-        report_load_errors(log_store(spark, ("e1/a.jsonl", refusing(id))), tmp_path)
+        report_all_load_errors(log_store(spark, ("e1/a.jsonl", refusing(id))), tmp_path)
     assert files_in(tmp_path / "reports") == {"failed_records_e1.csv": b"Id,code\r\nsecond,BUSY\r\nsecond,GONE\r\n"}
 
 
@@ -100,6 +100,7 @@ def test_closing_counts_distinct_records_of_all_logs_and_survives_a_stop(spark,
         ],
     )
     assert sorted(files_in(tmp_path / "reports")) == ["failed_records_e2.csv", "failed_records_e3.csv"]
+    assert sorted(files_in(tmp_path / "notices")) == ["run-2.json", "run-3.json", "run-4.json"]
 
 
 @pytest.mark.parametrize("copies", [1, 5])

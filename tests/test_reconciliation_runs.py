@@ -105,7 +105,7 @@ def test_a_run_stopped_after_every_stage_ends_as_if_it_never_stopped(spark, tabl
         full_run.reconcile(rules, tables, output, ledger, SETTINGS)
     rules = [replace(rule, find=lambda *_: pytest.fail("evaluated again")) for rule in rules]
     later_stages = [(full_run, "assess"), (full_run, "write_patched_tables"), (RunLedger, "close")]
-    for stage in [*later_stages, (full_run, "_leave_failure_notices")]:
+    for stage in [*later_stages, (full_run, "write_failure_notices")]:
         with stopping(*stage):
             full_run.reconcile(rules, tables, output, ledger, SETTINGS)
     runs = full_run.reconcile(rules, tables, output, ledger, SETTINGS)

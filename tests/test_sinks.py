@@ -2,6 +2,7 @@ import csv
 import hashlib
 import io
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -128,6 +129,12 @@ def test_copy_tasks_that_fail_and_run_again_leave_each_file_once(spark, tmp_path
     assert files_in(tmp_path) == {f"out/{id}": str(id).encode() for id in range(20)}
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_scratch_scope_frees_its_own_tables_only(spark):
     def folder_of(frame) -> Path:
         return Path(frame.inputFiles()[0].removeprefix("file://")).parent
