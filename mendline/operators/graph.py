@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import union_all
-from mendline.operators.joins import salted_join
+from mendline.operators.joins import narrow_to, salted_join
 from mendline.scratch import materialize, materialize_measured
 
 
@@ -36,7 +36,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         onward = everything.select(
             F.col("id").alias("target"), F.struct("target", "steps", "settled").alias("onward")
         )
-        step = salted_join(still_open, onward, "target", by="id").select(
+        step = salted_join(still_open, narrow_to(onward, still_open, "target"), "target", by="id").select(
             "id", "onward.target", (F.col("steps") + F.col("onward.steps")).alias("steps"), "onward.settled"
         )
     return everything.select(

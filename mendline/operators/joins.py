@@ -1,7 +1,7 @@
-"""Equi-joins in which a single key, or null, may hold a large share of the left side's rows.
+"""Equi-joins of large tables, in which a single key, or null, may hold a large share of the left side's rows.
 
-Both are for inner, left, semi and anti joins, and give the rows of a plain join. A side that Spark finds small
-enough is still broadcast.
+The joins are for the inner, left, semi and anti kinds, and give the rows of a plain join. A side that Spark finds
+small enough is still broadcast.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _SAMPLE_BYTES = 256 << 20
 _MOST_SALTED_KEYS = 100
 _TRACKED_KEYS = 3_000
+_FILTER_WORDS = 1 << 22
 
 
 def skew_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,6 +52,22 @@ def salted_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: s
     return skew_join(salted, offered, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, words: int = _FILTER_WORDS) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``wanted``, where they are read, to spare an exact join their shuffle.
+
+    Keys that are few enough are broadcast. Any more become a Bloom filter of ``words`` 64-bit words at most, with
+    three bits of one word per key. A crowded filter lets more unwanted rows through, but never loses a wanted one.
+    """
+    keys = wanted.select(key)
+    if not _is_large_table(keys):
+        return rows.join(keys, key, "left_semi")
+    word = F.pmod(F.xxhash64(key), words)
+    mask = F.expr(" | ".join(f"shiftleft(1L, pmod(hash({seed}, `{key}`), 64))" for seed in range(3)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
+
 def _parts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to cut each frequent key, so that a part is a quarter of a shuffle partition at most."""
     fraction = _SAMPLE_BYTES / max(_estimated_bytes(frame), _SAMPLE_BYTES)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mendline.location import Location, PathLike, locate
 from mendline.operators.frames import small_frame, union_all
+from mendline.operators.joins import narrow_to
 from mendline.operators.latest import latest_per_key
 from mendline.scratch import materialize_measured
 
@@ -66,8 +67,7 @@ class Bucket:
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the current ``content`` of each ``source_key``, null if there is no such object."""
         objects = self.uploads().select("put_id", F.col("object_key").alias("source_key"), "content")
-        # If the keys are few, Spark applies this semi-join at the scan and shuffles only the wanted bytes.
-        wanted = latest_per_key(objects, ["source_key"], ["put_id"]).join(requests, "source_key", "left_semi")
+        wanted = latest_per_key(narrow_to(objects, requests, "source_key"), ["source_key"], ["put_id"])
         return requests.join(wanted.drop("put_id"), "source_key", "left")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mendline.operators.frames import small_frame
 from mendline.operators.graph import connected_components, find_roots
-from mendline.operators.joins import salted_join, skew_join
+from mendline.operators.joins import narrow_to, salted_join, skew_join
 from mendline.operators.latest import latest_per_key
 from mendline.operators.ordering import even_batch, running_total
 from mendline.operators.patch import apply_assessment, assess_patch, refused_rows
@@ -43,6 +43,13 @@ def test_salted_join_gives_the_rows_of_a_plain_join(spark, configure, how, rows)
     assert_same_rows(salted_join(many, one, "k", how, by="v"), many.join(one, "k", how))
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (256, 1_400)], ids=["crowded", "roomy"])
+def test_narrowing_keeps_every_wanted_row_and_few_others_while_it_has_room(spark, configure, words, most_kept):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = {row.id for row in narrow_to(spark.range(20_000), spark.range(0, 20_000, 20), "id", words).collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
+
+
 def test_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         skew_join(table(spark, [], "k int"), table(spark, [], "k bigint"), "k")
