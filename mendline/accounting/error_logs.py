@@ -16,6 +16,7 @@ from mendline.functions.json_text import (
     holds_only_objects,
     merge_members,
     parse_strictly,
+    string_member,
     string_value,
 )
 from mendline.functions.paths import first_segment
@@ -75,7 +76,7 @@ class ErrorLogs:
 
     def refusals(self, executions: DataFrame) -> DataFrame:
         """The entries of known executions whose record has a text ``Id``, given as ``record_id``."""
-        record_id = string_value(F.from_json("record", "struct<Id:variant>")["Id"])
+        record_id = string_member(F.col("record"), F.col("members"), "Id")
         identified = ErrorLogs(compute_once(self.elements, record_id=record_id).where(F.isnotnull("record_id")))
         known = executions.select("execution_id", "automation_name", "last_updated_at")
         return skew_join(identified.entries(), known, "execution_id")

@@ -22,9 +22,9 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
 
     A file's columns are the field names of its own rows, sorted. They stay data throughout, so any number of
     executions with different headers are written in one job. ``executions`` without entries get an empty file.
+
+    The entries are read several times and numbered as they are read, so take them straight from a stored table.
     """
-    # The stored row id lets many tasks share one execution's rows even if they are all equal.
-    entries = materialize(entries.select("execution_id", "fields", F.monotonically_increasing_id().alias("row_id")))
     reports = (
         entries.select("execution_id", F.posexplode_outer("fields").alias("position", "field"))
         .groupBy("execution_id")
@@ -48,7 +48,9 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
 
     files = reports.select("execution_id", F.col("file_name").alias("path"), "header")
     cells = F.transform("header", lambda name: F.try_element_at("values", name))
-    rows = salted_join(entries, files, "execution_id", by="row_id")
+    # The row id lets many tasks share one execution's rows even if they are all equal.
+    numbered = entries.select("execution_id", "fields", F.monotonically_increasing_id().alias("row_id"))
+    rows = salted_join(numbered, files, "execution_id", by="row_id")
     rows = compute_once(rows, values=F.map_from_entries("fields"))
     records = files.select("path", F.lit(-1).alias("row_id"), F.col("header").alias("cells")).unionByName(
         rows.select("path", "row_id", cells.alias("cells"))

@@ -168,7 +168,7 @@ class RunLedger:
         """Add a row for each result."""
         rows = [{"id": run_id(result.automation_name, run_time), **asdict(result)} for result in results]
         opened = open_runs(small_frame(self.table.spark, rows, f"id bigint, {_RESULT_SCHEMA}"), run_time)
-        self.table.write(self.read().unionByName(opened, allowMissingColumns=True), "open")
+        self.table.append(opened, "open")
 
     def close(self, loads: DataFrame) -> None:
         """Close the open runs of ``loads``, as :func:`close_runs` describes."""

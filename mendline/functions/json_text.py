@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MEMBERS = "map<string,string>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LIKE_ANOTHER_KIND = r"\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)"
 
 
 def parse_strictly(text: Column, data_type: str) -> Column:
@@ -29,6 +30,16 @@ def string_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
+def string_member(text: Column, members: Column, name: str) -> Column:
+    """The last member called ``name`` of the object ``text``, already parsed as ``members``, if it is a string.
+
+    Parsed members no longer show their kind, so the text is parsed again where a value could be of another.
+    """
+    value = F.try_element_at(F.filter(F.map_entries(members), lambda entry: entry.key == name), F.lit(-1)).value
+    typed = F.from_json(text, f"struct<`{name}`:variant>")[name]
+    return F.when(value.rlike(_LIKE_ANOTHER_KIND), string_value(typed)).otherwise(value)
+
+
 def merge_members(*objects: Column) -> Column:
     """The members of parsed objects as ``(name, value)``, sorted by name. Of equal names the last one stands."""
     members = F.concat(*map(F.map_entries, objects))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+# Spark's casts accept a year 0, which the calendar doesn't have.
+_REAL_YEAR = "(?!0000)"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -35,7 +37,7 @@ def has_crm_form(text: Column) -> Column:
 
 def crm_time(text: Column, strict: bool = False) -> Column:
     """Parse a CRM time. A malformed one is null, or fails the job if ``strict``."""
-    parsed = F.when(has_crm_form(text) & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
+    parsed = F.when(text.rlike(rf"\A{_REAL_YEAR}{_DAY} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
     if not strict:
         return parsed
     failure = F.raise_error(F.format_string("Malformed CRM time '%s'", text))
@@ -44,12 +46,12 @@ def crm_time(text: Column, strict: bool = False) -> Column:
 
 def crm_day(text: Column) -> Column:
     """Parse a real date of exactly the form ``yyyy-MM-dd``; anything else is null."""
-    return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_REAL_YEAR}{_DAY}\z"), text.try_cast("date"))
 
 
 def zulu_time(text: Column) -> Column:
     """Parse a real time written like ``2024-01-02T03:04:05Z``; anything else is null."""
-    return F.when(text.rlike(rf"\A{_DAY}T{_CLOCK}Z\z"), text.substr(1, 19).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{_REAL_YEAR}{_DAY}T{_CLOCK}Z\z"), text.substr(1, 19).try_cast("timestamp_ntz"))
 
 
 def later_of(first: Column, second: Column) -> Column:

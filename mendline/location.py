@@ -6,7 +6,8 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?P<authority>[^/]*)(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 16
+_RENAMING_THREADS = 32
 _clients: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -88,8 +90,13 @@ class Location:
     def publish_as(self, target: Location) -> None:
         """Give a finished draft its final name, so that readers never see half a file."""
         client, path = self._resolve()
-        target.parent.make_folder()
-        client.move(path, target._resolve()[1])
+        _, target_path = target._resolve()
+        try:
+            client.move(path, target_path)
+        except OSError:
+            # Most files find their folder in place, and are spared the request to make it.
+            target.parent.make_folder()
+            client.move(path, target_path)
 
     def write_bytes(self, content: bytes) -> None:
         """Write a small file in one step: it appears whole or not at all."""
@@ -120,6 +127,12 @@ def locate(spark: SparkSession, path: PathLike) -> Location:
     return Location(file_system.makeQualified(hadoop_path).toString().removeprefix("file:"))
 
 
+def publish_all(drafts: Iterable[Location], targets: Iterable[Location]) -> None:
+    """Publish the drafts that a job's tasks left, many at a time, as each is a request to the storage."""
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(Location.publish_as, drafts, targets))
+
+
 @contextmanager
 def temporary_folder(parent: Location, label: str) -> Iterator[Location]:
     """Make a folder with an unused name and remove it afterwards. The library removes nothing else."""

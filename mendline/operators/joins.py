@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mendline.operators.spreading import estimated_bytes
+from mendline.session import size_setting
+
 _SAMPLE_BYTES = 256 << 20
 _MOST_SALTED_KEYS = 100
 _TRACKED_KEYS = 3_000
@@ -58,7 +61,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, words: int = _FILTER
     Keys that are few enough are broadcast. Any more become a Bloom filter of ``words`` 64-bit words at most, with
     three bits of one word per key. A crowded filter lets more unwanted rows through, but never loses a wanted one.
     """
-    keys = wanted.select(key)
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
     if not _is_large_table(keys):
         return rows.join(keys, key, "left_semi")
     word = F.pmod(F.xxhash64(key), words)
@@ -70,7 +73,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, words: int = _FILTER
 
 def _parts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many parts to cut each frequent key, so that a part is a quarter of a shuffle partition at most."""
-    fraction = _SAMPLE_BYTES / max(_estimated_bytes(frame), _SAMPLE_BYTES)
+    fraction = _SAMPLE_BYTES / max(estimated_bytes(frame), _SAMPLE_BYTES)
     sample = frame.select(key_hash.alias("key")).sample(fraction, seed=0)
     rows, frequent = sample.selectExpr("count(*)", f"approx_top_k(key, {_MOST_SALTED_KEYS}, {_TRACKED_KEYS})").first()
     parts_in_all = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,12 +82,8 @@ def _parts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
 
 
 def _is_large_table(frame: DataFrame) -> bool:
-    broadcast_limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not frame.isStreaming and _estimated_bytes(frame) > broadcast_limit
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    broadcast_limit = size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return not frame.isStreaming and estimated_bytes(frame) > broadcast_limit
 
 
 def _key_list(on: str | Sequence[str]) -> list[str]:

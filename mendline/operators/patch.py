@@ -1,11 +1,11 @@
 """Updating a table by id: first decide what a patch would do to each record, then do it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.operators.joins import salted_join
+from mendline.operators.joins import narrow_to, salted_join
 
 UPDATED = "UPDATED"
 NO_VALUE = "NO_VALUE"
@@ -15,6 +15,14 @@ UNTOUCHED = "UNTOUCHED"
 REFUSALS = (CONFLICT, NO_MATCH)
 
 
+def stored_values(target: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``id`` and the ``stored`` struct of ``columns``, once for each ``wanted`` id and for a few others.
+
+    A patch names a small share of a table, so most records are dropped where they are read.
+    """
+    return narrow_to(target, wanted, "id").groupBy("id").agg(F.first(F.struct(*columns)).alias("stored"))
+
+
 def assess_patch(
     target: DataFrame, patch: DataFrame, key: str, mapping: Mapping[str, str], write_nulls: bool = False
 ) -> DataFrame:
@@ -32,8 +40,7 @@ def assess_patch(
         F.max(proposal).alias("proposed"),
         (F.min(proposal) != F.max(proposal)).alias("conflicting"),
     )
-    stored = target.groupBy("id").agg(F.first(F.struct(*columns)).alias("stored"))
-    stored = stored.join(patch.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
+    stored = stored_values(target, patch.select(F.col(key).alias("id")), columns)
 
     offered = [F.col("proposed")[column] for column in columns]
     merged = F.struct(

@@ -48,11 +48,23 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def task_count(spark: SparkSession) -> int:
+    """One task per core. A cluster may gain executors as it goes, so there it is no fewer than a shuffle has."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions together, so one's stragglers don't idle the cluster.
 

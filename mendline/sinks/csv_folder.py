@@ -6,19 +6,17 @@ null and empty look alike, and padding and line breaks inside a cell stay as the
 
 import csv
 import io
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendline.functions.csv_text import RECORD_END, records, render_record
-from mendline.location import Location, PathLike, drafts_beside, locate
+from mendline.location import Location, PathLike, drafts_beside, locate, publish_all
 from mendline.operators.frames import compute_once
 
 RECORDS_PER_FILE = 500_000
 STATE_FILE = "_state.json"
 
-_RENAMING_THREADS = 32
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
@@ -51,9 +49,9 @@ def _replace_parts(target: Location, drafts: list[Location], header: bytes) -> N
     count = max(len(drafts), state.read_json()["parts"] if state.exists() else 1)
     parts = [target / f"part-{number:05d}.csv" for number in range(count)]
     state.write_json({"parts": count, "complete": False})
-    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
-        list(pool.map(Location.publish_as, drafts, parts))
-        list(pool.map(lambda part: part.write_bytes(header), parts[len(drafts) :]))
+    publish_all(drafts, parts)
+    for surplus in parts[len(drafts) :]:
+        surplus.write_bytes(header)
     state.write_json({"parts": count, "complete": True})
 
 

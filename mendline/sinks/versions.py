@@ -21,6 +21,7 @@ from mendline.operators.latest import latest_per_key
 from mendline.scratch import write_measured
 
 REMOVED = "_removed"
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,13 @@ class VersionedTable:
         """Make ``rows`` the whole next version."""
         return self.commit(self.prepare(rows, tag, **measures))
 
+    def append(self, rows: DataFrame, tag: str = "", max_folders: int = MAX_FOLDERS) -> Version:
+        """Add ``rows``, null in the columns they lack. Stored rows are rewritten only once in ``max_folders`` calls."""
+        previous = self.newest()
+        beside = previous.folders if previous and len(previous.folders) < max_folders else []
+        rewritten = self.read(previous).where(F.lit(not beside))
+        return self.commit(self.prepare(rewritten.unionByName(rows, allowMissingColumns=True), tag, beside))
+
     def write_once(self, tag: str, build: Callable[[], DataFrame], **measures: Column) -> Version:
         """The version with ``tag``, built and written only if there is none yet."""
         return self.newest(tag) or self.write(build(), tag, **measures)
@@ -99,7 +107,7 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: PathLike, schema: str, keys: Sequence[str], max_folders: int = 16
+        self, spark: SparkSession, path: PathLike, schema: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
     ):
         self.versions = VersionedTable(spark, path)
         self.schema = schema

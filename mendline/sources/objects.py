@@ -16,6 +16,7 @@ from mendline.location import Location, PathLike, locate
 from mendline.operators.frames import small_frame, union_all
 from mendline.operators.joins import narrow_to
 from mendline.operators.latest import latest_per_key
+from mendline.operators.spreading import spread, spread_if_small
 from mendline.scratch import materialize_measured
 
 _LISTING = pa.schema({"object_key": pa.string(), "put_id": pa.int64(), "size_bytes": pa.int64()})
@@ -43,7 +44,8 @@ def with_sizes(uploads: DataFrame) -> DataFrame:
 
 def split_lines(objects: DataFrame) -> DataFrame:
     """``object_key, line`` for each LF-separated line of the objects."""
-    return objects.select("object_key", F.explode(F.split(F.col("content").cast("string"), "\n")).alias("line"))
+    lines = F.split(F.col("content").cast("string"), "\n")
+    return spread_if_small(objects, "object_key").select("object_key", F.explode(lines).alias("line"))
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Bucket:
         """Add the current ``content`` of each ``source_key``, null if there is no such object."""
         objects = self.uploads().select("put_id", F.col("object_key").alias("source_key"), "content")
         wanted = latest_per_key(narrow_to(objects, requests, "source_key"), ["source_key"], ["put_id"])
-        return requests.join(wanted.drop("put_id"), "source_key", "left")
+        return spread(requests, "source_key").join(wanted.drop("put_id"), "source_key", "left")
 
 
 class Folder:
@@ -90,7 +92,7 @@ class Folder:
         is_folder = F.col("object_key").endswith("/")
         levels = []
         while True:
-            entries = self._spread(folders, "object_key").mapInArrow(
+            entries = spread(folders, "object_key").mapInArrow(
                 partial(_list_folders, self.root), "object_key string, put_id bigint, size_bytes bigint"
             )
             level, counts = materialize_measured(entries, folders=F.count_if(is_folder))
@@ -102,7 +104,7 @@ class Folder:
 
     def uploads(self) -> DataFrame:
         """The files with their content. One that was taken away after the listing is no upload any more."""
-        files = self._spread(self.listing().drop("size_bytes"), "object_key")
+        files = spread(self.listing().drop("size_bytes"), "object_key")
         read = files.mapInArrow(partial(_read_files, self.root), f"{files.schema.toDDL()}, content binary")
         return read.where(F.isnotnull("content"))
 
@@ -124,15 +126,11 @@ class Folder:
 
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the ``source_folder`` from which a copying task streams each ``source_key``."""
-        return self._spread(requests, "source_key").withColumn("source_folder", F.lit(self.root.uri))
+        return spread(requests, "source_key").withColumn("source_folder", F.lit(self.root.uri))
 
     def _key_of(self, path: Column) -> Column:
         return F.substr(F.regexp_replace(path, "^file:/+", "/"), F.lit(len(self.root.uri) + 2)).alias("object_key")
 
-    def _spread(self, names: DataFrame, key: str) -> DataFrame:
-        """Names are tiny beside the work they stand for, so their tasks must not be merged by size."""
-        return names.repartition(self.spark.sparkContext.defaultParallelism, key)
-
 
 ObjectStore = Bucket | Folder
 

@@ -2,9 +2,10 @@
 
 import csv
 import io
+import json
 import posixpath
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from itertools import product
 
 import pytest
@@ -85,6 +86,12 @@ def test_only_exact_real_crm_times_parse(spark):
     assert evaluate(spark, ["2024-02-29 23:59:59"], times.crm_time) == [datetime(2024, 2, 29, 23, 59, 59)]
 
 
+def test_no_parser_knows_a_year_zero(spark):
+    assert evaluate(spark, ["0000-01-01", "2000-01-01"], times.crm_day) == [None, date(2000, 1, 1)]
+    moments = ["0000-01-01T00:00:00Z", "2000-01-01T00:00:00Z"]
+    assert evaluate(spark, moments, times.zulu_time) == [None, datetime(2000, 1, 1)]
+
+
 def test_strict_parsing_fails_on_malformed_but_not_on_null(spark):
     assert evaluate(spark, [None], lambda value: times.crm_time(value, strict=True)) == [None]
     with pytest.raises(PySparkException, match="Malformed CRM time 'n/d'"):
@@ -117,3 +124,15 @@ def test_strict_json_takes_one_whole_standard_value(spark):
     texts = [' {"a":1} ', '{"a":1} x', '{"a":1},{}', '[{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":', "null", ""]
     parsed = evaluate(spark, texts, lambda value: json_text.parse_strictly(value, json_text.MEMBERS))
     assert parsed == [{"a": "1"}] + [None] * 8
+
+
+def test_a_string_member_is_told_from_other_values_that_read_the_same(spark):
+    others = [7, -1.5e30, True, None, [1], {"a": 1}]
+    values = [*others, *map(json.dumps, others), "", "02iAb", 'q"è']
+    texts = [*(json.dumps({"Id": value}) for value in values), '{"id":"a"}', '{"Id":"a","Id":"b"}', '{"Id":"a","Id":1}']
+
+    def identifier(record):
+        return json_text.string_member(record, json_text.parse_strictly(record, json_text.MEMBERS), "Id")
+
+    expected = (json.loads(record).get("Id") for record in texts)
+    assert evaluate(spark, texts, identifier) == [value if isinstance(value, str) else None for value in expected]

@@ -50,6 +50,11 @@ def test_narrowing_keeps_every_wanted_row_and_few_others_while_it_has_room(spark
     assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
 
 
+def test_narrowing_loses_no_row_whose_key_has_a_wider_type(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(narrow_to(spark.range(100), table(spark, [(7,)], "id int"), "id"), [(7,)])
+
+
 def test_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         skew_join(table(spark, [], "k int"), table(spark, [], "k bigint"), "k")

@@ -11,6 +11,8 @@ from mendline.plans import accounting, archival, intake, reconciliation, streams
 from mendline.reconciliation.rules import BUILT_IN_RULES
 from mendline.reconciliation.settings import RunSettings
 from mendline.reconciliation.termination import termination_patch
+from mendline.session import task_count
+from mendline.sources.objects import Bucket
 from mendline.sources.tables import Tables
 from tests.builders import NOW, asset, contract, make_tables, order
 
@@ -93,3 +95,13 @@ def test_logs_and_uploads_are_parsed_once_in_the_jvm_with_one_shuffle(spark, sam
     assert logs.count("from_json(ArrayType(MapType") == 1 and files.count("regexp_extract_all") == 1
     for plan in (logs, files):
         assert plan.count("Exchange") == 1 and "EqualTo(bucket_name," in plan and "Python" not in plan
+
+
+def test_a_few_kilobytes_of_documents_or_logs_still_occupy_every_core(spark, sample, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    stored = Tables.in_folder(spark, sample)["stored_object"]
+    documents, logs = Bucket(stored, "documents"), Bucket(stored, "errors")
+    requests = documents.listing().select(F.col("object_key").alias("source_key"))
+    for work in (documents.attach_sources(requests), logs.lines()):
+        tasks = {row.task for row in work.withColumn("task", F.spark_partition_id()).collect()}
+        assert len(tasks) >= min(task_count(spark), 8)

@@ -38,6 +38,13 @@ def test_a_tagged_version_is_written_once(spark, tmp_path):
     assert table.write_once("step / 1", lambda: pytest.fail("built again")) == first
 
 
+def test_appending_writes_only_the_new_rows_until_the_folders_are_too_many(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, spark.range(3).withColumn("note", F.lit("old")))
+    written = [table.append(spark.range(id, id + 1), max_folders=3).measured["rows"] for id in range(3, 8)]
+    assert written == [4, 1, 1, 7, 1]
+    assert_same_rows(table.read(), [(id, "old" if id < 3 else None) for id in range(8)])
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     slower = table.prepare(spark.range(1))
