@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mendline.accounting.ledger import CLOSED, COMPLETED, SKIPPED, STARTED, TROUBLED, execution_facts
+from mendline.accounting.ledger import CLOSED, COMPLETED, SKIPPED, STARTED, TROUBLED, execution_facts, match_executions
 from mendline.functions.times import seconds_between, time_literal
 from mendline.operators.joins import salted_join, skew_join
 from mendline.operators.latest import latest_per_key
 from mendline.operators.ordering import running_total
+from mendline.scratch import materialize
 
 
 def _or_zero(name: str) -> Column:
@@ -105,6 +106,32 @@ def audit_counts(ledger: DataFrame, executions: DataFrame, failure_counts: DataF
     return salted_join(runs, truth, keys, "left", by="run_id").drop(*keys).withColumn("verdict", verdict)
 
 
+def doubtful_matches(ledger: DataFrame, executions: DataFrame) -> DataFrame:
+    """Open runs that would be closed from a load that is probably not theirs, with the first ``doubt``.
+
+    The load ``ENDED_BEFORE_RUN`` began, has ``CLOSED_ANOTHER`` run already, or is ``SHARED`` by several open ones.
+    """
+    keys = ["automation_name", "execution_id"]
+    finished = materialize(match_executions(ledger, executions).where(F.col("state") == "FINISHED"))
+    closed = ledger.where(F.col("status").isin(*CLOSED))
+    claims = (
+        finished.select(*keys, F.lit(True).alias("open"))
+        .unionByName(closed.select(*keys, F.lit(False).alias("open")))
+        .groupBy(*keys)
+        .agg(F.count_if("open").alias("open_runs"), F.count_if(~F.col("open")).alias("closed_runs"))
+    )
+    doubt = (
+        F.when(F.col("last_updated_at") < F.col("start_date"), "ENDED_BEFORE_RUN")
+        .when(F.col("closed_runs") > 0, "CLOSED_ANOTHER")
+        .when(F.col("open_runs") > 1, "SHARED")
+    )
+    return (
+        salted_join(finished, claims, keys, by="run_id")
+        .select("run_id", *keys, "matched_by", "open_runs", "closed_runs", doubt.alias("doubt"))
+        .where(F.isnotnull("doubt"))
+    )
+
+
 def fit_load_durations(ledger: DataFrame) -> DataFrame:
     """Each rule's least-squares line of load time on patch size; null without two different sizes."""
     size = F.col("total_records")

@@ -1,7 +1,7 @@
 """The run ledger: a row is opened when a rule has run, and closed when its patch has been loaded."""
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -14,6 +14,7 @@ from mendline.location import PathLike
 from mendline.operators.frames import small_frame
 from mendline.operators.joins import salted_join
 from mendline.operators.latest import latest_per_key
+from mendline.operators.patch import update_rows
 from mendline.sinks.versions import VersionedTable
 from mendline.sources.schemas import SCHEMAS
 
@@ -86,7 +87,9 @@ def match_executions(ledger: DataFrame, executions: DataFrame) -> DataFrame:
     """
     facts = execution_facts(executions)
     wanted = or_empty(F.col("execution_id")).alias("wanted")
-    runs = ledger.where(F.col("status") == STARTED).select(F.col("id").alias("run_id"), "automation_name", wanted)
+    runs = ledger.where(F.col("status") == STARTED).select(
+        F.col("id").alias("run_id"), "automation_name", "start_date", wanted
+    )
     by_id = facts.select("*", wanted).where(F.col("wanted") != "")
     newest = latest_per_key(facts, ["automation_name"], ["last_updated_at", "execution_id"])
     offered = by_id.unionByName(newest.withColumn("wanted", F.lit("")))
@@ -100,6 +103,7 @@ def match_executions(ledger: DataFrame, executions: DataFrame) -> DataFrame:
         "execution_status",
         "records_processed",
         state.alias("state"),
+        "start_date",
         "last_updated_at",
     )
 
@@ -170,6 +174,18 @@ class RunLedger:
         opened = open_runs(small_frame(self.table.spark, rows, f"id bigint, {_RESULT_SCHEMA}"), run_time)
         self.table.append(opened, "open")
 
+    def record_loads(self, execution_ids: Mapping[int, str]) -> None:
+        """Note, by run id, the execution that the loader started for each open run.
+
+        A run without one is closed from its rule's newest execution, which may be an earlier run's load.
+        """
+        still_open = self.runs(list(execution_ids)).where(F.col("status") == STARTED).select("id").collect()
+        if others := execution_ids.keys() - {run.id for run in still_open}:
+            raise ValueError(f"The ledger has no open run {min(others)}")
+        rows = [{"id": id, "new_values": {"execution_id": execution}} for id, execution in execution_ids.items()]
+        updates = small_frame(self.table.spark, rows, "id bigint, new_values struct<execution_id: string>")
+        self.table.write(update_rows(self.read(), updates), "load")
+
     def close(self, loads: DataFrame) -> None:
         """Close the open runs of ``loads``, as :func:`close_runs` describes."""
         self.table.write(close_runs(self.read(), loads), "close")

@@ -46,6 +46,13 @@ def _build_parser() -> ArgumentParser:
     add_job(commands.close_runs, _tables, _files("error logs"), _output, _run_ledger)
     add_job(commands.error_reports, _tables, _files("error logs"), _output)
 
+    job = add_job(commands.undo, _rules, _tables, _output, _run_time, _run_ledger, _continuation)
+    job.add_argument("--applied-at", required=True, type=datetime.fromisoformat, help="run time of the run to undo")
+
+    job = add_job(commands.record_load, _run_ledger)
+    job.add_argument("run_id", type=int, help="the run's id, as dispatch reported it")
+    job.add_argument("execution_id", help="the id that the loader gave its load")
+
     job = add_job(commands.audit_diff, _output)
     job.add_argument("earlier", type=date.fromisoformat, help="day of the earlier audit")
     job.add_argument("later", type=date.fromisoformat, help="day of the later audit")
@@ -114,6 +121,11 @@ def _rules(job: ArgumentParser) -> None:
     job.add_argument("rules", nargs="+", metavar="RULE", help=", ".join(rule.name for rule in BUILT_IN_RULES))
     job.add_argument("--plugin", action="append", default=[], metavar="MODULE", help="module with more RULES")
     job.add_argument("--strict", action="store_true", help="fail a rule that meets a malformed time")
+    job.add_argument("--codes", help="JSON file of the CRM codes that differ from the standard ones")
+    job.add_argument(
+        "--fallback-to-created", action="store_true", help="date an asset by its creation if its contract has no start"
+    )
+    job.add_argument("--reason-limit", type=int, help="the most default termination reasons in a run (default: all)")
 
 
 def _run_ledger(job: ArgumentParser) -> None:

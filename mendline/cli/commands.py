@@ -23,8 +23,9 @@ from mendline.location import locate
 from mendline.operators.frames import union_all
 from mendline.plans.registry import all_plans
 from mendline.reconciliation import follow_up, full_run, patching, publishing
+from mendline.reconciliation.changes import undoing
 from mendline.reconciliation.publishing import OutputFolder
-from mendline.reconciliation.settings import RunSettings
+from mendline.reconciliation.settings import Codes, RunSettings
 from mendline.session import concurrently
 from mendline.sinks.file_copy import COPIED
 from mendline.sinks.versions import VersionedTable
@@ -56,7 +57,7 @@ class Outcome(NamedTuple):
 
 def publish(spark: SparkSession, args: Namespace) -> Outcome:
     """Run rules and publish their audit and patch files."""
-    inputs = _tables(spark, args), OutputFolder(spark, args.output), _settings(args)
+    inputs = _tables(spark, args), OutputFolder(spark, args.output), _settings(spark, args)
     results = concurrently(spark, [partial(publishing.run_rule, rule, *inputs) for rule in args.rules])
     report = [{"status": result.status, **asdict(result)} for result in results]
     return Outcome(report, any(result.error for result in results))
@@ -65,20 +66,34 @@ def publish(spark: SparkSession, args: Namespace) -> Outcome:
 def dispatch(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish rules and open their ledger rows, for an outside loader to take over."""
     output, ledger = OutputFolder(spark, args.output), _run_ledger(spark, args)
-    runs = publishing.dispatch(args.rules, _tables(spark, args), output, ledger, _settings(args))
+    runs = publishing.dispatch(args.rules, _tables(spark, args), output, ledger, _settings(spark, args))
     write_failure_notices(runs, output / "notices")
     return _runs_outcome(runs)
 
 
+def record_load(spark: SparkSession, args: Namespace) -> Outcome:
+    """Note which execution the outside loader started for an open run, so that the run is closed from it."""
+    RunLedger(spark, args.ledger).record_loads({args.run_id: args.execution_id})
+    return Outcome({"id": args.run_id, "execution_id": args.execution_id})
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish rules, apply their patches, and open and close their ledger rows."""
     output, ledger = OutputFolder(spark, args.output), _run_ledger(spark, args)
-    return _runs_outcome(full_run.reconcile(args.rules, _tables(spark, args), output, ledger, _settings(args)))
+    return _runs_outcome(full_run.reconcile(args.rules, _tables(spark, args), output, ledger, _settings(spark, args)))
+
+
+def undo(spark: SparkSession, args: Namespace) -> Outcome:
+    """Restore the values that an earlier reconcile replaced, except in records edited since."""
+    output, ledger = OutputFolder(spark, args.output), _run_ledger(spark, args)
+    rules = [undoing(rule, output, args.applied_at) for rule in args.rules]
+    return _runs_outcome(full_run.reconcile(rules, _tables(spark, args), output, ledger, _settings(spark, args)))
 
 
 def apply(spark: SparkSession, args: Namespace) -> Outcome:
     """Apply the rules' published patch files, for instance after they were checked by hand."""
-    tables, output, tag = _tables(spark, args), OutputFolder(spark, args.output), f"{_settings(args).tag} from files"
+    tables, output = _tables(spark, args), OutputFolder(spark, args.output)
+    tag = f"{_settings(spark, args).tag} from files"
     steps = [partial(patching.assess_patch_file, rule, tables, output, tag) for rule in args.rules]
     assessments = concurrently(spark, steps)
     patching.write_patched_tables(assessments, tables, output, tag)
@@ -97,7 +112,7 @@ def audit_diff(spark: SparkSession, args: Namespace) -> Outcome:
 def stabilize(spark: SparkSession, args: Namespace) -> Outcome:
     """Find and apply corrections again and again until nothing changes."""
     output = OutputFolder(spark, args.output)
-    return Outcome(_as_dicts(patching.correct_until_stable(args.rules, _tables(spark, args), output, _settings(args))))
+    return Outcome(_as_dicts(patching.correct_until_stable(args.rules, _tables(spark, args), output, _settings(spark, args))))
 
 
 def close_runs(spark: SparkSession, args: Namespace) -> Outcome:
@@ -199,8 +214,9 @@ def plan(spark: SparkSession, args: Namespace) -> Outcome:
     return Outcome({"written": args.output})
 
 
-def _settings(args: Namespace) -> RunSettings:
-    return RunSettings(args.run_time, strict=args.strict)
+def _settings(spark: SparkSession, args: Namespace) -> RunSettings:
+    codes = Codes.from_json(locate(spark, args.codes).read_json() if args.codes else {})
+    return RunSettings(args.run_time, args.strict, args.fallback_to_created, codes, args.reason_limit)
 
 
 def _database(spark: SparkSession, args: Namespace, url: str) -> Database:

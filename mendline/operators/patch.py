@@ -26,7 +26,7 @@ def stored_values(target: DataFrame, wanted: DataFrame, columns: Sequence[str])
 def assess_patch(
     target: DataFrame, patch: DataFrame, key: str, mapping: Mapping[str, str], write_nulls: bool = False
 ) -> DataFrame:
-    """One row per id in the patch: ``id, patch_rows, outcome, changed, new_values``.
+    """One row per id in the patch: ``id, patch_rows, outcome, changed, old_values, new_values``.
 
     ``key`` is the patch's id column, and ``mapping`` leads from its columns to the target's. Equal patch rows
     count as one proposal; different ones for an id are a ``CONFLICT``. Nothing is inserted, so an unknown id
@@ -59,6 +59,7 @@ def assess_patch(
         "patch_rows",
         outcome.alias("outcome"),
         ((outcome == UPDATED) & ~new_values.eqNullSafe(F.col("stored"))).alias("changed"),
+        F.col("stored").alias("old_values"),
         new_values.alias("new_values"),
     )
 

@@ -63,7 +63,13 @@ def load_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_run_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each open run's execution, and whether the run can be closed."""
-    return match_executions(_ledger(spark, data_dir), _executions(spark, data_dir)).drop("last_updated_at")
+    matches = match_executions(_ledger(spark, data_dir), _executions(spark, data_dir))
+    return matches.drop("start_date", "last_updated_at")
+
+
+def doubtful_run_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open runs that would be closed from a load that is probably another run's."""
+    return health.doubtful_matches(_ledger(spark, data_dir), _executions(spark, data_dir))
 
 
 def execution_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plans that find, publish and apply corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from mendline.functions.csv_text import cell
 from mendline.operators.patch import UNTOUCHED
 from mendline.plans.defaults import SETTINGS, bucket
 from mendline.reconciliation import contact_email, example_rules, follow_up, termination, termination_reason
+from mendline.reconciliation.changes import change_log
 from mendline.reconciliation.contracts import newest_orders
 from mendline.reconciliation.full_run import reconcile
 from mendline.reconciliation.patching import (
@@ -28,6 +31,7 @@ from mendline.reconciliation.rules import (
     Rule,
 )
 from mendline.scratch import new_folder
+from mendline.session import concurrently
 from mendline.sinks.csv_folder import read_csv_records, write_csv
 from mendline.sources.tables import Tables
 
@@ -133,6 +137,12 @@ def apply_reason_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.select("id", "status", "causale_cessazione__c", "patched")
 
 
+def correction_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value that the built-in rules' patches would change, before and after."""
+    inputs = *_workspace(spark, data_dir), SETTINGS, SETTINGS.tag
+    return change_log(concurrently(spark, [partial(find_and_assess, rule, *inputs) for rule in BUILT_IN_RULES]))
+
+
 def patch_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accounts' billing details in the loader's CSV form, and read each record back."""
     folder = new_folder(spark, "billing-details")

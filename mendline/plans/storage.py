@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mendline.plans.defaults import RUN_TIME, bucket
 from mendline.scratch import new_folder
-from mendline.snapshots.catalog import newest_snapshots, tables_to_export
+from mendline.snapshots.catalog import newest_snapshots, table_changes, tables_to_export
 from mendline.snapshots.export import export_snapshot
 from mendline.sources.objects import current_objects, summarize_prefixes, with_sizes
 from mendline.sources.tables import Tables
@@ -33,6 +33,11 @@ def export_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("instance", "list_no", "qualified_name")
 
 
+def export_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that each instance's next export gains or loses against the snapshot before."""
+    return table_changes(_descriptions(spark, data_dir), EXPORTED_SCHEMAS)
+
+
 def snapshot_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the back office's CRM and document tables, and describe them as read back."""
     return export_snapshot(

@@ -46,10 +46,10 @@ def require_targets(rules: Sequence[Rule]) -> None:
 def assess(rule: Rule, patch: DataFrame, tables: Tables, output: OutputFolder, tag: str) -> Assessment:
     """Store the assessment and the refused rows of a patch. It is read several times, so pass a stored one."""
     require_targets([rule])
-    store, rejects = output.assessment(rule), output.rejects(rule)
+    target, store, rejects = rule.target, output.assessment(rule), output.rejects(rule)
     version = store.write_once(
         tag,
-        lambda: assess_patch(tables[rule.target.table], patch, rule.key, rule.target.mapping),
+        lambda: assess_patch(tables[target.table], patch, rule.key, target.mapping, target.write_nulls),
         changed=F.count_if("changed"),
         patch_rows=F.sum("patch_rows"),
         refused=F.sum(F.when(F.col("outcome").isin(*REFUSALS), F.col("patch_rows"))),

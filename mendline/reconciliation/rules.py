@@ -15,10 +15,14 @@ from mendline.sources.tables import Tables
 
 @dataclass(frozen=True)
 class PatchTarget:
-    """The table that a patch corrects, and which of the patch's columns go to which of the table's."""
+    """The table that a patch corrects, and which of the patch's columns go to which of the table's.
+
+    A null in the patch keeps the stored value, unless ``write_nulls``.
+    """
 
     table: str
     mapping: Mapping[str, str]
+    write_nulls: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ CONTACT_EMAIL = Rule(
 )
 TERMINATION_REASON = Rule(
     "contract_termination_reason_updater",
-    reason_patch,
+    lambda tables, settings: reason_patch(tables, settings, settings.reason_limit),
     PatchTarget("crm_contract", {"causale_cessazione__c": "causale_cessazione__c"}),
 )
 BUILT_IN_RULES = (ACTIVATION_DATE, ASSET_TERMINATION, CONTACT_EMAIL, TERMINATION_REASON)

@@ -1,5 +1,8 @@
 """The CRM's vocabulary and the settings of one run."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,19 +38,30 @@ class Codes:
     deleted: str = "Deleted"
     disconnect: str = "Disconnect"
 
+    @classmethod
+    def from_json(cls, changes: Mapping[str, str | list[str]]) -> Codes:
+        """The standard codes with ``changes``, which give a text for a single code and a list for a group."""
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()}
+        for name, value in given.items():
+            if name not in vars(cls()) or not isinstance(value, type(getattr(cls, name))):
+                raise ValueError(f"{name!r} is no code that can be set to {changes[name]!r}")
+        return cls(**given)
+
 
 @dataclass(frozen=True)
 class RunSettings:
     """Rules never read the clock; they are given the ``run_time``.
 
     A malformed time counts as unknown, or fails the run if ``strict``. With ``fallback_to_created``, an asset
-    whose contract has no known start is proposed its own creation day, and not null.
+    whose contract has no known start is proposed its own creation day, and not null. ``reason_limit`` throttles
+    the default termination reason to so many contracts per run.
     """
 
     run_time: datetime
     strict: bool = False
     fallback_to_created: bool = False
     codes: Codes = Codes()
+    reason_limit: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "run_time", as_utc(self.run_time))

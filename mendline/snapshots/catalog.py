@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendline.functions.json_text import parse_strictly
@@ -13,13 +13,11 @@ from mendline.sources.objects import current_objects
 
 _DESCRIPTION = "struct<DBInstanceIdentifier:string,DBSnapshotArn:string,SnapshotCreateTime:string,tables:string>"
 _TABLE = "struct<table_schema:string,table_name:string>"
+_ORDER = ("create_time", "snapshot_arn", "put_id")
 
 
-def newest_snapshots(uploads: DataFrame) -> DataFrame:
-    """Each instance's newest finished snapshot by creation time, and its number of finished ``snapshots``.
-
-    A description that is cut off, or has no creation time yet, is passed over.
-    """
+def finished_snapshots(uploads: DataFrame) -> DataFrame:
+    """The parsed descriptions. One that is cut off, or has no creation time yet, is passed over."""
     objects = current_objects(uploads.select("put_id", "object_key", "content"))
     described = compute_once(objects, snapshot=parse_strictly(F.col("content").cast("string"), _DESCRIPTION)).select(
         F.col("snapshot.DBInstanceIdentifier").alias("instance"),
@@ -28,18 +26,24 @@ def newest_snapshots(uploads: DataFrame) -> DataFrame:
         "snapshot.tables",
         "put_id",
     )
-    finished = described.dropna(subset=["instance", "snapshot_arn", "create_time"])
-    order = ["create_time", "snapshot_arn", "put_id"]
-    return latest_per_key(finished, ["instance"], order, snapshots=F.count(F.lit(1))).drop("put_id")
+    return described.dropna(subset=["instance", "snapshot_arn", "create_time"])
 
 
-def tables_to_export(snapshots: DataFrame, schemas: Sequence[str], database: str = "postgres") -> DataFrame:
-    """Each snapshot's distinct tables in ``schemas``, numbered by schema and name, with a ``qualified_name``."""
+def newest_snapshots(uploads: DataFrame) -> DataFrame:
+    """Each instance's newest finished snapshot by creation time, and its number of finished ``snapshots``."""
+    return latest_per_key(finished_snapshots(uploads), ["instance"], _ORDER, snapshots=F.count(F.lit(1))).drop("put_id")
+
+
+def _tables_in(schemas: Sequence[str]) -> Column:
+    """A snapshot's distinct tables in ``schemas``, by schema and name."""
     listed = F.transform(F.from_json("tables", "array<string>"), lambda entry: F.from_json(entry, _TABLE))
     wanted = F.filter(listed, lambda table: table.table_schema.isin(*schemas) & table.table_name.isNotNull())
-    numbered = snapshots.select(
-        "instance", "snapshot_arn", F.posexplode(F.sort_array(F.array_distinct(wanted))).alias("position", "table")
-    )
+    return F.coalesce(F.sort_array(F.array_distinct(wanted)), F.array())
+
+
+def tables_to_export(snapshots: DataFrame, schemas: Sequence[str], database: str = "postgres") -> DataFrame:
+    """Each snapshot's distinct tables in ``schemas``, numbered by schema and name, with a ``qualified_name``."""
+    numbered = snapshots.select("*", F.posexplode(_tables_in(schemas)).alias("position", "table"))
     return numbered.select(
         "instance",
         "snapshot_arn",
@@ -47,3 +51,29 @@ def tables_to_export(snapshots: DataFrame, schemas: Sequence[str], database: str
         "table.*",
         F.concat_ws(".", F.lit(database), "table.table_schema", "table.table_name").alias("qualified_name"),
     )
+
+
+def table_changes(uploads: DataFrame, schemas: Sequence[str]) -> DataFrame:
+    """The tables in ``schemas`` that each instance's newest snapshot has ``ADDED`` or ``DROPPED``.
+
+    An export replaces the one before, so its readers will miss a dropped table. Spark applies the limit on the
+    rank before the shuffle too, so each task sends on two snapshots per instance at most.
+    """
+    newest_first = Window.partitionBy("instance").orderBy(*map(F.desc, _ORDER))
+    snapshot = F.struct("snapshot_arn", _tables_in(schemas).alias("tables"))
+    pairs = (
+        finished_snapshots(uploads)
+        .withColumn("rank", F.row_number().over(newest_first))
+        .where(F.col("rank") <= 2)
+        .groupBy("instance")
+        .agg(*(F.max(F.when(F.col("rank") == rank, snapshot)).alias(name) for rank, name in [(1, "new"), (2, "old")]))
+    )
+    differences = F.create_map(
+        F.lit("ADDED"),
+        F.array_except("new.tables", "old.tables"),
+        F.lit("DROPPED"),
+        F.array_except("old.tables", "new.tables"),
+    )
+    return pairs.select("*", F.explode(differences).alias("change", "tables")).select(
+        "instance", "new.snapshot_arn", F.col("old.snapshot_arn").alias("previous_arn"), F.inline("tables"), "change"
+    )

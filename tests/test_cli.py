@@ -5,10 +5,26 @@ from datetime import UTC
 import pytest
 
 from mendline.accounting.database_sync import read_ledger
+from mendline.accounting.ledger import RunLedger
 from mendline.cli import main
 from mendline.intake.ledger import IntakeLedger
+from mendline.sinks.versions import VersionedTable
 from mendline.sources.database import embedded_database
-from tests.builders import NOW, RECORD_TYPES, asset, contract, files_in, frame, job, log_line, write_tables
+from mendline.sources.tables import Tables
+from tests.builders import (
+    NOW,
+    RECORD_TYPES,
+    asset,
+    contract,
+    csv_rows,
+    execution,
+    files_in,
+    frame,
+    job,
+    log_line,
+    order,
+    write_tables,
+)
 from tests.comparison import assert_same_rows
 
 AT_NOW = ("--run-time", "2024-10-31T00:30+01:00")
@@ -74,6 +90,58 @@ def test_one_ledger_is_opened_closed_and_synced(spark, run, sample, tmp_path):
     assert read_ledger(database).where(f"id = {opened['id']}").first().automation_name == "contact_email_updater"
 
 
+def test_a_run_is_closed_from_its_recorded_load_and_not_from_the_newest(spark, run, tmp_path):
+    rule = "asset_activation_date_updater"
+    loads = [execution("own", 1, rule=rule), execution("newest", 99, rule=rule, last_updated_at=NOW)]
+    rows = {"crm_asset": [asset("a")], "crm_contract": [contract()], "crm_record_type": RECORD_TYPES}
+    ledger = "--ledger", tmp_path / "ledger"
+    places = "--tables", write_tables(tmp_path / "extracts", load_execution=loads, **rows), "--output", tmp_path
+
+    _, [opened] = run("dispatch", rule, *places, *ledger)
+    run("record-load", opened["id"], "own", *ledger)
+    run("close-runs", *places, *ledger)
+
+    closed = RunLedger(spark, tmp_path / "ledger").read()
+    assert_same_rows(closed.select("status", "execution_id", "passed_records"), [("COMPLETED", "own", 1)])
+    with pytest.raises(ValueError, match="no open run"):
+        run("record-load", opened["id"], "newest", *ledger)
+
+
+def test_undoing_a_run_gives_the_table_back_as_it_was(spark, run, awkward, tmp_path):
+    rules = "asset_activation_date_updater", "asset_product_termination_updater"
+    places = "--tables", awkward, "--output", tmp_path, "--ledger", tmp_path / "ledger", "--continue"
+    _, done = run("reconcile", *rules, *places, *AT_NOW)
+    code, undone = run("undo", *rules, *places, "--applied-at", NOW.isoformat())
+
+    changed, restored = (sorted(each["changed_records"] for each in runs) for runs in (done, undone))
+    assert code == 0 and changed == restored and all(changed)
+    assets = VersionedTable(spark, tmp_path / "tables/crm_asset").read()
+    assert_same_rows(assets, Tables.in_folder(spark, awkward)["crm_asset"].distinct())
+
+
+def test_codes_fallback_and_throttle_reach_the_rules(run, tmp_path):
+    extracts = write_tables(
+        tmp_path / "extracts",
+        crm_asset=[asset("a", status="LIVE")],
+        crm_contract=[contract(status="LIVE", startdate=None), contract("c2", "CESSATO"), contract("c3", "CESSATO")],
+        crm_order=[order("o2", tv="c2"), order("o3", tv="c3")],
+        crm_record_type=RECORD_TYPES,
+    )
+    dates, reasons = "asset_activation_date_updater", "contract_termination_reason_updater"
+    options = "--codes", tmp_path / "codes.json", "--fallback-to-created", "--reason-limit", 1
+    command = "publish", dates, reasons, *options, "--tables", extracts, "--output", tmp_path
+
+    (tmp_path / "codes.json").write_text('{"active": "LIVE", "service_types": ["TV"]}')
+    run(*command)
+    assert csv_rows(tmp_path / "patch" / dates) == [{"assetid": "a", "date_to_update": "2024-03-01"}]
+    assert [row["id"] for row in csv_rows(tmp_path / "patch" / reasons)] == ["c2"]
+
+    for mistaken in ('{"service_types": "TV"}', '{"activ": "LIVE"}'):
+        (tmp_path / "codes.json").write_text(mistaken)
+        with pytest.raises(ValueError, match="is no code"):
+            run(*command)
+
+
 def test_error_reports_from_a_folder_per_execution(run, tmp_path):
     for id, content in {"e1": log_line(({"Id": "a"}, [{}])), "e2": ""}.items():
         (tmp_path / "logs" / id).mkdir(parents=True)

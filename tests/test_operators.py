@@ -128,11 +128,11 @@ def test_each_patched_id_gets_one_outcome(target, patch):
     assert_same_rows(
         assessment.drop("new_values"),
         [
-            ("a", 2, "UPDATED", True),
-            ("b", 2, "CONFLICT", False),
-            ("c", 1, "NO_VALUE", False),
-            ("d", 1, "UPDATED", False),
-            ("z", 1, "NO_MATCH", False),
+            ("a", 2, "UPDATED", True, ("old",)),
+            ("b", 2, "CONFLICT", False, ("old",)),
+            ("c", 1, "NO_VALUE", False, ("old",)),
+            ("d", 1, "UPDATED", False, ("old",)),
+            ("z", 1, "NO_MATCH", False, None),
         ],
     )
     refused = [("b", "one", "CONFLICT"), ("b", None, "CONFLICT"), ("z", "new", "NO_MATCH")]

@@ -12,6 +12,7 @@ from mendline.operators.frames import small_frame
 from mendline.plans import reconciliation as plans
 from mendline.plans.statements import expand
 from mendline.reconciliation import full_run
+from mendline.reconciliation.changes import undoing
 from mendline.reconciliation.follow_up import publish_retries
 from mendline.reconciliation.patching import correct_until_stable
 from mendline.reconciliation.publishing import OutputFolder, dispatch, run_rule
@@ -138,6 +139,24 @@ def test_a_rule_without_a_target_is_refused_before_anything_is_written(spark, ta
     assert not files_in(tmp_path)
 
 
+def test_undoing_restores_nulls_and_spares_records_edited_since(spark, tables, output):
+    rules, ledger = [ACTIVATION_DATE, CONTACT_EMAIL], RunLedger(spark, output / "ledger")
+    with pytest.raises(FileNotFoundError, match="no patch"):
+        undoing(CONTACT_EMAIL, output, NOW)
+    full_run.reconcile(rules, tables, output, ledger, SETTINGS)
+
+    edited = frame(spark, "crm_contact", [{"id": "other person", "email": "by hand"}])
+    corrected = tables.continued_from(output / "tables").replacing(crm_contact=edited)
+    undoers = [undoing(rule, output, NOW) for rule in rules]
+    runs = full_run.reconcile(undoers, corrected, output, ledger, RunSettings(NOW + timedelta(hours=1)))
+
+    assert_same_rows(
+        runs.select("automation_name", "status", "changed_records"),
+        [(f"undo_{ACTIVATION_DATE.name}", "COMPLETED", 1), (f"undo_{CONTACT_EMAIL.name}", "SKIPPED", 0)],
+    )
+    assert_same_rows(output.table("crm_asset").read(), tables["crm_asset"].distinct())
+
+
 def shortening_rule():
     """Takes one character off long emails per pass, so that it needs several."""
 
