@@ -1,6 +1,7 @@
 """The command line: ``python -m mendline <job> …``."""
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ from mendline.session import build_session
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a job and print its report as JSON. The exit code is 1 if any part failed, and 2 for bad arguments."""
     arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("mendline").setLevel(arguments.log_level)
     spark = spark or build_session()
     with scratch_scope(spark):
         outcome = arguments.command(spark, arguments)

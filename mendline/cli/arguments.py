@@ -34,6 +34,7 @@ def _build_parser() -> ArgumentParser:
     def add_job(command: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         job = jobs.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         job.set_defaults(command=command)
+        job.add_argument("--log-level", choices=("DEBUG", "INFO", "WARNING"), default="INFO", help="of the job's log")
         for add_arguments in groups:
             add_arguments(job)
         return job
@@ -69,10 +70,15 @@ def _build_parser() -> ArgumentParser:
     job.add_argument("--transfer-limit", type=int, help="the most jobs in one delivery (default: all)")
     job.add_argument("--connections", type=int, help="the most tasks that copy at a time (default: no limit)")
 
+    job = add_job(commands.check_delivery, _output)
+    job.add_argument("--template", choices=names, default=TERMS.name, help="default: %(default)s")
+    job.add_argument("--delivered-at", required=True, type=datetime.fromisoformat, help="run time of the delivery")
+
     job = add_job(commands.copy_documents, _tables, _files("documents"), _output)
     job.add_argument("--target", required=True, help="folder that gets the documents under their keys")
 
     job = add_job(commands.intake, _tables, _files("uploads"), _intake)
+    job.add_argument("--since", type=datetime.fromisoformat, help="pass over files uploaded before this ISO time")
     job.add_argument("--requests", help="also load the accepted files' records into this table")
     job.add_argument("--url", help="JDBC address of a database that gets a copy of the ledger")
     job.add_argument("--table", default="intake_ledger", help="table in that database (default: %(default)s)")

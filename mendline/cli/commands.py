@@ -15,6 +15,7 @@ from mendline.accounting.ledger import TROUBLED, RunLedger
 from mendline.accounting.notices import write_failure_notices
 from mendline.archival.delivery import Archiver, copy_ready_documents
 from mendline.archival.templates import template_named
+from mendline.archival.verification import INTACT, verify_delivery
 from mendline.intake.checks import IntakePolicy
 from mendline.intake.job import take_in
 from mendline.intake.ledger import IntakeLedger
@@ -31,7 +32,7 @@ from mendline.sinks.file_copy import COPIED
 from mendline.sinks.versions import VersionedTable
 from mendline.snapshots.export import export_snapshot
 from mendline.sources.database import Database
-from mendline.sources.objects import Bucket, Folder, ObjectStore
+from mendline.sources.objects import Bucket, Folder, ObjectStore, uploaded_since
 from mendline.sources.tables import Tables, stream_table
 from mendline.streaming.archival import archival_queue
 from mendline.streaming.corrections import activation_patches, termination_reasons
@@ -149,6 +150,14 @@ def archive(spark: SparkSession, args: Namespace) -> Outcome:
     return Outcome([delivery.summary() for delivery in deliveries], any(delivery.failed for delivery in deliveries))
 
 
+def check_delivery(spark: SparkSession, args: Namespace) -> Outcome:
+    """Read a delivery's files back from the archive, and compare them with what was sent."""
+    table = VersionedTable(spark, locate(spark, args.output) / "checks")
+    checked = table.write(verify_delivery(spark, args.output, template_named(args.template), args.delivered_at))
+    counts = dict(table.read(checked).groupBy("finding").count().collect())
+    return Outcome(counts, any(finding != INTACT for finding in counts))
+
+
 def copy_documents(spark: SparkSession, args: Namespace) -> Outcome:
     """Copy the documents of all ready jobs, and store each file's outcome and checksum."""
     jobs, source = _tables(spark, args)["doc_job"], _store(spark, args, "documents")
@@ -159,7 +168,7 @@ def copy_documents(spark: SparkSession, args: Namespace) -> Outcome:
 
 def intake(spark: SparkSession, args: Namespace) -> Outcome:
     """Register good uploads in the intake ledger and quarantine the others."""
-    uploads, policy = _store(spark, args, "intake").uploads(), IntakePolicy(args.row_limit)
+    uploads, policy = _store(spark, args, "intake").uploads(uploaded_since(args.since)), IntakePolicy(args.row_limit)
     ledger = IntakeLedger(spark, args.ledger)
     result = take_in(uploads, ledger, args.error_folder, policy)
     if args.url:

@@ -43,7 +43,8 @@ def cell(record: Column, position: int) -> Column:
 def render_cell(value: Column) -> Column:
     """Quote a text only if it holds a comma, a quote or a line break. Null is an empty cell."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(or_empty(value))
+    needs_quotes = value.contains('"') | value.contains(",") | value.contains("\r") | value.contains("\n")
+    return F.when(needs_quotes, quoted).otherwise(or_empty(value))
 
 
 def render_record(values: Sequence[Column] | Column) -> Column:

@@ -4,6 +4,7 @@ Spark writes a version's rows to a new folder under ``data/``. A small record un
 in force, so a stop leaves the old or the new version whole. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from hashlib import sha256
@@ -23,6 +24,8 @@ from mendline.scratch import write_measured
 REMOVED = "_removed"
 MAX_FOLDERS = 16
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -82,6 +85,7 @@ class VersionedTable:
         if previous and previous.number >= version.number:
             raise RuntimeError(f"Another job has written version {previous.number} of {self.root} meanwhile")
         (self.root / f"versions/{version.number:08d}{_file_ending(version.tag)}").write_json(asdict(version))
+        logger.info("Wrote version %d of %s: %s", version.number, self.root, version.measured)
         return version
 
     def write(self, rows: DataFrame, tag: str = "", **measures: Column) -> Version:

@@ -6,12 +6,14 @@ the greatest id is the key's current object.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mendline.functions.times import time_literal
 from mendline.location import Location, PathLike, locate
 from mendline.operators.frames import small_frame, union_all
 from mendline.operators.joins import narrow_to
@@ -23,14 +25,19 @@ _LISTING = pa.schema({"object_key": pa.string(), "put_id": pa.int64(), "size_byt
 _READ_BATCH_BYTES = 32 << 20
 _PUT_TIME = "TIMESTAMP_NTZ '1970-01-01' + put_id * INTERVAL '0.001' SECOND AS put_time"
 
-# Keeps some rows of a frame, going by their object_key.
-KeyFilter = Callable[[DataFrame], DataFrame]
+# Keeps some rows of a frame, without looking at any content.
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def _keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def uploaded_since(moment: datetime | None) -> RowFilter:
+    """Keep the uploads from ``moment`` on, or all without one, so that an inbox's history is not read again."""
+    return _keep_all if moment is None else lambda rows: rows.where(F.col("put_time") >= time_literal(moment))
+
+
 def current_objects(uploads: DataFrame) -> DataFrame:
     """Each key's newest upload. Reduce ``content`` to what is needed first, as the columns are shuffled."""
     keys = [name for name in ("bucket_name", "object_key") if name in uploads.columns]
@@ -55,16 +62,16 @@ class Bucket:
     stored_objects: DataFrame
     name: str
 
-    def uploads(self) -> DataFrame:
-        return self.stored_objects.where(F.col("bucket_name") == self.name).drop("bucket_name")
+    def uploads(self, keep: RowFilter = _keep_all) -> DataFrame:
+        return keep(self.stored_objects.where(F.col("bucket_name") == self.name).drop("bucket_name"))
 
     def listing(self) -> DataFrame:
         """The current objects as ``put_id, object_key, put_time, size_bytes``."""
         return current_objects(with_sizes(self.uploads()))
 
-    def lines(self, keep: KeyFilter = _keep_all) -> DataFrame:
+    def lines(self, keep: RowFilter = _keep_all) -> DataFrame:
         """The current objects as ``object_key, line``. ``keep`` applies before any content is moved."""
-        return split_lines(current_objects(keep(self.uploads()).select("put_id", "object_key", "content")))
+        return split_lines(current_objects(self.uploads(keep).select("put_id", "object_key", "content")))
 
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the current ``content`` of each ``source_key``, null if there is no such object."""
@@ -102,13 +109,13 @@ class Folder:
             folders = level.where(is_folder).select("object_key")
         return union_all(levels).selectExpr("put_id", "object_key", _PUT_TIME, "size_bytes")
 
-    def uploads(self) -> DataFrame:
-        """The files with their content. One that was taken away after the listing is no upload any more."""
-        files = spread(self.listing().drop("size_bytes"), "object_key")
+    def uploads(self, keep: RowFilter = _keep_all) -> DataFrame:
+        """The kept files with their content. One that was taken away after the listing is no upload any more."""
+        files = spread(keep(self.listing()).drop("size_bytes"), "object_key")
         read = files.mapInArrow(partial(_read_files, self.root), f"{files.schema.toDDL()}, content binary")
         return read.where(F.isnotnull("content"))
 
-    def lines(self, keep: KeyFilter = _keep_all) -> DataFrame:
+    def lines(self, keep: RowFilter = _keep_all) -> DataFrame:
         """The visible files as ``object_key, line``. Spark splits a large file among several tasks."""
         lines = self.spark.read.text(self.root.uri, lineSep="\n", recursiveFileLookup=True)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -10,6 +10,7 @@ from mendline.archival.planning import split_into_deliveries
 from mendline.archival.reports import summarize_transfers
 from mendline.archival.selection import minute_folder, select_documents
 from mendline.archival.templates import CONTRACTS, SIGNED_DOCUMENTS, TEMPLATES, TERMS, template_named
+from mendline.archival.verification import verify_delivery
 from mendline.plans.archival import archive_all_templates
 from mendline.plans.statements import expand
 from mendline.sources.objects import Bucket, Folder
@@ -132,6 +133,28 @@ def test_a_second_delivery_in_the_same_minute_does_not_overwrite_the_first(spark
     assert files_in(tmp_path / "archive") == DELIVERED
 
 
+def test_reading_a_delivery_back_finds_lost_overwritten_and_altered_files(spark, tmp_path):
+    contents = {"kept": b"", "gone": b"1", "edited": b"2", "a/clash": b"3", "b/clash": b"4", "a/twin": b"", "twin": b""}
+    jobs = [job(id, f"in{id}", name) for id, name in enumerate(contents)]
+    inputs = with_documents(spark, {f"jobs/{name}": content for name, content in contents.items()}, doc_job=jobs)
+    with pytest.raises(FileNotFoundError, match="no finished delivery"):
+        verify_delivery(spark, tmp_path / "state", CONTRACTS, NOW)
+
+    Archiver(*inputs, tmp_path / "state", NOW).deliver(CONTRACTS, tmp_path / "archive")
+    (tmp_path / "archive" / MINUTE / "gone").unlink()
+    (tmp_path / "archive" / MINUTE / "edited").write_bytes(b"0")
+    assert_same_rows(
+        verify_delivery(spark, tmp_path / "state", CONTRACTS, NOW),
+        [
+            (f"{MINUTE}/kept", 1, "INTACT"),
+            (f"{MINUTE}/gone", 1, "MISSING"),
+            (f"{MINUTE}/edited", 1, "ALTERED"),
+            (f"{MINUTE}/clash", 2, "OVERWRITTEN"),
+            (f"{MINUTE}/twin", 2, "INTACT"),
+        ],
+    )
+
+
 def test_an_empty_selection_writes_nothing_to_the_archive(spark, tmp_path):
     sent = Archiver(*with_documents(spark), tmp_path / "state", NOW).deliver(CONTRACTS, tmp_path / "archive")
     assert sent.requested == 0 and not (tmp_path / "archive").exists()

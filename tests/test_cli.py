@@ -171,6 +171,8 @@ def test_jobs_read_from_a_database_get_their_new_status_there(spark, run, tmp_pa
         database.read("renderings").select("output_file_name", "archival_status", "archival_time"),
         [("old.pdf", "ARCHIVAL SKIPPED", NOW), ("new.pdf", "ARCHIVED", NOW)],
     )
+    delivery = "--template", "CONTRATTO", "--delivered-at", NOW.isoformat(), "--output", tmp_path / "state"
+    assert run("check-delivery", *delivery) == (0, {"INTACT": 1})
 
 
 def test_a_sweep_adds_only_the_files_that_the_stream_cannot_see(spark, run, tmp_path):

@@ -1,12 +1,14 @@
 import os
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from mendline.accounting.database_sync import read_ledger, sync_ledger
 from mendline.sources.database import embedded_database
-from mendline.sources.objects import Folder
+from mendline.sources.objects import Folder, uploaded_since
 from mendline.sources.tables import Tables
 from tests.builders import frame, run
 from tests.comparison import assert_same_rows
@@ -50,6 +52,14 @@ def test_a_file_taken_away_after_the_listing_stops_no_other(spark, tmp_path):
     assert_same_rows(uploads.select("content"), [(b"stays",)])
 
 
+def test_only_files_since_the_given_time_are_read(spark, tmp_path):
+    moment = datetime(2024, 10, 30, tzinfo=UTC)
+    for name, age in {"before": 1, "at": 0}.items():
+        (tmp_path / name).write_text(name)
+        os.utime(tmp_path / name, (0, moment.timestamp() - age))
+    assert_same_rows(Folder(spark, tmp_path).uploads(uploaded_since(moment)).select("content"), [(b"at",)])
+
+
 def test_a_missing_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Folder(spark, tmp_path / "typo")
@@ -69,3 +79,12 @@ def test_rows_staged_twice_reach_the_database_once(spark):
     database = embedded_database(spark)
     sync_ledger(frame(spark, "run_ledger", [run(1), run(2)] * 2), database)
     assert_same_rows(read_ledger(database).select("id"), [(1,), (2,)])
+
+
+def test_a_named_jdbc_class_is_loaded_before_the_first_connection(spark):
+    database = embedded_database(spark)
+    sync_ledger(frame(spark, "run_ledger", [run(1)]), database)
+    named = replace(database, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    assert read_ledger(named).count() == 1
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: no.such.Class"):
+        replace(database, properties={"driver": "no.such.Class"}).tables().has("run_ledger")
