@@ -56,7 +56,9 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
         rows.select("path", "row_id", cells.alias("cells"))
     )
     text = F.when(F.size("cells") > 0, F.concat(render_record(F.col("cells")), F.lit(RECORD_END))).otherwise("")
-    write_named_files(records.select("path", "row_id", text.alias("text")), folder, ["row_id"], separator="")
+    # Stored, or else cutting the records into even ranges would join and render them all twice.
+    rendered = materialize(records.select("path", "row_id", text.alias("text")))
+    write_named_files(rendered, folder, ["row_id"], separator="")
     return reports
 
 

@@ -113,7 +113,8 @@ def audit_diff(spark: SparkSession, args: Namespace) -> Outcome:
 def stabilize(spark: SparkSession, args: Namespace) -> Outcome:
     """Find and apply corrections again and again until nothing changes."""
     output = OutputFolder(spark, args.output)
-    return Outcome(_as_dicts(patching.correct_until_stable(args.rules, _tables(spark, args), output, _settings(spark, args))))
+    passes = patching.correct_until_stable(args.rules, _tables(spark, args), output, _settings(spark, args))
+    return Outcome(_as_dicts(passes))
 
 
 def close_runs(spark: SparkSession, args: Namespace) -> Outcome:
