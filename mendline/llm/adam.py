@@ -1,0 +1,25 @@
+"""The Adam optimizer (Kingma and Ba, 2015), with a rate that falls linearly over a known number of steps."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+_MEAN_DECAY = 0.9
+_SQUARE_DECAY = 0.99
+
+
+class Adam:
+    """Updates the given arrays in place."""
+
+    def __init__(self, parameters: Sequence[np.ndarray], learning_rate: float, steps: int) -> None:
+        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._learning_rate, self._steps, self._taken = learning_rate, steps, 0
+
+    def step(self, *gradients: np.ndarray) -> None:
+        rate = self._learning_rate * (1 - self._taken / self._steps)
+        self._taken += 1
+        for (values, mean, square), gradient in zip(self._state, gradients, strict=True):
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - _SQUARE_DECAY**self._taken)) + 1e-12
+            values -= rate * mean / (1 - _MEAN_DECAY**self._taken) / spread

@@ -6,17 +6,26 @@ Where SQL can state a result, the DuckDB statement that does stands beside the q
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendline.llm.exact_dedup import find_exact_duplicates
+from mendline.llm.main_text import extract_main_text, starter_labels, train_content_model
+from mendline.llm.markov import RandomnessModel, labelled_samples
+from mendline.llm.mixing import mix_sources, source_sizes, temperature_weights
 from mendline.llm.near_dedup import Nearness, find_near_duplicates
+from mendline.llm.quality import judge_quality
+from mendline.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from mendline.llm.sentence_pieces import encode_pieces
 from mendline.llm.substring_dedup import remove_repeated_passages
 from mendline.llm.texts import single_spaced
 from mendline.llm.token_counts import count_tokens
+from mendline.llm.toxicity import score_toxicity, train_toxicity
 from mendline.sources.tables import Tables
 
 TOKEN_LIMIT = 512
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -30,10 +39,23 @@ def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and in byte-level BPE tokens, and whether it exceeds the context length."""
     docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "text")
-    counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    counted = count_tokens(docs, tokenizer_file(BYTE_BPE_FILE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no label of a held-out document."""
+    tables = Tables.in_folder(spark, sf_dir)
+    docs = tables["documents"].select("doc_id", "text")
+    model = train_toxicity(docs, tables["labels"].where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the document of it that stays."""
     verdicts = find_exact_duplicates(Tables.in_folder(spark, sf_dir)["documents"])
@@ -52,6 +74,51 @@ WINDOW same AS (PARTITION BY text_sha256)
 """
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = Tables.in_folder(spark, sf_dir)["pages"].select("page_id", "url", "html")
+    return extract_main_text(pages, train_content_model(starter_labels(pages))).drop("html")
+
+
+def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "text")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE)).drop("text")
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A training order as long as the corpus, in which a source's share follows the square root of its size."""
+    docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "source")
+    return mix_sources(docs, temperature_weights(source_sizes(docs)), block_docs=4)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that fixed patterns find, and the spans of all."""
+    docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "text")
+    scanned = scan_secrets(docs, RandomnessModel.train(labelled_samples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, by cutoffs that spare 95% of each language's good documents."""
+    tables = Tables.in_folder(spark, sf_dir)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(tables["documents"], tables["labels"])
+    return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses with all repeated passages of 35 words, and a digest of the rest."""
     cleaned = remove_repeated_passages(Tables.in_folder(spark, sf_dir)["documents"], window_words=35)

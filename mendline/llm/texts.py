@@ -1,5 +1,7 @@
 """Column expressions on texts. White space is ASCII: space, and tab to carriage return."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def whole_text(name: str = "text") -> Column:
 def single_spaced(text: Column) -> Column:
     """The text with every run of white space replaced by one space."""
     return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Spark would evaluate it anew each time a lambda mentions it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
