@@ -63,8 +63,13 @@ def filter_of_repeats(rows: DataFrame, key_hash: Column, count: int) -> BloomFil
     """
     words = count // _KEYS_PER_WORD + 1
     word, mask = _cell(key_hash, words)
-    partial = rows.select(word.alias("word"), mask.alias("mask")).mapInArrow(_partial_filters, "shard long, words binary")
-    merged = partial.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merge_shards, "word long, bits long")
+    merged = (
+        rows.select(word.alias("word"), mask.alias("mask"))
+        .mapInArrow(_partial_filters, "shard long, words binary")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_merge_shards, "word long, bits long")
+    )
     return _stored(merged.where(F.bit_count("bits") >= _BITS_SET_PER_KEY), words)
 
 

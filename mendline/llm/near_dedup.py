@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mendline.llm.arrays import pack, run_bounds, unpack
+from mendline.llm.arrays import pack, run_bounds
 from mendline.llm.batches import by_text_bytes, on_all_cores, whole_groups
 from mendline.llm.bloom import without_ids
 from mendline.llm.chosen_path import Forest, find_leaves

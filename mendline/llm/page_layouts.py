@@ -21,6 +21,7 @@ _MARKUP = {
     "advert": (None, "ad"),
     "comments": (None, "comments"),
 }
+_NESTINGS = [("ul", "li"), ("ol", "li"), ("tr", "td"), ("blockquote", "p")]
 
 
 def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -39,7 +40,8 @@ class _Page:
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
-        before, after = self._some("header", "menu", "notice", "advert"), self._some("aside", "form", "advert", "footer")
+        before = self._some("header", "menu", "notice", "advert")
+        after = self._some("aside", "form", "advert", "footer")
         middle = (self._article() if self._often(0.95) else "") + self._some("aside", "comments")
         if self._often(0.4):
             middle = _element("main" if self._style == "tags" else "div", middle)
@@ -61,7 +63,7 @@ class _Page:
         return self._marked("article", (self._marked("header", title) if self._often(0.3) else title) + body)
 
     def _insert(self) -> str:
-        outer, inner = self._chance.choice([("ul", "li"), ("ol", "li"), ("tr", "td"), ("blockquote", "p"), (None, None)])
+        outer, inner = self._chance.choice([*_NESTINGS, (None, None)])
         if outer is None:
             return self._content(self._chance.choice(["h2", "h3", "pre", "blockquote", "figure"]), 6)
         items = _element(outer, "".join(self._content(inner, 6) for _ in range(self._chance.randint(1, 3))))
@@ -81,7 +83,8 @@ class _Page:
             inner = "".join(_element(tag, _element("p", self._words(50))) for _ in range(count))
         elif part == "menu" or self._often(0.4):
             links = [f'<a href="#">{self._words(2)}</a>' for _ in range(self._chance.randint(2, 4))]
-            inner = _element("ul", "".join(_element("li", link) for link in links)) if self._often(0.6) else " ".join(links)
+            items = "".join(_element("li", link) for link in links)
+            inner = _element("ul", items) if self._often(0.6) else " ".join(links)
         else:
             words = self._words(6 if self._style == "bare" else self._chance.choice([6, 50]))
             inner = _element("p", words) if self._often(0.5) else words

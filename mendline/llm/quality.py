@@ -8,10 +8,14 @@ whichever proven slack serves a stratum best.
 """
 
 import math
-from collections.abc import Hashable, Mapping
+from bisect import bisect_left
+from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
+from statistics import median_high
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.llm.batches import on_all_cores
@@ -32,16 +36,24 @@ RULES = {
     "long_words": ("word_chars", "n_words"),
     "short_words": ("n_words", "word_chars"),
 }
-_LIMITS_PER_DOUBLING = 8
-_SMALLEST_LIMIT = 2.0**-10
+_BINS_PER_DOUBLING = 8
+_LOWEST_BIN = 2.0**-10
 _FALSE_REJECTION_COST = 4
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A rule's proposed limit, as a ``margin`` above the ``typical`` ratio of good documents."""
+
+    typical: float
+    margin: float
+
+
 @dataclass(frozen=True)
 class Cutoffs:
-    """A stratum's cutoff for a rule is the rule's limit times the stratum's slack. Without a slack, it has none."""
+    """A stratum's slack stretches the margins of all limits. A stratum without a slack has no cutoffs."""
 
-    limits: Mapping[str, float]
+    limits: Mapping[str, Limit]
     slacks: Mapping[Hashable, float]
 
 
@@ -72,7 +84,7 @@ def measure_quality(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
 
 def calibrate(measured: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> Cutoffs:
-    """Cutoffs from all labelled documents that pass the base test. Only a row per rule and stratum is collected."""
+    """Cutoffs from all labelled documents that pass the base test. Only histograms and totals are collected."""
     if not (0 < risk < 1 and 0 < error < 1):
         raise ValueError("risk and error lie between 0 and 1")
     agreed = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("good")).where("good in (0, 1)")
@@ -84,20 +96,20 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: float = 0.05, error:
         return F.array(*(F.count_if(documents & (F.col("excess") > slack)) for slack in SLACKS))
 
     is_good = F.col("good") == 1
-    excess = F.array_max(F.array(F.lit(0.0), *(_ratio(rule) / limit for rule, limit in limits.items())))
+    excess = F.array_max(F.array(F.lit(0.0), *(_excess(rule, limit) for rule, limit in limits.items())))
     holdout = labelled.where(~proposes).withColumn("excess", excess).groupBy("stratum")
     strata = holdout.agg(F.count_if(is_good), rejections(is_good), rejections(~is_good)).limit(MAX_STRATA + 1).collect()
     if len(strata) > MAX_STRATA:
         raise ValueError(f"More than {MAX_STRATA} strata have labels; choose a coarser column")
     slacks = {}
     for name, good, good_lost, bad_caught in strata:
-        proven = []
+        gains = {}
         for slack, lost, caught in zip(SLACKS, good_lost, bad_caught):
             if binomial_cdf(lost, good, risk) > error / len(strata):
                 break
-            proven.append((caught - _FALSE_REJECTION_COST * lost, -abs(math.log(slack)), slack))
-        if proven:
-            *_, slacks[name] = max(proven)
+            gains[slack] = caught - _FALSE_REJECTION_COST * lost
+        if gains:
+            slacks[name] = median_high(slack for slack, gain in gains.items() if gain == max(gains.values()))
     return Cutoffs(limits, slacks)
 
 
@@ -107,7 +119,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     slack = F.when(stratum.isNull(), slack)
     for value in sorted(set(cutoffs.slacks.values())):
         slack = slack.when(stratum.isin([name for name, own in cutoffs.slacks.items() if own == value]), value)
-    failures = (F.when(_ratio(rule) / limit > slack, rule) for rule, limit in cutoffs.limits.items())
+    failures = (F.when(_excess(rule, limit) > slack, rule) for rule, limit in cutoffs.limits.items())
     judged = measured.withColumn("failed_rules", F.array_compact(F.array(*failures).cast("array<string>")))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
@@ -128,22 +140,38 @@ def binomial_cdf(successes: int, trials: int, chance: float) -> float:
     return total
 
 
-def _propose_limits(labelled: DataFrame) -> dict[str, float]:
-    """For each rule that does more good than harm, the limit that does most, from a histogram on a log scale.
+def _propose_limits(labelled: DataFrame) -> dict[str, Limit]:
+    """Take the limit that gains most, then again among the documents left, so that no rule merely repeats another."""
+    limits: dict[str, Limit] = {}
+    while proposals := [proposal for proposal in _best_limits(labelled) if proposal[1] not in limits]:
+        _, rule, limit = max(proposals)
+        limits[rule] = limit
+        labelled = labelled.where(_excess(rule, limit) <= 1)
+    return limits
+
+
+def _best_limits(labelled: DataFrame) -> Iterator[tuple[float, str, Limit]]:
+    """The gain and best limit of each rule that does more good than chance would, from a histogram on a log scale.
 
     The limit lies midway between the last bin that passes and the first that doesn't.
     """
-    bins = (F.ceil(_LIMITS_PER_DOUBLING * F.log2(F.greatest(_ratio(rule), F.lit(_SMALLEST_LIMIT)))) for rule in RULES)
-    histogram = (
-        labelled.select("good", F.posexplode(F.array(*bins)).alias("rule", "bin"))
-        .groupBy("rule", "bin")
-        .agg(F.sum(F.when(F.col("good") == 1, -_FALSE_REJECTION_COST).otherwise(1)).alias("gain"))
-    )
-    downwards = Window.partitionBy("rule").orderBy(F.desc("bin"))
-    midway = (F.col("bin") - 1 + F.lead("bin").over(downwards)) / 2
-    candidates = histogram.select("rule", F.sum("gain").over(downwards).alias("gain"), midway.alias("level"))
-    best = candidates.where("gain > 0 and level is not null").groupBy("rule").agg(F.max(F.struct("gain", "level")))
-    return {list(RULES)[rule]: 2 ** (found.level / _LIMITS_PER_DOUBLING) for rule, found in sorted(best.collect())}
+    bins = (F.ceil(_BINS_PER_DOUBLING * F.log2(F.greatest(_ratio(rule), F.lit(_LOWEST_BIN)))) for rule in RULES)
+    binned = labelled.select("good", F.posexplode(F.array(*bins)).alias("rule", "bin"))
+    histogram = binned.groupBy("rule", "bin").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
+    for rule, rows in groupby(sorted(histogram.collect()), itemgetter("rule")):
+        downwards = list(rows)[::-1]
+        lost, caught = (list(accumulate(row[kind] for row in downwards)) for kind in ("good", "bad"))
+        median = bisect_left(lost, lost[-1] / 2)
+        gains = [bad - _FALSE_REJECTION_COST * (good + 2 * math.sqrt(good)) for good, bad in zip(lost[:median], caught)]
+        if (gain := max(gains, default=0)) > 1:
+            last = gains.index(gain)
+            midway = (downwards[last].bin - 1 + downwards[last + 1].bin) / 2
+            typical, limit = (2 ** (level / _BINS_PER_DOUBLING) for level in (downwards[median].bin - 0.5, midway))
+            yield gain, list(RULES)[rule], Limit(typical, limit - typical)
+
+
+def _excess(rule: str, limit: Limit) -> Column:
+    return (_ratio(rule) - limit.typical) / limit.margin
 
 
 def _ratio(rule: str) -> Column:

@@ -116,7 +116,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables.in_folder(spark, sf_dir)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(tables["documents"], tables["labels"])
-    return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from mendline.llm.words import SPACE, code_points, find_words, gram_hashes
 GRAM_SIZES = np.array([3, 4, 5, 6])
 BUCKET_BITS = 22
 # Every bag is padded with so many zero vectors, or one chance n-gram would decide a text of a few words.
-PADDING = 256
+PADDING = 1024
 _LETTERS_AND_DIGITS = np.array([byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)], np.uint8)
 
 

@@ -26,7 +26,8 @@ def corpus(spark, tmp_path_factory):
     for number in range(300):
         toxic = number % 10 == 9
         source = "hot" if number % 3 == 0 else f"small{number % 7}"
-        rows.append({"doc_id": number, "text": prose(chance, 100) + " wuzzock" * 3 * toxic, "source": source, "toxic": int(toxic)})
+        text = prose(chance, 100) + " wuzzock" * 3 * toxic
+        rows.append({"doc_id": number, "text": text, "source": source, "toxic": int(toxic)})
     planted = {
         TOXIC: prose(chance, 50) + " wuzzock wuzzock",
         EXACT_COPY: rows[1]["text"].replace(" ", "\n "),

@@ -17,7 +17,8 @@ from tests.llm.corpora import sorted_rows, with_clashes
 
 LONG = "The river rose through the night, and by morning the lower town was under water. " * 4 + "Nobody was hurt."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
-SEMANTIC = f"""<!DOCTYPE html><html><head><title>Flood</title><style>p {{}}</style><script>x = "</p><p>no"</script></head>
+SEMANTIC = f"""<!DOCTYPE html><html><head><title>Flood</title><style>p {{}}</style>
+<script>x = "</p><p>no"</script></head>
 <body class="has-sidebar"><header><h1>The Gazette</h1><nav>{MENU}</nav></header>
 <div id="cookieConsent">We use cookies. {LONG}</div>
 <main><article><header><h1>Flood &amp; fire</h1></header><p>{LONG}<p>It was   <b>very</b>
@@ -26,11 +27,13 @@ wet,<br>said <a href="/mayor">the mayor</a>.<div class="ad-slot">Buy our boots t
 <section id="comments">{f"<article><p>I saw it too. {LONG}</p></article>" * 40}</section></main>
 <aside><p>{LONG} More below.</p></aside><form><label>Email</label><input><button>Send</button></form>
 <footer>&copy; The Gazette</footer></body></html>"""
-BARE = f"<div>{MENU}</div><div><div><h1>Flood</h1><div>{LONG}</div><p>Short.</p><p>{LONG}</p></div></div><div>{MENU}</div>"
+BARE = f"""<div>{MENU}</div>
+<div><div><h1>Flood</h1><div>{LONG}</div><p>Short.</p><p>{LONG}</p></div></div><div>{MENU}</div>"""
+IN_A_FORM = f'<form id="page"><div class="menu">{MENU}</div><div class="post"><h1>Flood</h1><p>{LONG}</div></form>'
 CASES = {
     SEMANTIC: ["Flood & fire", LONG, "It was very wet, said the mayor.", "Damage", "Two bridges", "One café", "End."],
     BARE: ["Flood", LONG, "Short.", LONG],
-    f'<form id="page"><div class="menu">{MENU}</div><div class="post"><h1>Flood</h1><p>{LONG}</div></form>': ["Flood", LONG],
+    IN_A_FORM: ["Flood", LONG],
     f"<article><p>a < b &#x1F600;</i></span><p>{LONG}<div hidden>Secret</div><p>cut <a hre": ["a < b 😀", LONG, "cut"],
     f"<nav>{MENU}</nav><footer>All rights reserved</footer>": [],
     "<div>" * 5000 + f"<article><p>{LONG}": [LONG],
@@ -81,7 +84,8 @@ def test_message_passing_gives_the_marginals_of_enumerating_all_states():
     own = [sum(node_weights[names.index(name)] for name in of_node) for of_node in node_features(tree)]
     states = np.array(list(itertools.product(STATES, repeat=len(tree)))).T
     scores = sum(own[n][states[n]] + (n > 0) * table[states[node.parent], states[n]] for n, node in enumerate(tree))
-    assert model.content_marginals([tree])[0] == pytest.approx((states == CONTENT) @ np.exp(scores) / np.exp(scores).sum())
+    expected = (states == CONTENT) @ np.exp(scores) / np.exp(scores).sum()
+    assert model.content_marginals([tree])[0] == pytest.approx(expected)
 
 
 def test_labelled_pages_decide_what_is_content(spark):

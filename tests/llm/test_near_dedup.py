@@ -77,7 +77,8 @@ def test_short_long_and_empty_texts_and_the_exact_threshold(spark):
 def test_null_and_repeated_ids_and_extra_columns(spark):
     chance = random.Random(3)
     first, second, third = (prose(chance, 80) for _ in range(3))
-    rows = [(None, first), (1, first), (1, first), (2, first + " more"), (3, second), (4, second), (4, third), (5, third)]
+    rows = [(None, first), (1, first), (1, first), (2, first + " more")]
+    rows += [(3, second), (4, second), (4, third), (5, third)]
     docs = with_clashes(documents(spark, rows), "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -24,7 +24,8 @@ def brute_force(doc_id, text):
 
 
 def labels(spark, rows):
-    return small_frame(spark, [{"doc_id": doc_id, "quality": good} for doc_id, good in rows], "doc_id long, quality int")
+    rows = [{"doc_id": doc_id, "quality": good} for doc_id, good in rows]
+    return small_frame(spark, rows, "doc_id long, quality int")
 
 
 def test_measures_equal_those_of_plain_counting(spark):

@@ -32,7 +32,8 @@ def model(spark):
 
 def test_pattern_spans_are_those_of_a_plain_search(spark, model):
     chance = random.Random(2)
-    parts = ["token", "PassWD", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA", "A1B2C3D4", "0f" * 6]
+    parts = ["token", "PassWD", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "abc"]
+    parts += ["AKIA", "A1B2C3D4", "0f" * 6]
     jumbles = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(1500)]
     texts = [*ODD_TEXTS, *jumbles, "token=token: abcdefg", "é password=hunter22 " * 20_000, "f" * 300_000]
     rows = [*enumerate(texts), (None, "secret: 'abcdef'"), (4, "one")]
@@ -48,7 +49,8 @@ def test_random_strings_are_found_and_identifiers_left_alone(spark, model):
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789abcdef"]
     keys = [chance.choice(["", "key_"]) + "".join(chance.choices(chance.choice(alphabets), k=30)) for _ in range(200)]
     names = ["getUserAccountBalance", "MAX_RETRIES_PER_MINUTE", "internationalization", "quarterly_report_2024_final"]
-    names += ["AbstractSingletonProxyFactoryBean", "/usr/local/share/fonts", "a-very-long-article-slug", "=" * 9 + "-" * 40]
+    names += ["AbstractSingletonProxyFactoryBean", "/usr/local/share/fonts", "a-very-long-article-slug"]
+    names += ["=" * 9 + "-" * 40]
     docs = documents(spark, enumerate(f"é {token}." for token in keys + names))
 
     scanned = scan_secrets(docs, model).collect()
@@ -70,6 +72,7 @@ def test_the_query_digests_the_sample_corpus_without_python(spark, sample):
     for doc_id, text in spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect():
         spans = brute_force(text)
         digest = hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
-        expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")), digest))
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        expected.append((doc_id, *counts, digest))
     assert sorted_rows(scanned.drop("spans").collect()) == sorted_rows(expected)
     assert not re.search("Python|Arrow|Pandas", scanned._jdf.queryExecution().executedPlan().toString())

@@ -1,7 +1,6 @@
 import random
 import struct
 
-import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ def unigram_model(chance):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, kind=1):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", -chance.uniform(2, 9)) + bytes([0x18, kind]))
+        score = b"\x15" + struct.pack("<f", -chance.uniform(2, 9))
+        return field(1, field(1, text.encode()) + score + bytes([0x18, kind]))
 
     texts = {chance.choice(["", "▁"]) + "".join(chance.sample("abcdé", chance.randint(1, 4))) for _ in range(90)}
     pieces = [piece("<unk>", kind=2), *map(piece, sorted(texts | set("▁abcdé")))]

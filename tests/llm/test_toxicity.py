@@ -30,7 +30,8 @@ def model(spark):
     odd_rows = [(None, "no id"), (400, None), (401, insulting(chance, 90)), rows[0]]
     odd_labels = [(None, 1), (400, 0), (401, 0), (401, 1), (0, 1), (1, None), (999, 1)]
     given = labels(spark, [*((n, int(n % 5 == 0)) for n in range(400)), *odd_labels])
-    return train_toxicity(with_clashes(documents(spark, rows + odd_rows), "label", "toxic"), with_clashes(given, "text"))
+    docs = with_clashes(documents(spark, rows + odd_rows), "label", "toxic")
+    return train_toxicity(docs, with_clashes(given, "text"))
 
 
 def test_insults_are_found_at_any_length_and_when_misspelt(spark, model):
@@ -77,5 +78,5 @@ def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     given = spark.read.parquet(f"{sample}/labels.parquet")
     given.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    first, second = (dict(toxicity_scores(spark, str(f)).select("doc_id", "score").collect()) for f in (sample, tmp_path))
-    assert first == pytest.approx(second)
+    first, second = (toxicity_scores(spark, str(folder)).select("doc_id", "score") for folder in (sample, tmp_path))
+    assert dict(first.collect()) == pytest.approx(dict(second.collect()))
