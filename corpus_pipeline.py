@@ -36,7 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the sources that dominate, and interleave all sources evenly. Null is a source; no row is repeated."""
     targets = damped_sizes(source_sizes(docs))
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    return mix_sources(rows, targets, total_docs=sum(targets.values()), max_epochs=1).orderBy("position").select("row.*")
+    mixture = mix_sources(rows, targets, total_docs=sum(targets.values()), max_epochs=1)
+    return mixture.orderBy("position").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
