@@ -10,7 +10,7 @@ from mendline.accounting.error_reports import report_load_errors
 from mendline.accounting.ledger import STARTED, RunLedger, close_runs, match_executions
 from mendline.accounting.notices import write_failure_notices
 from mendline.location import PathLike, locate
-from mendline.operators.joins import narrow_to, salted_join, skew_join
+from mendline.operators.joins import narrow_to, salted_join
 from mendline.scratch import materialize, materialize_measured
 from mendline.session import concurrently
 from mendline.sources.objects import ObjectStore
@@ -30,7 +30,8 @@ def close_finished_runs(ledger: RunLedger, executions: DataFrame, log_store: Obj
 
     def of_finished(logs: DataFrame) -> DataFrame:
         likely = narrow_to(with_execution(logs), finished, "execution_id")
-        return skew_join(likely, finished.select("execution_id").distinct(), "execution_id", "left_semi")
+        wanted = finished.select("execution_id").distinct()
+        return salted_join(likely, wanted, "execution_id", "left_semi", by="object_key")
 
     def count_and_notify(logs: ErrorLogs) -> DataFrame:
         loads = materialize(salted_join(finished, logs.failure_counts(), "execution_id", "left", by="run_id"))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.functions.json_text import (
-    MEMBERS,
     holds_only_objects,
     merge_members,
+    parse_object,
+    parse_objects,
     parse_strictly,
     string_member,
     string_value,
@@ -22,7 +23,7 @@ from mendline.functions.json_text import (
 from mendline.functions.paths import first_segment
 from mendline.functions.text import has_content
 from mendline.operators.frames import compute_once
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join
 from mendline.scratch import materialize
 from mendline.sources.objects import ObjectStore
 
@@ -75,11 +76,14 @@ class ErrorLogs:
         )
 
     def refusals(self, executions: DataFrame) -> DataFrame:
-        """The entries of known executions whose record has a text ``Id``, given as ``record_id``."""
+        """The entries of known executions whose record has a text ``Id``, given as ``record_id``.
+
+        The entries are stored first, so that an execution with very many of them can be found and salted.
+        """
         record_id = string_member(F.col("record"), F.col("members"), "Id")
         identified = ErrorLogs(compute_once(self.elements, record_id=record_id).where(F.isnotnull("record_id")))
         known = executions.select("execution_id", "automation_name", "last_updated_at")
-        return skew_join(identified.entries(), known, "execution_id")
+        return salted_join(materialize(identified.entries()), known, "execution_id", by="record")
 
 
 def _split_elements(lines: DataFrame) -> DataFrame:
@@ -99,8 +103,8 @@ def _decode_elements(elements: DataFrame) -> DataFrame:
     """Parse the encoded strings into ``members`` and ``errors``. An element without a record is passed over."""
     decoded = compute_once(
         elements,
-        members=parse_strictly(string_value(F.col("record")), MEMBERS),
-        errors=parse_strictly(string_value(F.col("error")), f"array<{MEMBERS}>"),
+        members=parse_object(string_value(F.col("record"))),
+        errors=parse_objects(string_value(F.col("error"))),
     ).withColumns({name: F.col(name).cast("string") for name in ("record", "error")})
     fault = (
         F.when(F.isnotnull("bad_line"), _fault(BAD_LINE, "bad_line"))

@@ -148,17 +148,22 @@ def fit_load_durations(ledger: DataFrame) -> DataFrame:
     )
 
 
-def overdue_runs(ledger: DataFrame, now: datetime, tolerance: float = 3.0) -> DataFrame:
-    """Open runs that have taken over ``tolerance`` times the load time to be expected for their size."""
-    expected = F.col("base_seconds") + F.col("seconds_per_record") * F.col("total_records")
+def overdue_runs(ledger: DataFrame, now: datetime, tolerance: float = 3.0, default_seconds: float = 3600) -> DataFrame:
+    """Open runs that have taken over ``tolerance`` times the load time to be expected for their size.
+
+    The ``basis`` of that time is the rule's ``FITTED`` line or, where the line or the run's size is missing or gives
+    no positive time, the ``DEFAULT`` of ``default_seconds``.
+    """
+    on_line = F.col("base_seconds") + F.col("seconds_per_record") * F.col("total_records")
     return (
-        skew_join(ledger.where(F.col("status") == STARTED), fit_load_durations(ledger), "automation_name")
+        skew_join(ledger.where(F.col("status") == STARTED), fit_load_durations(ledger), "automation_name", "left")
         .select(
             F.col("id").alias("run_id"),
             "automation_name",
             "total_records",
             seconds_between(F.col("start_date"), time_literal(now)).cast("double").alias("open_seconds"),
-            expected.alias("expected_seconds"),
+            F.when(on_line > 0, on_line).otherwise(default_seconds).alias("expected_seconds"),
+            F.when(on_line > 0, "FITTED").otherwise("DEFAULT").alias("basis"),
         )
         .where(F.col("open_seconds") > tolerance * F.col("expected_seconds"))
     )

@@ -1,23 +1,77 @@
-"""Strict JSON parsing.
+"""Strict and exact JSON parsing.
 
 On its own, ``from_json`` ignores whatever follows the first value and reads a lone object as an array of one.
-Here the text is parsed as the first of exactly two array elements, which rules out both.
+Here the text is parsed as the first of exactly two array elements, of which the second is a sentinel that no text
+can know and so none can forge. It also passes decimals through a double, unless they are disguised as strings.
 """
 
+import json
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 MEMBERS = "map<string,string>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LIKE_ANOTHER_KIND = r"\A(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)"
+_MARK = uuid4().hex
+# All up to the next decimal that is a value: what is no string or number, whole strings, and whole numbers.
+_NEXT_DECIMAL = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
 
 
 def parse_strictly(text: Column, data_type: str) -> Column:
-    """The value if the whole text is one JSON value of ``data_type``, otherwise null."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    # The lambda binds the parsed pair to a name, so that it is parsed once though used twice.
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    """The value if the whole text is one JSON value of ``data_type``, whose first leaf is a text; otherwise null."""
+    sentinel, path = _sentinel(DataType.fromDDL(data_type))
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(sentinel)}]"))
+
+    def first(pair: Column) -> Column:
+        mark = reduce(lambda value, step: F.get(value, 0) if step == 0 else value[step], path, F.get(pair, 1))
+        return F.when((F.size(pair) == 2) & (mark.cast("string") == _MARK), pair[0])
+
+    # The lambda binds the parsed pair to a name, so that it is parsed once though used several times.
+    return F.transform(F.array(F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)), first)[0]
+
+
+def _sentinel(data_type: DataType) -> tuple[object, list[str | int]]:
+    """A value of the type that holds the mark, and the way to the mark in it."""
+    if isinstance(data_type, ArrayType):
+        value, path = _sentinel(data_type.elementType)
+        return [value], [0, *path]
+    if isinstance(data_type, StructType):
+        name, inner = data_type[0].name, data_type[0].dataType
+    elif isinstance(data_type, MapType):
+        name, inner = "end", data_type.valueType
+    else:
+        return _MARK, []
+    value, path = _sentinel(inner)
+    return {name: value}, [name, *path]
+
+
+def parse_object(text: Column) -> Column:
+    """A JSON object's members: strings unquoted, other values as compact JSON in which numbers keep their digits."""
+    return _restore_decimals(parse_strictly(_disguise_decimals(text), MEMBERS))
+
+
+def parse_objects(text: Column) -> Column:
+    """A JSON array of what :func:`parse_object` gives."""
+    return F.transform(parse_strictly(_disguise_decimals(text), f"array<{MEMBERS}>"), _restore_decimals)
+
+
+def _disguise_decimals(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_MARK}$2"')
+
+
+def _restore_decimals(members: Column) -> Column:
+    def restored(_: Column, value: Column) -> Column:
+        return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")).otherwise(value)
+
+    return F.transform_values(members, restored)
 
 
 def holds_only_objects(array: Column) -> Column:

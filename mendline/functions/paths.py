@@ -26,3 +26,8 @@ def extension(file_name: Column) -> Column:
 def stem(file_name: Column) -> Column:
     """The name without its :func:`extension`."""
     return F.left(file_name, F.length(file_name) - F.length(extension(file_name)))
+
+
+def is_file_name(name: Column) -> Column:
+    """Whether common file systems accept the text as the name of a file."""
+    return ~name.isin("", ".", "..") & ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= 255)

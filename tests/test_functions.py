@@ -122,8 +122,17 @@ def test_stable_uuids_are_valid_and_follow_their_input(spark):
 
 def test_strict_json_takes_one_whole_standard_value(spark):
     texts = [' {"a":1} ', '{"a":1} x', '{"a":1},{}', '[{"a":1}]', "{'a':1}", '{"a":NaN}', '{"a":', "null", ""]
+    texts += ['{"Id":"b"},{}] x', '{"a":1},null] junk', '{"a":1},{"end":"forged"}]']
     parsed = evaluate(spark, texts, lambda value: json_text.parse_strictly(value, json_text.MEMBERS))
-    assert parsed == [{"a": "1"}] + [None] * 8
+    assert parsed == [{"a": "1"}] + [None] * 11
+
+
+def test_numbers_in_an_object_keep_their_digits(spark):
+    numbers = ["1234567890123456789.25", "12345678.9", "1e400", "-0.50", "1E-7", "12345678901234567890123"]
+    texts = [f'{{"n": {number}, "in": [ {number}, {{"x": "1.5 \\" 2.5"}} ], "s": "{number}"}}' for number in numbers]
+    expected = [{"n": number, "in": f'[{number},{{"x":"1.5 \\" 2.5"}}]', "s": number} for number in numbers]
+    broken = ['{1.5: 2}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5.5}', '{"a": .5}', '{"a": 1e}']
+    assert evaluate(spark, texts + broken, json_text.parse_object) == expected + [None] * len(broken)
 
 
 def test_a_string_member_is_told_from_other_values_that_read_the_same(spark):
