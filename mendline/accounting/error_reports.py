@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mendline.accounting.error_logs import ErrorLogs, with_execution
 from mendline.functions.csv_text import RECORD_END, render_record
+from mendline.functions.paths import is_file_name
 from mendline.location import PathLike, locate
 from mendline.operators.frames import compute_once
 from mendline.operators.joins import salted_join
@@ -22,6 +23,7 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
 
     A file's columns are the field names of its own rows, sorted. They stay data throughout, so any number of
     executions with different headers are written in one job. ``executions`` without entries get an empty file.
+    Where no file can have that name, the report is ``set-aside/<SHA-256 of the id>.csv``.
 
     The entries are read several times and numbered as they are read, so take them straight from a stored table.
     """
@@ -46,7 +48,9 @@ def write_error_reports(entries: DataFrame, folder: PathLike, executions: DataFr
         )
     )
 
-    files = reports.select("execution_id", F.col("file_name").alias("path"), "header")
+    name, set_aside = F.col("file_name"), F.format_string("set-aside/%s.csv", F.sha2("execution_id", 256))
+    path = F.when(is_file_name(name), name).otherwise(set_aside)
+    files = reports.select("execution_id", path.alias("path"), "header")
     cells = F.transform("header", lambda name: F.try_element_at("values", name))
     # The row id lets many tasks share one execution's rows even if they are all equal.
     numbered = entries.select("execution_id", "fields", F.monotonically_increasing_id().alias("row_id"))

@@ -15,7 +15,7 @@ from mendline.operators.frames import small_frame
 from mendline.operators.joins import salted_join
 from mendline.operators.latest import latest_per_key
 from mendline.operators.patch import update_rows
-from mendline.sinks.versions import VersionedTable
+from mendline.sinks.keyed_table import KeyedTable
 from mendline.sources.schemas import SCHEMAS
 
 # Statuses and messages as they stand in the ledger and in the loader's records.
@@ -148,17 +148,20 @@ def status_messages(executions: DataFrame) -> DataFrame:
 
 
 class RunLedger:
-    """The stored ledger at ``path``. It starts from the rows of ``history``, or empty."""
+    """The stored ledger at ``path``. It starts from the rows of ``history``, and a change writes only its own rows."""
 
     def __init__(self, spark: SparkSession, path: PathLike, history: DataFrame | None = None):
-        initial = small_frame(spark, [], SCHEMAS["run_ledger"]) if history is None else history
-        self.table = VersionedTable(spark, path, initial)
+        self.table = KeyedTable(spark, path, SCHEMAS["run_ledger"], ["id"])
+        self.history = history
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """All runs, or those with the given ``id``."""
+        if not self._lacks_history():
+            return self.table.read(ids)
+        return self.history if ids is None else self.history.join(ids, "id", "left_semi")
 
     def runs(self, ids: Sequence[int]) -> DataFrame:
-        return self.read().where(F.col("id").isin(*ids))
+        return self.read(small_frame(self.table.spark, [{"id": id} for id in ids], "id bigint"))
 
     def statuses(self, rule_names: Sequence[str], run_time: datetime) -> dict[str, str]:
         """The status of each named rule's run at ``run_time``, if the ledger has it."""
@@ -172,7 +175,8 @@ class RunLedger:
         """Add a row for each result."""
         rows = [{"id": run_id(result.automation_name, run_time), **asdict(result)} for result in results]
         opened = open_runs(small_frame(self.table.spark, rows, f"id bigint, {_RESULT_SCHEMA}"), run_time)
-        self.table.append(opened, "open")
+        unknown = {name: F.lit(None) for name in self.table.schema.names if name not in opened.columns}
+        self._store(opened.withColumns(unknown))
 
     def record_loads(self, execution_ids: Mapping[int, str]) -> None:
         """Note, by run id, the execution that the loader started for each open run.
@@ -184,8 +188,17 @@ class RunLedger:
             raise ValueError(f"The ledger has no open run {min(others)}")
         rows = [{"id": id, "new_values": {"execution_id": execution}} for id, execution in execution_ids.items()]
         updates = small_frame(self.table.spark, rows, "id bigint, new_values struct<execution_id: string>")
-        self.table.write(update_rows(self.read(), updates), "load")
+        self._store(update_rows(self.runs(list(execution_ids)), updates))
 
     def close(self, loads: DataFrame) -> None:
         """Close the open runs of ``loads``, as :func:`close_runs` describes."""
-        self.table.write(close_runs(self.read(), loads), "close")
+        runs = self.read(loads.select(F.col("run_id").alias("id")))
+        self._store(close_runs(runs.where(F.col("status") == STARTED), loads))
+
+    def _lacks_history(self) -> bool:
+        return self.history is not None and self.table.versions.newest() is None
+
+    def _store(self, runs: DataFrame) -> None:
+        if self._lacks_history():
+            self.table.upsert(self.history)
+        self.table.upsert(runs)

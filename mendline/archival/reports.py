@@ -10,6 +10,7 @@ from mendline.archival.selection import (
     DOCUMENT_KEY,
     FILE_KEY,
     JOB_ORDER,
+    detailed_jobs,
     has_output,
     is_recent,
     minute_folder,
@@ -29,9 +30,13 @@ from mendline.session import concurrently
 def summarize_transfers(documents: DataFrame, run_time: datetime, folder: PathLike) -> DataFrame:
     """Summarise each template's ``documents``, and write that as JSON to the new ``folder``.
 
-    A summary lists its failed keys, so one template's failures must fit in a row; a delivery's own ``copies``
-    table has no such limit. The transferred names, which are far more, are lines of their own in ``transferred``.
+    The ``transferred`` and the ``failed`` files are written beside it, a line each. A summary repeats its failed keys
+    as a list, which must fit in a row.
     """
+    spark = documents.sparkSession
+    root, files = locate(spark, folder), documents.select("template", *FILE_KEY, "copied")
+    lines = {"transferred": files.where("copied").drop("copied"), "failed": files.where("not copied").drop("copied")}
+    concurrently(spark, [partial(rows.write.json, (root / name).uri) for name, rows in lines.items()])
     summaries = documents.groupBy("template").agg(
         F.lit(minute_folder(run_time)).alias("folder"),
         F.lit(MANIFEST_NAME).alias("metadata_file"),
@@ -39,11 +44,8 @@ def summarize_transfers(documents: DataFrame, run_time: datetime, folder: PathLi
         F.count_if("copied").alias("files_transferred"),
         F.sort_array(F.collect_list(F.when(~F.col("copied"), F.col("source_key")))).alias("failed_files"),
     )
-    outputs = {"summaries": summaries, "transferred": documents.where("copied").select("template", *FILE_KEY)}
-    spark = documents.sparkSession
-    root = locate(spark, folder)
-    concurrently(spark, [partial(rows.write.json, (root / name).uri) for name, rows in outputs.items()])
-    return summaries
+    summaries.write.json((root / "summaries").uri)
+    return spark.read.schema(summaries.schema).json((root / "summaries").uri)
 
 
 def explain_backlog(
@@ -59,7 +61,7 @@ def explain_backlog(
         ]
     )
     ready = ready_jobs(jobs).withColumn("template", template_of(F.col("description")))
-    ready = with_details_check(ready, details).withColumn("obstacle", obstacle)
+    ready = with_details_check(ready, detailed_jobs(details)).withColumn("obstacle", obstacle)
     source = key_under(source_prefix, F.col("output_file_name")).alias("object_key")
     eligible = ready.where(F.isnull("obstacle")).select(*DOCUMENT_KEY, *JOB_ORDER, source)
     stored = listing.select("object_key", F.lit("DUE").alias("found"))

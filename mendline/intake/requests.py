@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from mendline.functions.csv_text import cell, records
 from mendline.functions.text import has_content, strip
 from mendline.intake.checks import UPLOAD_KEY, UPLOADED, IntakePolicy, with_status
-from mendline.operators.joins import skew_join
+from mendline.operators.joins import salted_join, skew_join
 from mendline.operators.latest import latest_per_key
+from mendline.scratch import materialize
 from mendline.sinks.versions import VersionedTable
 
 # The cells of a request file, by position. All are text.
@@ -50,7 +51,7 @@ def classify_requests(requests: DataFrame, contracts: DataFrame, active_status:
     """Add each request's ``standing`` in the CRM: ``ACTIVE``, ``INACTIVE`` or ``UNKNOWN``."""
     standing = F.when(F.col("status") == active_status, "ACTIVE").otherwise("INACTIVE")
     known = contracts.select(F.col("id").alias("contract_id"), standing.alias("standing"))
-    return skew_join(requests, known, "contract_id", "left").withColumn(
+    return salted_join(materialize(requests), known, "contract_id", "left", by="put_id").withColumn(
         "standing", F.when(F.isnotnull("row_no"), F.coalesce("standing", F.lit("UNKNOWN")))
     )
 

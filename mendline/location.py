@@ -122,9 +122,31 @@ def locate(spark: SparkSession, path: PathLike) -> Location:
     """Resolve ``path`` as Spark would: one without a scheme lies on the cluster's default file system."""
     if isinstance(path, Location):
         return path
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
-    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return Location(file_system.makeQualified(hadoop_path).toString().removeprefix("file:"))
+    file_system, resolved = hadoop_path(spark, path)
+    return Location(file_system.makeQualified(resolved).toString().removeprefix("file:"))
+
+
+def hadoop_path(spark: SparkSession, path: PathLike) -> tuple[Any, Any]:
+    """Hadoop's file system and path for ``path``, for what only Hadoop's clients offer. Not for use in tasks."""
+    name = (f"file:{path}" if path.is_mounted else path.uri) if isinstance(path, Location) else os.fspath(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return resolved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), resolved
+
+
+def create_exclusively(spark: SparkSession, target: Location, value: Any) -> None:
+    """Write a small JSON file that appears whole, and raise ``FileExistsError`` in all but one of several writers.
+
+    A mounted file system and HDFS decide that in one step. An object store's client may check first and then write.
+    """
+    with drafts_beside(target) as drafts:
+        draft = drafts / target.name
+        draft.write_json(value)
+        if target.uri.removeprefix("file://").startswith("/"):
+            os.link(draft.uri.removeprefix("file://"), target.uri.removeprefix("file://"))
+            return
+        file_system, source = hadoop_path(spark, draft)
+        if target.exists() or not file_system.rename(source, hadoop_path(spark, target)[1]):
+            raise FileExistsError(target.uri)
 
 
 def publish_all(drafts: Iterable[Location], targets: Iterable[Location]) -> None:

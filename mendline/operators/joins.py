@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.spreading import estimated_bytes
-from mendline.session import size_setting
+from mendline.session import broadcast_capacity, size_setting
 
 _SAMPLE_BYTES = 256 << 20
 _MOST_SALTED_KEYS = 100
 _TRACKED_KEYS = 3_000
-_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 16
+_BROADCAST_BYTES_PER_WORD = 32
 
 
 def skew_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,15 +57,20 @@ def salted_join(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: s
     return skew_join(salted, offered, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, words: int = _FILTER_WORDS) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, max_words: int | None = None) -> DataFrame:
     """Drop most rows whose ``key`` is not in ``wanted``, where they are read, to spare an exact join their shuffle.
 
-    Keys that are few enough are broadcast. Any more become a Bloom filter of ``words`` 64-bit words at most, with
-    three bits of one word per key. A crowded filter lets more unwanted rows through, but never loses a wanted one.
+    Keys that are few enough are broadcast. Any more are counted, so ``wanted`` should be a stored table, and become
+    a Bloom filter sized for their number, with three bits of one 64-bit word per key. It has ``max_words`` at most,
+    by default what the session can broadcast. Where so many would let most rows through, all rows are returned.
     """
     keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
     if not _is_large_table(keys):
         return rows.join(keys, key, "left_semi")
+    count, max_words = keys.count(), max_words or broadcast_capacity(rows.sparkSession) // _BROADCAST_BYTES_PER_WORD
+    if count > max_words * _MOST_KEYS_PER_WORD:
+        return rows
+    words = min(count // _KEYS_PER_WORD + 1, max_words)
     word = F.pmod(F.xxhash64(key), words)
     mask = F.expr(" | ".join(f"shiftleft(1L, pmod(hash({seed}, `{key}`), 64))" for seed in range(3)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))

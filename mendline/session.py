@@ -54,6 +54,13 @@ def size_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def broadcast_capacity(spark: SparkSession) -> int:
+    """The most bytes to broadcast on purpose: a quarter of the smallest heap or result limit that they must pass."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    heaps = (settings.getSizeAsMb(f"spark.{process}.memory", "1g") << 20 for process in ("driver", "executor"))
+    return min(*heaps, settings.getSizeAsBytes("spark.driver.maxResultSize", "1g") or 8 << 30) // 4
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

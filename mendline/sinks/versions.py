@@ -1,29 +1,23 @@
 """Parquet tables that change by gaining versions.
 
 Spark writes a version's rows to a new folder under ``data/``. A small record under ``versions/`` then puts it
-in force, so a stop leaves the old or the new version whole. A table has one writer at a time.
+in force, so a stop leaves the old or the new version whole. Of two writers that build on the same version,
+one wins and the other gets an error.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mendline.location import PathLike, locate
-from mendline.operators.frames import small_frame
-from mendline.operators.joins import salted_join
-from mendline.operators.latest import latest_per_key
+from mendline.location import Location, PathLike, create_exclusively, locate
 from mendline.scratch import write_measured
 
-REMOVED = "_removed"
-MAX_FOLDERS = 16
-
 logger = logging.getLogger(__name__)
 
 
@@ -38,11 +32,6 @@ class Version:
     measured: dict[str, Any]
 
 
-def _file_ending(tag: str) -> str:
-    """A version's record has its tag's digest in its name, so that one listing finds it."""
-    return f"-{sha256(tag.encode()).hexdigest()[:24]}.json"
-
-
 class VersionedTable:
     """A table at ``path`` that reads as ``initial`` until its first version is written.
 
@@ -56,10 +45,13 @@ class VersionedTable:
 
     def newest(self, tag: str | None = None) -> Version | None:
         """The newest version, or the newest with ``tag``."""
-        ending = ".json" if tag is None else _file_ending(tag)
-        names = [entry.base_name for entry in (self.root / "versions").entries()]
-        names = [name for name in names if name.endswith(ending)]
-        return Version(**(self.root / "versions" / names[-1]).read_json()) if names else None
+        for entry in reversed(self._index(tag).entries()):
+            record = self._index() / entry.base_name
+            if entry.base_name.endswith(".json") and record.exists():
+                version = Version(**record.read_json())
+                if tag in (None, version.tag):
+                    return version
+        return None
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the newest. Later writes don't affect the frame."""
@@ -71,20 +63,23 @@ class VersionedTable:
             raise FileNotFoundError(f"No table has been written to {self.root}")
         return self.initial
 
-    def prepare(self, rows: DataFrame, tag: str = "", beside: Sequence[str] = (), **measures: Column) -> Version:
-        """Write the next version, made of ``rows`` and the folders ``beside``, without putting it in force."""
+    def prepare(self, rows: DataFrame, tag: str = "", **measures: Column) -> Version:
+        """Write ``rows`` as the next version without putting it in force."""
         previous = self.newest()
         number = previous.number + 1 if previous else 1
         folder = f"data/{number:08d}-{uuid4().hex}"
         measured = write_measured(rows, self.root / folder, **measures)
-        return Version(number, tag, [*beside, folder], rows.schema.jsonValue(), measured)
+        return Version(number, tag, [folder], rows.schema.jsonValue(), measured)
 
     def commit(self, version: Version) -> Version:
-        """Put a prepared version in force, unless another writer got there first."""
-        previous = self.newest()
-        if previous and previous.number >= version.number:
-            raise RuntimeError(f"Another job has written version {previous.number} of {self.root} meanwhile")
-        (self.root / f"versions/{version.number:08d}{_file_ending(version.tag)}").write_json(asdict(version))
+        """Put a prepared version in force, unless another writer has claimed its number."""
+        name = f"{version.number:08d}.json"
+        if version.tag:
+            (self._index(version.tag) / name).write_bytes(b"")
+        try:
+            create_exclusively(self.spark, self._index() / name, asdict(version))
+        except FileExistsError:
+            raise RuntimeError(f"Another job has written version {version.number} of {self.root} meanwhile") from None
         logger.info("Wrote version %d of %s: %s", version.number, self.root, version.measured)
         return version
 
@@ -92,68 +87,10 @@ class VersionedTable:
         """Make ``rows`` the whole next version."""
         return self.commit(self.prepare(rows, tag, **measures))
 
-    def append(self, rows: DataFrame, tag: str = "", max_folders: int = MAX_FOLDERS) -> Version:
-        """Add ``rows``, null in the columns they lack. Stored rows are rewritten only once in ``max_folders`` calls."""
-        previous = self.newest()
-        beside = previous.folders if previous and len(previous.folders) < max_folders else []
-        rewritten = self.read(previous).where(F.lit(not beside))
-        return self.commit(self.prepare(rewritten.unionByName(rows, allowMissingColumns=True), tag, beside))
-
     def write_once(self, tag: str, build: Callable[[], DataFrame], **measures: Column) -> Version:
         """The version with ``tag``, built and written only if there is none yet."""
         return self.newest(tag) or self.write(build(), tag, **measures)
 
-
-class KeyedTable:
-    """A table with one row per key, for frequent small changes: only the changed rows are written.
-
-    Reading takes each key's newest row. After ``max_folders`` writes the table is rewritten in one piece.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: PathLike, schema: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
-    ):
-        self.versions = VersionedTable(spark, path)
-        self.schema = schema
-        self.keys = list(keys)
-        self.max_folders = max_folders
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those equal to a row of ``matching`` in columns that never change."""
-        version = self.versions.newest()
-        if version is None:
-            return small_frame(self.versions.spark, [], self.schema)
-        rows = self.versions.read(version)
-        if matching is not None:
-            keyed = rows.withColumn("_key", F.struct(*self.keys))
-            matched = salted_join(keyed, matching.distinct(), matching.columns, "left_semi", by="_key")
-            rows = matched.select(*rows.columns)
-        if len(version.folders) > 1:
-            rows = latest_per_key(rows, self.keys, ["_version"])
-        return rows.where(~F.col(REMOVED)).drop(REMOVED, "_version")
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, one per key; a row whose ``REMOVED`` column is true withdraws its key.
-
-        Repeating a call changes nothing, and no changes make no version.
-        """
-        previous = self.versions.newest()
-        folders = previous.folders if previous else []
-        rows = changes.select(
-            *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
-            (F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)).alias(REMOVED),
-            F.lit(previous.number + 1 if previous else 1).alias("_version"),
-        )
-        if len(folders) >= self.max_folders:
-            merged = latest_per_key(self.versions.read(previous).unionByName(rows), self.keys, ["_version"])
-            self.versions.write(merged.where(~F.col(REMOVED)))
-        elif (version := self.versions.prepare(rows, beside=folders)).measured["rows"]:
-            self.versions.commit(version)
-
-    def replace(self, matching: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` take the place of all that :meth:`read` gives for ``matching``."""
-        key = F.struct(*self.keys).alias("key")
-        row = F.struct(*StructType.fromDDL(self.schema).names)
-        both = rows.select(key, row.alias("new")).join(self.read(matching).select(key, row.alias("old")), "key", "full")
-        differing = both.where(~F.col("new").eqNullSafe(F.col("old")))
-        self.upsert(differing.select(F.inline(F.array(F.coalesce("new", "old"))), F.isnull("new").alias(REMOVED)))
+    def _index(self, tag: str | None = None) -> Location:
+        """The folder of the versions' records, or that of the empty files which point to those with ``tag``."""
+        return self.root / (f"tags/{sha256(tag.encode()).hexdigest()[:24]}" if tag else "versions")

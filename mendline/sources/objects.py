@@ -19,11 +19,12 @@ from mendline.operators.frames import small_frame, union_all
 from mendline.operators.joins import narrow_to
 from mendline.operators.latest import latest_per_key
 from mendline.operators.spreading import spread, spread_if_small
-from mendline.scratch import materialize_measured
+from mendline.scratch import materialize, materialize_measured
 
 _LISTING = pa.schema({"object_key": pa.string(), "put_id": pa.int64(), "size_bytes": pa.int64()})
 _READ_BATCH_BYTES = 32 << 20
-_PUT_TIME = "TIMESTAMP_NTZ '1970-01-01' + put_id * INTERVAL '0.001' SECOND AS put_time"
+_HIDDEN_FROM_SPARK = r"(^|/)[_.]|\._COPYING_(/|$)"
+_PUT_TIME = "TIMESTAMP_NTZ '1970-01-01' + put_id * INTERVAL '0.000001' SECOND AS put_time"
 
 # Keeps some rows of a frame, without looking at any content.
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -74,17 +75,24 @@ class Bucket:
         return split_lines(current_objects(self.uploads(keep).select("put_id", "object_key", "content")))
 
     def attach_sources(self, requests: DataFrame) -> DataFrame:
-        """Add the current ``content`` of each ``source_key``, null if there is no such object."""
+        """Add the current ``content`` of each ``source_key``, null if there is no such object.
+
+        The current upload is chosen from the keys alone. Its bytes are then streamed past a hash table of the
+        requests, and are never sorted.
+        """
         objects = self.uploads().select("put_id", F.col("object_key").alias("source_key"), "content")
-        wanted = latest_per_key(narrow_to(objects, requests, "source_key"), ["source_key"], ["put_id"])
-        return spread(requests, "source_key").join(wanted.drop("put_id"), "source_key", "left")
+        newest = objects.groupBy("source_key").agg(F.max("put_id").alias("put_id"))
+        wanted = materialize(requests.join(newest, "source_key", "left"))
+        contents = narrow_to(objects, wanted, "put_id").distinct()
+        upload = ["source_key", "put_id"]
+        return spread(wanted, *upload).hint("shuffle_hash").join(contents, upload, "left").drop("put_id")
 
 
 class Folder:
-    """A folder of files. Keys are paths below it, and ``put_id`` is the modification time in milliseconds.
+    """A folder of files. Keys are paths below it, and ``put_id`` is the modification time in microseconds.
 
     Spark's file sources don't see empty files and names that start with ``_`` or ``.``. Those can be uploads too,
-    so for :meth:`listing` and :meth:`uploads` tasks list and read the files themselves.
+    so tasks list the files themselves, and read those that Spark would pass over.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
@@ -116,20 +124,13 @@ class Folder:
         return read.where(F.isnotnull("content"))
 
     def lines(self, keep: RowFilter = _keep_all) -> DataFrame:
-        """The visible files as ``object_key, line``. Spark splits a large file among several tasks."""
+        """The files as ``object_key, line``. Spark splits a large one among several tasks, unless it is hidden."""
+        is_hidden = F.col("object_key").rlike(_HIDDEN_FROM_SPARK)
         lines = self.spark.read.text(self.root.uri, lineSep="\n", recursiveFileLookup=True)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return keep(lines.select(self._key_of(path), F.col("value").alias("line")))
-
-    def arrivals(self) -> DataFrame:
-        """New visible files as a stream of uploads. A batch over :meth:`uploads` finds the others."""
-        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        files = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        return (
-            files.load(self.root.uri)
-            .select(F.unix_millis("modificationTime").alias("put_id"), self._key_of(F.col("path")), "content")
-            .selectExpr("put_id", "object_key", _PUT_TIME, "content")
-        )
+        visible = keep(lines.select(self._key_of(path), F.col("value").alias("line")).where(~is_hidden))
+        hidden = split_lines(self.uploads(lambda files: keep(files.where(is_hidden))))
+        return visible.select(hidden.columns).union(hidden)
 
     def attach_sources(self, requests: DataFrame) -> DataFrame:
         """Add the ``source_folder`` from which a copying task streams each ``source_key``."""
@@ -147,7 +148,7 @@ def _list_folders(root: Location, batches: Iterable[pa.RecordBatch]) -> Iterator
         for prefix in batch["object_key"].to_pylist():
             entries = (root / prefix[:-1] if prefix else root).entries()
             keys = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in entries]
-            put_ids = [(entry.mtime_ns or 0) // 1_000_000 for entry in entries]
+            put_ids = [(entry.mtime_ns or 0) // 1000 for entry in entries]
             yield pa.record_batch([keys, put_ids, [entry.size for entry in entries]], schema=_LISTING)
 
 

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendline.location import PathLike, locate
+from mendline.session import size_setting, task_count
 from mendline.sinks.versions import VersionedTable
 from mendline.sources.schemas import SCHEMAS
 
+# By default Spark passes over files dated a week before the newest that it has seen.
+_ANY_AGE = "1000000d"
+_PARTITIONS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -93,9 +98,16 @@ def conform(frame: DataFrame, schema: str | None) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: PathLike, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving at ``<folder>/<name>.parquet`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """The Parquet files arriving at ``<folder>/<name>.parquet`` as a stream with the declared schema.
+
+    A file is read however old its modification time is. A backlog is worked off in batches of ``files_per_batch``
+    files, or by default of a few partitions per core.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        partition_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+        reader = reader.option("maxBytesPerTrigger", _PARTITIONS_PER_CORE * task_count(spark) * partition_bytes)
     # The file source takes a folder or a pattern; as a pattern, the path may name a single file too.
     return reader.parquet((locate(spark, folder) / f"{{{name}.parquet}}").uri)

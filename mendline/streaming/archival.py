@@ -5,17 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.archival.selection import DOCUMENT_KEY, JOB_ORDER, candidate_jobs, with_details_check
+from mendline.archival.selection import DOCUMENT_KEY, JOB_ORDER, candidate_jobs, detailed_jobs, with_details_check
 from mendline.archival.templates import JOB_TEMPLATES
 from mendline.location import PathLike, locate
 from mendline.operators.latest import latest_per_key
+from mendline.scratch import materialize
 from mendline.streaming.runner import StreamJob, into_table
 
 
 def archival_queue(jobs: DataFrame, details: DataFrame, folder: PathLike, run_time: datetime) -> StreamJob:
-    """Keep each template and input's newest eligible job, and how many others it has ``superseded``."""
+    """Keep each template and input's newest eligible job, and how many others it has ``superseded``.
+
+    The jobs that have details are found once, when the stream is set up.
+    """
+    detailed = materialize(detailed_jobs(details))
     candidates = candidate_jobs(jobs, JOB_TEMPLATES, run_time).select(*DOCUMENT_KEY, *JOB_ORDER, "output_file_name")
-    eligible = with_details_check(candidates.dropDuplicates(["job_id"]), details).where("details_ok").drop("details_ok")
-    queue = latest_per_key(eligible, DOCUMENT_KEY, JOB_ORDER, superseded=F.count(F.lit(1)) - 1)
+    eligible = with_details_check(candidates.dropDuplicates(["job_id"]), detailed).where("details_ok")
+    queue = latest_per_key(eligible.drop("details_ok"), DOCUMENT_KEY, JOB_ORDER, superseded=F.count(F.lit(1)) - 1)
     queue = queue.select(*DOCUMENT_KEY, "job_id", "output_file_name", "superseded")
     return into_table(queue, DOCUMENT_KEY, locate(jobs.sparkSession, folder))

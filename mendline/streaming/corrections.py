@@ -10,7 +10,7 @@ from mendline.reconciliation.contracts import newest_orders
 from mendline.reconciliation.settings import RunSettings
 from mendline.reconciliation.termination_reason import unexplained_contracts, with_blocker
 from mendline.sinks.csv_folder import read_csv, write_csv
-from mendline.sinks.versions import REMOVED, KeyedTable
+from mendline.sinks.keyed_table import REMOVED, KeyedTable
 from mendline.sources.tables import Tables
 from mendline.streaming.runner import StreamJob, for_each_batch
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from mendline.functions.times import seconds_between
 from mendline.intake.checks import UPLOADED, IntakePolicy, judge_uploads
+from mendline.intake.inbox import Inbox
 from mendline.intake.job import take_in
 from mendline.intake.ledger import IntakeLedger
 from mendline.location import PathLike, locate
-from mendline.scratch import scratch_scope
-from mendline.sinks.versions import KeyedTable
+from mendline.operators.frames import union_all
+from mendline.scratch import materialize, scratch_scope
+from mendline.sinks.keyed_table import KeyedTable
 from mendline.streaming.runner import StreamJob, for_each_batch, into_table
 
 _BURST_SCHEMA = "sender string, first_put timestamp_ntz, last_put timestamp_ntz, uploads bigint, total_rows bigint"
@@ -32,6 +34,21 @@ def continuous_intake(
     return StreamJob(spark, uploads.writeStream.foreachBatch(take_in_batch), locate(spark, folder), ledger.read)
 
 
+def watched_inbox(inbox: Inbox, folder: PathLike) -> StreamJob:
+    """Sweep an inbox folder at every trigger.
+
+    Spark's file stream would miss empty files, hidden names and files that are sent again, so the stream only ticks.
+    """
+    spark = inbox.folder.spark
+
+    def sweep(tick: DataFrame, _: int) -> None:
+        with scratch_scope(spark):
+            inbox.sweep()
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return StreamJob(spark, ticks.writeStream.foreachBatch(sweep), locate(spark, folder), inbox.ledger.read)
+
+
 def hourly_intake(uploads: DataFrame, folder: PathLike, policy: IntakePolicy = IntakePolicy()) -> StreamJob:
     """Keep the accepted and rejected uploads, their records and their bytes for each clock hour."""
     accepted = F.col("job_status") == UPLOADED
@@ -54,7 +71,8 @@ def upload_bursts(
     """Keep each sender's bursts of accepted uploads, which are at most ``gap_minutes`` apart.
 
     Uploads within one time slot as long as the gap are always in one burst. The stream therefore totals slots,
-    and bursts are built from a sender's slots, of which a day has only so many however much is sent.
+    and bursts are built from a sender's slots, of which a day has only so many however much is sent. A batch rebuilds
+    only the bursts within a gap of the times that it brings.
     """
     spark = uploads.sparkSession
     root = locate(spark, folder)
@@ -75,11 +93,21 @@ def upload_bursts(
     def update(changed_slots: DataFrame, _: int) -> None:
         slots.upsert(changed_slots)
         senders = changed_slots.select("sender")
-        bursts.replace(senders, _join_slots(slots.read(senders), gap_minutes))
+        near = materialize(_within(bursts.read(senders), changed_slots, gap_minutes))
+        affected = _within(slots.read(senders), union_all([changed_slots, near]), 0)
+        bursts.replace(near.select("sender", "first_put"), _join_slots(affected, gap_minutes))
 
     return StreamJob(spark, for_each_batch(totals, update), root, bursts.read)
 
 
+def _within(periods: DataFrame, others: DataFrame, minutes: int) -> DataFrame:
+    """The periods that are at most ``minutes`` away from the whole time span of their sender's ``others``."""
+    spans = others.groupBy("sender").agg(F.min("first_put").alias("since"), F.max("last_put").alias("until"))
+    before = seconds_between(F.col("last_put"), F.col("since"))
+    after = seconds_between(F.col("until"), F.col("first_put"))
+    return periods.join(spans, "sender").where(F.greatest(before, after) <= minutes * 60).select(*periods.columns)
+
+
 def _join_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy("sender").orderBy("slot")
     pause = seconds_between(F.lag("last_put").over(in_order), F.col("first_put"))

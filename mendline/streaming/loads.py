@@ -8,11 +8,18 @@ from mendline.accounting.ledger import IN_PROGRESS, STARTED, execution_facts
 from mendline.functions.json_text import member
 from mendline.functions.times import seconds_between
 from mendline.location import PathLike, locate
+from mendline.operators.frames import union_all
+from mendline.operators.joins import salted_join
 from mendline.scratch import materialize
-from mendline.sinks.versions import KeyedTable
+from mendline.sinks.keyed_table import REMOVED, KeyedTable
 from mendline.sources.objects import current_objects, split_lines
 from mendline.streaming.runner import StreamJob, for_each_batch
 
+_PAIR_SCHEMA = """
+    run_id bigint, automation_name string, execution_id string, execution_status string, duration_ms bigint,
+    unprocessed bigint
+"""
+
 
 def error_counts(uploads: DataFrame, folder: PathLike) -> StreamJob:
     """Keep the error entries and distinct refused records of each execution and error code.
@@ -55,28 +62,33 @@ def error_counts(uploads: DataFrame, folder: PathLike) -> StreamJob:
     return StreamJob(spark, writer, root, counts.read)
 
 
-def run_completions(runs: DataFrame, executions: DataFrame, folder: PathLike, spread: int = 8) -> StreamJob:
-    """Write each open run once with its finished execution, whichever of the two arrives first.
+def run_completions(runs: DataFrame, executions: DataFrame, folder: PathLike) -> StreamJob:
+    """Keep each open run once with its finished execution, whichever of the two arrives first.
 
-    Many runs can carry the same execution id, so runs are salted into ``spread`` parts and each execution is
-    offered to all of them. ``spread`` is part of the join's state and must stay the same across restarts.
+    Each side is stored once, in a table that a batch looks up by the ids it brings. These are batch joins, so an
+    execution id that very many runs carry is salted as far as it needs.
     """
     spark = runs.sparkSession
     root = locate(spark, folder)
-    keys = ["automation_name", "execution_id"]
-    waiting = runs.where((F.col("status") == STARTED) & (F.col("execution_id") != "")).select(
-        F.col("id").alias("run_id"), *keys, "start_date", "total_records", F.pmod(F.hash("id"), spread).alias("salt")
-    )
-    finished = execution_facts(executions).where(F.col("execution_status") != IN_PROGRESS)
-    offered = finished.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    duration = F.floor(seconds_between(F.col("start_date"), F.col("last_updated_at")) * 1000)
-    pairs = waiting.join(offered, [*keys, "salt"]).select(
-        "run_id",
-        *keys,
-        "execution_status",
-        duration.cast("long").alias("duration_ms"),
-        (F.col("total_records") - F.col("records_processed")).alias("unprocessed"),
-    )
-    path = (root / "pairs").uri
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, writer, root, lambda: spark.read.schema(pairs.schema).parquet(path))
+    keys = ["execution_id", "automation_name"]
+    open_runs = runs.where((F.col("status") == STARTED) & (F.col("execution_id") != ""))
+    open_runs = open_runs.select(F.col("id").alias("run_id"), *keys, "start_date", "total_records")
+    loads = execution_facts(executions).where(F.col("execution_status") != IN_PROGRESS)
+    waiting = KeyedTable(spark, root / "waiting", open_runs.schema.toDDL(), ["run_id"], partition_by="execution_id")
+    finished = KeyedTable(spark, root / "finished", loads.schema.toDDL(), keys)
+    pairs = KeyedTable(spark, root / "pairs", _PAIR_SCHEMA, ["run_id"])
+
+    def update(batch: DataFrame, _: int) -> None:
+        new_runs = batch.where(F.isnotnull("run_id")).select(*open_runs.columns)
+        new_loads = batch.where(F.isnull("run_id")).select(*loads.columns)
+        finished.upsert(new_loads.distinct())
+        candidates = new_runs.unionByName(waiting.read(new_loads.select(*keys)))
+        joined = salted_join(candidates, finished.read(batch.select(*keys)), keys, "left", by="run_id")
+        joined = materialize(joined.distinct())
+        duration = F.floor(seconds_between(F.col("start_date"), F.col("last_updated_at")) * 1000)
+        results = {"duration_ms": duration, "unprocessed": F.col("total_records") - F.col("records_processed")}
+        pairs.upsert(joined.where(F.isnotnull("execution_status")).withColumns(results))
+        # Last, so that a batch that stopped halfway still finds the waiting runs when it is replayed.
+        waiting.upsert(joined.withColumn(REMOVED, F.isnotnull("execution_status")))
+
+    return StreamJob(spark, for_each_batch(union_all([open_runs, loads]), update), root, pairs.read)

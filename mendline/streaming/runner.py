@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from mendline.location import Location
 from mendline.scratch import materialize, scratch_scope
 from mendline.session import default_settings, is_local
-from mendline.sinks.versions import KeyedTable
+from mendline.sinks.keyed_table import KeyedTable
 
 # State never expires here, so unless the session says otherwise it is kept on disk and not on the heap.
 STATE_DEFAULTS = {

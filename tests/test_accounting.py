@@ -1,15 +1,19 @@
 """Error logs, their reports, and closing runs. The logs are made up, broken lines included."""
 
+import hashlib
+from datetime import datetime, timedelta
+
 import pytest
 
 from mendline.accounting.closing import close_finished_runs
 from mendline.accounting.error_logs import ErrorLogs
 from mendline.accounting.error_reports import report_all_load_errors
+from mendline.accounting.health import overdue_runs
 from mendline.accounting.ledger import RunLedger
 from mendline.accounting.message_groups import group_messages
 from mendline.plans.statements import statement
 from mendline.sinks.versions import VersionedTable
-from mendline.sources.objects import Bucket
+from mendline.sources.objects import Bucket, Folder
 from mendline.sources.tables import Tables
 from tests.builders import csv_file, execution, files_in, frame, log_line, run, stopping, upload
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
@@ -86,6 +90,7 @@ def test_closing_counts_distinct_records_of_all_logs_and_survives_a_stop(spark,
     assert_same_rows(ledger.read(), history)
 
     assert close_finished_runs(ledger, executions, logs, tmp_path) == 4
+    assert ledger.table.versions.newest().measured["rows"] == 4
     assert close_finished_runs(ledger, executions, logs, tmp_path) == 0
     assert_same_rows(
         ledger.read().select("id", "status", "passed_records", "failed_records"),
@@ -103,6 +108,35 @@ def test_closing_counts_distinct_records_of_all_logs_and_survives_a_stop(spark,
     assert sorted(files_in(tmp_path / "notices")) == ["run-2.json", "run-3.json", "run-4.json"]
 
 
+def test_a_refusal_in_a_hidden_log_file_counts(spark, tmp_path):
+    (tmp_path / "logs/e1").mkdir(parents=True)
+    (tmp_path / "logs/e1/_part.jsonl").write_text(refusing("a"))
+    ledger = RunLedger(spark, tmp_path / "ledger", frame(spark, "run_ledger", [run(1, execution_id="e1")]))
+    executions = frame(spark, "load_execution", [execution("e1")])
+    close_finished_runs(ledger, executions, Folder(spark, tmp_path / "logs"), tmp_path / "out")
+    assert_same_rows(ledger.read().select("status", "passed_records"), [("PARTIAL_FAILURE", 9)])
+
+
+def test_a_report_that_no_file_can_be_named_for_is_set_aside(spark, tmp_path):
+    long_id = "e" * 300
+    report_all_load_errors(log_store(spark, *((f"{id}/a.jsonl", refusing("a")) for id in ("e1", long_id))), tmp_path)
+    expected = ["failed_records_e1.csv", f"set-aside/{hashlib.sha256(long_id.encode()).hexdigest()}.csv"]
+    assert sorted(files_in(tmp_path / "reports")) == expected
+
+
+def test_overdue_runs_are_judged_by_their_rules_line_or_else_by_the_default(spark):
+    now = datetime(2024, 10, 31)
+
+    def started(id, minutes_ago, **values):
+        return run(id, start_date=now - timedelta(minutes=minutes_ago), **values)
+
+    minute_per_record = [started(id, id, status="COMPLETED", end_date=now, total_records=id) for id in (1, 2)]
+    fitted = [started(3, 29, total_records=10), started(4, 31, total_records=10)]
+    unfitted = [started(5, 181), started(6, 181, rule="new", total_records=10), started(7, 179, rule="new")]
+    overdue = overdue_runs(frame(spark, "run_ledger", [*minute_per_record, *fitted, *unfitted]), now)
+    assert_same_rows(overdue.select("run_id", "basis"), [(4, "FITTED"), (5, "DEFAULT"), (6, "DEFAULT")])
+
+
 @pytest.mark.parametrize("copies", [1, 5])
 def test_messages_fall_together_by_cause_however_often_they_repeat(spark, copies):
     names = ["anna", "bruno", "carla", "dario", "elsa"]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from mendline.archival import delivery
-from mendline.archival.delivery import Archiver, copy_selection
+from mendline.archival.delivery import Archiver, DatabaseArchiver, copy_selection
 from mendline.archival.planning import split_into_deliveries
 from mendline.archival.reports import summarize_transfers
 from mendline.archival.selection import minute_folder, select_documents
@@ -13,6 +13,7 @@ from mendline.archival.templates import CONTRACTS, SIGNED_DOCUMENTS, TEMPLATES,
 from mendline.archival.verification import verify_delivery
 from mendline.plans.archival import archive_all_templates
 from mendline.plans.statements import expand
+from mendline.sources.database import Database, embedded_database
 from mendline.sources.objects import Bucket, Folder
 from tests.builders import NOW, files_in, job, make_tables, stopping, upload
 from tests.comparison import assert_same_rows, connect
@@ -110,7 +111,7 @@ def test_a_delivery_from_a_folder_copies_indexes_updates_and_marks(spark, tmp_pa
 
 def test_a_stopped_delivery_has_no_marker_and_a_restart_finishes_that_delivery(spark, tmp_path):
     tables, source = with_documents(spark, doc_job=JOBS)
-    for stage in [(Archiver, "_copy"), (Archiver, "_update_jobs"), (delivery, "Delivery")]:
+    for stage in [(Archiver, "_copy"), (Archiver, "_store_statuses"), (delivery, "Delivery")]:
         with stopping(*stage):
             Archiver(tables, source, tmp_path / "state", NOW).deliver(CONTRACTS, tmp_path / "archive")
         assert f"{MINUTE}/STARTDMS" not in files_in(tmp_path / "archive")
@@ -172,6 +173,25 @@ def test_jobs_beyond_the_transfer_limit_stay_ready(spark, tmp_path):
     assert_same_rows(statuses(archiver), [*STATUSES[:2], *((id, "READY", None) for id in range(3, 7))])
 
 
+def test_jobs_that_cannot_be_copied_do_not_use_up_the_transfer_limit(spark, tmp_path):
+    jobs = [job(1, "a", "lost.pdf"), job(2, "b", "sub/index.csv"), job(3, "c", "empty.pdf")]
+    archiver = Archiver(*with_documents(spark, doc_job=jobs), tmp_path / "state", NOW)
+    assert archiver.deliver(CONTRACTS, tmp_path / "archive", limit=1).copied == 1
+
+
+def test_the_marker_waits_for_the_statuses_to_be_stored_in_the_database(spark, tmp_path):
+    database, (tables, store) = embedded_database(spark), with_documents(spark, doc_job=JOBS)
+    database.upsert(tables["doc_job"], "doc_job", "id")
+    archiver = DatabaseArchiver(database, store, tmp_path / "state", NOW)
+    for stage in [(Database, "update"), (delivery, "Delivery")]:
+        with stopping(*stage):
+            archiver.deliver(CONTRACTS, tmp_path / "archive")
+        assert not (tmp_path / "archive" / MINUTE / "STARTDMS").exists()
+    archiver.deliver(CONTRACTS, tmp_path / "archive")
+    assert files_in(tmp_path / "archive") == DELIVERED
+    assert_same_rows(statuses(archiver), STATUSES)
+
+
 def test_terms_are_listed_once_per_version_and_change_no_table(spark, tmp_path):
     config = [
         {"config_name": "CGA_TV_a", "config_value": "t.pdf", "active": True, "created_date": NOW},

@@ -105,3 +105,10 @@ def test_a_few_kilobytes_of_documents_or_logs_still_occupy_every_core(spark, sam
     for work in (documents.attach_sources(requests), logs.lines()):
         tasks = {row.task for row in work.withColumn("task", F.spark_partition_id()).collect()}
         assert len(tasks) >= min(task_count(spark), 8)
+
+
+def test_the_bytes_of_documents_are_never_sorted(spark, sample):
+    documents = Bucket(Tables.in_folder(spark, sample)["stored_object"], "documents")
+    requests = documents.listing().select(F.col("object_key").alias("source_key"))
+    plan = final_plan(documents.attach_sources(requests))
+    assert "Sort" not in plan and re.search("ShuffledHashJoin.*BuildLeft", plan)

@@ -1,6 +1,7 @@
 import csv
 import hashlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +10,14 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mendline.location import Location
+from mendline.location import Location, hadoop_path
 from mendline.operators.frames import small_frame
 from mendline.scratch import materialize, scratch_scope, shared_folder
 from mendline.sinks.csv_folder import read_csv, write_csv
 from mendline.sinks.file_copy import copying
+from mendline.sinks.keyed_table import REMOVED, KeyedTable
 from mendline.sinks.named_files import write_named_files
-from mendline.sinks.versions import REMOVED, KeyedTable, VersionedTable
+from mendline.sinks.versions import VersionedTable
 from tests.builders import csv_rows, files_in, stopping
 from tests.comparison import assert_same_rows
 
@@ -38,11 +40,33 @@ def test_a_tagged_version_is_written_once(spark, tmp_path):
     assert table.write_once("step / 1", lambda: pytest.fail("built again")) == first
 
 
-def test_appending_writes_only_the_new_rows_until_the_folders_are_too_many(spark, tmp_path):
-    table = VersionedTable(spark, tmp_path, spark.range(3).withColumn("note", F.lit("old")))
-    written = [table.append(spark.range(id, id + 1), max_folders=3).measured["rows"] for id in range(3, 8)]
-    assert written == [4, 1, 1, 7, 1]
-    assert_same_rows(table.read(), [(id, "old" if id < 3 else None) for id in range(8)])
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id bigint", ["id"], max_folders=3)
+    table.upsert(spark.range(1000))
+    [large] = table.versions.newest().folders
+    for id in range(998, 1003):
+        table.upsert(spark.range(id, id + 1).withColumn(REMOVED, F.col("id") < 1000))
+        assert large in table.versions.newest().folders and len(table.versions.newest().folders) <= 3
+    assert_same_rows(table.read(), [(id,) for id in [*range(998), 1000, 1001, 1002]])
+
+
+def test_a_lookup_reads_only_its_partitions(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id bigint, note string", ["id"], partition_rows=100)
+    table.upsert(spark.range(2000).withColumn("note", F.lit("old")))
+    table.upsert(spark.range(7, 8, numPartitions=1).withColumn("note", F.lit("new")))
+    found = table.read(small_frame(spark, [{"id": 7}, {"id": 8}], "id bigint"))
+    assert_same_rows(found, [(7, "new"), (8, "old")])
+    assert len(found.inputFiles()) <= 3 < 20 <= len(table.read().inputFiles())
+
+
+def test_of_writers_that_commit_at_the_same_moment_exactly_one_wins(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    prepared = [table.prepare(spark.range(size), f"writer {size}") for size in range(6)]
+    with ThreadPoolExecutor(len(prepared)) as pool:
+        commits = [pool.submit(table.commit, version) for version in prepared]
+    [winner] = [commit.result() for commit in commits if commit.exception() is None]
+    assert [table.newest(version.tag) for version in prepared if version != winner] == [None] * 5
+    assert table.newest() == table.newest(winner.tag) == winner
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -110,6 +134,18 @@ def test_named_files_are_whole_and_in_order_however_many_tasks_share_them(spark,
     assert files_in(tmp_path) == expected
 
 
+def test_pieces_are_joined_by_a_storage_that_offers_it(spark, tmp_path, many_tasks, monkeypatch):
+    def with_concatenation(spark, path):
+        file_system, resolved = hadoop_path(spark, path)
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(file_system.getConf()).getRaw(), resolved
+
+    monkeypatch.setattr("mendline.sinks.named_files.hadoop_path", with_concatenation)
+    monkeypatch.setattr("mendline.sinks.named_files._copy_runs", None)
+    lines = spark.range(4000).select("id", F.lit("large").alias("path"), F.col("id").cast("string").alias("text"))
+    write_named_files(lines, tmp_path / "out", ["id"])
+    assert files_in(tmp_path) == {"out/large": "\n".join(map(str, range(4000))).encode()}
+
+
 def test_a_failed_copy_stops_no_other_and_no_name_leaves_the_target(spark, tmp_path):
     (tmp_path / "out" / "taken").mkdir(parents=True)
     contents = {"a/x.gz": b"\xff\x00", "empty": b"", "gone": None, "../escape": b"x", "taken": b"x", "n" * 300: b"x"}

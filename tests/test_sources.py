@@ -10,7 +10,7 @@ from mendline.accounting.database_sync import read_ledger, sync_ledger
 from mendline.sources.database import embedded_database
 from mendline.sources.objects import Folder, uploaded_since
 from mendline.sources.tables import Tables
-from tests.builders import frame, run
+from tests.builders import asset, frame, run
 from tests.comparison import assert_same_rows
 
 
@@ -31,7 +31,7 @@ def test_a_folder_gives_empty_hidden_and_nested_files_with_their_times(spark, tm
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_bytes(content)
         os.utime(tmp_path / key, (seconds, seconds))
-    expected = [(int(seconds * 1000), key, moment, content) for key, content in contents.items()]
+    expected = [(int(seconds * 1_000_000), key, moment, content) for key, content in contents.items()]
     assert_same_rows(Folder(spark, tmp_path).uploads(), expected)
 
 
@@ -44,6 +44,14 @@ def test_a_large_file_is_split_into_lines_by_several_tasks(spark, tmp_path, conf
     assert lines.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_lines_come_from_hidden_files_too_and_from_each_file_once(spark, tmp_path):
+    keys = ["e1/a.jsonl", "e1/_part.jsonl", "e1/.dot", "_e2/a", "e3/_a=b", "e3/b._COPYING_", "e3/_metadata"]
+    for key in keys:
+        (tmp_path / key).parent.mkdir(exist_ok=True)
+        (tmp_path / key).write_text("1\n2")
+    assert_same_rows(Folder(spark, tmp_path).lines(), [(key, line) for key in keys for line in "12"])
+
+
 def test_a_file_taken_away_after_the_listing_stops_no_other(spark, tmp_path):
     for name in ("stays", "goes"):
         (tmp_path / name).write_text(name)
@@ -88,3 +96,33 @@ def test_a_named_jdbc_class_is_loaded_before_the_first_connection(spark):
     assert read_ledger(named).count() == 1
     with pytest.raises(Py4JJavaError, match="ClassNotFoundException: no.such.Class"):
         replace(database, properties={"driver": "no.such.Class"}).tables().has("run_ledger")
+
+
+def test_a_table_with_text_ids_is_read_by_several_tasks(spark):
+    database = embedded_database(spark)
+    assets = frame(spark, "crm_asset", [asset(None), *(asset(f"it's {number % 90}") for number in range(100))])
+    assets.write.jdbc(database.url, "crm_asset")
+    read = database.tables()["crm_asset"]
+    assert_same_rows(read, assets)
+    assert max(row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()) < 25
+
+
+def test_a_guarded_update_changes_only_rows_that_still_match_and_inserts_none(spark):
+    database = embedded_database(spark)
+    sync_ledger(frame(spark, "run_ledger", [run(1, "OPEN_"), run(2, "OPEN_ "), run(3, "OPENS")]), database)
+    changes = spark.range(5).withColumn("status", F.lit("DONE"))
+    database.update(changes, "run_ledger", "id", only_where={"status": "OPEN_"})
+    assert_same_rows(read_ledger(database).select("id", "status"), [(1, "DONE"), (2, "OPEN_ "), (3, "OPENS")])
+
+
+def test_an_upsert_changes_only_the_chosen_columns_of_a_known_key_however_long(spark):
+    database, name = embedded_database(spark), "n" * 3000
+    for value in ("first", "second"):
+        row = spark.range(1).select(F.lit(name).alias("name"), F.lit(value).alias("kept"), F.lit(value).alias("new"))
+        database.upsert(row, "names", "name", updated=["new"])
+    assert_same_rows(database.read("names"), [(name, "first", "second")])
+
+
+def test_a_database_error_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        embedded_database(spark).tables({"crm_order": "order"}).has("crm_order")

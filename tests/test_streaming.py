@@ -1,6 +1,8 @@
 """Streams must reach the batch result whatever the order of arrival, the batch bounds, and the restarts."""
 
+import os
 import random
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from mendline.intake.ledger import IntakeLedger
 from mendline.plans import streams as plans
 from mendline.plans.statements import expand, statement
 from mendline.reconciliation.settings import RunSettings
-from mendline.sinks.versions import KeyedTable
+from mendline.sinks.keyed_table import KeyedTable
 from mendline.sources.objects import Bucket
 from mendline.sources.tables import Tables, stream_table
 from mendline.streaming import archival, corrections, intake, loads
@@ -27,7 +29,7 @@ INTAKE_LEDGER = expand("""
 
 
 class Arrivals:
-    """Hands the rows of some tables to a folder in shuffled portions."""
+    """Hands the rows of some tables to a folder in shuffled portions, each dated 30 days before the last."""
 
     PORTIONS = 3
 
@@ -50,6 +52,7 @@ class Arrivals:
             for portion in portions:
                 draft = self.folder / "draft"
                 pq.write_table(arrow_table(table, rows[portion :: self.PORTIONS]), draft)
+                os.utime(draft, (0, time.time() - portion * 30 * 86_400))
                 draft.rename(self.folder / f"{table}.parquet/{portion}.parquet")
 
 
@@ -105,7 +108,10 @@ def test_shuffled_batches_with_a_restart_and_a_replay_give_the_batch_result(arri
     assert_matches_sql(JOBS[result](arrivals)(tmp_path / "out").catch_up(), statement(result), awkward)
 
 
-@pytest.mark.parametrize(("result", "table"), [("load_errors_by_code", "counts"), ("upload_bursts", "bursts")])
+@pytest.mark.parametrize(
+    ("result", "table"),
+    [("load_errors_by_code", "counts"), ("upload_bursts", "bursts"), ("run_completions", "waiting")],
+)
 def test_a_stop_between_two_tables_of_one_batch_loses_nothing(arrivals, awkward, tmp_path, result, table):
     upsert = KeyedTable.upsert
 
@@ -136,6 +142,16 @@ def test_a_running_stream_follows_arrivals_with_its_state_on_disk(spark, arrival
     assert "rocksdb" in query.lastProgress.json and spark.conf.getAll == settings
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, arrivals, awkward, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1"})
+    arrivals.of("stored_object")
+    arrivals.deliver(0, 1, 2)
+    uploads = Bucket(stream_table(spark, arrivals.folder, "stored_object"), "intake").uploads()
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert_matches_sql(intake.hourly_intake(uploads, tmp_path / "out").catch_up(), statement("intake_by_hour"), awkward)
+    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 3
+
+
 def test_streamed_intake_over_the_sample_gives_the_batch_ledger(spark, sample):
     ledger = plans.file_intake_stream_job(spark, sample)
     assert_matches_sql(ledger.drop("input_file_name", "transaction_id"), INTAKE_LEDGER, sample)
