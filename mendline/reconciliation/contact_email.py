@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.operators.joins import salted_join, skew_join
+from mendline.operators.joins import salted_join
 from mendline.reconciliation.settings import RunSettings
+from mendline.scratch import materialize
 from mendline.sources.tables import Tables
 
 # A CRM id ends in a checksum that the CRM's own screens leave out.
@@ -45,9 +46,9 @@ def email_patch(tables: Tables, settings: RunSettings) -> DataFrame:
 
 def email_evidence(tables: Tables, settings: RunSettings) -> DataFrame:
     """The contract and account behind each proposal, and how many different emails its contact is offered."""
-    proposals = email_proposals(tables, settings)
+    proposals = materialize(email_proposals(tables, settings))
     candidates = proposals.groupBy("contact_id").agg(F.count_distinct("billing_email").alias("candidate_emails"))
-    return skew_join(proposals, candidates, "contact_id").select(
+    return salted_join(proposals, candidates, "contact_id", by="contract_id").select(
         "contract_id",
         F.col("contact_id").alias("contact_id_full"),
         F.left("contact_id", F.length("contact_id") - _ID_CHECKSUM_LENGTH).alias("contact_id"),

@@ -1,5 +1,7 @@
 """What the rules need to know about a contract: its record type and its newest lifecycle order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +55,15 @@ def lifecycle_orders(orders: DataFrame, settings: RunSettings) -> DataFrame:
     )
 
 
-def newest_orders(orders: DataFrame, settings: RunSettings, per_link: bool = False) -> DataFrame:
+def newest_orders(
+    orders: DataFrame, settings: RunSettings, per_link: bool = False, details: Sequence[str] | None = None
+) -> DataFrame:
     """Each contract's newest lifecycle order, across both link columns or for each of them.
 
-    Orders without a usable time rank last, and ties go to the greatest id. ``orders`` may be a stream.
+    Orders without a usable time rank last, and ties go to the greatest id. Only the ``details`` columns, if given,
+    are carried through the ranking. ``orders`` may be a stream.
     """
-    keys = ["contract_id", "link"] if per_link else ["contract_id"]
-    newest = latest_per_key(lifecycle_orders(orders, settings), keys, ["created", "order_id"])
+    keys, order = ["contract_id", "link"] if per_link else ["contract_id"], ["created", "order_id"]
+    candidates = lifecycle_orders(orders, settings)
+    newest = latest_per_key(candidates.select(*keys, *order, *details) if details else candidates, keys, order)
     return newest.withColumn("created_at", loader_text(F.col("created"))).drop("created")

@@ -34,7 +34,7 @@ def findings_by_customer(tables: Tables, settings: RunSettings) -> DataFrame:
         "email_contracts": email_proposals(tables, settings),
         "reason_contracts": reason_patch(tables, settings).withColumnRenamed("id", "contract_id"),
     }
-    per_contract = (
+    per_contract = materialize(
         union_all(found.select("contract_id", F.lit(kind).alias("kind")) for kind, found in kinds.items())
         .groupBy("contract_id")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
@@ -45,7 +45,7 @@ def findings_by_customer(tables: Tables, settings: RunSettings) -> DataFrame:
     parents = accounts.select(F.col("id").alias("customer_id"))
     customers = salted_join(billing.dropna(), parents, "customer_id", "left_semi", by="billing_id__c")
     return (
-        skew_join(per_contract, customers, "billing_id__c", "left")
+        salted_join(per_contract, customers, "billing_id__c", "left", by="contract_id")
         .groupBy("customer_id")
         .agg(*(F.sum(kind).alias(kind) for kind in kinds), F.count(F.lit(1)).alias("contracts_affected"))
     )

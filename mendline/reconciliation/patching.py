@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import small_frame
-from mendline.operators.latest import drop_copies
 from mendline.operators.patch import REFUSALS, UNTOUCHED, apply_assessment, assess_patch, refused_rows
 from mendline.reconciliation.publishing import OutputFolder
 from mendline.reconciliation.rules import Rule
@@ -69,7 +69,7 @@ def write_patched_tables(
 
     def write(name: str) -> DataFrame:
         stored = tables.as_stored(name)
-        records = drop_copies(stored, ["id"]) if name in TABLES_WITH_COPIES else stored
+        records = stored.distinct() if name in TABLES_WITH_COPIES else stored
         patches = {each.rule.name: each.records for each in assessments if each.rule.target.table == name}
         store, step = output.table(name), " ".join([tag, *sorted(patches)])
         return store.read(store.write_once(step, lambda: reduce(apply_assessment, patches.values(), records)))
@@ -96,16 +96,17 @@ def assess_patch_file(rule: Rule, tables: Tables, output: OutputFolder, tag: str
 
 
 def correct_until_stable(
-    rules: Sequence[Rule], tables: Tables, output: OutputFolder, settings: RunSettings, max_passes: int = 20
+    rules: Sequence[Rule], tables: Tables, output: OutputFolder, settings: RunSettings
 ) -> DataFrame:
     """Find and apply corrections until a pass changes nothing, and return the counts of each pass and rule.
 
     Afterwards the newest table versions in ``output`` are the final ones, and the newest findings are those
-    that can't be fixed automatically. Rules that keep undoing each other fail the job after ``max_passes``.
+    that can't be fixed automatically. There is no limit on the passes, but rules that undo each other fail the
+    job once the tables return to an earlier state.
     """
     require_targets(rules)
-    history = []
-    for number in range(1, max_passes + 1):
+    history, states = [], {}
+    for number in count(1):
         tag = f"{settings.tag} pass {number}"
         steps = [partial(find_and_assess, rule, tables, output, settings, tag) for rule in rules]
         assessments = concurrently(tables.spark, steps)
@@ -123,4 +124,13 @@ def correct_until_stable(
         if not changing:
             schema = "round_no int, automation_name string, records_found bigint, records_changed bigint"
             return small_frame(tables.spark, history, schema)
-    raise RuntimeError(f"The tables still change after {max_passes} passes")
+        # Most runs need one changing pass, and are spared this look at the tables.
+        if number > 1 and (earlier := states.setdefault(_state_of(tables, rules), number)) < number:
+            names = ", ".join(each.rule.name for each in changing)
+            raise RuntimeError(f"Pass {number} ({names}) left the tables as pass {earlier} did; rules undo each other")
+
+
+def _state_of(tables: Tables, rules: Sequence[Rule]) -> tuple:
+    """A checksum of each patched table, whatever the order of its rows."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    return tuple(tables.as_stored(name).agg(checksum).first()[0] for name in sorted({r.target.table for r in rules}))

@@ -12,7 +12,7 @@ from mendline.location import Location, PathLike, locate
 from mendline.reconciliation.rules import Rule
 from mendline.reconciliation.settings import RunSettings
 from mendline.session import concurrently
-from mendline.sinks.csv_folder import write_csv
+from mendline.sinks.csv_folder import write_csv_in_order
 from mendline.sinks.versions import VersionedTable
 from mendline.sources.tables import Tables
 
@@ -53,7 +53,7 @@ class OutputFolder:
 def run_rule(
     rule: Rule, tables: Tables, output: OutputFolder, settings: RunSettings, resume: bool = False
 ) -> RuleResult:
-    """Evaluate a rule once, then replace its audit of the day and its patch with those very rows.
+    """Evaluate a rule once, then replace its audit of the day, and only then its patch, with those very rows.
 
     A rule that fails is reported, not raised, and leaves its earlier files as they were. With ``resume``, the
     findings already stored for this run time are published without evaluating the rule again.
@@ -63,10 +63,7 @@ def run_rule(
     try:
         version = (resume and store.newest(tag)) or store.write(rule.find(tables, settings), tag)
         findings = store.read(version)
-        concurrently(
-            tables.spark,
-            [partial(write_csv, findings, audit), partial(write_csv, rule.patch(findings), output.patch(rule))],
-        )
+        write_csv_in_order([(findings, audit), (rule.patch(findings), output.patch(rule))])
     except Exception as error:
         logger.debug("Rule %s failed", rule.name, exc_info=True)
         result = RuleResult(rule.name, error=str(error).strip() or repr(error))

@@ -50,10 +50,11 @@ def assets_to_disconnect(tables: Tables, settings: RunSettings) -> DataFrame:
     codes = settings.codes
     own_link = F.when(F.col("recordtypename__c") == codes.broadband, BROADBAND_LINK).otherwise(TV_LINK)
     same_offer = F.col("offertype__c") == F.col("record_type_name")
+    orders = newest_orders(tables["crm_order"], settings, per_link=True, details=["offertype__c"])
     contracts = (
         typed_contracts(tables, codes.ceased)
         .withColumn("link", own_link)
-        .join(newest_orders(tables["crm_order"], settings, per_link=True), ["contract_id", "link"], "left")
+        .join(orders, ["contract_id", "link"], "left")
         .withColumn("disconnected_at", F.when(same_offer, F.col("created_at")))
     )
     services = active_assets(tables["crm_asset"], settings).where(_is_service(codes))
@@ -104,9 +105,10 @@ def summarize_ceased_contracts(tables: Tables, settings: RunSettings, true_count
         .when(F.col("recordtypename__c") == codes.broadband, F.col("broadband_assets"))
         .otherwise(0)
     )
-    order = F.struct("order_type", "order_status", "og_action__c", "offertype__c", "created_at")
+    details = ["order_type", "order_status", "og_action__c", "offertype__c"]
+    order = F.struct(*details, "created_at")
     orders = (
-        newest_orders(tables["crm_order"], settings, per_link=True)
+        newest_orders(tables["crm_order"], settings, per_link=True, details=details)
         .groupBy("contract_id")
         .agg(*(F.max(F.when(F.col("link") == link, order)).alias(link) for link in (TV_LINK, BROADBAND_LINK)))
     )

@@ -6,6 +6,9 @@ null and empty look alike, and padding and line breaks inside a cell stay as the
 
 import csv
 import io
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from mendline.functions.csv_text import RECORD_END, records, render_record
 from mendline.location import Location, PathLike, drafts_beside, locate, publish_all
 from mendline.operators.frames import compute_once
+from mendline.session import concurrently
 
 RECORDS_PER_FILE = 500_000
 STATE_FILE = "_state.json"
@@ -26,7 +30,26 @@ def write_csv(frame: DataFrame, folder: PathLike, records_per_file: int = RECORD
 
     The earlier files stand until all new ones are ready. A frame without rows gives a header-only file.
     """
-    target = locate(frame.sparkSession, folder)
+    write_csv_in_order([(frame, folder)], records_per_file)
+
+
+def write_csv_in_order(
+    outputs: Sequence[tuple[DataFrame, PathLike]], records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Like :func:`write_csv` for several folders: none changes until all are drafted, and then one after the other."""
+    spark = outputs[0][0].sparkSession
+    with ExitStack() as stack:
+        steps = []
+        for frame, folder in outputs:
+            target = locate(spark, folder)
+            drafts = stack.enter_context(drafts_beside(target))
+            steps.append(partial(_draft, frame, drafts / "parts", target, records_per_file))
+        for publish in concurrently(spark, steps):
+            publish()
+
+
+def _draft(frame: DataFrame, drafts: Location, target: Location, records_per_file: int) -> Callable[[], None]:
+    """Write the parts to ``drafts``, and return the step that puts them in ``target``."""
     header = io.StringIO()
     csv.writer(header, lineterminator=RECORD_END).writerow(frame.columns)
     by_position = frame.toDF(*(f"_{position}" for position in range(len(frame.columns))))
@@ -36,11 +59,10 @@ def write_csv(frame: DataFrame, folder: PathLike, records_per_file: int = RECORD
     rendered = compute_once(by_position, record=record)
     lines = rendered.select(F.concat(F.when(opens_file, header.getvalue()).otherwise(""), "record"))
 
-    with drafts_beside(target) as drafts:
-        written = drafts / "parts"
-        lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=records_per_file).text(written.uri, "none")
-        parts = [entry for entry in written.entries() if entry.base_name.startswith("part-") and entry.size]
-        _replace_parts(target, [written / part.base_name for part in parts], header.getvalue().encode())
+    lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=records_per_file).text(drafts.uri, "none")
+    parts = [entry for entry in drafts.entries() if entry.base_name.startswith("part-") and entry.size]
+    target.make_folder()
+    return partial(_replace_parts, target, [drafts / part.base_name for part in parts], header.getvalue().encode())
 
 
 def _replace_parts(target: Location, drafts: list[Location], header: bytes) -> None:

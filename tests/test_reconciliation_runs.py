@@ -11,7 +11,7 @@ from mendline.accounting.ledger import RunLedger
 from mendline.operators.frames import small_frame
 from mendline.plans import reconciliation as plans
 from mendline.plans.statements import expand
-from mendline.reconciliation import full_run
+from mendline.reconciliation import full_run, patching
 from mendline.reconciliation.changes import undoing
 from mendline.reconciliation.follow_up import publish_retries
 from mendline.reconciliation.patching import correct_until_stable
@@ -168,14 +168,34 @@ def shortening_rule():
 
 
 def test_passes_go_on_until_one_changes_nothing(spark, output):
-    tables = make_tables(spark, crm_contact=[{"id": "p", "email": "abc"}])
-    with pytest.raises(RuntimeError, match="still change"):
-        correct_until_stable([shortening_rule()], tables, output, SETTINGS, max_passes=2)
+    tables = make_tables(spark, crm_contact=[{"id": "p", "email": "a" * 24 + "c"}])
+    with stopping(patching, "write_patched_tables", at_call=3):
+        correct_until_stable([shortening_rule()], tables, output, SETTINGS)
     passes = correct_until_stable([shortening_rule()], tables, output, SETTINGS)
-    assert_same_rows(passes, [(1, "shorten", 1, 1), (2, "shorten", 1, 1), (3, "shorten", 0, 0)])
+    assert_same_rows(passes, [*((number, "shorten", 1, 1) for number in range(1, 25)), (25, "shorten", 0, 0)])
     assert_same_rows(output.table("crm_contact").read(), [("p", "c")])
 
 
+def test_rules_that_undo_each_other_fail_the_job(spark, output):
+    def replacing(old, new):
+        def find(tables, settings):
+            return tables["crm_contact"].where(F.col("email") == old).withColumn("email", F.lit(new))
+
+        return Rule(f"{old}_to_{new}", find, PatchTarget("crm_contact", {"email": "email"}))
+
+    tables = make_tables(spark, crm_contact=[{"id": "p", "email": "a"}])
+    with pytest.raises(RuntimeError, match="undo each other"):
+        correct_until_stable([replacing("a", "b"), replacing("b", "a")], tables, output, SETTINGS)
+
+
+def test_a_patch_is_not_replaced_when_its_audit_cannot_be_written(spark, tables, output):
+    run_rule(CONTACT_EMAIL, make_tables(spark), output, SETTINGS)
+    earlier, next_day = files_in(output.patch(CONTACT_EMAIL)), RunSettings(NOW + timedelta(days=1))
+    (output.audit(CONTACT_EMAIL, next_day.run_time) / "part-00000.csv/in the way").make_folder()
+    assert run_rule(CONTACT_EMAIL, tables, output, next_day).status == "Failed"
+    assert files_in(output.patch(CONTACT_EMAIL)) == earlier
+
+
 def test_the_built_in_rules_settle_in_one_pass_leaving_only_what_they_cannot_fix(spark, awkward):
     expected = """
         SELECT round_no, automation_name, count(*) FILTER (round_no = 1 OR NOT changed) AS records_found,
