@@ -1,6 +1,7 @@
 """The jobs' arguments. Rule, template and plan names are checked before Spark starts."""
 
 import importlib
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -24,6 +25,13 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             arguments.rules = rules_named(arguments.rules, [*BUILT_IN_RULES, *plugged_in])
         except ValueError as error:
             parser.error(str(error))
+    if arguments.command is commands.intake_stream and arguments.url and not arguments.files:
+        parser.error("intake-stream registers files in a database only from a folder; give --files")
+    if arguments.command is commands.plan:
+        if "run_time" in inspect.signature(all_plans()[arguments.name]).parameters:
+            arguments.run_time = arguments.run_time or _now()
+        elif arguments.run_time:
+            parser.error(f"plan {arguments.name} takes no --run-time; use the job behind it to choose the time")
     return arguments
 
 
@@ -50,6 +58,9 @@ def _build_parser() -> ArgumentParser:
     job = add_job(commands.undo, _rules, _tables, _output, _run_time, _run_ledger, _continuation)
     job.add_argument("--applied-at", required=True, type=datetime.fromisoformat, help="run time of the run to undo")
 
+    job = add_job(commands.roll_back, _tables, _output, _run_time, _continuation)
+    job.add_argument("--change-log", required=True, help="Parquet that the plan correction_change_log wrote")
+
     job = add_job(commands.record_load, _run_ledger)
     job.add_argument("run_id", type=int, help="the run's id, as dispatch reported it")
     job.add_argument("execution_id", help="the id that the loader gave its load")
@@ -80,19 +91,19 @@ def _build_parser() -> ArgumentParser:
     job = add_job(commands.intake, _tables, _files("uploads"), _intake)
     job.add_argument("--since", type=datetime.fromisoformat, help="pass over files uploaded before this ISO time")
     job.add_argument("--requests", help="also load the accepted files' records into this table")
-    job.add_argument("--url", help="JDBC address of a database that gets a copy of the ledger")
-    job.add_argument("--table", default="intake_ledger", help="table in that database (default: %(default)s)")
-    add_job(commands.intake_stream, _stream, _files("uploads"), _output, _intake)
+    add_job(commands.intake_stream, _stream, _files("uploads"), _output, _intake, _jdbc_properties)
 
     job = add_job(commands.stream, _stream, _output, _run_time)
     job.add_argument("name", choices=commands.STREAMS, help="the result to keep current")
 
-    job = add_job(commands.export, _tables, _files("snapshot descriptions"), _run_time)
+    job = add_job(commands.export, _tables, _files("snapshot descriptions"), _run_time, _export)
     job.add_argument("--instance", required=True, help="database instance whose newest snapshot is exported")
-    job.add_argument("--schemas", nargs="+", required=True, help="schemas whose tables are exported")
-    job.add_argument("--target", required=True, help="folder of the exports")
 
-    job = add_job(commands.plan, _output, _run_time)
+    job = add_job(commands.export_live, _run_time, _export, _jdbc_properties)
+    job.add_argument("--url", help="JDBC address of the database (default: the session's catalog)")
+
+    job = add_job(commands.plan, _output)
+    job.add_argument("--run-time", type=datetime.fromisoformat, help="for the plans that take one (default: now)")
     job.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--tables", required=True, help="folder with a <name>.parquet for each table")
     return parser
@@ -106,6 +117,10 @@ def _tables(job: ArgumentParser) -> None:
     job.add_argument(
         "--table-name", nargs=2, action="append", default=[], metavar=("NAME", "ACTUAL"), help="a table's name there"
     )
+    _jdbc_properties(job)
+
+
+def _jdbc_properties(job: ArgumentParser) -> None:
     job.add_argument("--jdbc-properties", help="JSON file of connection properties, such as user and password")
 
 
@@ -117,10 +132,13 @@ def _output(job: ArgumentParser) -> None:
     job.add_argument("--output", required=True, help="folder for the job's results and state")
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(microsecond=0)
+
+
 def _run_time(job: ArgumentParser) -> None:
-    now = datetime.now(UTC).replace(microsecond=0)
     explanation = "ISO time, UTC unless it has a zone (default: now); repeat it to finish a stopped run"
-    job.add_argument("--run-time", type=datetime.fromisoformat, default=now, help=explanation)
+    job.add_argument("--run-time", type=datetime.fromisoformat, default=_now(), help=explanation)
 
 
 def _rules(job: ArgumentParser) -> None:
@@ -147,6 +165,13 @@ def _intake(job: ArgumentParser) -> None:
     job.add_argument("--ledger", required=True, help="folder of the intake ledger")
     job.add_argument("--error-folder", required=True, help="folder for rejected files")
     job.add_argument("--row-limit", type=int, default=IntakePolicy.row_limit, help="default: %(default)s")
+    job.add_argument("--url", help="JDBC address of a database in which the files are registered as well")
+    job.add_argument("--table", default="intake_ledger", help="table in that database (default: %(default)s)")
+
+
+def _export(job: ArgumentParser) -> None:
+    job.add_argument("--schemas", nargs="+", required=True, help="schemas whose tables are exported")
+    job.add_argument("--target", required=True, help="folder of the exports")
 
 
 def _stream(job: ArgumentParser) -> None:

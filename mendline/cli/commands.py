@@ -1,6 +1,5 @@
 """What each job of the command line does with its arguments."""
 
-import inspect
 from argparse import Namespace
 from dataclasses import asdict, replace
 from functools import partial
@@ -13,30 +12,31 @@ from mendline.accounting.closing import close_finished_runs
 from mendline.accounting.error_reports import report_all_load_errors
 from mendline.accounting.ledger import TROUBLED, RunLedger
 from mendline.accounting.notices import write_failure_notices
-from mendline.archival.delivery import Archiver, copy_ready_documents
+from mendline.archival.delivery import Archiver, DatabaseArchiver, copy_ready_documents
 from mendline.archival.templates import template_named
 from mendline.archival.verification import INTACT, verify_delivery
 from mendline.intake.checks import IntakePolicy
+from mendline.intake.inbox import Inbox
 from mendline.intake.job import take_in
 from mendline.intake.ledger import IntakeLedger
 from mendline.intake.requests import read_requests, store_requests
 from mendline.location import locate
-from mendline.operators.frames import union_all
 from mendline.plans.registry import all_plans
-from mendline.reconciliation import follow_up, full_run, patching, publishing
+from mendline.reconciliation import follow_up, full_run, patching, publishing, rollback
 from mendline.reconciliation.changes import undoing
 from mendline.reconciliation.publishing import OutputFolder
 from mendline.reconciliation.settings import Codes, RunSettings
 from mendline.session import concurrently
 from mendline.sinks.file_copy import COPIED
 from mendline.sinks.versions import VersionedTable
-from mendline.snapshots.export import export_snapshot
+from mendline.snapshots.export import export_catalog, export_snapshot
+from mendline.sources.catalog import SessionCatalog
 from mendline.sources.database import Database
 from mendline.sources.objects import Bucket, Folder, ObjectStore, uploaded_since
 from mendline.sources.tables import Tables, stream_table
 from mendline.streaming.archival import archival_queue
 from mendline.streaming.corrections import activation_patches, termination_reasons
-from mendline.streaming.intake import continuous_intake, hourly_intake, upload_bursts
+from mendline.streaming.intake import continuous_intake, hourly_intake, upload_bursts, watched_inbox
 from mendline.streaming.loads import error_counts, run_completions
 from mendline.streaming.runner import StreamJob
 
@@ -91,6 +91,14 @@ def undo(spark: SparkSession, args: Namespace) -> Outcome:
     return _runs_outcome(full_run.reconcile(rules, _tables(spark, args), output, ledger, _settings(spark, args)))
 
 
+def roll_back(spark: SparkSession, args: Namespace) -> Outcome:
+    """Restore the old values of a stored change log, except in records edited since."""
+    log, output = spark.read.parquet(args.change_log), OutputFolder(spark, args.output)
+    results = rollback.roll_back(log, _tables(spark, args), output, RunSettings(args.run_time).tag)
+    counts = dict(results.select("table_name", "record_id", "outcome").distinct().groupBy("outcome").count().collect())
+    return Outcome(counts, rollback.CONFLICT in counts)
+
+
 def apply(spark: SparkSession, args: Namespace) -> Outcome:
     """Apply the rules' published patch files, for instance after they were checked by hand."""
     tables, output = _tables(spark, args), OutputFolder(spark, args.output)
@@ -137,7 +145,11 @@ def sync_ledger(spark: SparkSession, args: Namespace) -> Outcome:
 def archive(spark: SparkSession, args: Namespace) -> Outcome:
     """Deliver documents to the archive with their manifest, update the jobs, and set the marker."""
     source = _store(spark, args, "documents")
-    archiver = Archiver(_tables(spark, args), source, args.output, args.run_time, args.connections)
+    places = source, args.output, args.run_time, args.connections
+    if args.database:
+        archiver = DatabaseArchiver(_database(spark, args, args.database), *places, dict(args.table_name))
+    else:
+        archiver = Archiver(_tables(spark, args), *places)
     templates = [template_named(name) for name in args.templates]
     if args.source_prefix is not None:
         templates = [replace(template, source_prefix=args.source_prefix) for template in templates]
@@ -145,9 +157,6 @@ def archive(spark: SparkSession, args: Namespace) -> Outcome:
         deliveries = [archiver.deliver(templates[0], args.target, args.transfer_limit)]
     else:
         deliveries = archiver.deliver_all(args.target, templates, args.transfer_limit)
-    if args.database:
-        changes = union_all(delivery.changes for delivery in deliveries)
-        _database(spark, args, args.database).upsert(changes, dict(args.table_name).get("doc_job", "doc_job"), "id")
     return Outcome([delivery.summary() for delivery in deliveries], any(delivery.failed for delivery in deliveries))
 
 
@@ -182,9 +191,13 @@ def intake(spark: SparkSession, args: Namespace) -> Outcome:
 
 def intake_stream(spark: SparkSession, args: Namespace) -> Outcome:
     """Register or quarantine uploads as they arrive."""
-    uploads = Folder(spark, args.files).arrivals() if args.files else _arrivals(spark, args, "intake")
     ledger, policy = IntakeLedger(spark, args.ledger), IntakePolicy(args.row_limit)
-    return _follow(continuous_intake(uploads, ledger, args.error_folder, args.output, policy), args)
+    if not args.files:
+        uploads = _arrivals(spark, args, "intake")
+        return _follow(continuous_intake(uploads, ledger, args.error_folder, args.output, policy), args)
+    database = _database(spark, args, args.url) if args.url else None
+    inbox = Inbox(Folder(spark, args.files), ledger, args.error_folder, policy, database, args.table)
+    return _follow(watched_inbox(inbox, args.output), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> Outcome:
@@ -216,11 +229,17 @@ def export(spark: SparkSession, args: Namespace) -> Outcome:
     return Outcome(exported, failed=not exported)
 
 
+def export_live(spark: SparkSession, args: Namespace) -> Outcome:
+    """Export all tables that the chosen schemas hold now, in a database or else in the session's catalog."""
+    catalog = _database(spark, args, args.url) if args.url else SessionCatalog(spark)
+    exported = _as_dicts(export_catalog(spark, catalog, args.schemas, args.target, args.run_time))
+    return Outcome(exported, failed=not exported)
+
+
 def plan(spark: SparkSession, args: Namespace) -> Outcome:
     """Run a ready-made plan and write its result as Parquet to a new folder."""
-    function = all_plans()[args.name]
-    timing = {"run_time": args.run_time} if "run_time" in inspect.signature(function).parameters else {}
-    function(spark, args.tables, **timing).write.parquet(args.output)
+    timing = {"run_time": args.run_time} if args.run_time else {}
+    all_plans()[args.name](spark, args.tables, **timing).write.parquet(args.output)
     return Outcome({"written": args.output})
 
 

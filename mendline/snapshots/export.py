@@ -1,6 +1,11 @@
-"""The export job."""
+"""The export jobs.
 
-from collections.abc import Sequence
+Once all tables of an export are written, ``current-export.json`` is switched to them, so readers go from the previous
+export to this one at once, and not at all if a table fails. A restart keeps to the tables first chosen and skips the
+finished ones.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
@@ -13,11 +18,13 @@ from mendline.location import Location, PathLike, locate
 from mendline.operators.frames import small_frame
 from mendline.session import concurrently
 from mendline.snapshots.catalog import newest_snapshots, tables_to_export
+from mendline.sources.catalog import Catalog
 from mendline.sources.tables import Tables
 
 CURRENT_EXPORT = "current-export.json"
 
-_RESULT_SCHEMA = "qualified_name string, export_id string, snapshot_arn string, row_count bigint, null_cells bigint"
+_SNAPSHOT_RESULT = "qualified_name string, export_id string, snapshot_arn string, row_count bigint, null_cells bigint"
+_CATALOG_RESULT = "qualified_name string, list_no int, column_count int, row_count bigint, null_cells bigint"
 
 
 def export_snapshot(
@@ -25,44 +32,74 @@ def export_snapshot(
 ) -> DataFrame:
     """Export the newest snapshot's tables in ``schemas`` as Parquet, and describe each as read back.
 
-    Schema ``crm`` and table ``asset`` stand for the table ``crm_asset``; entries that name no table are passed
-    over. Once all are written, ``current-export.json`` is switched to them, so readers go from the previous
-    export to this one at once. A restart keeps to the snapshot first chosen and skips the finished tables.
+    Schema ``crm`` and table ``asset`` stand for the table ``crm_asset``; entries that name no table are passed over.
     """
-    spark = tables.spark
-    root, export_id = locate(spark, target), f"export-snapshot-{run_stamp(run_time)}"
-    plan_file = root / export_id / "plan.json"
-    if not plan_file.exists():
+
+    def plan() -> list[dict]:
         snapshot = newest_snapshots(descriptions).where(F.col("instance") == instance)
-        plan = [
+        return [
             {"table": name, "qualified_name": entry.qualified_name, "snapshot_arn": entry.snapshot_arn}
             for entry in tables_to_export(snapshot, schemas).collect()
             if (name := f"{entry.table_schema}_{entry.table_name}") in tables
         ]
-        if not plan:
-            return small_frame(spark, [], _RESULT_SCHEMA)
-        plan_file.write_json(plan)
 
-    exported = concurrently(
-        spark, [partial(_export_table, tables, root, export_id, entry) for entry in plan_file.read_json()]
-    )
+    return small_frame(tables.spark, _export(tables.spark, plan, tables.as_stored, target, run_time), _SNAPSHOT_RESULT)
+
+
+def export_catalog(
+    spark: SparkSession,
+    catalog: Catalog,
+    schemas: Sequence[str],
+    target: PathLike,
+    run_time: datetime,
+    database_name: str = "postgres",
+) -> DataFrame:
+    """Export every table that the catalog now lists in ``schemas`` as Parquet, and describe each as read back."""
+
+    def plan() -> list[dict]:
+        listed = sorted((schema, *table) for schema in set(schemas) for table in catalog.list_tables(schema).items())
+        return [
+            {"table": identifier, "qualified_name": f"{database_name}.{schema}.{name}", "list_no": number}
+            for number, (schema, name, identifier) in enumerate(listed, start=1)
+        ]
+
+    return small_frame(spark, _export(spark, plan, catalog.read, target, run_time), _CATALOG_RESULT)
+
+
+def _export(
+    spark: SparkSession,
+    plan: Callable[[], list[dict]],
+    read: Callable[[str], DataFrame],
+    target: PathLike,
+    run_time: datetime,
+) -> list[dict]:
+    """Carry out the plan, and return its entries with their counts. An empty plan leaves the previous export."""
+    root, export_id = locate(spark, target), f"export-snapshot-{run_stamp(run_time)}"
+    plan_file = root / export_id / "plan.json"
+    if not plan_file.exists():
+        if not (entries := plan()):
+            return []
+        plan_file.write_json(entries)
+
+    steps = [partial(_export_table, read, root, export_id, entry) for entry in plan_file.read_json()]
+    exported = concurrently(spark, steps)
     current = root / CURRENT_EXPORT
     if not current.exists() or current.read_json()["export_id"] <= export_id:
         current.write_json({"export_id": export_id, "tables": exported})
-    return small_frame(spark, exported, _RESULT_SCHEMA)
+    return exported
 
 
-def _export_table(tables: Tables, root: Location, export_id: str, entry: dict[str, str]) -> dict:
+def _export_table(read: Callable[[str], DataFrame], root: Location, export_id: str, entry: dict) -> dict:
     receipt = root / export_id / f"{entry['qualified_name']}.json"
     if not receipt.exists():
         folder = f"{export_id}/{entry['qualified_name']}"
         if (root / folder).exists():
             folder += f".retry-{uuid4().hex[:8]}"
-        table = tables.as_stored(entry["table"])
+        table = read(entry["table"])
         table.write.parquet((root / folder).uri)
-        written = tables.spark.read.schema(table.schema).parquet((root / folder).uri)
+        written = table.sparkSession.read.schema(table.schema).parquet((root / folder).uri)
         rows, *filled = written.agg(F.count(F.lit(1)), *(F.count(f"`{name}`") for name in written.columns)).first()
-        counts = {"row_count": rows, "null_cells": rows * len(filled) - sum(filled)}
+        counts = {"column_count": len(filled), "row_count": rows, "null_cells": rows * len(filled) - sum(filled)}
         receipt.write_json({**entry, **counts, "export_id": export_id, "folder": folder})
     return receipt.read_json()
 

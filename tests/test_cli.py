@@ -175,7 +175,7 @@ def test_jobs_read_from_a_database_get_their_new_status_there(spark, run, tmp_pa
     assert run("check-delivery", *delivery) == (0, {"INTACT": 1})
 
 
-def test_a_sweep_adds_only_the_files_that_the_stream_cannot_see(spark, run, tmp_path):
+def test_the_folder_stream_alone_records_empty_hidden_and_resent_files(spark, run, tmp_path):
     contents = {"sub/a b%_2024_10_30_09_15.csv": "contractid\n1", "bad è.csv": "x", "_hidden": "x", "empty.csv": ""}
     (tmp_path / "inbox/sub").mkdir(parents=True)
     for name, content in contents.items():
@@ -183,7 +183,12 @@ def test_a_sweep_adds_only_the_files_that_the_stream_cannot_see(spark, run, tmp_
         os.utime(tmp_path / "inbox" / name, (0, NOW.replace(tzinfo=UTC).timestamp()))
     places = "--files", tmp_path / "inbox", "--ledger", tmp_path / "ledger", "--error-folder", tmp_path / "errors"
 
-    assert run("intake-stream", *places, "--output", tmp_path / "stream") == (0, {"rows": 2})
+    assert run("intake-stream", *places, "--output", tmp_path / "stream") == (0, {"rows": 4})
+    resent = tmp_path / "inbox/sub/a b%_2024_10_30_09_15.csv"
+    resent.write_text("contractid\n1\n2\n3")
+    os.utime(resent, (0, NOW.replace(tzinfo=UTC).timestamp() + 1))
+    assert run("intake-stream", *places, "--output", tmp_path / "stream") == (0, {"rows": 4})
+    assert IntakeLedger(spark, tmp_path / "ledger").read().where("job_status = 'UPLOADED'").first().total_rows == 3
     database = embedded_database(spark)
     assert run("intake", *places, "--url", database.url) == (0, {"accepted": 1, "rejected": 3, "failed_copies": 0})
     assert IntakeLedger(spark, tmp_path / "ledger").read().count() == database.read("intake_ledger").count() == 4
@@ -203,3 +208,25 @@ def test_export_copy_stream_and_plan_write_where_they_are_told(spark, run, sampl
     _, queue = run("stream", "archival-queue", *source, "--output", tmp_path / "queue", *AT_NOW)
     run("plan", "document_transfer_plan", *source, "--output", tmp_path / "plan", *AT_NOW)
     assert spark.read.parquet(str(tmp_path / "plan")).count() == queue["rows"] > 0
+
+
+def test_a_run_time_is_refused_by_a_plan_that_would_ignore_it(run, sample, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        run("plan", "account_roots", "--tables", sample, "--output", tmp_path / "plan", *AT_NOW)
+
+
+def test_a_rollback_restores_logged_values_once_and_reports_edited_records(spark, run, tmp_path):
+    contacts = [{"id": "corrected", "email": "new"}, {"id": "edited", "email": "by hand"}, {"id": "other", "email": ""}]
+    logged = "SELECT 'crm_contact' AS table_name, explode(array('corrected', 'edited', 'deleted')) AS record_id"
+    values = "'email' AS column_name, string(NULL) AS old_value, 'new' AS new_value"
+    spark.sql(f"{logged}, {values}").write.parquet(str(tmp_path / "log"))
+    places = "--tables", write_tables(tmp_path / "in", crm_contact=contacts), "--output", tmp_path / "out"
+    for _ in range(2):
+        outcome = run("roll-back", "--change-log", tmp_path / "log", *places, "--continue", *AT_NOW)
+        assert outcome == (1, {"RESTORED": 1, "CONFLICT": 2})
+
+    restored = VersionedTable(spark, tmp_path / "out/tables/crm_contact")
+    assert_same_rows(restored.read(), [("corrected", None), ("edited", "by hand"), ("other", "")])
+    assert restored.newest().number == 1
+    conflicts = VersionedTable(spark, tmp_path / "out/rejects/rollback").read()
+    assert_same_rows(conflicts.select("record_id", "found_value"), [("edited", "by hand"), ("deleted", None)])

@@ -5,7 +5,8 @@ import pytest
 
 from mendline.location import Location
 from mendline.plans.storage import snapshot_export_job
-from mendline.snapshots.export import export_snapshot, read_export
+from mendline.snapshots.export import export_catalog, export_snapshot, read_export
+from mendline.sources.database import Database, embedded_database
 from mendline.sources.objects import Bucket
 from mendline.sources.schemas import SCHEMAS
 from tests.builders import NOW, asset, frame, job, make_tables, stopping, table_rows, upload
@@ -61,3 +62,16 @@ def test_the_previous_export_stands_until_the_next_is_whole(spark, export, tmp_p
     assert (restarted.snapshot_arn, restarted.row_count) == ("s2", 1)
     assert {name: table.count() for name, table in read_export(spark, tmp_path).items()} == {"postgres.doc.job": 1}
     assert (tmp_path / "unrelated.txt").read_text() == "kept"
+
+
+def test_a_live_export_takes_what_the_database_lists_and_fails_whole(spark, tables, tmp_path, monkeypatch):
+    database = embedded_database(spark)
+    for name, table in {"crm.asset": "crm_asset", "crm.contact": "crm_contact", "crm_old.job": "doc_job"}.items():
+        tables[table].write.jdbc(database.url, name)
+    exported = export_catalog(spark, database, ["crm", "absent"], tmp_path, NOW)
+    assert_same_rows(exported, [("postgres.crm.asset", 1, 10, 2, 10), ("postgres.crm.contact", 2, 2, 0, 0)])
+
+    monkeypatch.setattr(Database, "list_tables", lambda *_: {"asset": "crm.asset", "unreadable": "crm.unreadable"})
+    with pytest.raises(Exception, match="UNREADABLE"):
+        export_catalog(spark, database, ["crm"], tmp_path, NOW + timedelta(days=1))
+    assert list(read_export(spark, tmp_path)) == ["postgres.crm.asset", "postgres.crm.contact"]
