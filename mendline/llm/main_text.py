@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.llm.batches import on_all_cores, text_slices
+from mendline.llm.batches import text_slices
 from mendline.llm.html_tree import TEXT, parse_page
 from mendline.llm.page_layouts import example_pages
 from mendline.llm.sampling import bounded_sample, sample_rows
@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
             for rows in text_slices(htmls, _BATCH_BYTES):
                 yield pa.array(_main_texts(model, htmls[rows].to_pylist()), pa.string())
 
-    extracted = on_all_cores(pages).withColumn("text", main_text(whole_text("html")))
+    extracted = pages.withColumn("text", main_text(whole_text("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mendline.llm.batches import on_all_cores
 from mendline.llm.exact_dedup import find_exact_duplicates
 from mendline.llm.main_text import extract_main_text, starter_labels, train_content_model
 from mendline.llm.markov import RandomnessModel, labelled_samples
@@ -39,7 +40,7 @@ def tokenizer_file(name: str, folder: str | os.PathLike | None = None) -> Path:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and in byte-level BPE tokens, and whether it exceeds the context length."""
     docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "text")
-    counted = count_tokens(docs, tokenizer_file(BYTE_BPE_FILE))
+    counted = count_tokens(on_all_cores(docs), tokenizer_file(BYTE_BPE_FILE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -53,7 +54,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables.in_folder(spark, sf_dir)
     docs = tables["documents"].select("doc_id", "text")
     model = train_toxicity(docs, tables["labels"].where(~is_held_out()))
-    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    scored = score_toxicity(on_all_cores(docs), model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,13 +79,13 @@ WINDOW same AS (PARTITION BY text_sha256)
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = Tables.in_folder(spark, sf_dir)["pages"].select("page_id", "url", "html")
-    return extract_main_text(pages, train_content_model(starter_labels(pages))).drop("html")
+    return extract_main_text(on_all_cores(pages), train_content_model(starter_labels(pages))).drop("html")
 
 
 def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "text")
-    return encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE)).drop("text")
+    return encode_pieces(on_all_cores(docs), tokenizer_file(PIECE_MODEL_FILE)).drop("text")
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that fixed patterns find, and the spans of all."""
     docs = Tables.in_folder(spark, sf_dir)["documents"].select("doc_id", "text")
-    scanned = scan_secrets(docs, RandomnessModel.train(labelled_samples(docs)))
+    scanned = scan_secrets(on_all_cores(docs), RandomnessModel.train(labelled_samples(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mendline.llm.batches import on_all_cores
 from mendline.llm.markov import RandomnessModel
 from mendline.llm.texts import let, whole_text
 
@@ -47,7 +46,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     def named(span: Column) -> Column:
         return F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    return on_all_cores(docs).withColumn("spans", F.transform(F.sort_array(F.concat(*found)), named))
+    return docs.withColumn("spans", F.transform(F.sort_array(F.concat(*found)), named))
 
 
 def _spans(text: Column, pattern: str, accepts: Callable[[Column], Column], rank: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.llm.arrays import bounds_of, list_array, pack, unpack
-from mendline.llm.batches import on_all_cores, text_slices
+from mendline.llm.batches import text_slices
 from mendline.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from mendline.llm.texts import whole_text
 from mendline.llm.viterbi import segment
@@ -49,7 +49,7 @@ def encode_pieces(docs: DataFrame, model_file: str | os.PathLike, batch_bytes: i
 
     both = F.col("ids")
     added = {"ids": both["ids"], "n_tokens": F.size(both["ids"]).cast("long"), "round_trip": both["round_trip"]}
-    return on_all_cores(docs).withColumn("ids", encoded(whole_text())).withColumns(added)
+    return docs.withColumn("ids", encoded(whole_text())).withColumns(added)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | os.PathLike) -> DataFrame:

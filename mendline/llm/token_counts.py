@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mendline.llm.arrays import row_sums, unpack
-from mendline.llm.batches import on_all_cores, text_slices
+from mendline.llm.batches import text_slices
 from mendline.llm.texts import whole_text
 from mendline.llm.words import SPACE, distinct_segments
 
@@ -59,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, batch_bytes
                 yield pa.array(_count(encoder, texts[rows]))
 
     text = whole_text()
-    return on_all_cores(docs).withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": token_count(text)})
+    return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": token_count(text)})
 
 
 def _count(encoder: _Encoder, texts: pa.Array) -> np.ndarray:

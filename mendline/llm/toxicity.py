@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendline.llm.arrays import bounds_of, list_array
-from mendline.llm.batches import by_text_bytes, on_all_cores, text_slices
+from mendline.llm.batches import by_text_bytes, text_slices
 from mendline.llm.sampling import bounded_sample
 from mendline.llm.subword_model import BUCKET_BITS, Shares, SubwordBags, SubwordClassifier
 from mendline.llm.texts import whole_text
+from mendline.operators.spreading import spread
 from mendline.scratch import materialize_measured, scratch_scope
 
 _BATCH_BYTES = 4 << 20
@@ -32,8 +33,8 @@ def train_toxicity(
     most, so that the few telling words of a long text aren't drowned. Spark counts them and reduces each text to
     its shares of them; only that bounded matrix is collected.
 
-    Labels that are null, contradict each other or name no document are ignored. Without a toxic example, the model
-    finds nothing toxic.
+    Labels that are null, contradict each other or name no document are ignored, and rows that share an id are one
+    example. Without a toxic example, the model finds nothing toxic.
     """
     agreed = (
         labels.where(F.isnotnull("doc_id"))
@@ -44,9 +45,8 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         chosen = F.broadcast(bounded_sample(agreed, "doc_id", max_docs))
         examples = docs.select("doc_id", "text").join(chosen, "doc_id")
-        examples = examples.select("doc_id", F.col("label").cast("int"), whole_text().alias("text"))
-        examples, found = materialize_measured(examples, toxic=F.count_if(F.col("label") == 1))
-        examples = on_all_cores(examples)
+        examples = examples.groupBy("doc_id", F.col("label").cast("int")).agg(F.max(whole_text()).alias("text"))
+        examples, found = materialize_measured(spread(examples), toxic=F.count_if(F.col("label") == 1))
         vocabulary = _telling_subwords(examples, found["rows"] - found["toxic"], found["toxic"], max_subwords)
         schema = "doc_id long, label int, entries array<int>, shares array<double>"
         table = examples.mapInArrow(partial(_shares, vocabulary), schema).toArrow().sort_by("doc_id")
@@ -68,7 +68,7 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
             for rows in text_slices(texts, _BATCH_BYTES):
                 yield pa.array(model.probabilities(texts[rows]))
 
-    scored = on_all_cores(docs).withColumn("score", toxicity(whole_text()))
+    scored = docs.withColumn("score", toxicity(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
