@@ -6,6 +6,7 @@ Every stage takes all that the one before it kept. All but the last return docum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mendline.llm.batches import on_all_cores
 from mendline.llm.exact_dedup import drop_exact_duplicates
 from mendline.llm.mixing import damped_sizes, mix_sources, source_sizes
 from mendline.llm.near_dedup import drop_near_duplicates
@@ -19,7 +20,7 @@ from mendline.sources.tables import Tables
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the folder's labelled documents finds toxic. Null and empty texts stay."""
     tables = Tables.in_folder(spark, sf_dir)
-    return drop_toxic(docs, train_toxicity(tables["documents"], tables["labels"].where(~is_held_out())))
+    return drop_toxic(on_all_cores(docs), train_toxicity(tables["documents"], tables["labels"].where(~is_held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
