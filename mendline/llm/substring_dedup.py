@@ -2,9 +2,9 @@
 
 1. Winnowing picks a few anchors from each text, such that equal windows of words share one.
 2. Texts are joined on their anchors. Most anchors occur once, and nothing more is moved for them.
-3. The occurrences of a shared anchor meet in one task with the words on either side, and are extended both ways.
-   An anchor with too many occurrences for one task is extended where it occurs instead, to each window that chose
-   it, and these windows are counted by a pre-aggregating shuffle. Both ways find the same windows.
+3. The occurrences of a shared anchor are extended both ways, first within the batch that reads them. Of those that
+   match there, only one goes on to meet the occurrences from other batches. A frequent anchor is split into parts by
+   the windows that its seeds extend to, so equal windows still meet and no task holds all its occurrences.
 4. Each text's matches are merged into maximal repeats and cut out.
 
 No pair of documents is ever formed, so a passage that a third of the corpus shares costs no more than its length.
@@ -19,18 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.llm.arrays import bounds_of, list_array, pack, ranges, row_sums, unpack
-from mendline.llm.batches import by_text_bytes, on_all_cores, whole_groups
+from mendline.llm.arrays import bounds_of, list_array, pack, ranges, row_numbers, row_sums, run_bounds, unpack
+from mendline.llm.batches import by_text_bytes, on_all_cores
 from mendline.llm.texts import whole_text
-from mendline.llm.winnowing import Seeds, extend_seeds, winnow
-from mendline.llm.words import Words, find_words, gram_hashes
-from mendline.operators.joins import salted_join, skew_join
+from mendline.llm.winnowing import Extensions, Seeds, extend_seeds, winnow
+from mendline.llm.words import Words, find_words
+from mendline.operators.joins import salted_join
 from mendline.scratch import materialize
 
 # Rows are told apart by id and a hash of the text, so that a null or reused id doesn't mix up two texts.
 _ROW = ["id", "version"]
 _ROW_SCHEMA = "id long, version int"
-_SPAN_SCHEMA = f"{_ROW_SCHEMA}, start int, end int"
+_MATCH_SCHEMA = f"{_ROW_SCHEMA}, start int, end int"
+# A row is either a match that is already known, or a seed on its way to the others of its anchor's part.
+_ROUTED_SCHEMA = f"{_MATCH_SCHEMA}, anchor long, position int, left_words int, flanks binary"
+_EXTENSION_BYTES = 4 << 20
 _RESULT_SCHEMA = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start:int,end:int>>"
 
 
@@ -60,31 +63,17 @@ def remove_repeated_passages(
 
     seeds = materialize(on_all_cores(texts).mapInArrow(steps.seeds, f"{_ROW_SCHEMA}, seed int, anchor long"))
     shared = seeds.groupBy("anchor").count().where("count > 1")
-    is_crowded = F.col("count") > max_seeds_per_anchor
-    seeds_by_row = (
-        salted_join(seeds, shared, "anchor", by="id")
-        .groupBy(*_ROW)
-        .agg(
-            F.collect_list(F.when(~is_crowded, F.col("seed"))).alias("ordinary"),
-            F.collect_list(F.when(is_crowded, F.col("seed"))).alias("crowded"),
-        )
-    )
-
-    def texts_with(kind: str) -> DataFrame:
-        return texts.join(seeds_by_row.select(*_ROW, F.col(kind).alias("seeds")).where(F.size("seeds") > 0), _ROW)
-
-    extended = (
-        texts_with("ordinary")
-        .mapInArrow(steps.flanks, f"{_ROW_SCHEMA}, anchor long, position int, left_words int, flanks binary")
+    parts = F.ceil(F.col("count") / max_seeds_per_anchor).cast("int").alias("parts")
+    shared_seeds = salted_join(seeds, shared, "anchor", by="id").groupBy(*_ROW)
+    matches = (
+        texts.join(shared_seeds.agg(F.collect_set(F.struct("seed", parts)).alias("seeds")), _ROW)
+        .mapInArrow(steps.extend_locally, _ROUTED_SCHEMA)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(steps.extend, _SPAN_SCHEMA)
+        .mapInArrow(steps.extend_parts, _MATCH_SCHEMA)
+        .groupBy(*_ROW)
+        .agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     )
-    windows = texts_with("crowded").mapInArrow(steps.windows, f"{_SPAN_SCHEMA}, anchor long, window long")
-    repeated = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
-    counted = skew_join(windows, repeated, ["anchor", "window"], "left_semi").select(extended.columns)
-
-    matches = extended.union(counted).groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("matches"))
     return texts.join(matches, _ROW, "left").mapInArrow(_cut_matches, _RESULT_SCHEMA)
 
 
@@ -102,57 +91,66 @@ class _Steps:
             number = np.arange(len(seeds.row)) - np.searchsorted(seeds.row, seeds.row)
             yield _of_rows(batch, seeds.row, seed=number.astype(np.int32), anchor=seeds.anchor.view(np.int64))
 
-    def flanks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The listed seeds, with the words on either side as far as the windows that chose them reach."""
-        for batch in by_text_bytes(batches):
-            words, hashes, seeds = self._listed_seeds(batch)
-            left = seeds.position - seeds.first
-            right = seeds.windows - 1 + self.window_words - self.anchor_words - left
-            starts = np.column_stack([seeds.first, seeds.position + self.anchor_words])
-            flanks = (hashes >> 32).astype(np.uint32)[ranges(starts.ravel(), np.column_stack([left, right]).ravel())]
-            yield _of_rows(
-                batch,
-                seeds.row,
-                anchor=seeds.anchor.view(np.int64),
-                position=(seeds.position - words.bounds[seeds.row]).astype(np.int32),
-                left_words=left.astype(np.int32),
-                flanks=pack(flanks, bounds_of(left + right)),
-            )
-
-    def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spans, of a window or more, over which a seed matches others of its anchor."""
+    def extend_locally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The matches within each batch, and a seed per distinct window, addressed to that window's part."""
+        for batch in by_text_bytes(batches, _EXTENSION_BYTES):
+            seeds = self._listed_seeds(batch)
+            extensions, matches = self._extend(seeds)
+            seed, fingerprint = extensions.seed[extensions.first], extensions.fingerprint[extensions.first]
+            parts = batch["seeds"].flatten().field("parts").to_numpy()
+            seed, part = np.divmod(np.unique(seed << 32 | fingerprint.view(np.int64) % parts[seed]), 1 << 32)
+            anchor_of_part = pa.array(seeds["anchor"].to_numpy()[seed] ^ part)
+            routed = [
+                matches.append_column("anchor", matches["id"]),
+                seeds.take(seed).drop_columns("anchor").append_column("anchor", anchor_of_part),
+            ]
+            yield from pa.concat_tables(map(pa.table, routed), promote_options="default").to_batches()
+
+    def extend_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All matches. Of a part that may go on in the next batch, only a seed per distinct window is carried over."""
+        carried: list[pa.RecordBatch] = []
+        for batch in batches:
+            is_match = batch["start"].is_valid()
+            yield batch.filter(is_match).select([*_ROW, "start", "end"])
+            seeds = pa.concat_batches([*carried, batch.filter(pc.invert(is_match))])
+            extensions, matches = self._extend(seeds)
+            yield matches
+            part, firsts = seeds["anchor"].to_numpy(), extensions.seed[extensions.first]
+            carried = [seeds.take(np.unique(firsts[part[firsts] == part[-1:]]))]
+
+    def _extend(self, seeds: pa.RecordBatch) -> tuple[Extensions, pa.RecordBatch]:
+        """Also the spans of the matched windows, merged where neighbouring seeds are of one text."""
         reach = self.window_words - self.anchor_words
-        for batch in whole_groups(batches, "anchor"):
-            anchor, left_words = batch["anchor"].to_numpy().view(np.uint64), batch["left_words"].to_numpy()
-            matched = extend_seeds(anchor, left_words, *unpack(batch["flanks"], np.uint32), reach)
-            row, edge = np.nonzero(np.diff(matched, prepend=False, append=False))
-            start = (batch["position"].to_numpy()[row] - reach + edge).astype(np.int32)
-            yield _of_rows(batch, row[::2], start=start[::2], end=start[1::2] - 1 + self.window_words)
-
-    def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The listed seeds, extended to each window that chose them."""
-        for batch in by_text_bytes(batches):
-            words, hashes, seeds = self._listed_seeds(batch)
-            first, row = ranges(seeds.first, seeds.windows), np.repeat(seeds.row, seeds.windows)
-            start = (first - words.bounds[row]).astype(np.int32)
-            yield _of_rows(
-                batch,
-                row,
-                start=start,
-                end=start + self.window_words,
-                anchor=np.repeat(seeds.anchor, seeds.windows).view(np.int64),
-                window=gram_hashes(hashes, self.window_words)[first].view(np.int64),
-            )
+        anchor, left_words = seeds["anchor"].to_numpy().view(np.uint64), seeds["left_words"].to_numpy()
+        extensions = extend_seeds(anchor, left_words, *unpack(seeds["flanks"], np.uint32), reach)
+        seed = extensions.seed[extensions.matched]
+        start = seeds["position"].to_numpy()[seed] - reach + extensions.after[extensions.matched]
+        texts = np.union1d(*(run_bounds(seeds[name].to_numpy()) for name in _ROW))
+        text, start, end = _merge_spans(row_numbers(texts)[seed], start, start + self.window_words)
+        return extensions, _of_rows(seeds, texts[text], start=start, end=end)
 
     def _winnow(self, batch: pa.RecordBatch) -> tuple[Words, np.ndarray, Seeds]:
         words = find_words(*unpack(batch["text"]))
         hashes = words.hashes()
         return words, hashes, winnow(hashes, words.bounds, self.window_words, self.anchor_words)
 
-    def _listed_seeds(self, batch: pa.RecordBatch) -> tuple[Words, np.ndarray, Seeds]:
+    def _listed_seeds(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The seeds that each text lists, with the words on either side as far as the windows that chose them reach."""
         words, hashes, seeds = self._winnow(batch)
         firsts = np.searchsorted(seeds.row, pc.list_parent_indices(batch["seeds"]).to_numpy())
-        return words, hashes, seeds[firsts + batch["seeds"].flatten().to_numpy()]
+        seeds = seeds[firsts + batch["seeds"].flatten().field("seed").to_numpy()]
+        left = seeds.position - seeds.first
+        right = seeds.windows - 1 + self.window_words - self.anchor_words - left
+        starts = np.column_stack([seeds.first, seeds.position + self.anchor_words])
+        flanks = (hashes >> 32).astype(np.uint32)[ranges(starts.ravel(), np.column_stack([left, right]).ravel())]
+        return _of_rows(
+            batch,
+            seeds.row,
+            anchor=seeds.anchor.view(np.int64),
+            position=(seeds.position - words.bounds[seeds.row]).astype(np.int32),
+            left_words=left.astype(np.int32),
+            flanks=pack(flanks, bounds_of(left + right)),
+        )
 
 
 def _of_rows(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -163,7 +161,8 @@ def _cut_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_bytes(batches):
         data, text_bounds = unpack(batch["text"])
         words = find_words(data, text_bounds)
-        row, start, end = _maximal_repeats(batch["matches"])
+        row, spans = pc.list_parent_indices(batch["matches"]).to_numpy(), batch["matches"].flatten()
+        row, start, end = _merge_spans(row, spans.field("start").to_numpy(), spans.field("end").to_numpy())
         bounds = np.searchsorted(row, np.arange(len(batch) + 1))
 
         cut_from = words.starts[words.bounds[row] + start]
@@ -180,10 +179,9 @@ def _cut_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _maximal_repeats(matches: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merge_spans(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge each row's spans where they overlap or touch: the row, start and end of the merged ones, in order."""
-    row, spans = pc.list_parent_indices(matches).to_numpy(), matches.flatten()
-    start, end = (np.sort(row << 32 | spans.field(name).to_numpy()) for name in ("start", "end"))
+    start, end = np.sort(row << 32 | start), np.sort(row << 32 | end)
     gap = np.ones(len(row) + 1, bool)
     gap[1:-1] = start[1:] > end[:-1]
-    return row[gap[:-1]], start[gap[:-1]].astype(np.int32), end[gap[1:]].astype(np.int32)
+    return start[gap[:-1]] >> 32, start[gap[:-1]].astype(np.int32), end[gap[1:]].astype(np.int32)

@@ -49,27 +49,42 @@ def winnow(hashes: np.ndarray, bounds: np.ndarray, window_words: int, anchor_wor
     return Seeds(np.searchsorted(bounds, first, "right") - 1, grams[position], position, first, np.diff(runs))
 
 
+@dataclass(frozen=True)
+class Extensions:
+    """The ways in which seeds extend to a whole window, one entry each.
+
+    ``seed`` gains ``after`` words on its right and the rest on its left, which gives the window a ``fingerprint``.
+    It is ``matched`` if another seed extends to the same window, and ``first`` if no earlier one does.
+    """
+
+    seed: np.ndarray
+    after: np.ndarray
+    fingerprint: np.ndarray
+    matched: np.ndarray
+    first: np.ndarray
+
+
 def extend_seeds(
     anchor: np.ndarray, left_words: np.ndarray, flanks: np.ndarray, bounds: np.ndarray, reach: int
-) -> np.ndarray:
-    """Extend all occurrences of each anchor both ways, and find the matches that gain ``reach`` words.
+) -> Extensions:
+    """Extend all occurrences of each anchor both ways, word by word, until they have gained ``reach`` words.
 
     A seed's row of ``flanks`` has the ``left_words`` words before its anchor, then those after it. Seeds aren't
-    extended pair by pair: with each further word they fall into classes that still agree, named by a hash. The
-    result has ``[seed, n]`` set if another seed agrees with it on ``reach - n`` words before and ``n`` words after.
+    extended pair by pair: with each further word they fall into classes that still agree, named by a hash.
     """
     middle = bounds[:-1] + left_words
     right_words = bounds[1:] - middle
     words = np.append(flanks, flanks.dtype.type(0))
-    agree_left, agree_right = [anchor], [anchor]
+    agree_left, agree_right = [anchor], anchor
     for step in range(reach):
         agree_left.append(mix(agree_left[-1] + words.take(middle - 1 - step, mode="clip")))
-        agree_right.append(mix(agree_right[-1] + words.take(middle + step, mode="clip")))
 
-    matched = np.zeros((len(anchor), reach + 1), bool)
+    found = []
     for after in range(reach + 1):
         seeds = np.flatnonzero((left_words >= reach - after) & (right_words >= after))
-        both_ways = agree_left[reach - after][seeds] * GOLDEN_GAMMA + agree_right[after][seeds]
+        both_ways = mix(agree_left.pop()[seeds] * GOLDEN_GAMMA + agree_right[seeds])
         classes = pa.array(both_ways).dictionary_encode().indices.to_numpy()
-        matched[seeds, after] = np.bincount(classes)[classes] > 1
-    return matched
+        is_first = np.diff(np.maximum.accumulate(classes), prepend=-1) > 0
+        found.append((seeds, np.full(len(seeds), after), both_ways, np.bincount(classes)[classes] > 1, is_first))
+        agree_right = mix(agree_right + words.take(middle + after, mode="clip"))
+    return Extensions(*map(np.concatenate, zip(*found)))
