@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?P<authority>[^/]*)(?P<path
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITE_BUFFER_BYTES = 1 << 16
 _RENAMING_THREADS = 32
+_ENTRIES_PER_PORTION = 10_000
 _clients: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -75,6 +77,16 @@ class Location:
         found = client.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return sorted(found, key=lambda entry: entry.base_name)
 
+    def scan(self) -> Iterator[list[fs.FileInfo]]:
+        """The same entries in no order; on a mounted file system in portions, so that any number fits in memory."""
+        client, path = self._resolve()
+        if not self.is_mounted:
+            yield client.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            return
+        with suppress(FileNotFoundError), os.scandir(path) as entries:
+            while paths := [entry.path for entry in islice(entries, _ENTRIES_PER_PORTION)]:
+                yield [info for info in client.get_file_info(paths) if info.type != fs.FileType.NotFound]
+
     def make_folder(self) -> None:
         client, path = self._resolve()
         client.create_dir(path)

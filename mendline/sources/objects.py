@@ -146,10 +146,10 @@ ObjectStore = Bucket | Folder
 def _list_folders(root: Location, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for prefix in batch["object_key"].to_pylist():
-            entries = (root / prefix[:-1] if prefix else root).entries()
-            keys = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in entries]
-            put_ids = [(entry.mtime_ns or 0) // 1000 for entry in entries]
-            yield pa.record_batch([keys, put_ids, [entry.size for entry in entries]], schema=_LISTING)
+            for entries in (root / prefix[:-1] if prefix else root).scan():
+                keys = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in entries]
+                put_ids = [(entry.mtime_ns or 0) // 1000 for entry in entries]
+                yield pa.record_batch([keys, put_ids, [entry.size for entry in entries]], schema=_LISTING)
 
 
 def _read_files(root: Location, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
