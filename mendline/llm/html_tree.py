@@ -15,19 +15,21 @@ _UNREAD = frozenset("audio button canvas iframe noscript script select style svg
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends without saying so. Every block element ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY |= {"tr": {"tr", "td", "th"}, "body": {"head"}}
+_ENDED_BY |= {"tr": {"tr", "td", "th"}}
 # Words in tag names, classes, ids and roles, by what they suggest. How much they count is learned.
 _CUE_WORDS = {
-    "article": "article entry main post story",
+    "article": "article entry post story",
+    "main": "content main",
     "header": "header masthead",
     "footer": "contentinfo copyright footer legal",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
-    "aside": "aside complementary recommended related share sharing sidebar social tags widget",
+    "aside": "aside complementary recommended related share sharing side sidebar social tags widget",
     "advert": "ad ads advert advertisement adverts banner promo sponsor sponsored",
     "notice": "alert consent cookie cookies dialog gdpr hidden modal notice popup",
     "form": "form login newsletter search signup subscribe",
     "comments": "comment comments discussion replies reply respond responses",
 }
+MAIN_CUES = frozenset({"article", "main"})
 _CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -53,15 +55,15 @@ class Node:
 
 
 def parse_page(html: str) -> list[Node]:
-    """The root and every node that holds text, in page order. Broken markup is repaired, never refused."""
+    """The body, as the root, and every node in it that holds text, in page order. Broken markup is repaired."""
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     nodes = builder.nodes
     for node in nodes[1:]:
         # An element around the title and most of the text is a wrapper, whatever else its name suggests.
-        if node.tag in ("html", "body") or (node.has_title and 2 * node.chars > nodes[0].chars):
-            node.cues &= {"article"} if node.tag != "header" else {"header"}
+        if node.has_title and 2 * node.chars > nodes[0].chars:
+            node.cues &= MAIN_CUES if node.tag != "header" else {"header"}
         node.context = nodes[node.parent].context | node.cues
     return nodes
 
@@ -69,25 +71,51 @@ def parse_page(html: str) -> list[Node]:
 def node_features(nodes: list[Node]) -> list[list[str]]:
     """The names of the features that each node has."""
     page_chars, features = max(nodes[0].chars, 1), []
-    for node in nodes:
+    marked = {cue for node in nodes if node.context <= MAIN_CUES for cue in node.cues}
+    for node, side in zip(nodes, _sides(nodes)):
         kind, chars = TEXT if node.tag == TEXT else "element", max(node.chars, 1)
-        place = "in" if "article" in node.context else "out"
+        place = ("in" if min(marked) in node.context else "out") if marked else "unmarked"
         features.append(
             [
                 f"tag {node.tag}",
-                f"{place} {kind}",
-                f"{place} {kind} links {4 * node.link_chars // chars}",
+                f"{place} {kind} {side}",
+                f"{place} {kind} links {-(-4 * node.link_chars // chars)}",
                 f"{place} {kind} block length {min((chars // max(node.blocks, 1)).bit_length(), 9)}",
                 f"{place} {kind} share {min(5 * node.chars // page_chars, 4)}",
-                f"{kind} title {node.has_title}",
+                f"{side} title {node.has_title}",
                 *(f"named {cue}" for cue in sorted(node.cues)),
-                *(f"within {cue} {place if cue == 'header' else ''}" for cue in sorted(node.context - {"article"})),
-                f"{place} plain {node.context <= {'article', 'header'}}",
+                *(f"within {cue} {place if cue == 'header' else ''}" for cue in sorted(node.context - MAIN_CUES)),
+                f"{place} {side} plain {node.context - MAIN_CUES <= {'header'}}",
             ]
         )
     return features
 
 
+def _sides(nodes: list[Node]) -> list[str]:
+    """Where each node lies with respect to the element whose own paragraphs hold the most unlinked text."""
+    held = [0] * len(nodes)
+    for node in nodes:
+        if node.tag == TEXT and node.context <= MAIN_CUES:
+            parent = nodes[node.parent]
+            held[parent.parent if parent.blocks == 1 else node.parent] += node.chars - node.link_chars
+    densest = max(range(len(nodes)), key=lambda number: held[number] * (1 + 2 * nodes[number].has_title))
+    above, number = set(), densest
+    while number:
+        above.add(number := nodes[number].parent)
+    sides: list[str] = []
+    for number, node in enumerate(nodes):
+        if number == densest:
+            sides.append("inside")
+        elif number in above:
+            sides.append("above")
+        elif node.parent in above:
+            order, is_sibling = "before" if number < densest else "after", node.parent == nodes[densest].parent
+            sides.append(f"{order} sibling {is_sibling} titled {nodes[densest].has_title}")
+        else:
+            sides.append(sides[node.parent])
+    return sides
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -107,7 +135,7 @@ class _TreeBuilder(HTMLParser):
             self._unread.append(tag)
         elif tag == "br":
             self._parts.append(" ")
-        elif tag == "hr":
+        elif tag in ("hr", "html", "head", "body"):
             self._end_block()
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)

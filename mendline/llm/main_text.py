@@ -70,7 +70,7 @@ def _main_texts(model: ContentModel, htmls: list[str]) -> Iterator[str]:
 
 def _marked_article(html: str) -> str | None:
     """The text of a page's only ``article`` element, without the parts that are named as something else."""
-    plain = [node for node in parse_page(html) if node.context - {"header"} == {"article"}]
+    plain = [node for node in parse_page(html) if node.context - {"header", "main"} == {"article"}]
     if sum(node.tag == "article" for node in plain) != 1:
         return None
     return BLOCK_SEPARATOR.join(node.text for node in plain if node.tag == TEXT)

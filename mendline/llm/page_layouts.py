@@ -35,14 +35,18 @@ def example_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
-        self._style = chance.choice(["tags", "tags", "classes", "classes", "bare"])
+        self._style = chance.choice(["tags", "classes", "bare"])
         self._typical_words = chance.choice([40, 90] if self._style == "bare" else [3, 12, 40, 90])
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
+        if self._often(0.1):
+            return self._article() if self._often(0.4) else self._content(self._chance.choice(["p", "body"]), 20)
+        if self._style != "bare" and self._often(0.05):
+            return "".join(map(self._part, self._chance.sample(list(_MARKUP)[1:], 3)))
         before = self._some("header", "menu", "notice", "advert")
         after = self._some("aside", "form", "advert", "footer")
-        middle = (self._article() if self._often(0.95) else "") + self._some("aside", "comments")
+        middle = self._article() + self._some("aside", "comments")
         if self._often(0.4):
             middle = _element("main" if self._style == "tags" else "div", middle)
         body = before + middle + after
@@ -50,14 +54,17 @@ class _Page:
 
     def _article(self) -> str:
         title = self._content("h1", 8) if self._often(0.8) else ""
-        parts = []
-        for _ in range(self._chance.randint(1, 7)):
-            parts.append(self._content("p" if self._often(0.9) else "div", self._typical_words))
+        parts, paragraph = [], "p" if self._often(0.8) else "div"
+        for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8])):
+            parts.append(self._content(paragraph, 4 if parts and self._often(0.2) else self._typical_words))
             if self._often(0.3):
                 parts.append(self._insert())
             if self._style != "bare" and self._often(0.15):
                 parts.append(self._part(self._chance.choice(list(_MARKUP)[2:])))
-        body = _element(self._chance.choice(["div", "section"]), "".join(parts)) if self._often(0.3) else "".join(parts)
+        body, wrapper = "".join(parts), self._chance.choice(["div", "section"])
+        if self._often(0.4):
+            step = len(parts) if self._style == "bare" or self._often(0.5) else 2
+            body = "".join(_element(wrapper, "".join(parts[n : n + step])) for n in range(0, len(parts), step))
         if self._style == "bare" or self._often(0.2):
             return _element("div", title + body) if self._often(0.7) else title + body
         return self._marked("article", (self._marked("header", title) if self._often(0.3) else title) + body)
@@ -75,27 +82,26 @@ class _Page:
         return _element(tag, f'{text} <a href="#">{link}</a>')
 
     def _some(self, *parts: str) -> str:
-        return "".join(self._part(part) for part in parts if self._often(0.55))
+        return "".join(self._part(part, named=self._often(0.8)) for part in parts if self._often(0.55))
 
-    def _part(self, part: str) -> str:
-        if part == "comments" and self._style != "bare":
-            tag, count = self._chance.choice(["div", "article", "li"]), self._chance.randint(1, 4)
-            inner = "".join(_element(tag, _element("p", self._words(50))) for _ in range(count))
+    def _part(self, part: str, named: bool = True) -> str:
+        named &= self._style != "bare"
+        if part == "comments":
+            tag, count = self._chance.choice(["div", "li", "article" if named else "div"]), self._chance.randint(1, 4)
+            inner = "".join(_element(tag, self._words(1) + _element("p", self._words(30))) for _ in range(count))
         elif part == "menu" or self._often(0.4):
             links = [f'<a href="#">{self._words(2)}</a>' for _ in range(self._chance.randint(2, 4))]
             items = "".join(_element("li", link) for link in links)
             inner = _element("ul", items) if self._often(0.6) else " ".join(links)
         else:
-            words = self._words(6 if self._style == "bare" else self._chance.choice([6, 50]))
+            words = self._words(self._chance.choice([6, 50 if named else 25]))
             inner = _element("p", words) if self._often(0.5) else words
         if self._often(0.3):
             inner = _element("h1" if part == "header" else self._chance.choice(["h2", "h3"]), self._words(2)) + inner
-        return self._marked(part, inner)
+        return self._marked(part, inner) if named else _element(self._chance.choice(["div", "div", "td"]), inner)
 
     def _marked(self, part: str, inner: str) -> str:
         tag, name = _MARKUP[part]
-        if self._style == "bare":
-            return _element("div", inner)
         if self._style == "tags" and tag:
             return _element(tag, inner)
         return _element(self._chance.choice(["div", "div", "section"]), inner, f' class="{name}"')

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mendline.llm.adam import Adam
 from mendline.llm.arrays import bounds_of, mix, ranges, row_numbers, row_sums, unpack
+from mendline.llm.optimizers import Adam
 from mendline.llm.words import SPACE, code_points, find_words, gram_hashes
 
 GRAM_SIZES = np.array([3, 4, 5, 6])

@@ -13,9 +13,9 @@ from difflib import SequenceMatcher
 
 import numpy as np
 
-from mendline.llm.adam import Adam
 from mendline.llm.arrays import bounds_of, row_numbers, row_sums, run_bounds
 from mendline.llm.html_tree import TEXT, Node, node_features
+from mendline.llm.optimizers import minimize_convex
 
 BOILERPLATE, FRAME, CONTENT = STATES = range(3)
 BLOCK_SEPARATOR = "\n\n"
@@ -61,11 +61,11 @@ class ContentModel:
 
     def content_marginals(self, pages: Sequence[list[Node]]) -> list[np.ndarray]:
         """For each page, the probability of each of its nodes being content."""
-        marginals, _ = self._infer(_Forest.of(pages, self.vocabulary))
+        marginals, _, _ = self._infer(_Forest.of(pages, self.vocabulary))
         return np.split(marginals[:, CONTENT], np.cumsum([len(page) for page in pages])[:-1])
 
-    def _infer(self, forest: _Forest) -> tuple[np.ndarray, np.ndarray]:
-        """The marginals of every node, and of every node jointly with its parent."""
+    def _infer(self, forest: _Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every node's marginals, alone and jointly with its parent, and the log partition function of its subtree."""
         inside = row_sums(self.node_weights[forest.features], forest.feature_bounds)
         given_parent = np.zeros((len(inside), len(STATES), len(STATES)))
         for level in reversed(forest.levels):
@@ -73,14 +73,14 @@ class ContentModel:
             np.add.at(inside, forest.parent[level], message)
 
         # The message down to a child is its parent's belief, less what the child sent up.
-        marginals, _ = _normalize(inside)
+        marginals, log_partition = _normalize(inside)
         for level in forest.levels:
             marginals[level] = np.einsum("np,npc->nc", marginals[forest.parent[level]], given_parent[level])
-        return marginals, marginals[forest.parent][:, :, None] * given_parent
+        return marginals, marginals[forest.parent][:, :, None] * given_parent, log_partition
 
     @classmethod
     def train(
-        cls, pages: Sequence[list[Node]], main_texts: Sequence[str], steps: int = 60, penalty: float = 0.3
+        cls, pages: Sequence[list[Node]], main_texts: Sequence[str], steps: int = 80, penalty: float = 0.5
     ) -> ContentModel:
         """Maximise the likelihood of the states that each page's main text implies, with a penalty on large weights."""
         names = sorted({name for page in pages for of_node in node_features(page) for name in of_node})
@@ -92,17 +92,21 @@ class ContentModel:
         seen_pairs = seen[forest.parent][:, :, None] * seen[:, None, :] * is_child[:, None, None]
         owner, in_group = row_numbers(forest.feature_bounds), np.eye(len(_EDGE_GROUPS) + 1)[forest.edge]
 
-        edge_weights = np.zeros((len(_EDGE_GROUPS) + 1, len(STATES), len(STATES)))
-        model = cls(vocabulary, np.zeros((len(names) + 1, len(STATES))), edge_weights)
-        optimizer = Adam([model.node_weights, model.edge_weights], learning_rate=0.3, steps=steps)
-        for _ in range(steps):
-            marginals, pair_marginals = model._infer(forest)
-            by_feature = [np.bincount(forest.features, error[owner], len(names) + 1) for error in (marginals - seen).T]
-            optimizer.step(
-                np.column_stack(by_feature) + penalty * model.node_weights,
-                np.tensordot(in_group, pair_marginals - seen_pairs, (0, 0)) + penalty * model.edge_weights,
-            )
-        return model
+        def counts(marginals: np.ndarray, pair_marginals: np.ndarray) -> np.ndarray:
+            by_feature = [np.bincount(forest.features, of_state[owner], len(names) + 1) for of_state in marginals.T]
+            return np.append(np.column_stack(by_feature), np.tensordot(in_group, pair_marginals, (0, 0)))
+
+        def model_of(weights: np.ndarray) -> ContentModel:
+            of_nodes, of_edges = np.split(weights.reshape(-1, len(STATES)), [len(names) + 1])
+            return cls(vocabulary, of_nodes, of_edges.reshape(-1, len(STATES), len(STATES)))
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            *marginals, log_partition = model_of(weights)._infer(forest)
+            value = log_partition[~is_child].sum() - weights @ observed + penalty * weights @ weights / 2
+            return value, counts(*marginals) - observed + penalty * weights
+
+        observed = counts(seen, seen_pairs)
+        return model_of(minimize_convex(loss, np.sqrt(observed + 1), steps))
 
 
 def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +118,7 @@ def _normalize(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _states(page: list[Node], main_text: str) -> list[int]:
-    """Content is what holds main text, up to the lowest element that holds all of it; above that is the frame."""
+    """Content is what holds main text, up to the lowest container of all of it; above that is the frame."""
     blocks = [number for number, node in enumerate(page) if node.tag == TEXT]
     wanted = [" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)]
     held = [0] * len(page)
@@ -123,5 +127,6 @@ def _states(page: list[Node], main_text: str) -> list[int]:
             held[number] = 1
     for number in range(len(page) - 1, 0, -1):
         held[page[number].parent] += held[number]
-    article = max(number for number, node in enumerate(page) if held[number] == held[0] and node.tag != TEXT)
+    paragraphs = {node.parent for node in page if node.tag == TEXT and page[node.parent].blocks == 1} - {0}
+    article = max(n for n, node in enumerate(page) if held[n] == held[0] and node.tag != TEXT and n not in paragraphs)
     return [BOILERPLATE if not count else FRAME if number < article else CONTENT for number, count in enumerate(held)]

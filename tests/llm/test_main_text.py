@@ -30,7 +30,11 @@ wet,<br>said <a href="/mayor">the mayor</a>.<div class="ad-slot">Buy our boots t
 BARE = f"""<div>{MENU}</div>
 <div><div><h1>Flood</h1><div>{LONG}</div><p>Short.</p><p>{LONG}</p></div></div><div>{MENU}</div>"""
 IN_A_FORM = f'<form id="page"><div class="menu">{MENU}</div><div class="post"><h1>Flood</h1><p>{LONG}</div></form>'
+UNNAMED_COMMENTS = "<div><h3>Comments</h3>" + f"<div><b>Sam</b><p>{LONG[:200]}</p></div>" * 3 + "</div>"
 CASES = {
+    BARE + UNNAMED_COMMENTS: ["Flood", LONG, "Short.", LONG],
+    f"<main><article><p>{LONG}</p></article>{UNNAMED_COMMENTS}</main>": [LONG],
+    "<p>Just this.</p>": ["Just this."],
     SEMANTIC: ["Flood & fire", LONG, "It was very wet, said the mayor.", "Damage", "Two bridges", "One café", "End."],
     BARE: ["Flood", LONG, "Short.", LONG],
     IN_A_FORM: ["Flood", LONG],
