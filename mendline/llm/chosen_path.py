@@ -59,37 +59,30 @@ def find_leaves(sketches: DataFrame, forest: Forest, leaf_weight: int) -> DataFr
     A node is a leaf if its members weigh ``leaf_weight`` at most, or are so much alike that branching won't part
     them. Nodes are judged by aggregates alone, so none is ever gathered in a task.
     """
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))
-    branching = sketches.withColumn("node", F.explode(roots))
-    leaves = []
-    for depth in range(1, _MAX_DEPTH + 1):
-        members = _children(branching, forest.branches)
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), (F.sum("weight") > leaf_weight).alias("large"))
-        members, found = materialize_measured(
-            skew_join(members, nodes.where("size > 1").drop("size"), "node"), large=F.count_if("large")
-        )
-        leaves.append(members.where("not large"))
-        if not found["large"]:
-            break
-
-        large = members.where("large").drop("large")
-        similarities = large.join(sketches.drop("weight"), "id").groupBy("node").agg(_mean_similarity().alias("mean"))
-        branches_on = (F.col("mean") < forest.dense_similarity) & F.lit(depth < _MAX_DEPTH)
-        large, found = materialize_measured(
-            skew_join(large, similarities.select("node", branches_on.alias("open")), "node"), open=F.count_if("open")
-        )
-        leaves.append(large.where("not open"))
-        if not found["open"]:
-            break
-        branching = large.where("open").select("node", "id").join(sketches, "id")
+    is_large, several = F.sum("weight") > leaf_weight, F.count("*") > 1
+
+    def judged(members: DataFrame, is_open: Column) -> tuple[DataFrame, DataFrame | None]:
+        """The members of the nodes that are leaves, and those of the open ones, if there are any."""
+        nodes = members.groupBy("node").agg(F.when(several, is_open).alias("open")).dropna()
+        members, found = materialize_measured(skew_join(members, nodes, "node"), open=F.count_if("open"))
+        return members.where("not open"), members.where("open").drop("open") if found["open"] else None
+
+    # Nearly all sets end at the first level, so their sketches are spared its shuffle.
+    roots = sketches.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))))
+    small, large = judged(_children(roots, forest.branches).drop("sketch"), is_large)
+    leaves, members = [small], large and large.join(sketches.drop("weight"), "id")
+    while members:
+        may_branch = (_mean_similarity() < forest.dense_similarity) & F.lit(len(leaves) < _MAX_DEPTH)
+        ended, branching = judged(members, is_large & may_branch)
+        leaves.append(ended)
+        members = branching and _children(branching, forest.branches)
     return union_all(leaf.select("node", "id", "weight") for leaf in leaves)
 
 
 def _children(members: DataFrame, branches: int) -> DataFrame:
     selected = (F.pmod(F.hash("node", "branch", F.lit(draw)), SKETCH_TOKENS) for draw in range(_TOKENS_PER_BRANCH))
-    return members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches)))).select(
-        F.xxhash64("node", "branch", *map(_token, selected)).alias("node"), "id", "weight"
-    )
+    branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches))))
+    return branched.withColumn("node", F.xxhash64("node", "branch", *map(_token, selected))).drop("branch")
 
 
 def _token(number: Column) -> Column:

@@ -2,31 +2,29 @@
 
 1. Documents with equal sets are reduced to one, however many they are.
 2. Chosen-path trees over minwise sketches gather similar sets in leaves.
-3. The trees find much the same leaves, so leaves with the same most central member, their pivot, are merged.
-4. The members are compared exhaustively, on their full sets, in blocks of bounded weight. A block returns one link
-   per member, never its pairs. A group too heavy for one block is dealt over several, each with the pivot; only
-   members that this doesn't connect to the pivot go on to meet all the others, tile by tile.
-5. The connected components of the links are the groups.
+3. The members of each leaf are compared exhaustively, on their full sets.
+4. The connected components of the links are the groups.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendline.llm.arrays import pack, run_bounds
-from mendline.llm.batches import by_text_bytes, on_all_cores, whole_groups
+from mendline.llm.arrays import pack
+from mendline.llm.batches import by_text_bytes, on_all_cores
 from mendline.llm.bloom import without_ids
 from mendline.llm.chosen_path import Forest, find_leaves
-from mendline.llm.shingles import SKETCH_TOKENS, group_leaders, minwise_tokens, set_digests, shingle_sets
+from mendline.llm.components import smallest_connected
+from mendline.llm.leaf_comparison import LeafComparison
+from mendline.llm.shingles import SKETCH_TOKENS, minwise_tokens, set_digests, shingle_sets
 from mendline.llm.texts import whole_text
-from mendline.operators.graph import connected_components
-from mendline.operators.joins import narrow_to, salted_join, skew_join
-from mendline.scratch import materialize, materialize_measured, new_folder, scratch_scope
+from mendline.operators.joins import salted_join
+from mendline.scratch import materialize, new_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,7 +32,8 @@ class Nearness:
     """Documents are linked if their sets of ``shingle_words``-word shingles overlap by ``percent`` of their union.
 
     A link right at the threshold is found with probability ``recall``, and closer ones more surely. A block of
-    exhaustive comparison holds about ``block_shingles`` shingles or ``block_sets`` sets, whichever comes first.
+    exhaustive comparison holds about ``block_shingles`` shingles or ``block_sets`` sets, whichever comes first,
+    but two sets however large they are.
     """
 
     shingle_words: int = 5
@@ -46,6 +45,8 @@ class Nearness:
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or not 0 < self.recall < 1:
             raise ValueError("A shingle needs a word, percent lies in (0, 100] and recall in (0, 1)")
+        if not 2 <= self.block_sets <= self.block_shingles:
+            raise ValueError("A block holds at least two sets, and a shingle for each")
 
 
 def find_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -71,18 +72,18 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 
 def _verdicts(texts: DataFrame, nearness: Nearness) -> DataFrame:
-    steps = _Steps(nearness)
-    rows = materialize(on_all_cores(texts).mapInArrow(steps.sketch, "id long, size long, digest binary, sketch binary"))
+    sketch = partial(_sketch, nearness.shingle_words)
+    rows = materialize(on_all_cores(texts).mapInArrow(sketch, "id long, size long, digest binary, sketch binary"))
     distinct_sets = materialize(rows.dropna().groupBy("digest", "size", "sketch").agg(F.min("id").alias("id")))
-    weight = F.greatest("size", F.lit(nearness.block_shingles // nearness.block_sets)).alias("weight")
-    forest = Forest(nearness.percent / 100, nearness.recall)
-    groups = _merge_leaves(find_leaves(distinct_sets.select("id", weight, "sketch"), forest, nearness.block_shingles))
-
-    involved = materialize(groups.select("id").distinct())
-    candidates = materialize(narrow_to(texts, involved, "id").join(involved, "id", "left_semi"))
     firsts = distinct_sets.select("digest", F.col("id").alias("b"))
     copies = salted_join(rows.select("digest", F.col("id").alias("a")).dropna(), firsts, "digest", by="a")
-    components = connected_components(_links(groups, candidates, steps).select("a", "b").union(copies.select("a", "b")))
+
+    lightest, heaviest = (F.lit(nearness.block_shingles // sets) for sets in (nearness.block_sets, 2))
+    weight = F.least(F.greatest("size", lightest), heaviest).alias("weight")
+    forest = Forest(nearness.percent / 100, nearness.recall)
+    leaves = find_leaves(distinct_sets.select("id", weight, "sketch"), forest, nearness.block_shingles)
+    links = LeafComparison(nearness.shingle_words, nearness.percent, nearness.block_shingles).links(leaves, texts)
+    components = smallest_connected(materialize(links.union(copies.select("a", "b")).where("a != b")))
 
     component = F.coalesce("component", "id")
     return rows.join(components, rows["id"] == components["node"], "left").select(
@@ -93,75 +94,10 @@ def _verdicts(texts: DataFrame, nearness: Nearness) -> DataFrame:
     )
 
 
-def _merge_leaves(leaves: DataFrame) -> DataFrame:
-    """The distinct ``(pivot, id, weight)``. A leaf's pivot is its member that lies in the most leaves."""
-    ranked = leaves.withColumn("leaves", F.count("*").over(Window.partitionBy("id")))
-    pivots = ranked.groupBy("node").agg(F.min(F.struct(-F.col("leaves"), "id"))["id"].alias("pivot"))
-    return materialize(skew_join(leaves, pivots, "node").select("pivot", "id", "weight").distinct())
-
-
-def _links(groups: DataFrame, texts: DataFrame, steps: "_Steps") -> DataFrame:
-    """Links ``(a, b)`` that connect every two similar members of a group."""
-
-    def parts(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / steps.nearness.block_shingles)
-
-    def compare(blocks: DataFrame) -> DataFrame:
-        members = skew_join(blocks.select("block", "pivot", "id"), texts, "id")
-        pivot_first = members.repartition("block").sortWithinPartitions("block", F.col("id") != F.col("pivot"), "id")
-        return materialize(pivot_first.mapInArrow(steps.compare, "pivot long, a long, b long"))
-
-    def choice(count: Column | str) -> Column:
-        return F.pmod(F.xxhash64("id"), count)
-
-    sizes = groups.groupBy("pivot").agg(parts(F.col("weight")).alias("blocks"))
-    groups, found = materialize_measured(skew_join(groups, sizes, "pivot"), divided=F.count_if(F.col("blocks") > 1))
-    is_pivot = F.col("id") == F.col("pivot")
-    own_blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(choice("blocks")))
-    links = compare(groups.withColumn("part", F.explode(own_blocks)).withColumn("block", F.xxhash64("pivot", "part")))
-    if not found["divided"]:
-        return links
-
-    reached = links.where("b = pivot").select("pivot", F.col("a").alias("id"), F.lit(True).alias("reached"))
-    divided = groups.where("blocks > 1").join(reached, ["pivot", "id"], "left")
-    divided = divided.select("pivot", "id", "weight", (F.isnull("reached") & ~is_pivot).alias("loose"))
-    divided, found = materialize_measured(divided, loose=F.count_if("loose"))
-    if not found["loose"]:
-        return links
-
-    # Loose members fill the first strips of a group, and a tile pairs one of those with any strip.
-    loose, loose_strips, firm_strips = F.col("loose"), F.col("loose_strips"), F.col("firm_strips")
-    strips = divided.groupBy("pivot").agg(
-        parts(F.when(loose, F.col("weight")).otherwise(0)).alias("loose_strips"),
-        parts(F.when(~loose, F.col("weight")).otherwise(0)).alias("firm_strips"),
-    )
-    strip = F.when(loose, choice(loose_strips)).otherwise(loose_strips + choice(firm_strips))
-    partners = F.sequence(F.lit(0), F.when(loose, loose_strips + firm_strips).otherwise(loose_strips) - 1)
-    tiles = skew_join(divided, strips.where(loose_strips > 0), "pivot").withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("pivot", F.least(strip, "partner"), F.greatest(strip, "partner"))
-    return links.union(compare(tiles.withColumn("block", tile)))
-
-
-@dataclass(frozen=True)
-class _Steps:
-    """The steps that run in tasks, each from batches to batches."""
-
-    nearness: Nearness
-
-    def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_bytes(batches):
-            shingles, bounds = shingle_sets(batch["text"], self.nearness.shingle_words)
-            sketch = pack(minwise_tokens(shingles, bounds).ravel(), SKETCH_TOKENS * np.arange(len(bounds)))
-            yield pa.record_batch(
-                {"id": batch["id"], "size": np.diff(bounds), "digest": set_digests(shingles, bounds), "sketch": sketch}
-            )
-
-    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link each member of a block to the first member that it is connected with there."""
-        for batch in whole_groups(batches, "block"):
-            leaders = np.arange(len(batch))
-            for start, end in pairwise(run_bounds(batch["block"].to_numpy()).tolist()):
-                sets = shingle_sets(batch["text"][start:end], self.nearness.shingle_words)
-                leaders[start:end] = start + group_leaders(*sets, self.nearness.percent)
-            links = pa.record_batch({"pivot": batch["pivot"], "a": batch["id"], "b": batch["id"].take(leaders)})
-            yield links.filter(leaders != np.arange(len(batch)))
+def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_text_bytes(batches):
+        shingles, bounds = shingle_sets(batch["text"], shingle_words)
+        sketch = pack(minwise_tokens(shingles, bounds).ravel(), SKETCH_TOKENS * np.arange(len(bounds)))
+        yield pa.record_batch(
+            {"id": batch["id"], "size": np.diff(bounds), "digest": set_digests(shingles, bounds), "sketch": sketch}
+        )

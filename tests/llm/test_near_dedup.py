@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from mendline.llm.chosen_path import Forest
+from mendline.llm.components import smallest_connected
+from mendline.llm.leaf_comparison import LeafComparison
 from mendline.llm.near_dedup import Nearness, drop_near_duplicates, find_near_duplicates
 from mendline.llm.queries import near_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, prose, random_words, sorted_rows, with_clashes, words_of
@@ -63,6 +65,33 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, block_sets):
     assert sorted_rows(found.collect()) == brute_force(rows, 4)
 
 
+def test_a_large_group_just_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, tiles, tiled = random.Random(4), LeafComparison._tiles, []
+    base = random_words(chance, 200)
+    texts = [base, *(edited(chance, base, 7) for _ in range(1500))]
+    texts += [edited(chance, texts[-1], 2), base[:170], base[:140], base[:115]]
+    rows = list(enumerate(map(" ".join, texts)))
+
+    def counting(self, meetings):
+        tiled.append(tiles(self, meetings).count())
+        return tiles(self, meetings)
+
+    monkeypatch.setattr(LeafComparison, "_tiles", counting)
+    docs = documents(spark, rows).withColumnRenamed("doc_id", "id")
+    one_leaf = docs.selectExpr("0 AS node", "id", "1L AS weight")
+    components = dict(smallest_connected(LeafComparison(4, 80, 32).links(one_leaf, docs)).collect())
+    assert components == {doc_id: component for doc_id, _, component, _ in brute_force(rows, 4)}
+    assert tiled[0] < 3 * len(rows)
+
+
+def test_chains_and_stars_are_connected_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    chains = spark.range(6000).selectExpr("id AS a", "id + 3 AS b")
+    star = spark.range(-2000, -1).selectExpr("-1L AS a", "id AS b")
+    components = smallest_connected(chains.union(star).repartition(8))
+    assert dict(components.collect()) == {node: node % 3 if node >= 0 else -2000 for node in range(-2000, 6003)}
+
+
 def test_short_long_and_empty_texts_and_the_exact_threshold(spark):
     chance = random.Random(2)
     long, numbers = random_words(chance, 150_000), [str(number) for number in range(104)]
