@@ -3,15 +3,15 @@
 1. Winnowing picks a few anchors from each text, such that equal windows of words share one.
 2. Texts are joined on their anchors. Most anchors occur once, and nothing more is moved for them.
 3. The occurrences of a shared anchor are extended both ways, first within the batch that reads them. Of those that
-   match there, only one goes on to meet the occurrences from other batches. A frequent anchor is split into parts by
-   the windows that its seeds extend to, so equal windows still meet and no task holds all its occurrences.
+   match there, only one goes on to meet the occurrences from other batches. The seeds of a frequent anchor go on
+   as the whole windows that they extend to, so equal windows still meet and no task gets all its occurrences.
 4. Each text's matches are merged into maximal repeats and cut out.
 
 No pair of documents is ever formed, so a passage that a third of the corpus shares costs no more than its length.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from mendline.scratch import materialize
 _ROW = ["id", "version"]
 _ROW_SCHEMA = "id long, version int"
 _MATCH_SCHEMA = f"{_ROW_SCHEMA}, start int, end int"
-# A row is either a match that is already known, or a seed on its way to the others of its anchor's part.
+# A row is either a match that is already known, or a seed on its way to the others of its anchor.
 _ROUTED_SCHEMA = f"{_MATCH_SCHEMA}, anchor long, position int, left_words int, flanks binary"
 _EXTENSION_BYTES = 4 << 20
 _RESULT_SCHEMA = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start:int,end:int>>"
@@ -63,14 +63,14 @@ def remove_repeated_passages(
 
     seeds = materialize(on_all_cores(texts).mapInArrow(steps.seeds, f"{_ROW_SCHEMA}, seed int, anchor long"))
     shared = seeds.groupBy("anchor").count().where("count > 1")
-    parts = F.ceil(F.col("count") / max_seeds_per_anchor).cast("int").alias("parts")
+    frequent = (F.col("count") > max_seeds_per_anchor).alias("frequent")
     shared_seeds = salted_join(seeds, shared, "anchor", by="id").groupBy(*_ROW)
     matches = (
-        texts.join(shared_seeds.agg(F.collect_set(F.struct("seed", parts)).alias("seeds")), _ROW)
+        texts.join(shared_seeds.agg(F.collect_set(F.struct("seed", frequent)).alias("seeds")), _ROW)
         .mapInArrow(steps.extend_locally, _ROUTED_SCHEMA)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(steps.extend_parts, _MATCH_SCHEMA)
+        .mapInArrow(steps.extend_together, _MATCH_SCHEMA)
         .groupBy(*_ROW)
         .agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     )
@@ -92,39 +92,54 @@ class _Steps:
             yield _of_rows(batch, seeds.row, seed=number.astype(np.int32), anchor=seeds.anchor.view(np.int64))
 
     def extend_locally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The matches within each batch, and a seed per distinct window, addressed to that window's part."""
+        """The matches within each batch, and a seed for each of its distinct windows."""
         for batch in by_text_bytes(batches, _EXTENSION_BYTES):
             seeds = self._listed_seeds(batch)
             extensions, matches = self._extend(seeds)
-            seed, fingerprint = extensions.seed[extensions.first], extensions.fingerprint[extensions.first]
-            parts = batch["seeds"].flatten().field("parts").to_numpy()
-            seed, part = np.divmod(np.unique(seed << 32 | fingerprint.view(np.int64) % parts[seed]), 1 << 32)
-            anchor_of_part = pa.array(seeds["anchor"].to_numpy()[seed] ^ part)
+            frequent = batch["seeds"].flatten().field("frequent").to_numpy(zero_copy_only=False)[extensions.seed]
             routed = [
                 matches.append_column("anchor", matches["id"]),
-                seeds.take(seed).drop_columns("anchor").append_column("anchor", anchor_of_part),
+                seeds.take(np.unique(extensions.seed[extensions.first & ~frequent])),
+                self._as_whole_windows(seeds, extensions, extensions.first & frequent),
             ]
             yield from pa.concat_tables(map(pa.table, routed), promote_options="default").to_batches()
 
-    def extend_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All matches. Of a part that may go on in the next batch, only a seed per distinct window is carried over."""
-        carried: list[pa.RecordBatch] = []
+    def extend_together(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All matches. Of an anchor that may go on in the next batch, a seed per distinct window is carried over."""
+        whole_windows, carried = replace(self, anchor_words=self.window_words), []
         for batch in batches:
-            is_match = batch["start"].is_valid()
-            yield batch.filter(is_match).select([*_ROW, "start", "end"])
-            seeds = pa.concat_batches([*carried, batch.filter(pc.invert(is_match))])
-            extensions, matches = self._extend(seeds)
-            yield matches
-            part, firsts = seeds["anchor"].to_numpy(), extensions.seed[extensions.first]
-            carried = [seeds.take(np.unique(firsts[part[firsts] == part[-1:]]))]
+            yield batch.filter(batch["start"].is_valid()).select([*_ROW, "start", "end"])
+            arrived, carried = pa.concat_batches([*carried, batch]), []
+            is_whole = pc.equal(pc.binary_length(arrived["flanks"]), 0)
+            for steps, chosen in ((self, pc.invert(is_whole)), (whole_windows, is_whole)):
+                seeds = arrived.filter(chosen)
+                extensions, matches = steps._extend(seeds)
+                yield matches
+                anchor, firsts = seeds["anchor"].to_numpy(), extensions.seed[extensions.first]
+                carried.append(seeds.take(np.unique(firsts[anchor[firsts] == anchor[-1:]])))
+
+    @property
+    def _reach(self) -> int:
+        return self.window_words - self.anchor_words
+
+    def _as_whole_windows(self, seeds: pa.RecordBatch, extensions: Extensions, chosen: np.ndarray) -> pa.RecordBatch:
+        """The chosen extensions as seeds whose anchor is the whole window, and which need no flanks."""
+        seed = extensions.seed[chosen]
+        return _of_rows(
+            seeds,
+            seed,
+            anchor=extensions.fingerprint[chosen].view(np.int64),
+            position=(seeds["position"].to_numpy()[seed] - self._reach + extensions.after[chosen]).astype(np.int32),
+            left_words=np.zeros(len(seed), np.int32),
+            flanks=pa.repeat(b"", len(seed)),
+        )
 
     def _extend(self, seeds: pa.RecordBatch) -> tuple[Extensions, pa.RecordBatch]:
         """Also the spans of the matched windows, merged where neighbouring seeds are of one text."""
-        reach = self.window_words - self.anchor_words
         anchor, left_words = seeds["anchor"].to_numpy().view(np.uint64), seeds["left_words"].to_numpy()
-        extensions = extend_seeds(anchor, left_words, *unpack(seeds["flanks"], np.uint32), reach)
+        extensions = extend_seeds(anchor, left_words, *unpack(seeds["flanks"], np.uint32), self._reach)
         seed = extensions.seed[extensions.matched]
-        start = seeds["position"].to_numpy()[seed] - reach + extensions.after[extensions.matched]
+        start = seeds["position"].to_numpy()[seed] - self._reach + extensions.after[extensions.matched]
         texts = np.union1d(*(run_bounds(seeds[name].to_numpy()) for name in _ROW))
         text, start, end = _merge_spans(row_numbers(texts)[seed], start, start + self.window_words)
         return extensions, _of_rows(seeds, texts[text], start=start, end=end)
@@ -140,7 +155,7 @@ class _Steps:
         firsts = np.searchsorted(seeds.row, pc.list_parent_indices(batch["seeds"]).to_numpy())
         seeds = seeds[firsts + batch["seeds"].flatten().field("seed").to_numpy()]
         left = seeds.position - seeds.first
-        right = seeds.windows - 1 + self.window_words - self.anchor_words - left
+        right = seeds.windows - 1 + self._reach - left
         starts = np.column_stack([seeds.first, seeds.position + self.anchor_words])
         flanks = (hashes >> 32).astype(np.uint32)[ranges(starts.ravel(), np.column_stack([left, right]).ravel())]
         return _of_rows(
