@@ -90,6 +90,16 @@ class Shares:
     values: np.ndarray
     bounds: np.ndarray
 
+    def with_diluted(self, rows: np.ndarray, strength: float) -> Shares:
+        """Append the given rows again, as if neutral words made them ``1 / strength`` times as long."""
+        lengths = np.diff(self.bounds)
+        again = ranges(self.bounds[rows], lengths[rows])
+        return Shares(
+            np.append(self.entries, self.entries[again]),
+            np.append(self.values, strength * self.values[again]),
+            bounds_of(np.append(lengths, lengths[rows])),
+        )
+
 
 @dataclass(frozen=True)
 class SubwordClassifier:
@@ -122,15 +132,19 @@ class SubwordClassifier:
         steps: int = 200,
         learning_rate: float = 1.0,
         penalty: float = 1e-6,
+        dilution: float = 0.5,
     ) -> SubwordClassifier:
         """Fit the embeddings and the softmax jointly, by Adam on the cross-entropy of all texts at once.
 
         The penalty on each embedding's length drives those of little use to zero. One empty text of class 0 is
-        added, so that without any evidence nothing is put in class 1.
+        added, so that without any evidence nothing is put in class 1, and a copy of each text of class 1 at the
+        strength ``dilution``, so that a few telling words count in a long text too.
         """
         weights = np.random.default_rng(0).normal(size=(dimensions, 2))
         model = cls(vocabulary, np.zeros((len(vocabulary), dimensions)), weights, np.zeros(2))
-        labels, bounds = np.append(labels, 0), np.append(shares.bounds, shares.bounds[-1])
+        positive = np.flatnonzero(labels)
+        shares = shares.with_diluted(positive, dilution)
+        labels, bounds = np.r_[labels, labels[positive], 0], np.append(shares.bounds, shares.bounds[-1])
         text = row_numbers(bounds)
         optimizer = Adam([model.embeddings, model.weights, model.bias], learning_rate, steps)
         for _ in range(steps):
