@@ -47,10 +47,15 @@ class BloomFilter:
         return possible, absent
 
 
-def filter_of_keys(rows: DataFrame, key_hash: Column, count: int) -> BloomFilter:
-    """A filter of the keys of ``count`` rows."""
-    words = count // _KEYS_PER_WORD + 1
-    word, mask = _cell(key_hash, words)
+def id_hash() -> Column:
+    """The key under which :func:`filter_of_ids` knows a row. All null ids have the same one."""
+    return F.xxhash64(F.col("doc_id").cast("long"))
+
+
+def filter_of_ids(rows: DataFrame) -> BloomFilter:
+    """A filter of the ``doc_id`` of the rows, which are read twice."""
+    words = rows.count() // _KEYS_PER_WORD + 1
+    word, mask = _cell(id_hash(), words)
     return _stored(rows.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")), words)
 
 
@@ -78,13 +83,11 @@ def without_ids(docs: DataFrame, ids: DataFrame, max_broadcast_words: int = MAX_
 
     While a filter of the ids can be broadcast, only the documents that it matches are shuffled.
     """
-    ids, measured = materialize_measured(ids.select("doc_id"))
-    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
-    bloom = filter_of_keys(ids, id_hash, measured["rows"])
+    bloom = filter_of_ids(ids)
     if bloom.stored_words > max_broadcast_words:
-        return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-    suspects, others = bloom.split(docs, id_hash, max_broadcast_words)
-    return others.unionByName(suspects.join(ids, "doc_id", "left_anti"))
+        return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    suspects, others = bloom.split(docs, id_hash(), max_broadcast_words)
+    return others.unionByName(suspects.join(ids.select("doc_id"), "doc_id", "left_anti"))
 
 
 def _cell(key_hash: Column, words: int) -> tuple[Column, Column]:

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.llm.batches import on_all_cores
-from mendline.llm.bloom import MAX_BROADCAST_WORDS, BloomFilter, filter_of_repeats
+from mendline.llm.bloom import MAX_BROADCAST_WORDS, BloomFilter, filter_of_ids, filter_of_repeats, id_hash
 from mendline.llm.texts import single_spaced, whole_text
-from mendline.operators.frames import compute_once
 from mendline.operators.joins import salted_join
 from mendline.scratch import materialize, materialize_measured
 
@@ -39,19 +38,19 @@ def drop_exact_duplicates(docs: DataFrame, max_broadcast_words: int = MAX_BROADC
 
     Of rows that tie in text and id, any one stays. Each task sends on one row per text, however many copies it read.
     """
-    _, repeats = _first_pass(docs)
-    rows = compute_once(docs.select(F.struct("*").alias("document")), digest=_digest("document.text"))
-    suspects, single = repeats.split(rows, F.xxhash64("digest"), max_broadcast_words)
-    rank = F.struct(F.isnull("document.doc_id"), "document.doc_id")
-    firsts = suspects.groupBy("digest").agg(F.min_by("document", rank).alias("document"))
-    return single.unionByName(firsts).select("document.*")
+    digests, repeats = _first_pass(docs)
+    suspect_digests, _ = repeats.split(digests, F.xxhash64("digest"), max_broadcast_words)
+    # Telling the suspects by their ids spares all other texts a second digest.
+    suspects, single = filter_of_ids(suspect_digests).split(docs, id_hash(), max_broadcast_words)
+    first = F.min_by(F.struct("*"), F.struct(F.isnull("doc_id"), "doc_id"))
+    return single.unionByName(suspects.groupBy(_digest()).agg(first.alias("document")).select("document.*"))
 
 
 def _first_pass(docs: DataFrame) -> tuple[DataFrame, BloomFilter]:
     texts = on_all_cores(docs.select("doc_id", "text"))
-    digests, measured = materialize_measured(texts.select("doc_id", _digest("text").alias("digest")))
+    digests, measured = materialize_measured(texts.select("doc_id", _digest().alias("digest")))
     return digests, filter_of_repeats(digests, F.xxhash64("digest"), measured["rows"])
 
 
-def _digest(column: str) -> Column:
-    return F.unhex(F.sha2(single_spaced(whole_text(column)), 256))
+def _digest() -> Column:
+    return F.unhex(F.sha2(single_spaced(whole_text()), 256))
