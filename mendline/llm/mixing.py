@@ -12,9 +12,10 @@ from its rank in its source, and no task ever sees a whole source.
 import heapq
 import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ MAX_PERIOD = 1 << 16
 MAX_SOURCES = 1 << 16
 _DRAWS = 1 << 62
 _RANGES_PER_PARTITION = 16
+_STREAM_SCHEMA = "stream int, size long, share long, quota long, first_turn long, ranges int"
 
 
 def source_sizes(docs: DataFrame) -> dict[Hashable, int]:
@@ -81,7 +83,7 @@ def mix_sources(
     period, slots = sum(shares), earliest_deadline_first(shares)
 
     ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    streams = []
+    first_turns, streams = [0, *accumulate(shares)], []
     for stream, source in enumerate(sources):
         periods, rest = divmod(-(-total_docs // block_docs), period)
         quota = block_docs * (periods * shares[stream] + bisect_left(slots[stream], rest))
@@ -92,13 +94,14 @@ def mix_sources(
                 "size": sizes[source],
                 "share": shares[stream],
                 "quota": quota if max_epochs is None else min(quota, max_epochs * sizes[source]),
+                "first_turn": first_turns[stream],
                 "ranges": -(-ranges * sizes[source] // available),
             }
         )
     source_type = docs.select("source").dtypes[0][1]
-    streams = small_frame(spark, streams, f"name {source_type}, stream int, size long, share long, quota long, ranges int")
-    turns = [{"stream": s, "turn": turn, "offset": slot} for s, own in enumerate(slots) for turn, slot in enumerate(own)]
-    turns = small_frame(spark, turns, "stream int, turn long, offset long")
+    streams = small_frame(spark, streams, f"name {source_type}, {_STREAM_SCHEMA}")
+    turns = [{"turn": turn, "offset": slot} for turn, slot in enumerate(chain.from_iterable(slots))]
+    turns = small_frame(spark, turns, "turn long, offset long")
 
     place = F.col("epoch") * F.col("size") + F.col("rank")
     block, share = whole_quotient(place, block_docs), F.col("share")
@@ -118,8 +121,8 @@ def mix_sources(
         _rank_in_streams(docs, streams, seed)
         .where("rank < quota")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(turns), ["stream", "turn"])
+        .withColumn("turn", F.col("first_turn") + block % share)
+        .join(F.broadcast(turns), "turn")
         .select(*own_columns, *(column.alias(name) for name, column in added.items()))
         .where(F.col("position") < total_docs)
     )
@@ -152,7 +155,7 @@ def _rank_in_streams(docs: DataFrame, streams: DataFrame, seed: int) -> DataFram
     """Rank each source's documents by a hash of their id, with one shuffle of the rows.
 
     A source is cut into ranges of the hash in proportion to its size. The ranges are counted from ids alone, and
-    their number is bounded by the partitions and the sources, so their offsets can be broadcast.
+    their number is bounded by the partitions and the sources, so their offsets can be summed here and broadcast.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), _DRAWS)
     rows = (
@@ -160,7 +163,10 @@ def _rank_in_streams(docs: DataFrame, streams: DataFrame, seed: int) -> DataFram
         .join(F.broadcast(streams), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("range", F.floor(F.col("draw") / _DRAWS * F.col("ranges")))
     )
-    earlier = Window.partitionBy("stream").orderBy("range")
-    offsets = rows.groupBy("stream", "range").count().withColumn("first", F.sum("count").over(earlier) - F.col("count"))
+    ranked, offsets = Counter(), []
+    for stream, number, count in sorted(rows.groupBy("stream", "range").count().collect()):
+        offsets.append({"stream": stream, "range": number, "first": ranked[stream]})
+        ranked[stream] += count
+    offsets = small_frame(docs.sparkSession, offsets, "stream int, range long, first long")
     within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("draw"))
     return rows.join(F.broadcast(offsets), ["stream", "range"]).withColumn("rank", F.col("first") + within - 1)
