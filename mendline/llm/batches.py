@@ -20,8 +20,12 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
 
 
 def text_slices(texts: pa.Array, target_bytes: int) -> Iterator[slice]:
-    """Cut a column of texts into runs of rows with about equally many bytes."""
-    return balanced_slices(pc.binary_length(texts).to_numpy(), target_bytes)
+    """Cut a column of texts into runs of rows with about equally many bytes.
+
+    Afterwards Arrow's spare memory is given back, which an idle worker would otherwise keep from its executor.
+    """
+    yield from balanced_slices(pc.binary_length(texts).to_numpy(), target_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def by_text_bytes(batches: Iterable[pa.RecordBatch], target_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:

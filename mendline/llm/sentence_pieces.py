@@ -19,6 +19,7 @@ from mendline.llm.viterbi import segment
 from mendline.llm.words import SPACE, code_points, distinct_segments
 
 MAX_BATCHED_WORD = 256
+_PORTION_BYTES = 1 << 19
 _PADDING_STEP = 16
 _CHARACTERS_PER_MATRIX = 1 << 16
 # Appended to a model file, this turns off add_dummy_prefix and remove_extra_whitespaces in its normalizer_spec.
@@ -43,9 +44,9 @@ def encode_pieces(docs: DataFrame, model_file: str | os.PathLike, batch_bytes: i
         encoder = PieceEncoder(model)
         for texts in batches:
             for rows in text_slices(texts, batch_bytes):
-                ids = encoder.encode(texts[rows])
-                round_trip = pc.equal(decode(model, ids), texts[rows].cast(pa.binary()))
-                yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+                for portion, ids in encoder.encode(texts[rows]):
+                    round_trip = pc.equal(decode(model, ids), portion.cast(pa.binary()))
+                    yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
     both = F.col("ids")
     added = {"ids": both["ids"], "n_tokens": F.size(both["ids"]).cast("long"), "round_trip": both["round_trip"]}
@@ -75,14 +76,22 @@ class PieceEncoder:
         self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model.proto)
         self._for_long_words = sentencepiece.SentencePieceProcessor(model_proto=model.proto + _KEEP_SPACES_AS_GIVEN)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """The texts in small portions, each with its ids. Only the distinct words of all are held at once."""
+        portions = [texts[rows] for rows in text_slices(texts, _PORTION_BYTES)]
+        words, numbers, bounds = zip(*map(self._words_of, portions))
+        of_all = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        word_ids = self._encode_words(of_all.dictionary)
+        for portion, first, own_numbers, own_bounds in zip(portions, bounds_of([*map(len, words)]), numbers, bounds):
+            ids = word_ids.take(of_all.indices.take(first + own_numbers))
+            yield portion, list_array(ids.values, ids.offsets.to_numpy()[own_bounds])
+
+    def _words_of(self, texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
         normalized = [self._normalizer.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         data, text_bounds = unpack(pa.array(normalized, pa.string()))
         starts_word = data == SPACE
         starts_word[1:] &= data[:-1] != SPACE
-        words, numbers, bounds = distinct_segments(data, text_bounds, starts_word)
-        ids = self._encode_words(words).take(numbers)
-        return list_array(ids.values, ids.offsets.to_numpy()[bounds])
+        return distinct_segments(data, text_bounds, starts_word)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Long words are few, so they are padded to fewer widths. Sorting makes neighbours probe the same keys."""
