@@ -71,10 +71,11 @@ def parse_page(html: str) -> list[Node]:
 def node_features(nodes: list[Node]) -> list[list[str]]:
     """The names of the features that each node has."""
     page_chars, features = max(nodes[0].chars, 1), []
-    marked = {cue for node in nodes if node.context <= MAIN_CUES for cue in node.cues}
+    cues = {cue for node in nodes if node.context <= MAIN_CUES for cue in node.cues}
+    marker = "article" if "article" in cues else "main"
     for node, side in zip(nodes, _sides(nodes)):
         kind, chars = TEXT if node.tag == TEXT else "element", max(node.chars, 1)
-        place = ("in" if min(marked) in node.context else "out") if marked else "unmarked"
+        place = ("in" if marker in node.context else "out") if cues else "unmarked"
         features.append(
             [
                 f"tag {node.tag}",
@@ -122,17 +123,16 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("#root", parent=0, depth=0)]
         self._path = [0]
         self._open: Counter[str] = Counter()
-        self._unread: list[str] = []
+        self._unread = ""
+        self._open_in_unread: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
         self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread:
-            if tag == self._unread[-1] or tag in ("script", "style"):
-                self._unread.append(tag)
-        elif tag in _UNREAD:
-            self._unread.append(tag)
+        if self._unread or tag in _UNREAD:
+            self._unread = self._unread or tag
+            self._open_in_unread[tag] += 1
         elif tag == "br":
             self._parts.append(" ")
         elif tag in ("hr", "html", "head", "body"):
@@ -146,12 +146,14 @@ class _TreeBuilder(HTMLParser):
             self._start(Node(tag, self._path[-1], len(self._path), _cues(tag, attrs), has_title=tag in ("h1", "main")))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread:
-            if tag == self._unread[-1]:
-                self._unread.pop()
+        if self._open_in_unread[tag]:
+            self._open_in_unread[tag] -= 1
+            if not self._open_in_unread[self._unread]:
+                self._resume_reading()
         elif tag == "a":
             self._in_link = False
         elif self._open[tag]:
+            self._resume_reading()
             self._end_block()
             self._in_link = False
             while self._end_element() != tag:
@@ -174,6 +176,10 @@ class _TreeBuilder(HTMLParser):
         while len(self._path) > 1:
             self._end_element()
 
+    def _resume_reading(self) -> None:
+        self._unread = ""
+        self._open_in_unread.clear()
+
     def _start(self, node: Node) -> None:
         self._open[node.tag] += 1
         self._path.append(len(self.nodes))

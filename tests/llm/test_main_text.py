@@ -6,6 +6,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from mendline.llm.html_tree import node_features, parse_page
 from mendline.llm.main_text import extract_main_text, starter_labels, train_content_model
@@ -35,6 +37,7 @@ CASES = {
     BARE + UNNAMED_COMMENTS: ["Flood", LONG, "Short.", LONG],
     f"<main><article><p>{LONG}</p></article>{UNNAMED_COMMENTS}</main>": [LONG],
     "<p>Just this.</p>": ["Just this."],
+    f"<nav><button>Never closed</nav><div><noscript><div>No</div>script</noscript><p>{LONG}</div>": [LONG],
     SEMANTIC: ["Flood & fire", LONG, "It was very wet, said the mayor.", "Damage", "Two bridges", "One café", "End."],
     BARE: ["Flood", LONG, "Short.", LONG],
     IN_A_FORM: ["Flood", LONG],
@@ -66,6 +69,12 @@ def test_the_article_is_all_that_remains(spark, model):
     assert sorted_rows(extracted.select("page_id", "text", "n_chars", "node").collect()) == sorted_rows(expected)
 
 
+@given(st.lists(st.sampled_from([*"<>/&#;![-]=\"' x9\0", "<p>", "<td>", "</div>", "<div ", "<style>", "<svg>"])))
+def test_any_markup_gives_a_tree(parts):
+    tree = parse_page("".join(parts))
+    assert len(node_features(tree)) == len(tree) and all(node.parent < n for n, node in enumerate(tree) if n)
+
+
 def test_blocks_of_unseen_layouts_are_judged_accurately(model):
     unseen = list(example_pages(200, seed=99))
     trees = [parse_page(page) for page, _ in unseen]
