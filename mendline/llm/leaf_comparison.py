@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +44,6 @@ class LeafComparison:
     def links(self, leaves: DataFrame, texts: DataFrame) -> DataFrame:
         """Links ``(a, b)`` that connect every two similar members of the ``(node, id, weight)`` leaves."""
         groups = self._merge(leaves)
-        texts = materialize(narrow_to(texts, groups, "id").join(groups, "id", "left_semi").distinct())
-
         blocks, is_pivot = F.col("blocks"), F.col("id") == F.col("pivot")
         defines_core = is_pivot | (F.pmod(F.hash("id"), _CORE_FRACTION * blocks) == 0)
         is_indexed = blocks > _MOST_BLOCKS_UNINDEXED
@@ -58,11 +57,13 @@ class LeafComparison:
             }
         )
         is_loose = F.col("goes_on") & (F.col("leader") != F.col("pivot"))
-        compared, found = materialize_measured(self._compare(dealt, texts), loose=F.count_if(is_loose))
+        compared = self._compare(dealt, narrow_to(texts, groups, "id"))
+        compared, found = materialize_measured(compared, loose=F.count_if(is_loose))
         if found["loose"]:
-            tiles = self._tiles(self._meetings(compared.where("goes_on").withColumn("loose", is_loose)))
+            members = compared.where("goes_on").withColumn("loose", is_loose)
+            tiles = self._tiles(self._meetings(members))
             tiles = tiles.withColumns({"indexed": F.lit(False), "in_core": F.lit(True), "goes_on": F.lit(False)})
-            compared = compared.union(self._compare(tiles, texts))
+            compared = compared.union(self._compare(tiles, members.select("id", "pivot", "text")))
         return compared.select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
     def _merge(self, leaves: DataFrame) -> DataFrame:
@@ -78,11 +79,11 @@ class LeafComparison:
 
         Two similar members either share a shingle outside their group's core, and each such shingle has a meeting, or
         they share enough inside it. For that, each class of sizes has a meeting, in which those seek whose shingles
-        in the core would suffice for a partner of that size.
+        in the core would suffice for a partner of that size. A group that isn't indexed is a single meeting.
         """
 
         def size_class(size: Column) -> Column:
-            return F.floor(F.when(F.col("indexed"), _CLASSES_PER_DOUBLING).otherwise(0) * F.log2(size))
+            return F.floor(_CLASSES_PER_DOUBLING * F.log2(size))
 
         def meeting(kind: str, key: Column, seeks: Column | bool, offers: bool) -> Column:
             name = F.xxhash64("pivot", F.lit(kind), key)
@@ -97,37 +98,41 @@ class LeafComparison:
             F.transform(sought.otherwise(F.array()), lambda number: meeting("size", number, True, False)),
             F.array(meeting("size", size_class(size), False, True)),
         )
+        attended = F.when(F.col("indexed"), attended).otherwise(F.array(meeting("all", F.lit(0), loose, True)))
         return members.select("id", "pivot", "weight", F.inline(attended))
 
     def _tiles(self, meetings: DataFrame) -> DataFrame:
         """Cut both sides of each meeting into strips; every two strips of opposite sides are a ``block``.
 
-        The shingles around one edit have the same holders, so a meeting is named by its members and held once.
+        Members that both seek and offer are on the seeking side, whose strips then meet each other too. The shingles
+        around one edit have the same holders, so a meeting is named by its members and held once.
         """
         seeks, offers, rows, columns = map(F.col, ["seeks", "offers", "rows", "columns"])
         shapes = meetings.groupBy("meeting").agg(
             self._blocks_for(seeks).alias("rows"),
-            self._blocks_for(offers).alias("columns"),
+            self._blocks_for(~seeks).alias("columns"),
             F.sum(F.xxhash64("id", seeks, offers).cast("decimal(38,0)")).alias("name"),
-            (F.min("id") < F.max("id")).alias("several"),
+            ((F.min("id") < F.max("id")) & F.bool_or(seeks) & F.bool_or(offers)).alias("needed"),
         )
 
         def block(row: Column, column: Column) -> Column:
             return F.xxhash64("name", row, column)
 
-        along_row = F.when(seeks, F.transform(_all_of(columns), lambda column: block(_one_of(rows), column)))
-        along_column = F.when(offers, F.transform(_all_of(rows), lambda row: block(row, _one_of(columns))))
-        own_blocks = F.explode(F.flatten(F.array_compact(F.array(along_row, along_column)))).alias("block")
-        held = skew_join(meetings, shapes.where(F.col("several") & (rows > 0) & (columns > 0)), "meeting")
-        return held.select(own_blocks, "id", "pivot", "weight").distinct()
+        own_row = _one_of(rows)
+        across = F.transform(_all_of(columns), lambda column: block(own_row, column))
+        among = F.transform(_all_of(rows), lambda row: block(F.least(row, own_row), columns + F.greatest(row, own_row)))
+        down = F.transform(_all_of(rows), lambda row: block(row, _one_of(columns)))
+        own_blocks = F.explode(F.when(~seeks, down).when(offers, F.concat(across, among)).otherwise(across))
+        held = skew_join(meetings, shapes.where("needed"), "meeting")
+        return held.select(own_blocks.alias("block"), "id", "pivot", "weight").distinct()
 
     def _blocks_for(self, members: Column) -> Column:
         return F.ceil(F.sum(F.when(members, F.col("weight")).otherwise(0)) / self.block_weight)
 
     def _compare(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        by_block = skew_join(members, texts, "id").repartition("block")
+        by_block = skew_join(members, texts, texts.drop("text").columns).repartition("block").distinct()
         pivot_first = by_block.sortWithinPartitions("block", F.col("id") != F.col("pivot"), "id")
-        schema = f"{members.select(*_CARRIED).schema.toDDL()}, leader long, size long, outside array<long>"
+        schema = f"{members.select(*_CARRIED).schema.toDDL()}, leader long, size long, outside array<long>, text string"
         return pivot_first.mapInArrow(partial(_compare_blocks, self.shingle_words, self.percent), schema)
 
 
@@ -149,6 +154,7 @@ def _compare_blocks(shingle_words: int, percent: int, batches: Iterator[pa.Recor
                 "leader": batch["id"].take(np.concatenate(leaders)),
                 "size": np.concatenate(sizes),
                 "outside": pa.concat_arrays(outside),
+                "text": pc.if_else(batch["goes_on"], batch["text"], None),
             }
         )
 
@@ -158,4 +164,4 @@ def _one_of(count: Column) -> Column:
 
 
 def _all_of(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
