@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections import Counter
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendline.llm.sampling import sample_rows
+from mendline.llm.texts import let
 from mendline.operators.frames import union_all
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-", "+/=")
@@ -55,8 +55,9 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that the token is random. Characters outside the alphabet give none."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(F.array_compact(_transitions(token)), F.lit(0.0), lambda total, pair: total + table[pair])
+        pairs = F.array_compact(_transitions(token))
+        table = F.expr(f"array({', '.join(f'{ratio}D' for ratio in self.log_ratios)})")
+        return let(table, lambda ratios: F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + ratios[pair]))
 
 
 def labelled_samples(docs: DataFrame, max_docs: int = 300, max_identifiers: int = 5_000) -> DataFrame:
