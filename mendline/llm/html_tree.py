@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import Any
+
+from mendline.llm.page_cues import MAIN_CUES, Attributes, announces_comments, element_cues, is_hidden, without_anchor
 
 TEXT = "#text"
 # Elements that stay within a line of text, that hold no text for a reader, and that have no end tag.
@@ -16,23 +19,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # The open elements that a start tag ends without saying so. Every block element ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"tr", "td", "th"}}
-# Words in tag names, classes, ids and roles, by what they suggest. How much they count is learned.
-_CUE_WORDS = {
-    "article": "article entry post story",
-    "main": "content main",
-    "header": "header masthead",
-    "footer": "contentinfo copyright footer legal",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
-    "aside": "aside complementary recommended related share sharing side sidebar social tags widget",
-    "advert": "ad ads advert advertisement adverts banner promo sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog gdpr hidden modal notice popup",
-    "form": "form login newsletter search signup subscribe",
-    "comments": "comment comments discussion replies reply respond responses",
-}
-MAIN_CUES = frozenset({"article", "main"})
-_CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HEADINGS = frozenset(f"h{rank}" for rank in range(1, 7))
+# What follows a heading up to the next of its rank, as an element that the markup leaves unsaid.
+_SECTION_UNDER = {f"h{rank}": f"#under-h{rank}" for rank in range(2, 7)}
+_ENDED_BY |= {f"h{rank}": {f"#under-h{lower}" for lower in range(rank, 7)} for rank in range(1, 7)}
+# Elements that hold running text, within which a custom element is inline.
+_RUNNING_TEXT = _HEADINGS | {"p"}
 _CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
 # Python refuses to read a number of thousands of digits, and none that long names a character.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -40,7 +32,10 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 @dataclass(slots=True)
 class Node:
-    """An element or a text block. The counts cover all below it, and ``context`` has the cues from above it too."""
+    """An element or a text block. The counts cover all below it, and ``context`` has the cues from above it too.
+
+    ``plain_chars`` leaves out the parts that are named as something other than content and hold no title.
+    """
 
     tag: str
     parent: int
@@ -50,6 +45,7 @@ class Node:
     text: str = ""
     chars: int = 0
     link_chars: int = 0
+    plain_chars: int = 0
     blocks: int = 0
     has_title: bool = False
 
@@ -64,6 +60,9 @@ def parse_page(html: str) -> list[Node]:
         # An element around the title and most of the text is a wrapper, whatever else its name suggests.
         if node.has_title and 2 * node.chars > nodes[0].chars:
             node.cues &= MAIN_CUES if node.tag != "header" else {"header"}
+        # Long comments can outweigh an article, so its wrappers are also told by their share of the plain text.
+        elif node.has_title and 2 * node.plain_chars > nodes[0].plain_chars:
+            node.cues &= MAIN_CUES | {"header"} | element_cues(node.tag, [])
         node.context = nodes[node.parent].context | node.cues
     return nodes
 
@@ -122,6 +121,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("#root", parent=0, depth=0)]
         self._path = [0]
+        self._attributes: list[Attributes] = [[]]
         self._open: Counter[str] = Counter()
         self._unread = ""
         self._open_in_unread: Counter[str] = Counter()
@@ -129,8 +129,9 @@ class _TreeBuilder(HTMLParser):
         self._link_chars = 0
         self._in_link = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unread or tag in _UNREAD:
+    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
+        is_inline = tag in _INLINE or ("-" in tag and self.nodes[self._path[-1]].tag in _RUNNING_TEXT)
+        if self._unread or tag in _UNREAD or (is_inline and _interrupts_text(tag, attrs)):
             self._unread = self._unread or tag
             self._open_in_unread[tag] += 1
         elif tag == "br":
@@ -139,11 +140,11 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag not in _INLINE and tag not in _VOID:
+        elif not is_inline and tag not in _VOID:
             self._end_block()
             while (current := self.nodes[self._path[-1]].tag) == "p" or current in _ENDED_BY.get(tag, ()):
                 self._end_element()
-            self._start(Node(tag, self._path[-1], len(self._path), _cues(tag, attrs), has_title=tag in ("h1", "main")))
+            self._start(tag, attrs, cues=element_cues(tag, attrs), has_title=tag in ("h1", "main"))
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_in_unread[tag]:
@@ -156,8 +157,10 @@ class _TreeBuilder(HTMLParser):
             self._resume_reading()
             self._end_block()
             self._in_link = False
-            while self._end_element() != tag:
+            while (ended := self._end_element()).tag != tag:
                 pass
+            if tag in _SECTION_UNDER and ended.blocks == 1:
+                self._heed_heading(ended, self.nodes[-1].text)
 
     def handle_data(self, data: str) -> None:
         if not self._unread:
@@ -180,36 +183,44 @@ class _TreeBuilder(HTMLParser):
         self._unread = ""
         self._open_in_unread.clear()
 
-    def _start(self, node: Node) -> None:
-        self._open[node.tag] += 1
-        self._path.append(len(self.nodes))
-        self.nodes.append(node)
+    def _heed_heading(self, heading: Node, text: str) -> None:
+        """A subheading can announce the readers' comments, or show that the id of its section only names a topic."""
+        section = self.nodes[heading.parent]
+        if announces_comments(text):
+            heading.cues |= {"comments"}
+            self._start(_SECTION_UNDER[heading.tag], [], cues=frozenset({"comments"}))
+        elif section.tag == "section" and section.blocks == 1:
+            section.cues = element_cues(section.tag, without_anchor(self._attributes[-1], text))
+
+    def _start(self, tag: str, attributes: Attributes, **details: Any) -> None:
+        self.nodes.append(Node(tag, self._path[-1], len(self._path), **details))
+        self._open[tag] += 1
+        self._path.append(len(self.nodes) - 1)
+        self._attributes.append(attributes)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            counts = {"chars": len(text), "link_chars": min(self._link_chars, len(text)), "blocks": 1}
-            self._start(Node(TEXT, self._path[-1], len(self._path), text=text, **counts))
+            counts = {"chars": len(text), "plain_chars": len(text), "link_chars": min(self._link_chars, len(text))}
+            self._start(TEXT, [], text=text, blocks=1, **counts)
             self._end_element()
         self._parts, self._link_chars = [], 0
 
-    def _end_element(self) -> str:
-        node = self.nodes[self._path.pop()]
+    def _end_element(self) -> Node:
+        node, attributes = self.nodes[self._path.pop()], self._attributes.pop()
         self._open[node.tag] -= 1
         if not node.chars:
-            return self.nodes.pop().tag
+            return self.nodes.pop()
+        if node.cues and node.blocks == 1 and node.tag in _HEADINGS:
+            node.cues = element_cues(node.tag, without_anchor(attributes, self.nodes[-1].text))
         parent = self.nodes[node.parent]
         parent.chars += node.chars
         parent.link_chars += node.link_chars
+        parent.plain_chars += node.plain_chars if node.has_title or node.cues <= MAIN_CUES else 0
         parent.blocks += node.blocks
         parent.has_title |= node.has_title
-        return node.tag
+        return node
 
 
-def _cues(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
-    names = tag.split("-")
-    for name, value in attributes:
-        if name in ("class", "id", "role", "itemprop"):
-            names += _NAME_PART.findall(value or "")
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
-            names.append("hidden")
-    return frozenset(_CUES[word] for word in map(str.lower, names) if word in _CUES)
+def _interrupts_text(tag: str, attributes: Attributes) -> bool:
+    """Whether an inline element is hidden or an advert. It is no block of its own, so the text closes around it."""
+    return bool(attributes) and (is_hidden(attributes) or "advert" in element_cues(tag, attributes))

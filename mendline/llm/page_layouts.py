@@ -46,7 +46,7 @@ class _Page:
             return "".join(map(self._part, self._chance.sample(list(_MARKUP)[1:], 3)))
         before = self._some("header", "menu", "notice", "advert")
         after = self._some("aside", "form", "advert", "footer")
-        middle = self._article() + self._some("aside", "comments")
+        middle = self._article() + (self._teasers() if self._often(0.2) else "") + self._some("aside", "comments")
         if self._often(0.4):
             middle = _element("main" if self._style == "tags" else "div", middle)
         body = before + middle + after
@@ -61,6 +61,9 @@ class _Page:
                 parts.append(self._insert())
             if self._style != "bare" and self._often(0.15):
                 parts.append(self._part(self._chance.choice(list(_MARKUP)[2:])))
+            if self._style != "bare" and self._often(0.1):
+                _, name = _MARKUP[self._chance.choice(["advert", "notice", "aside", "comments"])]
+                parts.append(_element("p", self._words(12), f' class="{name}"'))
         body, wrapper = "".join(parts), self._chance.choice(["div", "section"])
         if self._often(0.4):
             step = len(parts) if self._style == "bare" or self._often(0.5) else 2
@@ -69,6 +72,13 @@ class _Page:
             return _element("div", title + body) if self._often(0.7) else title + body
         return self._marked("article", (self._marked("header", title) if self._often(0.3) else title) + body)
 
+    def _teasers(self) -> str:
+        """Other articles' linked titles and first words, marked up as articles are."""
+        titles = (_element("h3", f'<a href="#">{self._words(4)}</a>') for _ in range(self._chance.randint(2, 4)))
+        teasers = [title + _element("p", self._words(min(self._typical_words, 10))) for title in titles]
+        marked = (_element("div", each) if self._style == "bare" else self._marked("article", each) for each in teasers)
+        return _element(self._chance.choice(["div", "section"]), _element("h2", self._words(2)) + "".join(marked))
+
     def _insert(self) -> str:
         outer, inner = self._chance.choice([*_NESTINGS, (None, None)])
         if outer is None:

@@ -33,7 +33,9 @@ BARE = f"""<div>{MENU}</div>
 <div><div><h1>Flood</h1><div>{LONG}</div><p>Short.</p><p>{LONG}</p></div></div><div>{MENU}</div>"""
 IN_A_FORM = f'<form id="page"><div class="menu">{MENU}</div><div class="post"><h1>Flood</h1><p>{LONG}</div></form>'
 UNNAMED_COMMENTS = "<div><h3>Comments</h3>" + f"<div><b>Sam</b><p>{LONG[:200]}</p></div>" * 3 + "</div>"
+TEASERS = '<article><h3><a href="/fire">Fire</a></h3><p>The mill burned down.</p></article>' * 4
 CASES = {
+    f"<main><article><h1>Flood</h1><p>{LONG}</article><section><h2>More</h2>{TEASERS}": ["Flood", LONG],
     BARE + UNNAMED_COMMENTS: ["Flood", LONG, "Short.", LONG],
     f"<main><article><p>{LONG}</p></article>{UNNAMED_COMMENTS}</main>": [LONG],
     "<p>Just this.</p>": ["Just this."],
@@ -51,6 +53,27 @@ CASES = {
     None: [],
 }
 
+STORY, STORY_BLOCKS = f"<h1>Flood</h1><p>{LONG}</p><p>{LONG}</p>", ["Flood", LONG, LONG]
+REPLIES = f"<p>I saw it too. {LONG}</p>" * 8
+# Markup around the story, and after it within its article, with the blocks that belong to the main text there.
+MISLEADING_WRAPPERS = [
+    '<article class="post has-comments tag-social category-legal">{}</article>',
+    '<div class="content with-sidebar no-ads"><div class="post">{}</div></div>',
+    '<div class="content-sidebar-wrap"><article>{}</article></div>',
+]
+ENDINGS = {
+    f'<h2 id="side-effects">Side effects</h2><p>{LONG}</p>': ["Side effects", LONG],
+    f'<section id="search-and-rescue"><h2>Search and rescue</h2><p>{LONG}</p></section>': ["Search and rescue", LONG],
+    f'<div class="commentary"><h2>Discussion</h2><p>{LONG}</p></div>': ["Discussion", LONG],
+    '<p>It was <span style="display:none">never </span><x-term>very</x-term> wet.</p>': ["It was very wet."],
+    '<pre><code>x <span class="token comment"># note</span></code></pre>': ["x # note"],
+    '<span class="ad">Buy boots.</span><a class="sponsored" href="/x">Buy <b>hats</b>.</a><p>End.</p>': ["End."],
+    '<p class="advertising">Buy our boots today.</p><ins class="adslot">Ad</ins><p>End.</p>': ["End."],
+    f'<ol class="commentlist"><li>{REPLIES}</ol>': [],
+    f"<section><h2>Comments</h2><article>{REPLIES}</article></section>": [],
+    f"<h3>8 Kommentare</h3><h4>Sam</h4>{REPLIES}<h3>Update</h3><p>{LONG}</p>": ["Update", LONG],
+}
+
 
 def pages(spark, rows):
     rows = [{"page_id": page_id, "html": page} for page_id, page in rows]
@@ -69,7 +92,27 @@ def test_the_article_is_all_that_remains(spark, model):
     assert sorted_rows(extracted.select("page_id", "text", "n_chars", "node").collect()) == sorted_rows(expected)
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;![-]=\"' x9\0", "<p>", "<td>", "</div>", "<div ", "<style>", "<svg>"])))
+def blocks_of(spark, model, htmls):
+    extracted = extract_main_text(pages(spark, enumerate(htmls)), model)
+    return [row.text.split("\n\n") for row in sorted(extracted.select("page_id", "text").collect())]
+
+
+def test_an_article_shorter_than_its_comments_survives_misleading_class_names(spark, model):
+    page = f'<nav>{MENU}</nav>{{}}<div class="comments">{REPLIES}</div>'
+    htmls = [page.format(wrapper.format(STORY)) for wrapper in MISLEADING_WRAPPERS]
+    htmls.append(f"<div>{MENU}</div><div><div>{STORY}</div><div><h3>8 Comments</h3>{REPLIES}</div></div>")
+    assert blocks_of(spark, model, htmls) == [STORY_BLOCKS] * len(htmls)
+
+
+def test_sections_stay_and_adverts_and_comments_go_within_an_article(spark, model):
+    htmls = [f"<nav>{MENU}</nav><article>{STORY}{ending}</article>" for ending in ENDINGS]
+    assert blocks_of(spark, model, htmls) == [STORY_BLOCKS + blocks for blocks in ENDINGS.values()]
+
+
+TAGS = ["<p>", "<td>", "</div>", "<div ", "<style>", "<svg>", "<section id>", "<h2 id=ad>", "</h2>", "<i hidden>"]
+
+
+@given(st.lists(st.sampled_from([*"<>/&#;![-]=\"' x9\0", *TAGS, "<h2>Comments</h2>"])))
 def test_any_markup_gives_a_tree(parts):
     tree = parse_page("".join(parts))
     assert len(node_features(tree)) == len(tree) and all(node.parent < n for n, node in enumerate(tree) if n)
