@@ -5,29 +5,32 @@ slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot t
 earliest deadline. That meets all deadlines, so after any number of slots each source is less than one block away
 from its target (Baruah et al., "Proportionate Progress", 1996).
 
-With rational weights the order repeats, so only one period of it is laid out. A document's position then follows
-from its rank in its source, and no task ever sees a whole source.
+Each task lays out one range of the slots, starting from just the state that the slots before it leave. A document's
+position then follows from its rank in its source, and no task ever sees a whole source.
 """
 
 import heapq
 import math
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendline.operators.frames import small_frame
 from mendline.operators.ordering import whole_quotient
+from mendline.session import task_count
 
-MAX_PERIOD = 1 << 16
 MAX_SOURCES = 1 << 16
 _DRAWS = 1 << 62
 _RANGES_PER_PARTITION = 16
-_STREAM_SCHEMA = "stream int, size long, share long, quota long, first_turn long, ranges int"
+_BATCH_SLOTS = 1 << 15
+_STREAM_SCHEMA = "stream int, size long, weight double, quota long, ranges int"
+_SCHEDULE_COLUMNS = ("stream", "block", "release", "deadline", "slot")
 
 
 def source_sizes(docs: DataFrame) -> dict[Hashable, int]:
@@ -65,7 +68,7 @@ def mix_sources(
 
     Adds each document's ``position`` in the mixture, its ``epoch``, its source's ``weight``, and the ``block``,
     ``release``, ``deadline`` and ``slot`` that led to the position; all count from 0. Weights are scaled to sum to
-    1, and rounded to about ``1 / MAX_PERIOD`` unless they are fractions of a smaller denominator.
+    1 and never rounded, so a source whose target is a whole number of blocks gets exactly that many.
 
     A source with more documents than its share leaves out the end of its shuffled stream. One with fewer starts
     another epoch, or after ``max_epochs`` leaves its positions empty. A source without a positive weight is left
@@ -80,40 +83,31 @@ def mix_sources(
     sources, available = sorted(sizes, key=repr), sum(sizes.values())
     total_docs = available if total_docs is None else total_docs
     shares = _whole_shares([weights[source] for source in sources])
-    period, slots = sum(shares), earliest_deadline_first(shares)
+    period, slots = sum(shares), -(-total_docs // block_docs) if sources else 0
 
     ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first_turns, streams = [0, *accumulate(shares)], []
+    streams = []
     for stream, source in enumerate(sources):
-        periods, rest = divmod(-(-total_docs // block_docs), period)
-        quota = block_docs * (periods * shares[stream] + bisect_left(slots[stream], rest))
+        quota = block_docs * _released_before(slots, shares[stream], period)
         streams.append(
             {
                 "name": source,
                 "stream": stream,
                 "size": sizes[source],
-                "share": shares[stream],
+                "weight": shares[stream] / period,
                 "quota": quota if max_epochs is None else min(quota, max_epochs * sizes[source]),
-                "first_turn": first_turns[stream],
                 "ranges": -(-ranges * sizes[source] // available),
             }
         )
     source_type = docs.select("source").dtypes[0][1]
     streams = small_frame(spark, streams, f"name {source_type}, {_STREAM_SCHEMA}")
-    turns = [{"turn": turn, "offset": slot} for turn, slot in enumerate(chain.from_iterable(slots))]
-    turns = small_frame(spark, turns, "turn long, offset long")
+    # The optimizer takes the schedule to be as small as its list of ranges, and would broadcast it at any length.
+    schedule = _schedule(spark, shares, slots).hint("merge")
 
     place = F.col("epoch") * F.col("size") + F.col("rank")
-    block, share = whole_quotient(place, block_docs), F.col("share")
-    slot = whole_quotient(block, share) * period + F.col("offset")
     added = {
-        "position": slot * block_docs + place % block_docs,
-        "epoch": F.col("epoch"),
-        "weight": share / period,
-        "block": block,
-        "release": whole_quotient(block * period, share),
-        "deadline": whole_quotient((block + 1) * period + share - 1, share),
-        "slot": slot,
+        "position": F.col("slot") * block_docs + place % block_docs,
+        **{name: F.col(name) for name in ("epoch", "weight", "block", "release", "deadline", "slot")},
     }
     last_epoch = whole_quotient(F.col("quota") - 1 - F.col("rank"), F.col("size"))
     own_columns = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
@@ -121,34 +115,120 @@ def mix_sources(
         _rank_in_streams(docs, streams, seed)
         .where("rank < quota")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("turn", F.col("first_turn") + block % share)
-        .join(F.broadcast(turns), "turn")
+        .withColumn("block", whole_quotient(place, block_docs))
+        .join(schedule, ["stream", "block"])
         .select(*own_columns, *(column.alias(name) for name, column in added.items()))
         .where(F.col("position") < total_docs)
     )
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each source in one period, in which source ``s`` has ``shares[s]`` blocks. Ties go to the first."""
-    period = sum(shares)
+def earliest_deadline_first(
+    shares: Sequence[int], stop: int | None = None, taken: Sequence[int] | None = None
+) -> list[list[int]]:
+    """The slots of each source before ``stop``, going on from where source ``s`` has had ``taken[s]`` blocks.
+
+    By default that is one period from the start, in which ``s`` has ``shares[s]`` blocks. Ties go to the first.
+    """
+    period, taken = sum(shares), list(taken or [0] * len(shares))
     slots: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
+    waiting = sorted((*_window(taken[source], share, period), source) for source, share in enumerate(shares))
+    released = []
+    for slot in range(sum(taken), period if stop is None else stop):
         while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
+            heapq.heappush(released, heapq.heappop(waiting)[1:])
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
+        taken[source] += 1
+        heapq.heappush(waiting, (*_window(taken[source], shares[source], period), source))
     return slots
 
 
+def backlog_change(shares: Sequence[int], start: int, stop: int) -> tuple[int, list[int]]:
+    """How many of the backlog's entries outlast the slots from ``start`` to ``stop``, and those that they add.
+
+    The backlog lists, oldest first, the releases of the blocks that would be waiting if every slot took the newest
+    one. It is a stack, so what a range does to it can be told without knowing the ranges before.
+    """
+    period = sum(shares)
+
+    def releases(share: int) -> Iterator[int]:
+        blocks = range(_released_before(start, share, period), _released_before(stop, share, period))
+        return (block * period // share for block in blocks)
+
+    added, slot = [], start
+    for release in chain(heapq.merge(*map(releases, shares)), [stop]):
+        del added[max(0, len(added) - (release - slot)) :]
+        added.append(release)
+        slot = release
+    added.pop()
+    return sum(_released_before(stop, share, period) for share in shares) - stop - len(added), added
+
+
+def blocks_taken(shares: Sequence[int], slot: int, backlog: Sequence[int]) -> list[int]:
+    """The blocks that :func:`earliest_deadline_first` gives each source before ``slot``, told by the backlog there.
+
+    Whatever the order, each entry of the backlog stands for one waiting block that was released no earlier. Of the
+    choices that this leaves, taking the earliest deadline first lets the blocks with the latest deadlines wait.
+    """
+    period = sum(shares)
+    taken = [_released_before(slot, share, period) for share in shares]
+    newest = sorted((*_window(taken[source] - 1, share, period), source) for source, share in enumerate(shares))
+    may_wait = []
+    for release in reversed(backlog):
+        while newest and newest[-1][0] >= release:
+            _, deadline, source = newest.pop()
+            heapq.heappush(may_wait, (-deadline, -source))
+        taken[-heapq.heappop(may_wait)[1]] -= 1
+    return taken
+
+
+def _schedule(spark: SparkSession, shares: Sequence[int], slots: int) -> DataFrame:
+    """A row for each slot. Only the backlog of each range passes through here, with fewer entries than sources."""
+    length = max(_BATCH_SLOTS, -(-slots // task_count(spark)))
+    starts = range(0, slots, length)
+    tasks = max(1, len(starts))
+    changes = spark.sparkContext.parallelize(starts, tasks).map(
+        lambda start: backlog_change(shares, max(0, start - length), start)
+    )
+    ranges, backlog = [], []
+    for start, (kept, added) in zip(starts, changes.collect()):
+        backlog = backlog[:kept] + added
+        ranges.append({"start": start, "stop": min(start + length, slots), "backlog": backlog})
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from _lay_out_range(shares, **row)
+
+    ranges = small_frame(spark, ranges, "start long, stop long, backlog array<long>").repartitionByRange(tasks, "start")
+    return ranges.mapInArrow(lay_out, ", ".join(f"{name} long" for name in _SCHEDULE_COLUMNS))
+
+
+def _lay_out_range(shares: Sequence[int], start: int, stop: int, backlog: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    period, taken = sum(shares), blocks_taken(shares, start, backlog)
+    for first in range(start, stop, _BATCH_SLOTS):
+        rows = []
+        for source, slots in enumerate(earliest_deadline_first(shares, min(first + _BATCH_SLOTS, stop), taken)):
+            for block, slot in enumerate(slots, taken[source]):
+                rows.append((source, block, *_window(block, shares[source], period), slot))
+            taken[source] += len(slots)
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names=_SCHEDULE_COLUMNS)
+
+
+def _window(block: int, share: int, period: int) -> tuple[int, int]:
+    """A block's release and deadline."""
+    return block * period // share, -(-(block + 1) * period // share)
+
+
+def _released_before(slot: int, share: int, period: int) -> int:
+    return -(-slot * share // period)
+
+
 def _whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the proportions of the weights."""
+    """Whole numbers in exactly the proportions of the weights. They can be far larger than a ``bigint``."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [max(1, round(period * weight / total)) for weight in exact]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
 
 
 def _rank_in_streams(docs: DataFrame, streams: DataFrame, seed: int) -> DataFrame:

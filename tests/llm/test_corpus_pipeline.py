@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from mendline.llm.mixing import damped_sizes
 from mendline.operators.frames import small_frame
 from mendline.scratch import materialize
 from tests.llm.corpora import prose, with_clashes
@@ -19,6 +20,13 @@ def write_corpus(spark, folder, rows):
     return str(folder)
 
 
+def sizes_after_mixing(spark, sizes):
+    rows = [{"doc_id": number, "source": source} for number, source in enumerate(Counter(sizes).elements())]
+    mixed = corpus_pipeline.mix(spark, small_frame(spark, rows, SCHEMA), "").collect()
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+    return dict(Counter(row.source for row in mixed))
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """The insult in the toxic documents is made up for the test."""
@@ -58,5 +66,12 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, corpus):
     assert docs.where("not round_trip").count() == 0
 
 
+def test_a_long_tail_of_small_sources_stays_whole_in_a_large_corpus(spark):
+    whole = {f"mid{number}": 3000 for number in range(20)}
+    whole |= {f"tail{number}": 1 + number % 40 for number in range(1000)}
+    sizes = whole | {"hot": 40_000}
+    assert sizes_after_mixing(spark, sizes) == whole | {"hot": damped_sizes(sizes)["hot"]}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []

@@ -1,12 +1,13 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mendline.llm.mixing import damped_sizes, earliest_deadline_first, mix_sources
+from mendline.llm.mixing import backlog_change, blocks_taken, damped_sizes, earliest_deadline_first, mix_sources
 from mendline.llm.queries import source_mixture
 from mendline.operators.frames import small_frame
 from tests.llm.corpora import sorted_rows, with_clashes
@@ -32,6 +33,20 @@ def test_every_prefix_of_a_period_is_less_than_a_block_off(shares):
     assert largest_deviation([owner[slot] for slot in range(sum(shares))], dict(enumerate(shares))) < 1
 
 
+@given(
+    st.lists(st.integers(1, 9) | st.integers(1, 400), min_size=1, max_size=20),
+    st.sets(st.integers(1, 600), min_size=1, max_size=12),
+)
+def test_ranges_laid_out_apart_give_the_order_of_one_pass(shares, stops):
+    joined, backlog = [[] for _ in shares], []
+    for start, stop in pairwise([0, *sorted(stops)]):
+        for source, slots in enumerate(earliest_deadline_first(shares, stop, blocks_taken(shares, start, backlog))):
+            joined[source] += slots
+        kept, added = backlog_change(shares, start, stop)
+        backlog = backlog[:kept] + added
+    assert joined == earliest_deadline_first(shares, max(stops))
+
+
 def test_the_mixture_meets_its_weights_by_thinning_and_repeating(spark, many_tasks):
     weights = {"web": 5, "books": 3, None: 2}
     docs = corpus(spark, {"web": 3000, "books": 100, None: 240, "unwanted": 50})
