@@ -94,6 +94,21 @@ def test_damping_thins_only_the_sources_that_dominate():
     assert damped_sizes({"only": 500}) == {"only": 500}
 
 
+def test_a_long_mixture_does_not_drift_from_its_square_root_targets(spark, tmp_path):
+    sizes = {"hot": 400_000} | {f"small{number}": 10 for number in range(20)}
+    source = F.when(F.col("id") < 200, F.concat(F.lit("small"), F.col("id") % 20)).otherwise("hot")
+    docs = spark.range(sum(sizes.values())).select(F.col("id").alias("doc_id"), source.alias("source"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    blocks = source_mixture(spark, str(tmp_path)).where("position % 4 = 0").toArrow().sort_by("slot").to_pandas()
+
+    assert list(blocks.slot) == list(range(sum(sizes.values()) // 4))
+    assert blocks.slot.between(blocks.release, blocks.deadline - 1).all()
+    for name, size in sizes.items():
+        weight, own = size**0.5 / sum(other**0.5 for other in sizes.values()), blocks.source == name
+        assert (own.cumsum() - weight * (blocks.slot + 1)).abs().max() < 1
+        assert list(blocks.weight[own].unique()) == [pytest.approx(weight, rel=1e-12)]
+
+
 def test_the_query_orders_the_sample_corpus(spark, sample):
     rows = source_mixture(spark, sample).orderBy("position").collect()
     assert [row.position for row in rows] == list(range(spark.read.parquet(f"{sample}/documents.parquet").count()))
