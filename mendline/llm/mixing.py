@@ -49,10 +49,14 @@ def temperature_weights(sizes: Mapping[Hashable, int], exponent: float = 0.5) ->
 def damped_sizes(sizes: Mapping[Hashable, int], exponent: float = 0.5) -> dict[Hashable, int]:
     """Weights, as numbers of documents, that need no document twice.
 
-    Sources up to the size of the median document's source stay whole, and larger ones get temperature weights.
+    Sources up to the size of the median document's source stay whole, and larger ones get temperature weights. A
+    source with over half of the documents would be its own yardstick, so it is measured by the next largest, however
+    small that is. A lone source stays whole.
     """
-    ordered = sorted(sizes.values())
-    typical = ordered[bisect_left(list(accumulate(ordered)), sum(ordered) / 2)] if ordered else 0
+    ordered = sorted(size for size in sizes.values() if size)
+    if len(ordered) < 2:
+        return dict(sizes)
+    typical = min(ordered[bisect_left(list(accumulate(ordered)), sum(ordered) / 2)], ordered[-2])
     return {source: min(size, round(typical * (size / typical) ** exponent)) for source, size in sizes.items()}
 
 

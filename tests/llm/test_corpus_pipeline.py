@@ -73,5 +73,10 @@ def test_a_long_tail_of_small_sources_stays_whole_in_a_large_corpus(spark):
     assert sizes_after_mixing(spark, sizes) == whole | {"hot": damped_sizes(sizes)["hot"]}
 
 
+def test_a_source_with_most_of_the_documents_is_thinned(spark):
+    others = {"books": 100, "code": 60, None: 1}
+    assert sizes_after_mixing(spark, others | {"hot": 900}) == others | {"hot": 300}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []

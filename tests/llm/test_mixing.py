@@ -94,6 +94,12 @@ def test_damping_thins_only_the_sources_that_dominate():
     assert damped_sizes({"only": 500}) == {"only": 500}
 
 
+@pytest.mark.parametrize(("hot", "kept"), [(490_000, 111_781), (501_000, 111_803), (900_000, 67_082)])
+def test_damping_goes_on_when_one_source_passes_half_of_the_documents(hot, kept):
+    others = dict.fromkeys(range(20), (1_000_000 - hot) // 20)
+    assert damped_sizes({"hot": hot, **others}) == {"hot": kept, **others}
+
+
 def test_a_long_mixture_does_not_drift_from_its_square_root_targets(spark, tmp_path):
     sizes = {"hot": 400_000} | {f"small{number}": 10 for number in range(20)}
     source = F.when(F.col("id") < 200, F.concat(F.lit("small"), F.col("id") % 20)).otherwise("hot")
