@@ -101,7 +101,7 @@ def test_damping_goes_on_when_one_source_passes_half_of_the_documents(hot, kept)
 
 
 def test_a_long_mixture_does_not_drift_from_its_square_root_targets(spark, tmp_path):
-    sizes = {"hot": 400_000} | {f"small{number}": 10 for number in range(20)}
+    sizes = {"hot": 410_000} | {f"small{number}": 10 for number in range(20)}
     source = F.when(F.col("id") < 200, F.concat(F.lit("small"), F.col("id") % 20)).otherwise("hot")
     docs = spark.range(sum(sizes.values())).select(F.col("id").alias("doc_id"), source.alias("source"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
