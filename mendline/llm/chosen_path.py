@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from mendline.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from mendline.operators.frames import union_all
-from mendline.operators.joins import skew_join
-from mendline.scratch import materialize_measured
+from mendline.operators.joins import narrow_to, skew_join
+from mendline.scratch import materialize, materialize_measured
 
 _TOKENS_PER_BRANCH = 3
 _PROBED_TOKENS = 48
@@ -70,7 +70,7 @@ def find_leaves(sketches: DataFrame, forest: Forest, leaf_weight: int) -> DataFr
     # Nearly all sets end at the first level, so their sketches are spared its shuffle.
     roots = sketches.withColumn("node", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))))
     small, large = judged(_children(roots, forest.branches).drop("sketch"), is_large)
-    leaves, members = [small], large and large.join(sketches.drop("weight"), "id")
+    leaves, members = [small], large and _with_sketches(large, sketches)
     while members:
         may_branch = (_mean_similarity() < forest.dense_similarity) & F.lit(len(leaves) < _MAX_DEPTH)
         ended, branching = judged(members, is_large & may_branch)
@@ -79,6 +79,12 @@ def find_leaves(sketches: DataFrame, forest: Forest, leaf_weight: int) -> DataFr
     return union_all(leaf.select("node", "id", "weight") for leaf in leaves)
 
 
+def _with_sketches(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add each member's ``sketch``. Those of other sets are dropped where they are read, before the join."""
+    wanted = narrow_to(sketches.drop("weight"), materialize(members.select("id").distinct()), "id")
+    return members.join(wanted, "id")
+
+
 def _children(members: DataFrame, branches: int) -> DataFrame:
     selected = (F.pmod(F.hash("node", "branch", F.lit(draw)), SKETCH_TOKENS) for draw in range(_TOKENS_PER_BRANCH))
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches))))

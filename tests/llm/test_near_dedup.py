@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from mendline import scratch
 from mendline.llm.chosen_path import Forest
 from mendline.llm.components import smallest_connected
 from mendline.llm.leaf_comparison import LeafComparison
@@ -58,6 +59,28 @@ def families(seed):
     return list(enumerate(" ".join(words) for words in texts))
 
 
+@pytest.fixture
+def shuffled(configure, monkeypatch):
+    """By column, the rows shuffled on the way to the measured tables, when nothing is small enough to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows, write_measured = Counter(), scratch.write_measured
+
+    def visit(plan):
+        if plan.nodeName() == "Exchange":
+            written = plan.metrics().apply("shuffleRecordsWritten").value()
+            rows.update(dict.fromkeys(plan.schema().fieldNames(), written))
+        for child in range(plan.children().size()):
+            visit(plan.children().apply(child))
+
+    def counting(frame, folder, **measures):
+        frame.collect()
+        visit(frame._jdf.queryExecution().executedPlan())
+        return write_measured(frame, folder, **measures)
+
+    monkeypatch.setattr(scratch, "write_measured", counting)
+    return rows
+
+
 @pytest.mark.parametrize("block_sets", [256, 8])
 def test_the_groups_are_those_of_comparing_all_pairs(spark, block_sets):
     rows = families(1)
@@ -84,6 +107,17 @@ def test_a_large_group_just_below_the_threshold_is_not_compared_pair_by_pair(spa
     assert tiled[0] < 3 * len(rows)
 
 
+def test_a_large_node_does_not_shuffle_the_sketches_of_unrelated_texts(spark, shuffled):
+    chance = random.Random(5)
+    base = random_words(chance, 200)
+    copies = [(doc_id, " ".join(edited(chance, base, 1))) for doc_id in range(12)]
+    rows = [*copies, (12, None), (13, ""), *((doc_id, prose(chance, 30)) for doc_id in range(14, 1000))]
+    found = find_near_duplicates(documents(spark, [*rows, copies[0], (None, copies[0][1])]), Nearness(block_sets=8))
+    expected = [*brute_force(rows, 5), (0, 196, 0, True), (None, 196, None, True)]
+    assert sorted_rows(found.collect()) == sorted_rows(expected)
+    assert 0 < shuffled["sketch"] < len(rows) / 2
+
+
 def test_chains_and_stars_are_connected_across_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
     chains = spark.range(6000).selectExpr("id AS a", "id + 3 AS b")
