intake_repeated_contracts: stop tripling the shuffled requests

Symptom: Finding contracts that several files reprice wrote and read 48 MB of shuffle for 13 MB of stored objects.
Evidence: Two distinct counts in one aggregate expanded every row threefold, so its two shuffles moved 733,882 and 630,148 rows.
Fix: Count each file at one of its requests, where its rows already lie together, and count prices by grouping on them; both shuffles still pre-aggregate hot keys and nothing is broadcast.
Effect: at 1 GB of input CPU 379 -> 260 s, shuffle 0.55 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 235 -> 152 MB; at 6 GB of input CPU 906 -> 673 s, shuffle 3.18 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1279 -> 575 MB; with hot keys, at 1 GB of input CPU 346 -> 235 s, shuffle 0.55 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 152 MB.

@@ -1,6 +1,6 @@
 """The repricing requests inside the accepted files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendline.functions.csv_text import cell, records
@@ -72,23 +72,35 @@ def standing_by_file(classified: DataFrame) -> DataFrame:
 
 
 def competing_requests(requests: DataFrame) -> DataFrame:
-    """Contracts that several files ask to reprice on one day, with the request that came last."""
-    keys = ["contract_id", "upload_day"]
+    """Contracts that several files ask to reprice on one day, with the request that came last.
+
+    Two distinct counts in one aggregate would triple the shuffled rows. Instead, a file is counted at just one of its
+    requests for the contract, which takes no shuffle after :func:`read_requests`, and prices by grouping on them.
+    """
+    # Rows are shuffled in the order of these keys. Those of a day share their files, and so compress well.
+    keys = ["upload_day", "contract_id"]
+    stands_for_file = F.row_number().over(Window.partitionBy("file_name", *keys).orderBy("new_price")) == 1
     per_price = (
         requests.where(F.isnotnull("row_no"))
         .withColumn("upload_day", F.col("put_time").cast("date"))
-        .groupBy(*keys, "file_name", "put_id", "new_price")
-        .agg(F.count(F.lit(1)).alias("requests"), F.max("row_no").alias("row_no"))
+        .withColumn("counted_file", F.when(stands_for_file, F.col("file_name")))
+        .groupBy(*keys, "new_price")
+        .agg(
+            F.count("counted_file").alias("files"),
+            F.count(F.lit(1)).alias("requests"),
+            F.max(F.struct("put_id", "row_no", "file_name")).alias("last"),
+        )
     )
-    last = F.max(F.struct("put_id", "row_no", "file_name", "new_price"))
+    last = F.max(F.struct("last.*", "new_price"))
     return (
         per_price.groupBy(*keys)
         .agg(
-            F.count_distinct("file_name").alias("files"),
+            F.sum("files").alias("files"),
             F.sum("requests").alias("requests"),
-            F.count_distinct("new_price").alias("distinct_prices"),
+            F.count("new_price").alias("distinct_prices"),
             last.file_name.alias("last_file_name"),
             last.new_price.alias("last_price"),
         )
         .where(F.col("files") > 1)
+        .select("contract_id", "upload_day", "files", "requests", "distinct_prices", "last_file_name", "last_price")
     )

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from mendline.intake import job
 from mendline.intake.checks import IntakePolicy, judge_uploads
 from mendline.intake.job import take_in
 from mendline.intake.ledger import IntakeLedger
-from mendline.intake.requests import read_requests, store_requests
+from mendline.intake.requests import competing_requests, read_requests, store_requests
 from mendline.plans import intake as plans
 from mendline.plans.statements import expand
 from mendline.sinks.versions import VersionedTable
@@ -120,3 +121,33 @@ def test_a_file_sent_again_replaces_its_rows_even_with_none_and_an_older_one_doe
     assert store(upload(2, NAME, "contractid\na\nb"), upload(3, f"other_{NAME}", "contractid\nz")) == ["a", "b", "z"]
     assert store(upload(4, NAME, "contractid")) == ["z"]
     assert store(upload(1, NAME, "contractid\nlate")) == ["z"]
+
+
+def test_competing_requests_count_each_file_and_price_once_despite_nulls_copies_and_ties(spark):
+    day, next_day = date(2024, 10, 29), date(2024, 10, 30)
+    rows = [
+        ("mixed", day, "a", 1, 1, "9.90"),
+        ("mixed", day, "a", 1, 2, "9.9"),
+        ("mixed", day, "a", 1, 3, None),
+        ("mixed", day, "b", 2, 1, "9.90"),
+        ("mixed", day, "b", 2, 1, "9.90"),
+        ("mixed", day, "b", 2, 2, None),
+        ("mixed", next_day, "a", 3, 1, "5"),
+        ("one file", day, "a", 1, 4, "1"),
+        ("one file", day, "a", 4, 1, "2"),
+        ("one file", day, None, 5, 1, "3"),
+        ("tied", day, "c", 6, 1, "8"),
+        ("tied", day, "d", 6, 1, "7"),
+        ("tied", day, "e", None, 2, "9"),
+        (None, None, "f", 7, 1, None),
+        (None, None, "g", 8, 1, None),
+        (None, None, "empty", 9, None, None),
+    ]
+    schema = "contract_id string, put_time date, file_name string, put_id long, row_no int, new_price string"
+    requests = spark.createDataFrame(rows, schema).withColumn("put_time", F.col("put_time").cast("timestamp_ntz"))
+    assert competing_requests(requests).orderBy("contract_id").collect() == [
+        (None, None, 2, 2, 0, "g", None),
+        ("mixed", day, 2, 6, 2, "b", None),
+        ("tied", day, 3, 3, 3, "d", "7"),
+    ]
+    assert competing_requests(requests.limit(0)).collect() == []

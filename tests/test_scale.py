@@ -72,6 +72,12 @@ def test_orders_are_scanned_once_for_both_link_columns_and_reduced_before_the_sh
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1) and "partial_max_by" in plan
 
 
+def test_requests_are_reduced_before_each_shuffle_and_not_multiplied_for_distinct_counts(spark, sample):
+    plan = physical_plan(intake.intake_repeated_contracts(spark, sample))
+    assert not re.search("Expand|Broadcast|collect_", plan) and plan.count("FileScan") == 1
+    assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*functions=\[partial_", plan)) == 3
+
+
 def test_streamed_batches_are_joined_with_adaptive_execution(spark, sample, monkeypatch):
     enabled = []
 
